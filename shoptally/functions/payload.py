@@ -14,7 +14,7 @@ TEXT = "payload_json"
 PARSED = "payload"
 
 _JSON_WHITESPACE = " \t\r\n"
-_END_MARK = "end of payload"
+_END_MARK = "end_of_payload"
 
 
 def evaluated_once(value: Column) -> Column:
@@ -32,9 +32,9 @@ def with_payload(rows: DataFrame) -> DataFrame:
     Spark's parser ignores whatever follows the first value. The text is therefore parsed as the
     head of an array, and is accepted only if the end mark comes next.
     """
-    framed = F.concat(F.lit("["), TEXT, F.lit(f',"{_END_MARK}"]'))
+    framed = F.concat(F.lit("["), TEXT, F.lit(f',{{"{_END_MARK}":0}}]'))
     is_object = F.ltrim(TEXT, F.lit(_JSON_WHITESPACE)).startswith("{")
-    is_whole = F.try_variant_get(PARSED, "$[1]", "string") == _END_MARK
+    is_whole = F.try_variant_get(PARSED, f"$[1].{_END_MARK}", "variant").isNotNull()
     head = F.when(is_object & is_whole, F.try_variant_get(PARSED, "$[0]", "variant"))
     parsed = rows.withColumn(PARSED, F.try_parse_json(framed))
     return parsed.withColumn(PARSED, evaluated_once(head))

@@ -3,14 +3,17 @@
 Compaction replaces only the parts that it has read, so the processor can keep appending.
 """
 
+import logging
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptally.operators.states import merge_states
 from shoptally.operators.versions import latest_versions
 from shoptally.sources.store import Store
+from shoptally.sources.table import ConflictError
+
+log = logging.getLogger(__name__)
 
 
 def compact_archive(store: Store, months: Iterable[int] | None = None) -> None:
@@ -23,23 +26,22 @@ def compact_metrics(store: Store, months: Iterable[int] | None = None) -> None:
     store.metrics.compact(merge_states, months)
 
 
-def compact_logs(store: Store, months: Iterable[int] | None = None) -> None:
-    """Gather the small files of the quarantine and the progress log, keeping every row."""
-
-    def gathered(rows: DataFrame) -> DataFrame:
-        return rows.hint("rebalance")
+def gather_recent(store: Store) -> None:
+    """Fold the small writes of recent batches together, in all four tables.
 
-    months = None if months is None else list(months)
-    store.quarantine.compact(gathered, months)
-    store.progress.compact(gathered, months)
+    This costs as much as the new data, while a compaction rewrites whole months. So gather often
+    and compact seldom; until then, versions of an event may survive in different gatherings.
+    """
+    store.archive.gather(latest_versions)
+    store.metrics.gather(merge_states)
+    for table in (store.quarantine, store.progress):
+        table.gather(lambda rows: rows.hint("rebalance"))
 
 
-def compact_while_running(store: Store, stream: StreamingQuery, pause_seconds: float = 600) -> None:
-    """Compact the archive and the metrics over and over until ``stream`` ends, and once more."""
-    has_ended = False
-    while True:
-        compact_archive(store)
-        compact_metrics(store)
-        if has_ended:
-            return
-        has_ended = stream.awaitTermination(pause_seconds)
+def gather_while_running(store: Store, stream: StreamingQuery, pause_seconds: float) -> None:
+    """Gather recent writes after each pause, until ``stream`` ends."""
+    while not stream.awaitTermination(pause_seconds):
+        try:
+            gather_recent(store)
+        except ConflictError as conflict:
+            log.info("gathering put off until after the next pause: %s", conflict)

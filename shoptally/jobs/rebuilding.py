@@ -9,7 +9,7 @@ from shoptally.functions.clock import MINUTE, TimeRange, month_key
 from shoptally.functions.payload import with_payload
 from shoptally.operators.joins import broadcast_if_small
 from shoptally.operators.messages import archive_rows, valid_events
-from shoptally.operators.versions import MESSAGE_ORDER, current_events, latest_versions
+from shoptally.operators.versions import current_events, newest_messages
 from shoptally.reports.reconciliation import COMPARED_SUMS, drifted_minutes, side_by_side
 from shoptally.sources.store import Store
 from shoptally.workspace import materialize
@@ -59,7 +59,7 @@ def reprocess_range(store: Store, messages: DataFrame, times: TimeRange) -> None
     archive, metrics = (s.in_months(times.months()) for s in store.aligned_snapshots())
     in_range = times.holds("event_time")
 
-    newest = latest_versions(valid_events(messages, store.rules).where(in_range), MESSAGE_ORDER)
+    newest = newest_messages(valid_events(messages, store.rules).where(in_range))
     kept_rows = store.archive.read(archive).where(~in_range)
     written = store.archive.replace(
         archive, kept_rows.unionByName(archive_rows(newest, F.col("broker_time")))

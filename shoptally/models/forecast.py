@@ -44,7 +44,8 @@ def forecast_day(states: DataFrame, start: datetime, history_days: int = 7) -> D
         return F.sort_array(F.collect_list(value).over(same_hour))
 
     return (
-        series.withColumns({"past_events": history("actual_events"), "past_gmv": history("actual_gmv")})
+        series.withColumn("past_events", history("actual_events"))
+        .withColumn("past_gmv", history("actual_gmv"))
         .where(~is_history)
         .select(
             "dimension_channel",

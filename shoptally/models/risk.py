@@ -44,9 +44,10 @@ def payment_failure_scores(archive: DataFrame, cutoff: datetime) -> DataFrame:
             (F.col("event_time") < F.lit(cutoff)).alias("is_history"),
         )
     )
-    scored = _fit_and_score(attempts, ["dimension_channel", "log_amount", "no_amount"], "has_failed")
-    probability = F.col("score").alias("failure_probability")
-    return scored.select("event_id", "event_time", probability, "has_failed")
+    features = ["dimension_channel", "log_amount", "no_amount"]
+    return _fit_and_score(attempts, features, "has_failed").select(
+        "event_id", "event_time", F.col("score").alias("failure_probability"), "has_failed"
+    )
 
 
 def refund_risk_scores(archive: DataFrame, cutoff: datetime) -> DataFrame:

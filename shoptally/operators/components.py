@@ -3,7 +3,7 @@
 See Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.workspace import materialize
@@ -14,10 +14,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     The component is named after one of its nodes. Nodes linked only to themselves are left out.
 
-    In each pass every node joins whichever of itself and its neighbours has the least hash, and
-    links inside the merged nodes vanish. Fresh hashes shrink the graph by a constant factor per
-    pass whatever its shape, so even a long chain takes a logarithmic number of ever smaller
-    passes. No node's neighbours are ever gathered in one place.
+    In each pass every node picks its neighbour with the least hash and merges into that pick or
+    the pick's own pick, whichever hashes lower. The second step folds a whole star at once. Fresh
+    hashes shrink the graph by a constant factor per pass, so even a long chain takes a logarithmic
+    number of ever smaller passes. No node's neighbours are ever gathered in one place.
     """
     merges = []
     links = _both_ways(links)
@@ -40,11 +40,14 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
-    ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("name"))
-        for end in ("node", "neighbour")
-    ]
-    return links.groupBy("node").agg(F.min(F.least(*ends))["name"].alias("component"))
+    def ranked(column: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), column).alias("hash"), F.col(column).alias("name"))
+
+    picks = links.groupBy("node").agg(F.min(ranked("neighbour"))["name"].alias("pick"))
+    picks = materialize(picks)
+    onward = picks.join(picks.toDF("pick", "next_pick"), "pick")
+    target = F.least(ranked("pick"), ranked("next_pick"))["name"]
+    return onward.select("node", target.alias("component"))
 
 
 def _renamed(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def decode(messages: DataFrame, rules: MoneyRules = STANDARD_MONEY) -> DataFrame
     fields = parsed.withColumn("time_text", payload.field("event_time", "string")).withColumns(
         {
             "event_id": payload.as_text("event_id"),
-            "event_time": parse_event_time(F.col("time_text")),
+            "event_time": payload.evaluated_once(parse_event_time(F.col("time_text"))),
             "event_source": F.col("topic"),
             "event_type": payload.label("event_type", absent=NULL_LABEL),
             "order_id": payload.label("order_id", absent=ABSENT_ID),

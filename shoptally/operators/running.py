@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptally.workspace import materialize
+
 _BANDS_PER_DOUBLING = 256
 
 
@@ -15,7 +17,7 @@ def with_running_total(
 
     A plain window would sort each group in one task. Here ``band``, which must never decrease
     along ``order``, cuts a group into pieces. Each is summed by its own task and starts from the
-    total of the bands before it. Keys and bands must not be null.
+    total of the bands before it. Keys and bands must not be null, and ``rows`` are read twice.
     """
     piece = [*keys, "_band"]
     banded = rows.withColumn("_band", band)
@@ -45,7 +47,7 @@ def with_ranks(histogram: DataFrame, keys: Sequence[str], value: str, weight: st
     """
     number = F.coalesce(F.col(value).cast("double"), F.lit(0.0))
     band = F.rint(F.signum(number) * F.log2(F.abs(number) + 1) * _BANDS_PER_DOUBLING)
-    return with_running_total(histogram, keys, value, weight, band)
+    return with_running_total(materialize(histogram), keys, value, weight, band)
 
 
 def percentile_agg(value: str, percent: int) -> Column:

@@ -106,7 +106,8 @@ def totals(states: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     keys = key_columns(states) if keys is None else keys
     if not is_listed(states):
         return finalize(merge_states(states, keys))
-    return _count_entries(_distinct_entries(_entries(states, keys), keys), keys, states)
+    ids = [_distinct_ids(states, keys, kind) for kind in _kinds(states, "state")]
+    return _add_up(states.select(*keys, *sum_columns(states)), ids, keys)
 
 
 def level_totals(
@@ -115,8 +116,8 @@ def level_totals(
     """Totals at several levels of detail in one pass.
 
     Each level maps the same output names to expressions over ``keys``. Listed ids are reduced to
-    one entry per key and placed by id. The levels then find their distinct ids where they lie,
-    so the data shuffled does not grow with the number of levels.
+    one row per key and then placed by id. The levels find their distinct ids where they lie, so
+    the data shuffled does not grow with the number of levels.
     """
     names = list(levels[0])
     each_level = F.inline(
@@ -128,8 +129,11 @@ def level_totals(
 
     if not is_listed(states):
         return totals(at_each_level(merge_states(states, keys)), names)
-    placed = _distinct_entries(_entries(states, keys), keys).repartition("_id")
-    return _count_entries(_distinct_entries(at_each_level(placed), names), names, states)
+    ids = [
+        at_each_level(_distinct_ids(states, keys, kind).repartition(kind)).distinct()
+        for kind in _kinds(states, "state")
+    ]
+    return _add_up(at_each_level(merge_states(without_ids(states), keys)), ids, names)
 
 
 def without_ids(states: DataFrame, *kinds: str) -> DataFrame:
@@ -178,38 +182,15 @@ def _listed(name: str) -> Column:
     return F.coalesce(name, F.array().cast("array<string>"))
 
 
-def _entries(states: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each state as one entry that carries its sums and one entry per listed id.
+def _distinct_ids(states: DataFrame, keys: Sequence[str], kind: str) -> DataFrame:
+    """One row per key and listed id. The id is part of the shuffle key, which splits busy keys."""
+    return states.select(*keys, F.explode(f"{kind}_state").alias(kind)).distinct()
 
-    One scan and one aggregation then serve the sums and every distinct count. The carrier has no
-    ``_kind``; its ``_id`` is a hash of the key, which only spreads the carriers over the tasks.
-    """
-    kinds = _kinds(states, "state")
-    lists = [_listed(f"{kind}_state") for kind in kinds]
-    carrier_id = F.xxhash64(F.lit(0), *keys).cast("string")
-    exploded = states.select(
-        *keys,
-        *sum_columns(states),
-        F.size(lists[0]).alias("_first_size"),
-        F.concat(F.array(carrier_id), *lists).alias("_ids"),
-    ).select("*", F.posexplode_outer("_ids").alias("_position", "_id"))
-    position = F.col("_position")
-    kind = F.when(position > F.col("_first_size"), kinds[-1]).when(position > 0, kinds[0])
-    sums = [F.when(position == 0, F.col(name)).alias(name) for name in sum_columns(states)]
-    return exploded.where(F.col("_id").isNotNull()).select(*keys, kind.alias("_kind"), "_id", *sums)
-
-
-def _distinct_entries(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One entry per key and id. The id is part of the shuffle key, which splits busy keys."""
-    sums = [F.sum(name).alias(name) for name in sum_columns(entries)]
-    return entries.groupBy(*keys, "_kind", "_id").agg(*sums)
-
-
-def _count_entries(entries: DataFrame, keys: Sequence[str], states: DataFrame) -> DataFrame:
-    return entries.groupBy(*keys).agg(
-        *[F.sum(name).alias(total_name(name)) for name in sum_columns(states)],
-        *[
-            F.count_if(F.col("_kind") == kind).alias(f"{kind}_count")
-            for kind in _kinds(states, "state")
-        ],
+
+def _add_up(sums: DataFrame, ids: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Total the sums and count the distinct ids in one aggregation, which spares joining them."""
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), ids, sums)
+    return rows.groupBy(*keys).agg(
+        *[F.sum(name).alias(total_name(name)) for name in sum_columns(sums)],
+        *[F.count(kind).alias(f"{kind}_count") for kind in (ORDERS, USERS) if kind in rows.columns],
     )

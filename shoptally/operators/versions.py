@@ -30,6 +30,16 @@ def latest_versions(rows: DataFrame, order: Sequence[str] = ARCHIVE_ORDER) -> Da
     return greatest_per_key(rows.where(has_id), EVENT_KEY, order).unionByName(rows.where(~has_id))
 
 
+def newest_messages(valid: DataFrame) -> DataFrame:
+    """Of each event's messages, the one that reached the broker last.
+
+    A message without an event id is keyed by its own position, so the input is decoded only once.
+    """
+    own_position = F.when(F.col("event_id").isNull(), F.struct(*MESSAGE_ORDER))
+    keyed = valid.withColumn("_position", own_position)
+    return greatest_per_key(keyed, (*EVENT_KEY, "_position"), MESSAGE_ORDER).drop("_position")
+
+
 def current_events(archive: DataFrame, *event_types: str) -> DataFrame:
     """The current events with their payload parsed, only those of ``event_types`` if given.
 

@@ -38,6 +38,11 @@ def refunds_by_order_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.refunds_by_order_hour(Dataset(spark, data_dir).archive())
 
 
+def checkout_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's orders reach a payment attempt, get paid and are never refunded."""
+    return orders.checkout_funnel(Dataset(spark, data_dir).archive())
+
+
 def payment_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment success, failure and processing time per hour and channel."""
     return orders.payment_outcomes(Dataset(spark, data_dir).archive())

@@ -41,6 +41,11 @@ def raw_event_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.row_count(Dataset(spark, data_dir).archive())
 
 
+def current_event_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many events the archive holds; unlike its row count, compaction never changes this."""
+    return archive.event_count(Dataset(spark, data_dir).archive())
+
+
 def raw_event_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channel and topic of any five archive rows."""
     return archive.sample(Dataset(spark, data_dir).archive())

@@ -42,7 +42,7 @@ def compact_metric_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_during_live_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact both tables again and again while the processor adds the newer messages.
+    """Fold both tables again and again while the processor adds the newer messages.
 
     The hourly totals afterwards equal those of ingesting first and compacting once.
     """
@@ -51,9 +51,11 @@ def compact_during_live_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     arrivals = _arrived_since(data.message_stream(), HANDOVER)
     stream = Processor(store).start(arrivals, catch_up_settings(store))
     try:
-        compaction.compact_while_running(store, stream, pause_seconds=2)
+        compaction.gather_while_running(store, stream, pause_seconds=2)
     finally:
         stream.stop()
+    compaction.compact_archive(store)
+    compaction.compact_metrics(store)
     return _hourly_contents(store)
 
 

@@ -22,6 +22,21 @@ def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.consumer_lag(data.messages(), data.commits())
 
 
+def consumer_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The commits that moved a consumer group backwards, which explain replayed batches."""
+    return operations.consumer_rewinds(Dataset(spark, data_dir).commits())
+
+
+def topic_tail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last five messages of every partition, to see that valid events are arriving."""
+    return operations.newest_in_topics(Dataset(spark, data_dir).messages())
+
+
+def rejection_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly share of invalid messages per topic, to spot a sender that has broken."""
+    return operations.rejection_trend(Dataset(spark, data_dir).messages())
+
+
 def consumed_but_unarchived_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that the processor committed but that never reached the archive."""
     data = Dataset(spark, data_dir)
@@ -67,3 +82,8 @@ def field_completeness_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_event_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minutes that changed after dashboards should have had them complete, and by how much."""
     return quality.late_restatements(Dataset(spark, data_dir).archive())
+
+
+def lateness_cutoff_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events and GMV that would be lost by refusing events later than various cutoffs."""
+    return quality.lateness_cutoff_losses(Dataset(spark, data_dir).archive())

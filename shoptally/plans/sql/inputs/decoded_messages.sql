@@ -27,7 +27,8 @@ events AS (
            doc ->> 'event_id' AS event_id,
            try_cast(t.date AS DATE) + to_seconds(
                ('0' || t.h)::INT * 3600 + ('0' || t.m)::INT * 60 + ('0' || t.s)::INT
-               - (t.sign || '1')::INT * (('0' || t.zone_h)::INT * 3600 + ('0' || t.zone_m)::INT * 60)
+               - (t.sign || '1')::INT
+                 * (('0' || t.zone_h)::INT * 3600 + ('0' || t.zone_m)::INT * 60)
            ) AS event_time,
            topic AS event_source,
            coalesce(doc ->> 'event_type', 'None') AS event_type,

@@ -4,7 +4,8 @@ WITH RECURSIVE pairs AS MATERIALIZED (
     WHERE user_id NOT IN ('', 'None') AND order_id NOT IN ('', 'None')
 ),
 links AS MATERIALIZED (
-    SELECT DISTINCT a.user_id, b.user_id AS neighbour FROM pairs AS a JOIN pairs AS b USING (order_id)
+    SELECT DISTINCT a.user_id, b.user_id AS neighbour
+    FROM pairs AS a JOIN pairs AS b USING (order_id)
 ),
 labelled (user_id, group_id) USING KEY (user_id) AS (
     SELECT DISTINCT user_id, user_id FROM pairs

@@ -29,10 +29,16 @@ DETAILS_LAYOUT = Layout(
 
 
 def row_count(archive: DataFrame) -> DataFrame:
-    """The number of stored rows. Pass ``current_headers(archive)`` to count each event once."""
+    """The number of stored rows, with every version that compaction has not yet removed."""
     return archive.agg(F.count("*").alias("total_count"))
 
 
+def event_count(archive: DataFrame) -> DataFrame:
+    """The number of events, with all versions of one counted once."""
+    keys, has_id = archive.select(*EVENT_KEY), F.col("event_id").isNotNull()
+    return row_count(keys.where(has_id).distinct().unionByName(keys.where(~has_id)))
+
+
 def sample(archive: DataFrame, size: int = 5) -> DataFrame:
     """Channel and topic of any few rows, to see that both are being filled."""
     return archive.select("dimension_channel", "event_source").limit(size)

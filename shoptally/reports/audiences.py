@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.functions import sketches
@@ -73,7 +73,7 @@ def trailing_active_users(states: DataFrame, spans: Sequence[int] = (1, 7, 30))
     age = F.col("age")
     passed_on = days.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))))
 
-    def users_within(span: int):
+    def users_within(span: int) -> Column:
         return sketches.estimate(sketches.union_agg(F.when(age < span, F.col("users"))))
 
     trailing = passed_on.groupBy(F.date_add("day", age).alias("event_date")).agg(
@@ -95,7 +95,8 @@ def channel_overlap(states: DataFrame) -> DataFrame:
         .select("event_month", "dimension_channel", "users", sketches.estimate("users").alias("n"))
         .where(F.col("n") > 0)
     )
-    a, b = (audiences.toDF("event_month", f"channel_{s}", f"sketch_{s}", f"users_{s}") for s in "ab")
+    a = audiences.toDF("event_month", "channel_a", "sketch_a", "users_a")
+    b = audiences.toDF("event_month", "channel_b", "sketch_b", "users_b")
     shared = sketches.estimate(F.theta_intersection("sketch_a", "sketch_b"))
     return (
         a.join(b, "event_month")

@@ -131,7 +131,11 @@ def daily_subtotals(states: DataFrame) -> DataFrame:
     days = without_ids(states, ORDERS).withColumn("event_date", utc_date("time_window"))
     choices = product(*[(F.col(name), F.lit("*")) for name in _DIMENSIONS])
     levels = [
-        {"event_date": F.col("event_date"), "rolled_up": F.lit(code), **dict(zip(_DIMENSIONS, shown))}
+        {
+            "event_date": F.col("event_date"),
+            "rolled_up": F.lit(code),
+            **dict(zip(_DIMENSIONS, shown)),
+        }
         for code, shown in enumerate(choices)
     ]
     return level_totals(days, ["event_date", *_DIMENSIONS], levels)
@@ -140,7 +144,7 @@ def daily_subtotals(states: DataFrame) -> DataFrame:
 def distinct_shortfall(states: DataFrame) -> DataFrame:
     """The minutes and channels for which ``channel_kpis`` understates users or orders."""
     per_type = {"is_whole": F.lit(False), **{name: F.col(name) for name in FULL_KEY}}
-    whole = {**per_type, "is_whole": F.lit(True), "event_source": F.lit(""), "event_type": F.lit("")}
+    whole = dict(per_type, is_whole=F.lit(True), event_source=F.lit(""), event_type=F.lit(""))
     is_whole = F.col("is_whole")
     counts = [
         F.max(F.when(applies, F.col(f"unique_{kind}_count"))).alias(f"{name}_{kind}")

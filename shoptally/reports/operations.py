@@ -1,11 +1,11 @@
 """How ingestion is doing: lag, throughput, consumer positions and progress."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptally.functions.clock import HOUR, MINUTE, floor_time, seconds_between
+from shoptally.functions.clock import HOUR, MINUTE, floor_time, seconds_between, utc_date
 from shoptally.operators.joins import broadcast_if_small
-from shoptally.operators.messages import REJECT_REASONS
+from shoptally.operators.messages import REJECT_REASONS, decode
 from shoptally.operators.offsets import positions
 from shoptally.operators.running import percentile_agg, with_ranks
 from shoptally.rules import LATENCY_TARGET, PROCESSOR_GROUP, THROUGHPUT_TARGET
@@ -80,6 +80,58 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
+def consumer_rewinds(commits: DataFrame) -> DataFrame:
+    """Each commit that moved a group backwards, after which it counted messages a second time.
+
+    A commit is compared with its predecessor inside its day, and a day's first commit with the
+    last of the day before, so no task sorts a partition's whole history.
+    """
+    key = ["group_id", *PARTITION_KEY]
+    ticks = commits.groupBy(*key, "commit_time").agg(F.max("next_offset").alias("to_offset"))
+    days = ticks.withColumn("day", utc_date("commit_time"))
+    within_day = Window.partitionBy(*key, "day").orderBy("commit_time")
+    across_days = Window.partitionBy(*key).orderBy("day")
+    inner_steps = days.withColumn("from_offset", F.lag("to_offset").over(within_day))
+    day_steps = (
+        days.groupBy(*key, "day")
+        .agg(
+            F.min("commit_time").alias("commit_time"),
+            F.min_by("to_offset", "commit_time").alias("to_offset"),
+            F.max_by("to_offset", "commit_time").alias("last_offset"),
+        )
+        .withColumn("from_offset", F.lag("last_offset").over(across_days))
+        .drop("last_offset")
+    )
+    distance = F.col("from_offset") - F.col("to_offset")
+    return (
+        inner_steps.unionByName(day_steps)
+        .where(distance > 0)
+        .select(*key, "commit_time", "from_offset", "to_offset", distance.alias("rewound_offsets"))
+    )
+
+
+def newest_in_topics(messages: DataFrame, count: int = 5) -> DataFrame:
+    """The last ``count`` messages of each partition as text, and why any would be rejected."""
+    from_end = Window.partitionBy(*PARTITION_KEY).orderBy(F.desc("msg_offset"))
+    tail = messages.withColumn("place", F.row_number().over(from_end)).where(f"place <= {count:d}")
+    return decode(tail).select(*PARTITION_KEY, "msg_offset", "broker_time", "reason", "payload_json")
+
+
+def rejection_trend(messages: DataFrame) -> DataFrame:
+    """Per arrival hour and topic, the share of invalid messages and their reasons."""
+    reason = F.col("reason")
+    hour = floor_time("broker_time", HOUR).alias("arrival_hour")
+    return (
+        decode(messages)
+        .groupBy(hour, "topic")
+        .agg(
+            F.count("*").alias("message_count"),
+            *[F.count_if(reason == name).alias(f"{name}_count") for name in REJECT_REASONS],
+            (F.count(reason) / F.count("*")).alias("rejected_share"),
+        )
+    )
+
+
 def progress_by_topic(progress: DataFrame) -> DataFrame:
     """The processor's progress log, totalled per topic."""
     counts = ["read_count", "accepted_count", *[f"{reason}_count" for reason in REJECT_REASONS]]
@@ -135,7 +187,7 @@ def batch_latency(progress: DataFrame, target_seconds: float = LATENCY_TARGET) -
     )
     so_far = Window.partitionBy("writer").orderBy("batch_number")
 
-    def seconds_since(time):
+    def seconds_since(time: Column | str) -> Column:
         return (F.unix_micros("queryable_at") - F.unix_micros(time)) / _MICROS
 
     running_seconds = seconds_since(F.min("first_sent_at").over(so_far))

@@ -4,11 +4,11 @@ An order meets its payments and refunds in one aggregation by order id. There is
 several refunds never multiply an order and a busy order id is combined before the shuffle.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.functions import events, payload
-from shoptally.functions.clock import HOUR, floor_time, utc_date
+from shoptally.functions.clock import HOUR, floor_time, seconds_between, utc_date
 from shoptally.functions.numbers import HALF_CENT, ratio
 from shoptally.operators.running import percentile_agg, with_ranks
 from shoptally.operators.versions import current_events
@@ -79,6 +79,25 @@ def refunds_by_order_hour(archive: DataFrame) -> DataFrame:
     )
 
 
+def checkout_funnel(archive: DataFrame) -> DataFrame:
+    """Per order day and channel, how many orders reach a payment attempt, get paid, and stay so."""
+    facts = order_facts(current_events(archive, ORDER, PAYMENT, REFUND))
+    is_paid = F.col("paid_at").isNotNull()
+    days = (
+        facts.where(F.col("ordered_at").isNotNull())
+        .groupBy(utc_date("ordered_at").alias("order_date"), "dimension_channel")
+        .agg(
+            F.count("*").alias("placed_orders"),
+            F.count_if(F.col("payment_attempts") > 0).alias("attempted_orders"),
+            F.count_if(is_paid).alias("paid_orders"),
+            F.count_if(is_paid & (F.col("refund_events") == 0)).alias("kept_orders"),
+            F.sum(F.when(is_paid, 0.0).otherwise(F.col("order_value"))).alias("unpaid_value"),
+            F.avg(seconds_between("ordered_at", "paid_at")).alias("mean_seconds_to_pay"),
+        )
+    )
+    return days.withColumn("paid_share", ratio("paid_orders", "placed_orders"))
+
+
 def payment_outcomes(archive: DataFrame) -> DataFrame:
     """Per hour and channel, payments by status and their mean and exact 95th-percentile time."""
     keys, status = ["event_hour", "dimension_channel"], F.col("status")
@@ -120,7 +139,7 @@ def order_value_quantiles(archive: DataFrame, rank_error: float = 0.001) -> Data
         "dimension_channel",
         events.stated_value().alias("value"),
     )
-    quantiles: Column = F.percentile_approx("value", [p / 100 for p in percents], int(1 / rank_error))
+    quantiles = F.percentile_approx("value", [p / 100 for p in percents], int(1 / rank_error))
     days = values.groupBy("event_date", "dimension_channel").agg(
         F.count("value").alias("order_events"),
         F.min("value").alias("min_value"),

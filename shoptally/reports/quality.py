@@ -1,10 +1,12 @@
 """Data quality: what is wrong with the archived events, and what it does to the KPIs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.functions import events, payload
-from shoptally.functions.clock import MINUTE, floor_time, seconds_between, utc_date
+from shoptally.functions.clock import DAY, HOUR, MINUTE, floor_time, seconds_between, utc_date
 from shoptally.operators.versions import ARCHIVE_ORDER, current_events, greatest_per_key
 from shoptally.rules import (
     CHANNELS,
@@ -85,19 +87,19 @@ def duplicate_inflation(archive: DataFrame) -> DataFrame:
         .when(F.col("current") == F.struct("event_type", "dimension_channel"), 1)
         .otherwise(0)
     )
+    other_rows = copies - current_rows
+    sums = {
+        "stored_rows": copies,
+        "current_rows": current_rows,
+        "redelivered_rows": F.when(is_same_text, other_rows).otherwise(0),
+        "superseded_rows": F.when(is_same_text, 0).otherwise(other_rows),
+        "stored_gmv": copies * F.col("gmv"),
+        "current_gmv": F.when(current_rows > 0, current_rows * F.col("gmv")).otherwise(0.0),
+    }
     return (
         contents.join(current, [*EVENT_KEY, "digest"], "left")
         .groupBy(utc_date("event_time").alias("event_date"), "dimension_channel")
-        .agg(
-            F.sum(copies).alias("stored_rows"),
-            F.sum(current_rows).alias("current_rows"),
-            F.sum((copies - current_rows) * is_same_text.cast("int")).alias("redelivered_rows"),
-            F.sum((copies - current_rows) * (~is_same_text).cast("int")).alias("superseded_rows"),
-            F.sum(copies * F.col("gmv")).alias("stored_gmv"),
-            F.sum(F.when(current_rows > 0, current_rows * F.col("gmv")).otherwise(0.0)).alias(
-                "current_gmv"
-            ),
-        )
+        .agg(*[F.sum(value).alias(name) for name, value in sums.items()])
     )
 
 
@@ -162,3 +164,28 @@ def late_restatements(archive: DataFrame, grace_seconds: int = LATENCY_TARGET) -
         F.max("settled_at").alias("settled_at"),
     )
     return minutes.where(F.col("final_events") > F.col("timely_events"))
+
+
+def lateness_cutoff_losses(
+    archive: DataFrame, cutoffs: Sequence[int] = (LATENCY_TARGET, MINUTE, HOUR, DAY, 30 * DAY)
+) -> DataFrame:
+    """Per topic, the events and GMV that a cutoff of so many seconds of lateness would lose.
+
+    This tells how long to wait before closing a period, or what a watermark would cost. An event
+    is as late as its first stored version, and is worth as much as its current one.
+    """
+    has_id = F.col("event_id").isNotNull()
+    arrivals = archive.where(has_id).groupBy(*EVENT_KEY).agg(F.min("ingest_time").alias("arrival"))
+    current = current_events(archive).withColumn("gmv", events.gmv())
+    timed = (
+        current.where(has_id)
+        .join(arrivals, list(EVENT_KEY))
+        .unionByName(current.where(~has_id).withColumn("arrival", F.col("ingest_time")))
+        .withColumn("cutoff_seconds", F.explode(F.lit(sorted(set(cutoffs)))))
+    )
+    is_lost = seconds_between("event_time", "arrival") > F.col("cutoff_seconds")
+    return timed.groupBy("event_source", "cutoff_seconds").agg(
+        F.count_if(is_lost).alias("lost_events"),
+        (F.count_if(is_lost) / F.count("*")).alias("lost_event_share"),
+        F.sum(F.when(is_lost, F.col("gmv")).otherwise(0.0)).alias("lost_gmv"),
+    )

@@ -51,7 +51,9 @@ def _amount_differs() -> Column:
     return gmv | refunds
 
 
-def reconcile(archive: DataFrame, states: DataFrame, rules: MoneyRules = STANDARD_MONEY) -> DataFrame:
+def reconcile(
+    archive: DataFrame, states: DataFrame, rules: MoneyRules = STANDARD_MONEY
+) -> DataFrame:
     """The full keys whose states disagree with the archive's current events, and in what way."""
     expected = event_states(current_events(archive), rules)
     finding = (

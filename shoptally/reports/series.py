@@ -12,6 +12,7 @@ from shoptally.functions.numbers import HALF_CENT
 from shoptally.operators.running import with_running_total
 from shoptally.operators.states import require_listed
 from shoptally.schemas import CHANNEL_KEY
+from shoptally.workspace import materialize
 
 _HOURS_PER_DAY = DAY // HOUR
 
@@ -114,9 +115,10 @@ def silent_periods(states: DataFrame, min_minutes: int = 30) -> DataFrame:
     Those events are the difference of one running total at the two ends of the stretch, which
     avoids a range join.
     """
-    active = _minute_counts(states)
+    active = materialize(_minute_counts(states))
     overall = active.groupBy("time_window").agg(F.sum("event_count").alias("minute_total"))
-    running = with_running_total(overall, [], "time_window", "minute_total", utc_date("time_window"))
+    day = utc_date("time_window")
+    running = with_running_total(overall, [], "time_window", "minute_total", band=day)
     in_order = Window.partitionBy("dimension_channel").orderBy("time_window")
     silent_from = F.timestamp_seconds(F.unix_seconds(F.lag("time_window").over(in_order)) + MINUTE)
     events_before = F.col("running_total") - F.col("minute_total")

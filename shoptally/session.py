@@ -1,13 +1,18 @@
-"""Spark session settings.
+"""Setting up and using a Spark session.
 
-Results do not depend on these settings, so any session will do. They only make it faster.
+Results do not depend on the settings here, so any session will do. They only make it faster.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 # Spark's default, INT96, carries no statistics, so time filters could not skip row groups.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
@@ -16,6 +21,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # One batch uses about as many generated classes as the default cache of 100 can hold.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs more than a small batch's real work.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -46,3 +53,13 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, before[key])
+
+
+def in_parallel(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
+    """Run independent Spark actions at the same time and wait for all of them.
+
+    They inherit the caller's job group, so stopping a stream also cancels them.
+    """
+    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

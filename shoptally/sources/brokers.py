@@ -7,9 +7,11 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from shoptally import schemas
@@ -119,7 +121,7 @@ class FolderBroker:
         )
         placed.write.mode("append").partitionBy("topic").parquet(self.root)
 
-    def _all_topics(self, reader) -> DataFrame:
+    def _all_topics(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         def one_topic(topic: str) -> DataFrame:
             path = f"{self.root}/topic={topic}"
             Folder(self.spark, path).create()
@@ -127,3 +129,11 @@ class FolderBroker:
             return rows.select(F.lit(topic).alias("topic"), "*")
 
         return reduce(DataFrame.unionByName, map(one_topic, self.topics))
+
+
+def open_broker(spark: SparkSession, address: str) -> KafkaBroker | FolderBroker:
+    """The broker at ``kafka://servers?option=value&...``, or else in the folder ``address``."""
+    url = urlsplit(address)
+    if url.scheme == "kafka":
+        return KafkaBroker(spark, url.netloc, options=dict(parse_qsl(url.query)))
+    return FolderBroker(spark, address)

@@ -19,6 +19,7 @@ _PATH_PROPERTY = "shoptally.path"
 
 # The SQL form of reports.kpis.channel_kpis, since a catalog can only keep a view as text.
 _KPI_VIEW = """
+{view} AS
 WITH per_id AS (
     SELECT *, coalesce(id_position, 0) = 0 AS is_head
     FROM {metrics}
@@ -83,7 +84,7 @@ class Catalog:
             self._create_table(name, table)
             self._follow(name)
             table.on_change = lambda name=name: self._follow(name)
-        self._sql(f"CREATE VIEW IF NOT EXISTS {self._name(KPI_VIEW_NAME)} AS {self._kpi_sql()}")
+        self._sql(f"CREATE VIEW IF NOT EXISTS {self._view_definition()}")
 
     def relation(self, name: str) -> DataFrame:
         return self.store.spark.table(self._name(name))
@@ -107,7 +108,7 @@ class Catalog:
             known_columns = self.relation(name).columns
             if added := [column for column in snapshot.schema if column.name not in known_columns]:
                 self._sql(f"{alter} ADD COLUMNS ({', '.join(map(_column, added))})")
-                self._sql(f"CREATE OR REPLACE VIEW {self._name(KPI_VIEW_NAME)} AS {self._kpi_sql()}")
+                self._sql(f"CREATE OR REPLACE VIEW {self._view_definition()}")
             wanted = {part.folder for part in snapshot.parts}
             known = {row[0] for row in self._sql(f"SHOW PARTITIONS {self._name(name)}").collect()}
             if known - wanted:
@@ -115,13 +116,14 @@ class Catalog:
             if wanted - known:
                 self._sql(f"{alter} ADD IF NOT EXISTS {' '.join(map(_partition, wanted - known))}")
 
-    def _kpi_sql(self) -> str:
+    def _view_definition(self) -> str:
         sums = {name: total_name(name) for name in sum_columns(self.relation(METRICS_NAME))}
         counts = [
             _DISTINCT_COUNT.format(index=index, kind=kind, lg=STATE_LG)
             for index, kind in enumerate((ORDERS, USERS))
         ]
         return _KPI_VIEW.format(
+            view=self._name(KPI_VIEW_NAME),
             metrics=self._name(METRICS_NAME),
             state_sums=", ".join(f"sum(if(is_head, {s}, 0)) AS {t}" for s, t in sums.items()),
             distinct_counts=", ".join(counts),

@@ -1,12 +1,13 @@
 """A folder of exported tables, read as batches or replayed as streams."""
 
-from functools import reduce
+from functools import partial, reduce
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptally import schemas
 from shoptally.rules import ORDER_TOPIC, PAYMENT_TOPIC, TOPICS
+from shoptally.session import in_parallel
 from shoptally.workspace import new_folder
 
 TABLE_SCHEMAS = {
@@ -27,7 +28,7 @@ class Dataset:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = str(folder)
+        self.folder = str(folder).rstrip("/")
 
     def messages(self) -> DataFrame:
         """All messages of both topics."""
@@ -46,7 +47,8 @@ class Dataset:
         return self.table("producer_records")
 
     def message_stream(self, batches: int = REPLAY_BATCHES) -> DataFrame:
-        return reduce(DataFrame.unionByName, [self.stream(topic, batches) for topic in TOPICS])
+        streams = [partial(self.stream, topic, batches) for topic in TOPICS]
+        return reduce(DataFrame.unionByName, in_parallel(self.spark, streams))
 
     def archive_stream(self, batches: int = REPLAY_BATCHES) -> DataFrame:
         return self.stream("raw_events", batches)

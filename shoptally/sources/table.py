@@ -27,6 +27,8 @@ from shoptally.sources.files import Folder
 
 FOLDER_COLUMNS = struct_of(write_id=STRING, event_month=INT)
 
+Fold = Callable[[DataFrame], DataFrame]
+
 
 class ConflictError(RuntimeError):
     """Another job changed what this one had read. Nothing was stored, so it can be run again."""
@@ -53,6 +55,11 @@ class Part(NamedTuple):
     write_id: str
     month: int
 
+    @property
+    def kind(self) -> str:
+        """The method that wrote it: 'append', 'replace', 'gather' or 'compact'."""
+        return self.write_id.partition("-")[0]
+
     @property
     def folder(self) -> str:
         return f"write_id={self.write_id}/event_month={self.month}"
@@ -74,10 +81,6 @@ class Snapshot:
         wanted = set(months)
         return replace(self, parts=frozenset(p for p in self.parts if p.month in wanted))
 
-    def uncompacted(self) -> "Snapshot":
-        """Only the months that changed since they were last compacted."""
-        return self.in_months(p.month for p in self.parts if not p.write_id.startswith("compact"))
-
     def holds(self, batch: Batch) -> bool:
         return self.last_batches.get(batch.writer, -1) >= batch.number
 
@@ -142,25 +145,33 @@ class MonthlyTable:
         return self.publish(self.stage(rows), batch)
 
     def replace(self, old: Snapshot, rows: DataFrame, kind: str = "replace") -> Snapshot:
-        """Put ``rows`` in place of the parts of ``old``. Whatever was appended since stays."""
+        """Put ``rows`` in place of ``old``, a snapshot of some months. Later appends stay."""
         staged = self.stage(rows, kind)
 
         def swapped(now: Snapshot) -> Snapshot:
-            if not old.parts <= now.parts:
+            others = now.in_months(part.month for part in staged.parts).parts - old.parts
+            has_rival = kind == "replace" and any(part.kind == kind for part in others)
+            if has_rival or not old.parts <= now.parts:
                 raise ConflictError(f"another job rewrote the same months of {self.path}")
             return replace(now, parts=now.parts - old.parts | staged.parts)
 
         self._commit(swapped)
         return staged
 
-    def compact(
-        self, fold: Callable[[DataFrame], DataFrame], months: Iterable[int] | None = None
-    ) -> None:
-        """Replace the months that changed since their last compaction by ``fold`` of their rows."""
-        old = self.snapshot().in_months(months).uncompacted()
+    def compact(self, fold: Fold, months: Iterable[int] | None = None) -> None:
+        """Replace each month that changed since its last compaction by ``fold`` of all its rows."""
+        chosen = self.snapshot().in_months(months)
+        old = chosen.in_months(part.month for part in chosen.parts if part.kind != "compact")
         if old.parts:
             self.replace(old, fold(self.read(old)), kind="compact")
 
+    def gather(self, fold: Fold) -> None:
+        """Replace just the newly appended rows by ``fold`` of them; older ones are not read."""
+        now = self.snapshot()
+        old = replace(now, parts=frozenset(part for part in now.parts if part.kind == "append"))
+        if old.parts:
+            self.replace(old, fold(self.read(old)), kind="gather")
+
     def stage(self, rows: DataFrame, kind: str = "append") -> Snapshot:
         """Write rows that no reader sees until ``publish``. Columns they lack are null.
 

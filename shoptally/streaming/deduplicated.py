@@ -7,7 +7,7 @@ from shoptally.functions import events
 from shoptally.functions.clock import MINUTE, floor_time
 from shoptally.operators.messages import valid_events
 from shoptally.operators.states import merge_states, totals
-from shoptally.operators.versions import MESSAGE_ORDER, latest_versions
+from shoptally.operators.versions import MESSAGE_ORDER, newest_messages
 from shoptally.schemas import DOUBLE, EVENT_KEY, FULL_KEY, LONG, STRING, TIMESTAMP, struct_of
 from shoptally.sources.table import Batch, Layout, MonthlyTable
 from shoptally.streaming.live import LiveView, within_times_of
@@ -72,10 +72,10 @@ class DeduplicatedMetrics(LiveView):
         if self.table.changes.snapshot().holds(batch):
             return
         has_id = F.col("event_id").isNotNull()
-        with cached(rows):
-            near = within_times_of(rows, "event_time")
-            counted = self.table.lookup(rows.where(has_id).select(*EVENT_KEY).distinct(), near)
-            with cached(_replacements(latest_versions(rows, MESSAGE_ORDER), counted)) as changes:
+        with cached(newest_messages(rows)) as arrived:
+            near = within_times_of(arrived, "event_time")
+            counted = self.table.lookup(arrived.where(has_id).select(*EVENT_KEY), near)
+            with cached(_replacements(arrived, counted)) as changes:
                 self.adjustments.append(_adjustments(changes), batch)
                 self.table.upsert(changes.where(has_id).select(*EVENT_KEY, "new.*"), batch)
 
@@ -91,8 +91,10 @@ def _replacements(arrived: DataFrame, counted: DataFrame) -> DataFrame:
     """The ``new`` version of each event that changes, with its ``old`` one if it has any."""
     new = arrived.select(*EVENT_KEY, F.struct(*_VERSION).alias("new"))
     old = counted.select(*EVENT_KEY, F.struct(*_VERSION).alias("old"))
+    has_id = F.col("event_id").isNotNull()
     is_newer = F.col("old").isNull() | (F.col("new") > F.col("old"))
-    return new.join(old, list(EVENT_KEY), "left").where(is_newer)
+    changed = new.where(has_id).join(old, list(EVENT_KEY), "left").where(is_newer)
+    return changed.unionByName(new.where(~has_id), allowMissingColumns=True)
 
 
 def _adjustments(changes: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from shoptally import schemas
 from shoptally.rules import THROUGHPUT_TARGET
 from shoptally.sources.files import Folder
 from shoptally.sources.store import Store
-from shoptally.sources.table import Batch, Snapshot
+from shoptally.sources.table import Batch, MonthlyTable, Snapshot
 from shoptally.streaming.processor import Processor
 from shoptally.streaming.runner import StreamSettings
 from shoptally.workspace import new_folder
@@ -27,11 +27,11 @@ class _FailingProcessor(Processor):
         self.failing_batch = failing_batch
         self.has_failed = False
 
-    def write_metrics(self, states: DataFrame, batch: Batch) -> Snapshot:
-        if batch.number >= self.failing_batch:
+    def publish(self, table: MonthlyTable, staged: Snapshot, batch: Batch) -> None:
+        if table is self.store.metrics and batch.number >= self.failing_batch:
             self.has_failed = True
             raise RuntimeError("restart drill: stopping between the two writes")
-        return super().write_metrics(states, batch)
+        super().publish(table, staged, batch)
 
 
 def restart_drill(

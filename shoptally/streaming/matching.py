@@ -45,16 +45,16 @@ class OrderPaymentMatches(LiveView):
         )
         seen = (
             valid_events(stream)
-            .select("order_id", "event_type", second.alias("second"), F.explode(slots).alias("slot"))
             .where(events.is_known("order_id"))
+            .withColumn("slot", F.explode(slots))
             .groupBy("order_id", "slot")
             .agg(
-                F.collect_set(F.when(is_order, F.col("second"))).alias("orders"),
-                F.collect_set(F.when(~is_order, F.col("second"))).alias("payments"),
+                F.collect_set(F.when(is_order, second)).alias("orders"),
+                F.collect_set(F.when(~is_order, second)).alias("payments"),
             )
         )
         ordered, paid = F.col("ordered"), F.col("paid")
-        in_time = F.filter("payments", lambda second: second.between(ordered, ordered + deadline))
+        in_time = F.filter("payments", lambda made: made.between(ordered, ordered + deadline))
         return (
             seen.select("order_id", "payments", F.explode("orders").alias("ordered"))
             .withColumn("paid", F.array_min(in_time))

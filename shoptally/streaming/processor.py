@@ -1,21 +1,25 @@
 """The processor: from topic messages to the archive and the metric table."""
 
+import json
 import logging
 import time
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timezone
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType
 
 from shoptally.functions import payload
 from shoptally.functions.clock import utc_now
 from shoptally.operators.messages import REJECT_REASONS, accepted, archive_rows, decode, rejected
 from shoptally.operators.states import event_state_columns, merge_states
-from shoptally.schemas import PARTITION_KEY
+from shoptally.schemas import PARTITION_KEY, PROGRESS
+from shoptally.session import in_parallel
 from shoptally.sources.store import INGEST_WRITER, Store
-from shoptally.sources.table import Batch, Snapshot
+from shoptally.sources.table import Batch, MonthlyTable, Snapshot
 from shoptally.streaming.runner import StreamSettings, start_stream
 from shoptally.workspace import cached
 
@@ -25,11 +29,12 @@ log = logging.getLogger(__name__)
 class Processor:
     """Writes each message into a store exactly once.
 
-    A batch goes to the quarantine, the archive, the metrics and the progress log, in that order.
-    Any failure fails the batch, and on its retry each table skips what it already holds.
+    A batch is parsed once. Its files for the quarantine, the archive and the metrics are written
+    side by side and published in that order, and the progress log comes last. Any failure fails
+    the batch, and on the retry each table skips what it already holds.
 
-    Nothing is remembered between batches. A late event simply adds a state for its old minute,
-    so there is no watermark and no event is too late.
+    No event is remembered between batches. A late one simply adds a state for its old minute, so
+    there is no watermark and nothing is too late.
     """
 
     def __init__(self, store: Store, clock: Callable[[], datetime] = utc_now):
@@ -48,17 +53,9 @@ class Processor:
         self.store.create()
         self._process(decode(messages, self.store.rules), Batch(f"{INGEST_WRITER}/{label}"))
 
-    def write_archive(self, events: DataFrame, batch: Batch) -> None:
-        self.store.archive.append(archive_rows(events, F.lit(self.clock())), batch)
-
-    def write_metrics(self, states: DataFrame, batch: Batch) -> Snapshot:
-        """Returns the batch's states, whether this attempt stored them or an earlier one."""
-        staged = self.store.metrics.stage(merge_states(states))
-        self.store.metrics.publish(staged, batch)
-        return staged
-
-    def write_progress(self, records: DataFrame, batch: Batch) -> None:
-        self.store.progress.append(records.coalesce(1), batch)
+    def publish(self, table: MonthlyTable, staged: Snapshot, batch: Batch) -> None:
+        """Make one of a batch's writes visible."""
+        table.publish(staged, batch)
 
     def _process(self, decoded: DataFrame, batch: Batch) -> None:
         store = self.store
@@ -68,40 +65,48 @@ class Processor:
         original_bytes = F.when(F.col("reason").isNotNull(), F.col("msg_value"))
         needed = decoded.withColumns({**state_columns, "msg_value": original_bytes})
 
-        with cached(needed.drop(payload.PARSED)) as rows, cached(_topic_counts(rows)) as counts:
-            topics = counts.select("read_count", "accepted_count").collect()
-            read_count = sum(topic.read_count for topic in topics)
-            accepted_count = sum(topic.accepted_count for topic in topics)
-            if not read_count:
+        with cached(needed.drop(payload.PARSED)) as rows:
+            topics = [row.asDict(recursive=True) for row in _topic_counts(rows).collect()]
+            if not topics:
                 return
-
-            started = time.monotonic()
-            states = store.metrics.snapshot().in_months([])
-            if accepted_count < read_count:
-                store.quarantine.append(rejected(rows), batch)
-            if accepted_count:
-                self.write_archive(accepted(rows), batch)
-                states = self.write_metrics(accepted(rows).select(*state_columns), batch)
-            timings = {"write_seconds": time.monotonic() - started, "queryable_at": self.clock()}
-
-            total = self._accepted_before(batch) + accepted_count
-            records = _with_state_rows(counts, store.metrics.read(states)).withColumns(
-                {
-                    "writer": F.lit(batch.writer),
-                    "batch_number": F.lit(batch.number).cast("long"),
-                    "accepted_total": F.lit(total).cast("long"),
-                    **{name: F.lit(value) for name, value in timings.items()},
-                }
-            )
-            self.write_progress(records, batch)
+            started, events, outputs = time.monotonic(), accepted(rows), {}
+            if any(topic["accepted_count"] < topic["read_count"] for topic in topics):
+                outputs[store.quarantine] = rejected(rows)
+            if any(topic["accepted_count"] for topic in topics):
+                outputs[store.archive] = archive_rows(events, F.lit(self.clock()))
+                outputs[store.metrics] = merge_states(events.select(*state_columns))
+            writes = [partial(table.stage, output) for table, output in outputs.items()]
+            staged = dict(zip(outputs, in_parallel(store.spark, writes)))
+
+        for table, files in staged.items():
+            self.publish(table, files, batch)
+        self._log_progress(batch, topics, staged.get(store.metrics), time.monotonic() - started)
+
+    def _log_progress(
+        self, batch: Batch, topics: list[dict], states: Snapshot | None, write_seconds: float
+    ) -> None:
+        store, queryable_at = self.store, self.clock()
+        state_rows = {}
+        if states:
+            state_rows = dict(store.metrics.read(states).groupBy("event_source").count().collect())
+        accepted_count = sum(topic["accepted_count"] for topic in topics)
+        total = self._accepted_before(batch) + accepted_count
+        records = [
+            {
+                **topic,
+                "writer": batch.writer,
+                "batch_number": batch.number,
+                "state_rows": state_rows.get(topic["topic"], 0),
+                "accepted_total": total,
+                "write_seconds": write_seconds,
+                "queryable_at": queryable_at,
+            }
+            for topic in topics
+        ]
+        staged = store.progress.stage(_progress_rows(store.spark, records))
+        self.publish(store.progress, staged, batch)
         self._accepted_totals[batch.writer] = total
-        log.info(
-            "batch %d: accepted %d of %d messages, %d in total",
-            batch.number,
-            accepted_count,
-            read_count,
-            total,
-        )
+        log.info("batch %d: accepted %d events, %d in total", batch.number, accepted_count, total)
 
     def _accepted_before(self, batch: Batch) -> int:
         """The writer's running total. After a start or a failure it comes from the log."""
@@ -135,8 +140,8 @@ def _topic_counts(decoded: DataFrame) -> DataFrame:
     )
 
 
-def _with_state_rows(counts: DataFrame, states: DataFrame) -> DataFrame:
-    written = states.groupBy(F.col("event_source").alias("topic")).agg(
-        F.count("*").alias("state_rows")
-    )
-    return counts.join(written, "topic", "left").fillna({"state_rows": 0})
+def _progress_rows(spark: SparkSession, records: list[dict]) -> DataFrame:
+    """The records as a literal; ``createDataFrame`` would start Python workers for these few."""
+    text = json.dumps(records, default=lambda time: time.astimezone(timezone.utc).isoformat())
+    parsed = F.from_json(F.lit(text), ArrayType(PROGRESS), {"mode": "FAILFAST"})
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))

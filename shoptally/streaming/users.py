@@ -75,7 +75,8 @@ class UserSessions(LiveView):
         self.gap_seconds = gap_seconds
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.where(events.is_known("user_id")).select("user_id", "event_time", "event_type")
+        known = stream.where(events.is_known("user_id"))
+        return known.select("user_id", "event_time", "event_type")
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         if self.table.changes.snapshot().holds(batch):

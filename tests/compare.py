@@ -2,12 +2,13 @@
 
 import math
 from collections.abc import Iterable, Sequence
-from datetime import datetime, timezone
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from shoptally.functions.clock import utc
 from shoptally.sources.dataset import TABLE_SCHEMAS
 
 
@@ -22,9 +23,7 @@ def records_of(frame: DataFrame) -> list[dict]:
 
 
 def _plain(value):
-    if isinstance(value, datetime):
-        return value.astimezone(timezone.utc) if value.tzinfo else value.replace(tzinfo=timezone.utc)
-    return value
+    return utc(value.isoformat()) if isinstance(value, datetime) else value
 
 
 def _sort_key(row: Sequence) -> tuple:
