@@ -3,7 +3,7 @@
 These read the ``event_type`` column and the payload parsed by ``payload.with_payload``.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.functions import payload
@@ -59,6 +59,13 @@ def refund(rules: MoneyRules = STANDARD_MONEY) -> Column:
     return _amount_if(is_refund(), rules)
 
 
+def with_money(archive: DataFrame) -> DataFrame:
+    """Archive rows with their ``gmv`` and ``refunds`` in place of the payload."""
+    parsed = payload.with_payload(payload.kept_only_for(archive, ORDER, REFUND))
+    money = parsed.withColumns({"gmv": gmv(), "refunds": refund()})
+    return money.drop(payload.TEXT, payload.PARSED)
+
+
 def _amount_if(counts: Column, rules: MoneyRules) -> Column:
     amount = stated_value() if rules.nested_amounts else payload.number("amount")
     return F.coalesce(F.when(counts, amount), F.lit(0.0))

@@ -40,6 +40,14 @@ def with_payload(rows: DataFrame) -> DataFrame:
     return parsed.withColumn(PARSED, evaluated_once(head))
 
 
+def kept_only_for(rows: DataFrame, *event_types: str) -> DataFrame:
+    """Blank the payloads of all other event types, so that they are neither shuffled nor parsed.
+
+    The same version of an event stays current, since types are compared before payloads.
+    """
+    return rows.withColumn(TEXT, F.when(F.col("event_type").isin(*event_types), F.col(TEXT)))
+
+
 def json_path(path: str) -> str:
     """A dotted path in the notation of Spark's JSON functions."""
     keys = path.split(".")

@@ -1,6 +1,6 @@
 """Replacing stored data that has gone wrong: by month, by drifted minute, or by time range."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,27 +9,31 @@ from shoptally.functions.clock import MINUTE, TimeRange, month_key
 from shoptally.functions.payload import with_payload
 from shoptally.operators.joins import broadcast_if_small
 from shoptally.operators.messages import archive_rows, valid_events
-from shoptally.operators.versions import current_events, newest_messages
+from shoptally.operators.states import archive_states, merge_states
+from shoptally.operators.versions import newest_messages
 from shoptally.reports.reconciliation import COMPARED_SUMS, drifted_minutes, side_by_side
 from shoptally.sources.store import Store
+from shoptally.sources.table import Snapshot
 from shoptally.workspace import materialize
 
 
-def backfill_metrics(store: Store, months: Iterable[int]) -> None:
-    """Replace the states of the given yyyyMM months by those of the archive's current events."""
-    months = list(months)
-    archive, metrics = (snapshot.in_months(months) for snapshot in store.aligned_snapshots())
-    store.metrics.replace(metrics, store.states_of(current_events(store.archive.read(archive))))
+def backfill_metrics(store: Store, months: Sequence[int], archive: DataFrame | None = None) -> None:
+    """Replace the states of the given yyyyMM months by those of the archive's current events.
+
+    ``archive`` stands in for the store's own, for instance to rebuild straight from a backup.
+    """
+    store.metrics.replace(*_stored_and_rebuilt(store, months, archive))
 
 
-def repair_metrics(store: Store, months: Iterable[int] | None = None) -> DataFrame:
+def repair_metrics(
+    store: Store, months: Sequence[int] | None = None, archive: DataFrame | None = None
+) -> DataFrame:
     """Rebuild the minutes whose states disagree with the archive, in the given months or all.
 
     Returns each repaired minute's totals before and after. Months without drift are not written.
     """
-    months = None if months is None else list(months)
-    archive, metrics = (snapshot.in_months(months) for snapshot in store.aligned_snapshots())
-    rebuilt = materialize(store.states_of(current_events(store.archive.read(archive))))
+    metrics, rebuilt = _stored_and_rebuilt(store, months, archive)
+    rebuilt = materialize(rebuilt)
     drifted = materialize(drifted_minutes(rebuilt, store.metrics.read(metrics)))
 
     drifted_months = drifted.select(month_key("time_window")).distinct().collect()
@@ -48,6 +52,18 @@ def repair_metrics(store: Store, months: Iterable[int] | None = None) -> DataFra
     )
 
 
+def _stored_and_rebuilt(
+    store: Store, months: Sequence[int] | None, archive: DataFrame | None
+) -> tuple[Snapshot, DataFrame]:
+    """The stored states of some months, and the states that the archive gives for them."""
+    own_archive, metrics = (snapshot.in_months(months) for snapshot in store.aligned_snapshots())
+    if archive is None:
+        archive = store.archive.read(own_archive)
+    elif months is not None:
+        archive = archive.where(month_key("event_time").isin(*months))
+    return metrics, merge_states(archive_states(archive, store.rules, store.extensions()))
+
+
 def reprocess_range(store: Store, messages: DataFrame, times: TimeRange) -> None:
     """Replace a range of event time, in both tables, by the newest message of each event.
 

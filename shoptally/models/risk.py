@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.functions import events, payload
-from shoptally.functions.clock import HOUR, seconds_between
+from shoptally.functions.clock import HOUR, floor_time, seconds_between
+from shoptally.operators.joins import broadcast_if_small
 from shoptally.operators.versions import current_events
 from shoptally.rules import ORDER, PAYMENT, REFUND
 from shoptally.workspace import materialize
@@ -26,13 +27,17 @@ _MAX_ITEMS = 20.0
 # Hashing needs no list of channels and gives an unseen one no effect.
 _FEATURE_SLOTS = 1024
 
+_MIN_OUTAGE_SIZE = 50
 _TYPICAL_REFUND_DELAY = 6 * HOUR
 
 
 def payment_failure_scores(archive: DataFrame, cutoff: datetime) -> DataFrame:
-    """Score the decided payment attempts from ``cutoff`` on by their amount and channel."""
+    """Score the decided payment attempts from ``cutoff`` on by their amount and channel.
+
+    Past outages are not learned from, since they would inflate the score of every ordinary day.
+    """
     status = payload.string("data.status")
-    attempts = (
+    attempts = materialize(
         current_events(archive.where(F.col("event_id").isNotNull()), PAYMENT)
         .where(status.isin("success", "failed"))
         .select(
@@ -45,11 +50,23 @@ def payment_failure_scores(archive: DataFrame, cutoff: datetime) -> DataFrame:
         )
     )
     features = ["dimension_channel", "log_amount", "no_amount"]
-    return _fit_and_score(attempts, features, "has_failed").select(
+    return _fit_and_score(_without_past_outages(attempts), features, "has_failed").select(
         "event_id", "event_time", F.col("score").alias("failure_probability"), "has_failed"
     )
 
 
+def _without_past_outages(attempts: DataFrame) -> DataFrame:
+    """Leave out past hours with enough attempts to judge and over twice the usual failure rate."""
+    timed = attempts.withColumn("hour", floor_time("event_time", HOUR))
+    history, failure_rate = timed.where("is_history"), F.avg(F.col("has_failed").cast("int"))
+    hours = history.groupBy("hour", "is_history").agg(
+        F.count("*").alias("attempts"), failure_rate.alias("rate")
+    )
+    is_unusual = F.col("rate") > 2 * history.agg(failure_rate).scalar()
+    outages = hours.where(is_unusual & (F.col("attempts") >= _MIN_OUTAGE_SIZE))
+    return timed.join(broadcast_if_small(materialize(outages)), ["hour", "is_history"], "left_anti")
+
+
 def refund_risk_scores(archive: DataFrame, cutoff: datetime) -> DataFrame:
     """Score the orders placed from ``cutoff`` on by their value, item count and channel.
 
@@ -71,7 +88,7 @@ def refund_risk_scores(archive: DataFrame, cutoff: datetime) -> DataFrame:
     )
     is_history = F.col("ordered_at") < F.lit(cutoff)
     watched = seconds_between("ordered_at", F.lit(cutoff)) / _TYPICAL_REFUND_DELAY
-    orders = (
+    orders = materialize(
         facts.groupBy("order_id")
         .agg(F.min("order").alias("order"), F.min("refunded_at").alias("refunded_at"))
         .where(F.col("order").isNotNull())
@@ -107,7 +124,6 @@ def _fit_and_score(examples: DataFrame, features: Sequence[str], outcome: str) -
 
     A history that lacks either outcome supports no model, so all rows get its smoothed rate.
     """
-    examples = materialize(examples)
     history = examples.where("is_history").withColumn("label", F.col(outcome).cast("double"))
     later = examples.where(~F.col("is_history"))
     count, positives = history.agg(F.count("*"), F.count_if(outcome)).first()

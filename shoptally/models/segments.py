@@ -11,16 +11,15 @@ from shoptally.functions.clock import HOUR
 from shoptally.functions.numbers import finite
 from shoptally.operators.versions import current_events
 from shoptally.rules import ORDER
-from shoptally.workspace import cached, materialize
+from shoptally.workspace import materialize
 
 _TRAITS = ("order_events", "mean_value", "recency_hours")
 
 
-def spend_segments(archive: DataFrame, segments: int = 4, attempts: int = 2) -> DataFrame:
+def spend_segments(archive: DataFrame, segments: int = 4, seed: int = 0) -> DataFrame:
     """Cluster buyers by k-means on the standardised logarithms of their three traits.
 
-    Logarithms keep a few very large accounts from taking a segment each. k-means can settle on a
-    poor split, so the tightest of several attempts is kept.
+    Logarithms keep a few very large accounts from taking a segment each.
     """
     orders = current_events(archive, ORDER).where(events.is_known("user_id"))
     buyers = materialize(
@@ -40,10 +39,5 @@ def spend_segments(archive: DataFrame, segments: int = 4, attempts: int = 2) ->
     points = traits.withColumn("point", array_to_vector(F.array(*logs)))
     scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True).fit(points)
     scaled = scaler.transform(points)
-    with cached(scaled.select("features")) as training:
-        fits = [
-            KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment_id").fit(training)
-            for seed in range(attempts)
-        ]
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    return best.transform(scaled).select("user_id", *_TRAITS, "segment_id")
+    model = KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment_id").fit(scaled)
+    return model.transform(scaled).select("user_id", *_TRAITS, "segment_id")

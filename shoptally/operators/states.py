@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.extensions import Extension
-from shoptally.functions import events, sketches
+from shoptally.functions import events, payload, sketches
 from shoptally.functions.clock import MINUTE, floor_time
-from shoptally.rules import MISSING_IDS, STANDARD_MONEY, MoneyRules
+from shoptally.operators.versions import latest_versions
+from shoptally.rules import MISSING_IDS, ORDER, REFUND, STANDARD_MONEY, MoneyRules
 
 ORDERS = "unique_orders"
 USERS = "unique_users"
@@ -61,6 +62,18 @@ def event_states(
     return parsed.withColumns(columns).select(*columns)
 
 
+def archive_states(
+    archive: DataFrame,
+    rules: MoneyRules = STANDARD_MONEY,
+    extensions: Sequence[Extension] = (),
+    deduplicate: bool = True,
+) -> DataFrame:
+    """One state per current event, or without ``deduplicate`` per stored row."""
+    rows = archive if extensions else payload.kept_only_for(archive, ORDER, REFUND)
+    rows = latest_versions(rows) if deduplicate else rows
+    return event_states(payload.with_payload(rows), rules, extensions)
+
+
 def merge_states(
     states: DataFrame, keys: Sequence[str] | None = None, lg: int = sketches.STATE_LG
 ) -> DataFrame:

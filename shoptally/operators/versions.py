@@ -43,14 +43,12 @@ def newest_messages(valid: DataFrame) -> DataFrame:
 def current_events(archive: DataFrame, *event_types: str) -> DataFrame:
     """The current events with their payload parsed, only those of ``event_types`` if given.
 
-    A correction can change an event's type, so all rows compete. The type is compared before the
-    payload, which lets the other types leave their payload out of the shuffle.
+    A correction can change an event's type, so rows of all types compete.
     """
     if not event_types:
         return payload.with_payload(latest_versions(archive))
-    wanted = F.col("event_type").isin(*event_types)
-    slim = archive.withColumn(payload.TEXT, F.when(wanted, F.col(payload.TEXT)))
-    return payload.with_payload(latest_versions(slim).where(wanted))
+    current = latest_versions(payload.kept_only_for(archive, *event_types))
+    return payload.with_payload(current.where(F.col("event_type").isin(*event_types)))
 
 
 def current_headers(archive: DataFrame) -> DataFrame:

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptally.functions.clock import HOUR, MINUTE, floor_time, month_key
-from shoptally.functions.payload import with_payload
 from shoptally.operators import messages
 from shoptally.operators.offsets import group_positions, unread
-from shoptally.operators.states import event_states, totals
+from shoptally.operators.states import archive_states, totals
 from shoptally.plans.stores import catch_up_settings, new_store
 from shoptally.reports import operations
 from shoptally.reports.reconciliation import side_by_side
@@ -116,7 +115,7 @@ def ingest_restart_after_failure(spark: SparkSession, data_dir: str) -> DataFram
     stream = Dataset(spark, data_dir).message_stream()
     restart_drill(store, stream, catch_up_settings(store).checkpoint)
     sides = {
-        "archived": event_states(with_payload(store.archive.read())),
+        "archived": archive_states(store.archive.read(), deduplicate=False),
         "metric": store.metrics.read(),
     }
     hour = floor_time("time_window", HOUR)

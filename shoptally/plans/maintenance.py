@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoptally.extensions import Dimension, Extension, Measure
 from shoptally.functions.clock import HOUR, TimeRange, floor_time, utc
 from shoptally.jobs import backup, compaction, merging, rebuilding
-from shoptally.operators.states import totals, without_ids
+from shoptally.operators.states import finalize, totals, without_ids
 from shoptally.plans.stores import catch_up_settings, new_store
 from shoptally.reports.kpis import channel_kpis
 from shoptally.schemas import CHANNEL_KEY
@@ -38,7 +38,7 @@ def compact_metric_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the states of each key into one that can still be merged, and show its numbers."""
     store = new_store(spark, states=Dataset(spark, data_dir).states())
     compaction.compact_metrics(store)
-    return totals(store.metrics.read())
+    return finalize(store.metrics.read())
 
 
 def compact_during_live_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,15 +104,15 @@ def backfill_metrics_from_archive(
 ) -> DataFrame:
     """Rebuild some months of the metric table from the deduplicated archive."""
     data = Dataset(spark, data_dir)
-    store = new_store(spark, data.archive(), data.states())
-    rebuilding.backfill_metrics(store, months)
+    store = new_store(spark, states=data.states())
+    rebuilding.backfill_metrics(store, months, data.archive())
     return totals(store.metrics.read())
 
 
 def repair_drifted_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild just the minutes that disagree with the archive, and report each change."""
     data = Dataset(spark, data_dir)
-    return rebuilding.repair_metrics(new_store(spark, data.archive(), data.states()))
+    return rebuilding.repair_metrics(new_store(spark, states=data.states()), archive=data.archive())
 
 
 def reprocess_range_from_topics(

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from shoptally.functions.clock import period_start, utc_date
 from shoptally.functions.numbers import ratio
-from shoptally.functions.payload import with_payload
 from shoptally.operators.states import (
     ORDERS,
-    event_states,
+    archive_states,
     finalize,
     level_totals,
     merge_states,
@@ -19,7 +18,6 @@ from shoptally.operators.states import (
     without_ids,
     without_missing_ids,
 )
-from shoptally.operators.versions import current_events
 from shoptally.rules import Corrections
 from shoptally.schemas import CHANNEL_KEY, FULL_KEY
 
@@ -64,8 +62,7 @@ def with_refund_ratios(rows: DataFrame) -> DataFrame:
 
 def archive_channel_kpis(archive: DataFrame, corrections: Corrections) -> DataFrame:
     """The channel KPIs computed afresh from the archive, with the chosen corrections."""
-    parsed = current_events(archive) if corrections.deduplicate else with_payload(archive)
-    states = event_states(parsed, corrections.money)
+    states = archive_states(archive, corrections.money, deduplicate=corrections.deduplicate)
     if corrections.skip_missing_ids:
         states = without_missing_ids(states)
     return channel_kpis(states, corrections.true_distinct)

@@ -5,8 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from shoptally.functions.payload import with_payload
-from shoptally.operators.states import event_states
+from shoptally.operators.states import archive_states
 from shoptally.reports import (
     archive,
     audiences,
@@ -38,7 +37,7 @@ def _on_progress(report: Callable[[DataFrame], DataFrame]) -> StoreReport:
 
 def _day_to_date(store: Store) -> DataFrame:
     """Telling new users from returning ones takes their ids, which only the archive keeps."""
-    return series.day_to_date(event_states(with_payload(store.archive.read()), store.rules))
+    return series.day_to_date(archive_states(store.archive.read(), store.rules, deduplicate=False))
 
 
 def _reconcile(store: Store) -> DataFrame:

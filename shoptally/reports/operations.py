@@ -114,7 +114,9 @@ def newest_in_topics(messages: DataFrame, count: int = 5) -> DataFrame:
     """The last ``count`` messages of each partition as text, and why any would be rejected."""
     from_end = Window.partitionBy(*PARTITION_KEY).orderBy(F.desc("msg_offset"))
     tail = messages.withColumn("place", F.row_number().over(from_end)).where(f"place <= {count:d}")
-    return decode(tail).select(*PARTITION_KEY, "msg_offset", "broker_time", "reason", "payload_json")
+    return decode(tail).select(
+        *PARTITION_KEY, "msg_offset", "broker_time", "reason", "payload_json"
+    )
 
 
 def rejection_trend(messages: DataFrame) -> DataFrame:

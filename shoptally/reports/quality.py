@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptally.functions import events, payload
 from shoptally.functions.clock import DAY, HOUR, MINUTE, floor_time, seconds_between, utc_date
-from shoptally.operators.versions import ARCHIVE_ORDER, current_events, greatest_per_key
+from shoptally.operators.versions import current_events, latest_versions
 from shoptally.rules import (
     CHANNELS,
     LATENCY_TARGET,
@@ -73,12 +73,12 @@ def duplicate_inflation(archive: DataFrame) -> DataFrame:
     """
     digest = F.unhex(F.sha2(payload.TEXT, 256)).alias("digest")
     contents = (
-        payload.with_payload(archive)
-        .groupBy(*EVENT_KEY, digest, "event_type", "dimension_channel")
-        .agg(F.count("*").alias("copies"), F.max(events.gmv()).alias("gmv"))
+        events.with_money(archive.select("*", digest))
+        .groupBy(*EVENT_KEY, "digest", "event_type", "dimension_channel")
+        .agg(F.count("*").alias("copies"), F.max("gmv").alias("gmv"))
     )
     with_id = archive.where(F.col("event_id").isNotNull())
-    current = greatest_per_key(with_id, EVENT_KEY, ARCHIVE_ORDER).select(
+    current = latest_versions(with_id).select(
         *EVENT_KEY, digest, F.struct("event_type", "dimension_channel").alias("current")
     )
     copies, is_same_text = F.col("copies"), F.col("current").isNotNull()
@@ -140,11 +140,10 @@ def late_restatements(archive: DataFrame, grace_seconds: int = LATENCY_TARGET) -
     """The minutes and channels that changed over ``grace_seconds`` after the minute had ended."""
     minute = floor_time("event_time", MINUTE)
     is_timely = F.col("is_timely")
-    rows = payload.with_payload(archive).withColumns(
+    rows = events.with_money(archive).withColumns(
         {
             "time_window": minute,
             "is_timely": seconds_between(minute, "ingest_time") < MINUTE + grace_seconds,
-            "gmv": events.gmv(),
         }
     )
     sums = {
@@ -176,7 +175,7 @@ def lateness_cutoff_losses(
     """
     has_id = F.col("event_id").isNotNull()
     arrivals = archive.where(has_id).groupBy(*EVENT_KEY).agg(F.min("ingest_time").alias("arrival"))
-    current = current_events(archive).withColumn("gmv", events.gmv())
+    current = events.with_money(latest_versions(payload.kept_only_for(archive, ORDER)))
     timed = (
         current.where(has_id)
         .join(arrivals, list(EVENT_KEY))

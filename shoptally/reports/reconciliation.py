@@ -10,8 +10,7 @@ from shoptally.functions.numbers import money_differs
 from shoptally.operators.joins import broadcast_if_small
 from shoptally.operators.messages import valid_events
 from shoptally.operators.offsets import consumed, group_positions
-from shoptally.operators.states import event_states
-from shoptally.operators.versions import current_events
+from shoptally.operators.states import archive_states
 from shoptally.rules import PROCESSOR_GROUP, STANDARD_MONEY, MoneyRules
 from shoptally.schemas import EVENT_KEY, FULL_KEY, PARTITION_KEY
 from shoptally.workspace import materialize
@@ -55,14 +54,13 @@ def reconcile(
     archive: DataFrame, states: DataFrame, rules: MoneyRules = STANDARD_MONEY
 ) -> DataFrame:
     """The full keys whose states disagree with the archive's current events, and in what way."""
-    expected = event_states(current_events(archive), rules)
     finding = (
         F.when(F.col("metric_rows") == 0, "missing_in_metrics")
         .when(F.col("archive_rows") == 0, "missing_in_archive")
         .when(_count_differs(), "count_differs")
         .when(_amount_differs(), "amount_differs")
     )
-    sides = {"archive": expected, "metric": states}
+    sides = {"archive": archive_states(archive, rules), "metric": states}
     compared = side_by_side(sides, FULL_KEY).select(
         *FULL_KEY,
         finding.alias("finding"),

@@ -1,6 +1,7 @@
 """The few file operations that DataFrames lack, on any file system Spark can reach."""
 
 import os
+import re
 from contextlib import closing
 from pathlib import Path
 from threading import Lock
@@ -25,22 +26,22 @@ class Folder:
     def _child(self, name: str):
         return self._to_path(self._path, name)
 
+    def _matches(self, pattern: str):
+        literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", self._path.toString())
+        return self._files.globStatus(self._to_path(f"{literal}/{pattern}")) or []
+
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
-    def size(self) -> int:
-        return self._files.getContentSummary(self._path).getLength()
-
     def names(self, pattern: str) -> list[str]:
         """The entries that match a glob pattern, in order."""
-        matches = self._files.globStatus(self._child(pattern)) or []
-        return [match.getPath().getName() for match in matches]
+        return [match.getPath().getName() for match in self._matches(pattern)]
 
     def last_name(self, pattern: str) -> str | None:
-        matches = self._files.globStatus(self._child(pattern))
+        matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
@@ -56,12 +57,13 @@ class Folder:
         draft_name = f".{uuid4().hex}.draft"
         location = self._path.toUri()
         if location.getScheme() == "file":
-            return _publish_locally(Path(location.getPath(), draft_name), name, text)
-        draft = self._child(draft_name)
+            return _publish_locally(Path(location.getPath(), name), draft_name, text)
+        target = self._child(name)
+        draft = self._to_path(target.getParent(), draft_name)
         with closing(self._files.create(draft, False)) as stream:
             stream.write(text.encode())
         with _RENAME_LOCK:
-            published = not self.has(name) and self._files.rename(draft, self._child(name))
+            published = not self.has(name) and self._files.rename(draft, target)
         if not published:
             self._files.delete(draft, False)
         return published
@@ -73,15 +75,16 @@ class Folder:
             raise OSError(f"could not move {name} to {target._path}")
 
 
-def _publish_locally(draft: Path, name: str, text: str) -> bool:
+def _publish_locally(target: Path, draft_name: str, text: str) -> bool:
     """A local rename would overwrite the target, while a hard link fails if it exists."""
+    draft = target.with_name(draft_name)
     draft.parent.mkdir(parents=True, exist_ok=True)
     with draft.open("x", encoding="utf-8") as stream:
         stream.write(text)
         stream.flush()
         os.fsync(stream.fileno())
     try:
-        os.link(draft, draft.with_name(name))
+        os.link(draft, target)
     except FileExistsError:
         return False
     finally:

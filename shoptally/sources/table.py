@@ -13,11 +13,11 @@ no running query. Nothing is overwritten or deleted; ``retired_folders`` tells w
 import json
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field, replace
+from functools import cached_property
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from shoptally.functions.clock import TimeRange, month_key
@@ -26,6 +26,7 @@ from shoptally.session import PARQUET_SETTINGS, overridden
 from shoptally.sources.files import Folder
 
 FOLDER_COLUMNS = struct_of(write_id=STRING, event_month=INT)
+_MANIFESTS = "_manifests"
 
 Fold = Callable[[DataFrame], DataFrame]
 
@@ -93,17 +94,17 @@ class MonthlyTable:
         self.path = path
         self.layout = layout
         self.on_change: Callable[[], None] | None = None
-        self._manifests = Folder(spark, f"{path}/_manifests")
+        self._folder = Folder(spark, path)
         self._seen = Snapshot(0, layout.schema)
 
     def snapshot(self) -> Snapshot:
         """The table as it is now. Manifests are listed only if another writer has added one."""
-        seen, has = self._seen, self._manifests.has
+        seen, has = self._seen, self._folder.has
         if has(_manifest_name(seen.version)) and not has(_manifest_name(seen.version + 1)):
             return seen
-        newest = self._manifests.last_name("*.json")
+        newest = self._folder.last_name(f"{_MANIFESTS}/*.json")
         if newest:
-            self._seen = seen = _from_manifest(self._manifests.read_text(newest))
+            self._seen = seen = _from_manifest(self._folder.read_text(f"{_MANIFESTS}/{newest}"))
         return seen
 
     def read(self, snapshot: Snapshot | None = None, with_month: bool = False) -> DataFrame:
@@ -115,7 +116,7 @@ class MonthlyTable:
         rows = reader.parquet(*[f"{self.path}/{part.folder}" for part in sorted(snapshot.parts)])
         defaults = {c.name: c.metadata["default"] for c in snapshot.schema if c.metadata}
         rows = rows.fillna(defaults) if defaults else rows
-        return rows.select(*snapshot.schema.names, *(["event_month"] if with_month else []))
+        return rows.drop("write_id") if with_month else rows.drop(*FOLDER_COLUMNS.names)
 
     def read_range(self, times: TimeRange, with_month: bool = False) -> DataFrame:
         """The rows of a time range. Other months are not even listed."""
@@ -181,15 +182,11 @@ class MonthlyTable:
         now = self.snapshot()
         write_id = f"{kind}-{uuid4().hex}"
         target = f"{self.path}/write_id={write_id}"
-        lacking = [column for column in now.schema if column.name not in rows.columns]
         arranged = (
-            rows.withColumns({column.name: F.lit(None).cast(column.dataType) for column in lacking})
-            .select(*now.schema.names, month_key(self.layout.time_column).alias("event_month"))
+            _conformed(rows, now.schema)
+            .withColumn("event_month", self._month)
             .sortWithinPartitions("event_month", *self.layout.sort_key)
         )
-        for given, declared in zip(arranged.schema, now.schema):
-            if given.dataType.simpleString() != declared.dataType.simpleString():
-                raise TypeError(f"expected {declared.simpleString()}, got {given.simpleString()}")
         with overridden(rows.sparkSession, PARQUET_SETTINGS):
             arranged.write.partitionBy("event_month").parquet(target)
         return replace(now, parts=self._parts_of(write_id))
@@ -210,19 +207,23 @@ class MonthlyTable:
 
         Those older than the longest query or write can be deleted.
         """
-        names = Folder(self.spark, self.path).names("write_id=*")
+        names = self._folder.names("write_id=*")
         written = {part for name in names for part in self._parts_of(name.partition("=")[2])}
         return [f"{self.path}/{part.folder}" for part in sorted(written - self.snapshot().parts)]
 
+    @cached_property
+    def _month(self) -> Column:
+        return month_key(self.layout.time_column)
+
     def _parts_of(self, write_id: str) -> frozenset[Part]:
-        names = Folder(self.spark, f"{self.path}/write_id={write_id}").names("event_month=*")
+        names = self._folder.names(f"write_id={write_id}/event_month=*")
         return frozenset(Part(write_id, int(name.partition("=")[2])) for name in names)
 
     def _commit(self, change: Callable[[Snapshot], Snapshot | None]) -> bool:
         """Store ``change`` of the present snapshot as the next version, unless it gives None."""
         while (changed := change(self.snapshot())) is not None:
             changed = replace(changed, version=changed.version + 1)
-            if self._manifests.publish_text(_manifest_name(changed.version), _manifest(changed)):
+            if self._folder.publish_text(_manifest_name(changed.version), _manifest(changed)):
                 self._seen = changed
                 break
         if self.on_change:
@@ -230,8 +231,19 @@ class MonthlyTable:
         return changed is not None
 
 
+def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    given = dict(rows.dtypes)
+    declared = {column.name: column.dataType.simpleString() for column in schema}
+    for name, data_type in declared.items():
+        if given.get(name, data_type) != data_type:
+            raise TypeError(f"expected {name}:{data_type}, got {given[name]}")
+    return rows.selectExpr(
+        *[f"`{n}`" if n in given else f"CAST(NULL AS {t}) AS `{n}`" for n, t in declared.items()]
+    )
+
+
 def _manifest_name(version: int) -> str:
-    return f"{version:012d}.json"
+    return f"{_MANIFESTS}/{version:012d}.json"
 
 
 def _manifest(snapshot: Snapshot) -> str:

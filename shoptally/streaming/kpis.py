@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from shoptally.functions import events, sketches
 from shoptally.functions.clock import HOUR, floor_time
 from shoptally.functions.numbers import ratio
-from shoptally.functions.payload import with_payload
 from shoptally.operators.states import finalize, merge_states
 from shoptally.reports.kpis import largest_per_channel, with_refund_ratios
 from shoptally.schemas import CHANNEL_KEY, DOUBLE, FULL_KEY, LONG, STRING, TIMESTAMP, struct_of
 from shoptally.sources.table import Batch, Layout
-from shoptally.streaming.live import KeyedTable, LiveView, within_times_of
+from shoptally.streaming.live import KeyedTable, LiveView, overlaps, time_spans
 from shoptally.workspace import cached
 
 _TOTALS = {
@@ -68,7 +67,7 @@ class ChannelKpiTable(LiveView):
     def write(self, rows: DataFrame, batch: Batch) -> None:
         with cached(rows) as changed:
             self._per_type.upsert(changed, batch)
-            near = within_times_of(changed, "time_window")
+            near = overlaps(time_spans(changed, "time_window"), "time_window")
             affected = self._per_type.lookup(changed.select(*CHANNEL_KEY), near)
             self.table.upsert(with_refund_ratios(largest_per_channel(affected)), batch)
 
@@ -99,9 +98,8 @@ class SlidingWindowKpis(LiveView):
         self.window_minutes = window_minutes
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        money = with_payload(stream).withColumns({"gmv": events.gmv(), "refunds": events.refund()})
         window = F.window("event_time", f"{self.window_minutes} minutes", "1 minute")
-        windows = money.groupBy(window, "dimension_channel").agg(
+        windows = events.with_money(stream).groupBy(window, "dimension_channel").agg(
             F.count("*").alias("event_count"),
             F.sum("gmv").alias("gmv"),
             F.sum("refunds").alias("refunds"),

@@ -1,6 +1,8 @@
 """Stored tables that a stream keeps current."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from heapq import nlargest
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,25 +62,33 @@ class KeyedTable:
         return newest.where(~F.col("is_removed").eqNullSafe(True))
 
 
-def within_times_of(rows: DataFrame, column: str, max_spans: int = 16) -> Column:
-    """A filter, simple enough for a Parquet scan, that passes every time found in ``rows``.
+def time_spans(
+    rows: DataFrame, column: str, margin_seconds: int = 0, max_spans: int = 16
+) -> list[tuple[int, int]]:
+    """A few spans, as first and last second since the epoch, that cover all times in ``rows``.
 
-    It takes each day's first and last time and leaves out the widest gaps between them, so that
-    a few very late rows do not make a lookup read all the weeks in between.
+    They leave out the widest gaps between one day's last time and a later day's first, so that a
+    few very late rows do not make a lookup read all the weeks in between.
     """
-    micros = F.unix_micros(column)
-    per_day = rows.groupBy(utc_date(column)).agg(F.min(micros), F.max(micros))
+    second = F.unix_seconds(column)
+    per_day = rows.groupBy(utc_date(column)).agg(F.min(second), F.max(second))
     days = sorted((first, last) for _, first, last in per_day.collect())
     if not days:
-        return F.lit(False)
+        return []
     gaps = [(earlier[1], later[0]) for earlier, later in pairwise(days)]
-    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: max_spans - 1]
-    edges = sorted([days[0][0], days[-1][1], *(edge for gap in widest for edge in gap)])
-    spans = [
-        f"{column} BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
-        for first, last in zip(edges[::2], edges[1::2])
+    widest = nlargest(max_spans - 1, gaps, key=lambda gap: gap[1] - gap[0])
+    firsts = sorted([days[0][0], *(resumed for _, resumed in widest)])
+    lasts = sorted([days[-1][1], *(paused for paused, _ in widest)])
+    return [(first - margin_seconds, last + margin_seconds) for first, last in zip(firsts, lasts)]
+
+
+def overlaps(spans: Sequence[tuple[int, int]], start: str, end: str | None = None) -> Column:
+    """Whether a row's time, or its period up to ``end``, meets a span. Parquet can skip by this."""
+    tests = [
+        f"{end or start} >= timestamp_seconds({first}) AND {start} < timestamp_seconds({last + 1})"
+        for first, last in spans
     ]
-    return F.expr(" OR ".join(spans))
+    return F.expr(" OR ".join(tests) or "false")
 
 
 class LiveView(ABC):

@@ -2,11 +2,12 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptally.session import PARQUET_SETTINGS, overridden
+from shoptally.session import PARQUET_SETTINGS, is_local, overridden
 from shoptally.sources.table import Batch
 
 # No event is too late, so keyed state never expires. RocksDB keeps it on disk, and the changelog
@@ -18,8 +19,12 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STREAM_ID_PROPERTY = "sql.streaming.queryId"
 
+# A stream copies the session's settings when it starts, so only one may borrow them at a time.
+_START_LOCK = Lock()
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -52,5 +57,14 @@ def start_stream(
     else:
         trigger = {"processingTime": f"{int(settings.interval_seconds * 1000)} milliseconds"}
     writer = rows.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
-    with overridden(rows.sparkSession, {**STATE_SETTINGS, **PARQUET_SETTINGS}):
+    with _START_LOCK, overridden(rows.sparkSession, _sql_settings(rows.sparkSession)):
         return writer.option("checkpointLocation", settings.checkpoint).start()
+
+
+def _sql_settings(spark: SparkSession) -> dict[str, str]:
+    """State partitions are never coalesced, so on one machine there is at most one per core."""
+    settings = {**STATE_SETTINGS, **PARQUET_SETTINGS}
+    if is_local(spark):
+        cores = spark.sparkContext.defaultParallelism
+        settings[_SHUFFLE_PARTITIONS] = str(min(int(spark.conf.get(_SHUFFLE_PARTITIONS)), cores))
+    return settings

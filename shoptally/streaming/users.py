@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from shoptally.functions import events
 from shoptally.functions.clock import floor_time, seconds_between
-from shoptally.functions.payload import with_payload
 from shoptally.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct_of
 from shoptally.sources.table import Batch, Layout
-from shoptally.streaming.live import LiveView
+from shoptally.streaming.live import LiveView, overlaps, time_spans
 from shoptally.workspace import cached
 
 _SESSION_COUNTS = ("event_count", "order_events", "payment_events", "refund_events")
@@ -35,8 +34,7 @@ class UserTotals(LiveView):
     def transform(self, stream: DataFrame) -> DataFrame:
         latest = F.max(F.struct("event_time", "ingest_time", "dimension_channel"))
         return (
-            with_payload(stream.where(events.is_known("user_id")))
-            .withColumns({"gmv": events.gmv(), "refunds": events.refund()})
+            events.with_money(stream.where(events.is_known("user_id")))
             .groupBy("user_id")
             .agg(
                 F.count("*").alias("event_count"),
@@ -82,11 +80,10 @@ class UserSessions(LiveView):
         if self.table.changes.snapshot().holds(batch):
             return
         with cached(self._pieces(rows)) as pieces:
-            earliest = pieces.agg(F.min(F.unix_seconds("session_start"))).first()[0]
-            if earliest is None:
-                return
-            reach = F.timestamp_seconds(F.lit(earliest - self.gap_seconds))
-            stored = self.table.lookup(pieces.select("user_id"), F.col("session_end") >= reach)
+            # A piece is shorter than the gap, so it reaches less than two gaps from its start.
+            spans = time_spans(pieces, "session_start", margin_seconds=2 * self.gap_seconds)
+            near = overlaps(spans, "session_start", "session_end")
+            stored = self.table.lookup(pieces.select("user_id"), near)
             self.table.upsert(self._changes(pieces, stored), batch)
 
     def _pieces(self, rows: DataFrame) -> DataFrame:

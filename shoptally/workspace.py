@@ -9,6 +9,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptally.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -21,12 +23,12 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(configured or _temporary_folder(context.master))
+        context.setCheckpointDir(configured or _temporary_folder(spark))
     return configured or context.getCheckpointDir()
 
 
-def _temporary_folder(master: str) -> str:
-    if master != "local" and not master.startswith("local["):
+def _temporary_folder(spark: SparkSession) -> str:
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="shoptally-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

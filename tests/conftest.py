@@ -14,7 +14,7 @@ def spark(tmp_path_factory):
     """A session in a zone with a half-hour offset and daylight saving, which must not matter."""
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[4]",
+        "local[*]",
         {
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.shuffle.partitions": "2",

@@ -27,6 +27,8 @@ def test_the_sql_view_follows_the_store_and_equals_the_dataframe_view(spark, cat
     expected = channel_kpis(store.metrics.read())
     assert catalog.relation(KPI_VIEW_NAME).dtypes == expected.dtypes
     assert_same_rows(catalog.relation(KPI_VIEW_NAME), expected)
+    minutes = rows_of(catalog.relation(KPI_VIEW_NAME), "time_window")
+    assert minutes == sorted(minutes, reverse=True)
     compact_metrics(store)
     assert_same_rows(spark.sql(f"SELECT * FROM {catalog.database}.{KPI_VIEW_NAME}"), expected)
 

@@ -1,5 +1,7 @@
 """An installation run from the command line."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shoptally.cli import LIVE_VIEWS, main
@@ -79,5 +81,8 @@ def test_every_live_table_accepts_its_feed(spark, odd_dir, tmp_path):
 
 def test_every_report_runs_on_a_store(spark, run, topics, tmp_path):
     run("ingest-once", tmp_path, topics, "all")
-    for report in STORE_REPORTS.values():
-        report(Store(spark, str(tmp_path))).first()
+    store = Store(spark, str(tmp_path))
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        results = pool.map(lambda report: rows_of(report(store)), STORE_REPORTS.values())
+    empty = {name for name, rows in zip(STORE_REPORTS, results) if not rows}
+    assert empty <= {"spikes", "corrections", "reused-ids", "quarantine"}

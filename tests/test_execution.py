@@ -59,7 +59,8 @@ def test_headers_are_read_without_the_payload(data, explain):
 
 
 def test_unique_users_read_only_two_columns(data, explain):
-    [columns] = re.findall(r"FileScan parquet \[(.*?)\]", explain(kpis.unique_users_per_minute(data.states())))
+    plan = explain(kpis.unique_users_per_minute(data.states()))
+    [columns] = re.findall(r"FileScan parquet \[(.*?)\]", plan)
     assert re.sub(r"#\d+", "", columns) == "time_window,unique_users_state"
 
 

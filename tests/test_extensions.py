@@ -19,7 +19,8 @@ def test_jobs_that_never_heard_of_an_extension_keep_and_fill_it(spark, store):
         Processor(Store(spark, store.root)).run_once(message_frame(spark, numbered(bodies)), label)
 
     def by_region():
-        return totals(store.metrics.read()).select("region", "total_events_count", "total_items_sum")
+        merged = totals(store.metrics.read())
+        return merged.select("region", "total_events_count", "total_items_sum")
 
     ingest("before", event(region="north", data={"items_count": 1}))
     store.extend(REGION)

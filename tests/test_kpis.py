@@ -91,7 +91,8 @@ def test_archive_counts_and_sample(day):
     rows = archive_rows(day, F.col("broker_time"))
     assert rows_of(archive.row_count(rows)) == [(10,)]
     assert rows_of(archive.event_count(rows)) == [(9,)]
-    stored, sample = rows_of(rows, "dimension_channel", "event_source"), rows_of(archive.sample(rows))
+    stored = rows_of(rows, "dimension_channel", "event_source")
+    sample = rows_of(archive.sample(rows))
     assert len(sample) == 5
     assert all(sample.count(pair) <= stored.count(pair) for pair in sample)
 

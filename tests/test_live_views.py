@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 from shoptally import schemas
 from shoptally.streaming.deduplicated import DeduplicatedMetrics
 from shoptally.streaming.kpis import ChannelKpiTable, RefundAlerts, SlidingWindowKpis
-from shoptally.streaming.live import within_times_of
+from shoptally.streaming.live import overlaps, time_spans
 from shoptally.streaming.matching import OrderPaymentMatches
 from shoptally.streaming.runner import StreamSettings
 from shoptally.streaming.users import UserSessions, UserTotals
@@ -104,8 +104,8 @@ def test_payments_match_in_either_order_up_to_the_deadline(spark, tmp_path):
         return event(event_type="payment", **fields)
 
     orders = [event(order_id=name, event_time=at(1799)) for name in ("a", "b", "c", "a", "None")]
-    early = [payment("a", 3599), payment("b", 3600), payment("b", 1798), payment("c", 1800, "failed")]
-    assert view.after(*numbered(early)) == []
+    useless = [payment("b", 3600), payment("b", 1798), payment("c", 1800, "failed")]
+    assert view.after(*numbered([payment("a", 3599), *useless])) == []
     assert view.after_a_crash(*numbered(orders)) == [("a", 1800), ("b", None), ("c", None)]
     late = [payment("a", 1799, "success"), payment("c", 2000)]
     assert view.after(*numbered(late)) == [("a", 0), ("b", None), ("c", 201)]
@@ -141,6 +141,6 @@ def test_a_lookup_skips_the_widest_gaps_between_a_batchs_times(spark):
     def on_days(*days):
         return archive_frame(spark, [archived(event_time=at(days=day)) for day in days])
 
-    near = within_times_of(on_days(-50, -48, -20, 0), "event_time", max_spans=3)
+    near = overlaps(time_spans(on_days(-50, -48, -20, 0), "event_time", max_spans=3), "event_time")
     passed = rows_of(on_days(-51, -50, -49, -48, -30, -20, -1, 0, 1).where(near), "event_time")
     assert passed == [(at(days=day),) for day in (-50, -49, -48, -20, 0)]

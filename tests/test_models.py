@@ -49,6 +49,17 @@ def test_a_history_without_refunds_gives_every_order_the_same_low_score(spark):
     assert_same_rows(scores, [("o8", at(8), 0.1, False), ("o9", at(9), 0.1, False)])
 
 
+def test_an_outage_does_not_raise_later_scores(spark):
+    def attempts(hour, failures):
+        outcomes = [{"status": "failed"}] * failures + [{"status": "success"}] * (100 - failures)
+        usual = {"event_type": "payment", "event_time": at(hours=hour)}
+        return [archived(event_id=str(n), data=data, **usual) for n, data in enumerate(outcomes)]
+
+    rows = attempts(-3, 10) + attempts(-2, 100) + attempts(-1, 10) + attempts(0, 100)
+    scores = risk.payment_failure_scores(archive_frame(spark, rows), cutoff=at())
+    assert rows_of(scores, "failure_probability") == [(pytest.approx(0.1, abs=0.01),)] * 100
+
+
 def test_the_forecast_beats_a_flat_one(spark, data_root):
     folder, day = str(data_root / "sf0.1"), analysis.FORECAST_DAY
     hours = records_of(analysis.forecast_hourly_traffic(spark, folder))

@@ -1,5 +1,9 @@
-"""Every plan against the SQL that states its result."""
+"""Every plan against the SQL that states its result.
 
+On tables this small a plan mostly waits for Spark to plan and schedule, so several run at once.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
@@ -10,20 +14,34 @@ from tests.builders import write_dataset
 from tests.compare import assert_matches_sql, rows_of
 
 WITH_SQL = [name for name in PLANS if (files("shoptally.plans") / "sql" / f"{name}.sql").is_file()]
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_plan_matches_its_sql_on_the_sample_tables(spark, data_root, name):
-    folder = str(data_root / "sf0.001")
-    assert_matches_sql(PLANS[name](spark, folder), expected_sql(name), folder)
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_plan_matches_its_sql_on_odd_rows(spark, odd_dir, name):
-    assert_matches_sql(PLANS[name](spark, odd_dir), expected_sql(name), odd_dir)
-
-
-@pytest.mark.parametrize("name", PLANS)
-def test_plan_copes_with_empty_tables(spark, tmp_path, name):
-    result = PLANS[name](spark, write_dataset(tmp_path))
-    assert rows_of(result) == ([(0,)] if result.columns == ["total_count"] else [])
+CASES = [
+    *[(name, tables) for tables in ("sample", "odd") for name in WITH_SQL],
+    *[(name, "empty") for name in PLANS],
+]
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, data_root, odd_dir, tmp_path_factory):
+    """The running check of each selected case."""
+    folders = {
+        "sample": str(data_root / "sf0.001"),
+        "odd": odd_dir,
+        "empty": write_dataset(tmp_path_factory.mktemp("empty")),
+    }
+
+    def check(name, tables):
+        result = PLANS[name](spark, folders[tables])
+        if tables == "empty":
+            assert rows_of(result) == ([(0,)] if result.columns == ["total_count"] else [])
+        else:
+            assert_matches_sql(result, expected_sql(name), folders[tables])
+
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["name"], case["tables"]): pool.submit(check, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_plan_gives_the_stated_result(checks, name, tables):
+    checks[name, tables].result()

@@ -42,7 +42,8 @@ def test_files_are_divided_by_utc_month_and_sorted_by_key(spark, table):
 
 def test_a_range_read_opens_only_its_months(spark, table):
     times = {"a": at(days=-40), "b": at(-1), "c": at(), "d": at(days=1), "e": at(days=2)}
-    table.append(archive_frame(spark, [archived(event_id=k, event_time=t) for k, t in times.items()]))
+    stored = [archived(event_id=name, event_time=time) for name, time in times.items()]
+    table.append(archive_frame(spark, stored))
     rows = table.read_range(TimeRange(at(), at(days=2)))
     assert ids_in(rows) == "cd"
     assert not any("202602" in Path(name).parent.name for name in rows.inputFiles())
