@@ -18,7 +18,7 @@ from shoptally.operators.states import event_states
 from shoptally.plans import analysis, dashboards, ingestion, live, maintenance, monitoring
 from shoptally.reports.kpis import latest_unique_users
 from shoptally.reports.menu import STORE_REPORTS
-from shoptally.rules import PROCESSOR_GROUP
+from shoptally.rules import PROCESSOR_GROUP, Corrections
 from shoptally.session import build_session
 from shoptally.sources.brokers import open_broker
 from shoptally.sources.catalog import Catalog
@@ -81,6 +81,8 @@ _ARGUMENTS = {
     "months": {"type": int, "nargs": "+", "metavar": "yyyyMM"},
     "--months": {"type": int, "nargs": "+", "metavar": "yyyyMM", "help": "default: all"},
     "--database": {"default": "shoptally", "help": "catalog database (default: %(default)s)"},
+    "--all-sources": {"action": "store_true", "help": "count every sender's orders as GMV"},
+    "--nested-amounts": {"action": "store_true", "help": "fall back on data.amount"},
     "--default": {"default": "N/A", "help": "value where the field is absent"},
     "--limit": {"type": int, "default": 10, "help": "number of minutes (default: %(default)s)"},
     "--checkpoint": {"help": "folder for the read position (default: inside the output)"},
@@ -113,10 +115,13 @@ def _stream_settings(args: Namespace, output: str) -> StreamSettings:
     return StreamSettings(args.checkpoint or f"{output}/_checkpoint", interval)
 
 
-@_command("setup", "store", "--database")
+@_command("setup", "store", "--database", "--all-sources", "--nested-amounts")
 def _setup(spark: SparkSession, args: Namespace) -> None:
     """Create the tables and the KPI view if they are missing."""
-    Catalog(Store(spark, args.store), args.database).setup()
+    rules = None
+    if args.all_sources or args.nested_amounts:
+        rules = Corrections(all_sources=args.all_sources, nested_amounts=args.nested_amounts).money
+    Catalog(Store(spark, args.store, rules), args.database).setup()
 
 
 @_command("import", "store", "data_dir")

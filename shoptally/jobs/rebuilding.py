@@ -52,18 +52,6 @@ def repair_metrics(
     )
 
 
-def _stored_and_rebuilt(
-    store: Store, months: Sequence[int] | None, archive: DataFrame | None
-) -> tuple[Snapshot, DataFrame]:
-    """The stored states of some months, and the states that the archive gives for them."""
-    own_archive, metrics = (snapshot.in_months(months) for snapshot in store.aligned_snapshots())
-    if archive is None:
-        archive = store.archive.read(own_archive)
-    elif months is not None:
-        archive = archive.where(month_key("event_time").isin(*months))
-    return metrics, merge_states(archive_states(archive, store.rules, store.extensions()))
-
-
 def reprocess_range(store: Store, messages: DataFrame, times: TimeRange) -> None:
     """Replace a range of event time, in both tables, by the newest message of each event.
 
@@ -72,7 +60,7 @@ def reprocess_range(store: Store, messages: DataFrame, times: TimeRange) -> None
     """
     if times.start.timestamp() % MINUTE or times.end.timestamp() % MINUTE:
         raise ValueError("states cover whole minutes, so the range must start and end on one")
-    archive, metrics = (s.in_months(times.months()) for s in store.aligned_snapshots())
+    archive, metrics = _take_up(store, times.months())
     in_range = times.holds("event_time")
 
     newest = newest_messages(valid_events(messages, store.rules).where(in_range))
@@ -84,3 +72,22 @@ def reprocess_range(store: Store, messages: DataFrame, times: TimeRange) -> None
     states = store.states_of(with_payload(store.archive.read(written).where(in_range)))
     kept_states = store.metrics.read(metrics).where(~times.holds("time_window"))
     store.metrics.replace(metrics, kept_states.unionByName(states, allowMissingColumns=True))
+
+
+def _stored_and_rebuilt(
+    store: Store, months: Sequence[int] | None, archive: DataFrame | None
+) -> tuple[Snapshot, DataFrame]:
+    """The stored states of some months, and the states that the archive gives for them."""
+    own_archive, metrics = _take_up(store, months)
+    if archive is None:
+        archive = store.archive.read(own_archive)
+    elif months is not None:
+        archive = archive.where(month_key("event_time").isin(*months))
+    return metrics, merge_states(archive_states(archive, store.rules, store.extensions()))
+
+
+def _take_up(store: Store, months: Sequence[int] | None) -> tuple[Snapshot, Snapshot]:
+    """Some months of the archive and the metrics, with the metrics reserved for a rewrite."""
+    archive, metrics = (snapshot.in_months(months) for snapshot in store.aligned_snapshots())
+    store.metrics.reserve(metrics)
+    return archive, metrics

@@ -13,6 +13,7 @@ of a busy key has no bound.
 
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from shoptally.functions import events, payload, sketches
 from shoptally.functions.clock import MINUTE, floor_time
 from shoptally.operators.versions import latest_versions
 from shoptally.rules import MISSING_IDS, ORDER, REFUND, STANDARD_MONEY, MoneyRules
+from shoptally.session import SHUFFLE_PARTITIONS
 
 ORDERS = "unique_orders"
 USERS = "unique_users"
@@ -34,6 +36,8 @@ TOTAL_NAMES = {
     "refunded_order_count_state": "total_refunded_order_count",
 }
 
+_MIN_TASKS_TO_SALT = 256
+
 
 def event_state_columns(
     rules: MoneyRules = STANDARD_MONEY, extensions: Sequence[Extension] = ()
@@ -79,27 +83,15 @@ def merge_states(
 ) -> DataFrame:
     """Fold states into one per key that can be merged again; by default all keys are kept.
 
-    This is a single aggregation, so it also runs on a stream, and each task sends on one row of
-    bounded size per key.
+    Each task sends on sketches of bounded size. On a large cluster even those would swamp the one
+    task that merges a busy key, so there each key is first merged in several salted shares.
     """
     keys = key_columns(states) if keys is None else keys
-    lists = [f"{kind}_state" for kind in _kinds(states, "state")]
-    rows, is_head = states, F.lit(True)
-    if lists:
-        side_by_side = F.arrays_zip(*[_listed(name).alias(name) for name in lists])
-        rows = states.select("*", F.posexplode_outer(side_by_side).alias("_position", "_ids"))
-        is_head = F.coalesce("_position", F.lit(0)) == 0
-
-    def merged_ids(kind: str) -> Column:
-        parts = []
-        if kind in _kinds(states, "state"):
-            parts.append(sketches.sketch_agg(f"_ids.{kind}_state", lg))
-        if kind in _kinds(states, "sketch"):
-            parts.append(sketches.union_agg(F.when(is_head, F.col(f"{kind}_sketch")), lg))
-        return reduce(partial(sketches.union, lg=lg), parts).alias(f"{kind}_sketch")
-
-    sums = [F.sum(F.when(is_head, F.col(name))).alias(name) for name in sum_columns(states)]
-    return rows.groupBy(*keys).agg(*sums, *map(merged_ids, _kinds(states, "state", "sketch")))
+    if (shares := _shares_per_key(states)) > 1:
+        id_columns = [name for name in states.columns if name.startswith((ORDERS, USERS))]
+        salted = states.withColumn("_share", F.pmod(F.xxhash64(*id_columns), F.lit(shares)))
+        states = _merge(salted, [*keys, "_share"], lg)
+    return _merge(states, keys, lg)
 
 
 def finalize(merged: DataFrame) -> DataFrame:
@@ -169,7 +161,7 @@ def is_listed(states: DataFrame) -> bool:
 
 def require_listed(states: DataFrame) -> None:
     if not is_listed(states):
-        raise ValueError("this needs the ids themselves: build states with event_states(events)")
+        raise ValueError("this needs the ids themselves: build the states with archive_states")
 
 
 def key_columns(states: DataFrame) -> list[str]:
@@ -191,6 +183,34 @@ def _kinds(states: DataFrame, *forms: str) -> list[str]:
     return [kind for kind in (ORDERS, USERS) if any(f"{kind}_{f}" in columns for f in forms)]
 
 
+def _shares_per_key(states: DataFrame) -> int:
+    """1 for plain sums, which are tiny, and for a stream, which allows only one aggregation."""
+    if states.isStreaming or not _kinds(states, "state", "sketch"):
+        return 1
+    tasks = int(states.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    return isqrt(tasks) if tasks >= _MIN_TASKS_TO_SALT else 1
+
+
+def _merge(states: DataFrame, keys: Sequence[str], lg: int) -> DataFrame:
+    lists = [f"{kind}_state" for kind in _kinds(states, "state")]
+    rows, is_head = states, F.lit(True)
+    if lists:
+        side_by_side = F.arrays_zip(*[_listed(name).alias(name) for name in lists])
+        rows = states.select("*", F.posexplode_outer(side_by_side).alias("_position", "_ids"))
+        is_head = F.coalesce("_position", F.lit(0)) == 0
+
+    def merged_ids(kind: str) -> Column:
+        parts = []
+        if kind in _kinds(states, "state"):
+            parts.append(sketches.sketch_agg(f"_ids.{kind}_state", lg))
+        if kind in _kinds(states, "sketch"):
+            parts.append(sketches.union_agg(F.when(is_head, F.col(f"{kind}_sketch")), lg))
+        return reduce(partial(sketches.union, lg=lg), parts).alias(f"{kind}_sketch")
+
+    sums = [F.sum(F.when(is_head, F.col(name))).alias(name) for name in sum_columns(states)]
+    return rows.groupBy(*keys).agg(*sums, *map(merged_ids, _kinds(states, "state", "sketch")))
+
+
 def _listed(name: str) -> Column:
     return F.coalesce(name, F.array().cast("array<string>"))
 

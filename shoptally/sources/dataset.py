@@ -68,22 +68,22 @@ class Dataset:
         schema, path = TABLE_SCHEMAS[name], self._path(name)
         file_count = len(self.table(name).inputFiles())
         if file_count < max(batches, 2):
-            path = self._split(name, batches)
+            path = split_into_files(self.table(name), batches)
             file_count = len(self.spark.read.schema(schema).parquet(path).inputFiles())
         files_per_batch = max(ceil(file_count / batches), 1)
         reader = self.spark.readStream.schema(schema)
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
-    def _split(self, name: str, batches: int) -> str:
-        """Copy a table into at least ``batches`` files, and up to one per core for each batch."""
-        rows = self.table(name)
-        rows_per_batch = max(rows.count() // batches, 1)
-        cores = self.spark.sparkContext.defaultParallelism
-        files_per_batch = min(ceil(rows_per_batch / _MIN_ROWS_PER_FILE), cores)
-        target = new_folder(self.spark, f"replay-{name}")
-        rows_per_file = ceil((rows_per_batch + 1) / files_per_batch)
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(target)
-        return target
-
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
+
+
+def split_into_files(rows: DataFrame, batches: int) -> str:
+    """Copy rows, in their order, into a new folder with up to one file per core for each batch."""
+    spark = rows.sparkSession
+    rows_per_batch = max(rows.count() / batches, 1)
+    cores = spark.sparkContext.defaultParallelism
+    files_per_batch = min(ceil(rows_per_batch / _MIN_ROWS_PER_FILE), cores)
+    folder = new_folder(spark, "replay")
+    rows.write.option("maxRecordsPerFile", ceil(rows_per_batch / files_per_batch)).parquet(folder)
+    return folder

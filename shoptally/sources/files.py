@@ -2,7 +2,7 @@
 
 import os
 import re
-from contextlib import closing
+from contextlib import closing, suppress
 from pathlib import Path
 from threading import Lock
 from time import time
@@ -57,16 +57,20 @@ class Folder:
         draft_name = f".{uuid4().hex}.draft"
         location = self._path.toUri()
         if location.getScheme() == "file":
-            return _publish_locally(Path(location.getPath(), name), draft_name, text)
+            # Some mounts have no hard links. Any other fault shows again below.
+            with suppress(OSError):
+                return _publish_locally(Path(location.getPath(), name), draft_name, text)
         target = self._child(name)
         draft = self._to_path(target.getParent(), draft_name)
         with closing(self._files.create(draft, False)) as stream:
             stream.write(text.encode())
         with _RENAME_LOCK:
-            published = not self.has(name) and self._files.rename(draft, target)
-        if not published:
-            self._files.delete(draft, False)
-        return published
+            if not self.has(name) and self._files.rename(draft, target):
+                return True
+        self._files.delete(draft, False)
+        if not self.has(name):
+            raise OSError(f"could not create {target}")
+        return False
 
     def hand_over(self, name: str, target: "Folder") -> None:
         """Move a file into ``target``, stamped with the present time."""

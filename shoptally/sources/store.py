@@ -1,6 +1,8 @@
 """The tables of one installation."""
 
+import json
 import time
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +10,7 @@ from shoptally import schemas
 from shoptally.extensions import Extension, extensions_of
 from shoptally.operators.states import event_states, merge_states
 from shoptally.rules import STANDARD_MONEY, MoneyRules
+from shoptally.sources.files import Folder
 from shoptally.sources.table import Batch, ConflictError, Layout, MonthlyTable, Snapshot
 
 ARCHIVE_LAYOUT = Layout(schemas.ARCHIVE, "event_time", schemas.EVENT_KEY)
@@ -20,6 +23,8 @@ PROGRESS_LAYOUT = Layout(schemas.PROGRESS, "queryable_at", ("writer", "batch_num
 # Writers whose name starts like this put each batch into the archive and then into the metrics.
 INGEST_WRITER = "ingest"
 
+_RULES_FILE = "_rules.json"
+
 
 class Store:
     """The four tables under ``root``.
@@ -29,13 +34,15 @@ class Store:
         metrics: metric states per minute, topic, event type and channel.
         quarantine: every rejected message, with its reason and original bytes.
         progress: the processor's counts and read positions per batch.
-        rules: what counts as money in the states written through this object.
+        rules: what counts as money. They are fixed when the store is created, so that every job
+            builds comparable states; None takes the recorded ones.
     """
 
-    def __init__(self, spark: SparkSession, root: str, rules: MoneyRules = STANDARD_MONEY):
+    def __init__(self, spark: SparkSession, root: str, rules: MoneyRules | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.rules = rules
+        self._folder = Folder(spark, self.root)
+        self.rules = self._checked(rules)
         self.archive = MonthlyTable(spark, f"{self.root}/raw_events", ARCHIVE_LAYOUT)
         self.metrics = MonthlyTable(spark, f"{self.root}/metrics_minutely", METRICS_LAYOUT)
         self.quarantine = MonthlyTable(spark, f"{self.root}/quarantine", QUARANTINE_LAYOUT)
@@ -47,6 +54,8 @@ class Store:
 
     def create(self) -> None:
         """Create the tables that are missing."""
+        self._folder.publish_text(_RULES_FILE, json.dumps(asdict(self.rules)))
+        self._checked(self.rules)
         for table in self.tables:
             table.create()
 
@@ -79,3 +88,13 @@ class Store:
             if time.monotonic() >= deadline:
                 raise ConflictError("the processor stopped between its writes; restart it first")
             time.sleep(0.1)
+
+    def _checked(self, rules: MoneyRules | None) -> MoneyRules:
+        if not self._folder.has(_RULES_FILE):
+            return rules or STANDARD_MONEY
+        stored = json.loads(self._folder.read_text(_RULES_FILE))
+        sources = stored["gmv_sources"]
+        recorded = MoneyRules(None if sources is None else tuple(sources), stored["nested_amounts"])
+        if rules not in (None, recorded):
+            raise ValueError(f"{self.root} was created with {recorded}")
+        return recorded

@@ -58,7 +58,7 @@ class Part(NamedTuple):
 
     @property
     def kind(self) -> str:
-        """The method that wrote it: 'append', 'replace', 'gather' or 'compact'."""
+        """The method that wrote it, such as 'append' or 'compact'."""
         return self.write_id.partition("-")[0]
 
     @property
@@ -68,11 +68,17 @@ class Part(NamedTuple):
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A table, or some of its parts, at one version."""
+    """A table, or some of its parts, at one version.
+
+    Attributes:
+        fresh: the appended parts that no rewrite has taken up yet.
+        last_batches: the highest batch number stored for each writer.
+    """
 
     version: int
     schema: StructType
     parts: frozenset[Part] = frozenset()
+    fresh: frozenset[Part] = frozenset()
     last_batches: Mapping[str, int] = field(default_factory=dict)
 
     def in_months(self, months: Iterable[int] | None) -> "Snapshot":
@@ -145,15 +151,23 @@ class MonthlyTable:
             return now.in_months([])
         return self.publish(self.stage(rows), batch)
 
+    def reserve(self, old: Snapshot) -> None:
+        """Keep ``gather`` off these parts, or its frequent runs would defeat any long rewrite."""
+
+        def reserved(now: Snapshot) -> Snapshot | None:
+            self._require(old.parts <= now.parts)
+            return replace(now, fresh=now.fresh - old.parts) if now.fresh & old.parts else None
+
+        self._commit(reserved)
+
     def replace(self, old: Snapshot, rows: DataFrame, kind: str = "replace") -> Snapshot:
-        """Put ``rows`` in place of ``old``, a snapshot of some months. Later appends stay."""
+        """Put ``rows`` in place of ``old``, a snapshot of whole months. Later appends stay."""
+        self.reserve(old)
         staged = self.stage(rows, kind)
 
         def swapped(now: Snapshot) -> Snapshot:
-            others = now.in_months(part.month for part in staged.parts).parts - old.parts
-            has_rival = kind == "replace" and any(part.kind == kind for part in others)
-            if has_rival or not old.parts <= now.parts:
-                raise ConflictError(f"another job rewrote the same months of {self.path}")
+            newer = now.in_months(part.month for part in staged.parts).parts - old.parts
+            self._require(old.parts <= now.parts and all(part.kind != "replace" for part in newer))
             return replace(now, parts=now.parts - old.parts | staged.parts)
 
         self._commit(swapped)
@@ -168,10 +182,16 @@ class MonthlyTable:
 
     def gather(self, fold: Fold) -> None:
         """Replace just the newly appended rows by ``fold`` of them; older ones are not read."""
-        now = self.snapshot()
-        old = replace(now, parts=frozenset(part for part in now.parts if part.kind == "append"))
-        if old.parts:
-            self.replace(old, fold(self.read(old)), kind="gather")
+        before = self.snapshot()
+        if not (taken := before.fresh):
+            return
+        staged = self.stage(fold(self.read(replace(before, parts=taken))), kind="gather")
+
+        def swapped(now: Snapshot) -> Snapshot:
+            self._require(taken <= now.fresh)
+            return replace(now, parts=now.parts - taken | staged.parts, fresh=now.fresh - taken)
+
+        self._commit(swapped)
 
     def stage(self, rows: DataFrame, kind: str = "append") -> Snapshot:
         """Write rows that no reader sees until ``publish``. Columns they lack are null.
@@ -197,15 +217,19 @@ class MonthlyTable:
         def extended(now: Snapshot) -> Snapshot | None:
             if batch and now.holds(batch):
                 return None
-            last_batches = {**now.last_batches, **dict([batch] if batch else [])}
-            return replace(now, parts=now.parts | staged.parts, last_batches=last_batches)
+            return replace(
+                now,
+                parts=now.parts | staged.parts,
+                fresh=now.fresh | staged.parts,
+                last_batches={**now.last_batches, **dict([batch] if batch else [])},
+            )
 
         return staged if self._commit(extended) else staged.in_months([])
 
     def retired_folders(self) -> list[str]:
         """Folders that the table does not use: replaced ones, and writes unfinished or failed.
 
-        Those older than the longest query or write can be deleted.
+        One that stays on this list for longer than any query or write takes can be deleted.
         """
         names = self._folder.names("write_id=*")
         written = {part for name in names for part in self._parts_of(name.partition("=")[2])}
@@ -219,6 +243,10 @@ class MonthlyTable:
         names = self._folder.names(f"write_id={write_id}/event_month=*")
         return frozenset(Part(write_id, int(name.partition("=")[2])) for name in names)
 
+    def _require(self, is_unchanged: bool) -> None:
+        if not is_unchanged:
+            raise ConflictError(f"another job is rewriting the same months of {self.path}")
+
     def _commit(self, change: Callable[[Snapshot], Snapshot | None]) -> bool:
         """Store ``change`` of the present snapshot as the next version, unless it gives None."""
         while (changed := change(self.snapshot())) is not None:
@@ -247,11 +275,11 @@ def _manifest_name(version: int) -> str:
 
 
 def _manifest(snapshot: Snapshot) -> str:
-    plain = {"schema": snapshot.schema.jsonValue(), "parts": sorted(snapshot.parts)}
-    return json.dumps({**vars(snapshot), **plain})
+    parts = {"parts": sorted(snapshot.parts), "fresh": sorted(snapshot.fresh)}
+    return json.dumps({**vars(snapshot), "schema": snapshot.schema.jsonValue(), **parts})
 
 
 def _from_manifest(text: str) -> Snapshot:
     stored = json.loads(text)
-    parts = frozenset(Part(*part) for part in stored["parts"])
-    return Snapshot(**{**stored, "schema": StructType.fromJson(stored["schema"]), "parts": parts})
+    parts = {name: frozenset(map(Part._make, stored[name])) for name in ("parts", "fresh")}
+    return Snapshot(**{**stored, "schema": StructType.fromJson(stored["schema"]), **parts})

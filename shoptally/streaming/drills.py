@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptally import schemas
 from shoptally.rules import THROUGHPUT_TARGET
+from shoptally.sources.dataset import split_into_files
 from shoptally.sources.files import Folder
 from shoptally.sources.store import Store
 from shoptally.sources.table import Batch, MonthlyTable, Snapshot
@@ -67,21 +68,19 @@ def load_drill(
     per second. As with a broker, ``broker_time`` is the moment of sending, so the store's progress
     log shows the end-to-end latency.
     """
-    spark, root = store.spark, new_folder(store.spark, "load-drill")
-    message_count = messages.count()
-    rate = max(message_count / duration_seconds, min_rate)
-    per_file = ceil(rate / _SENDS_PER_SECOND)
-    messages.write.option("maxRecordsPerFile", per_file).parquet(f"{root}/unsent")
-    unsent, sent = Folder(spark, f"{root}/unsent"), Folder(spark, f"{root}/sent")
+    spark, topic_folder = store.spark, new_folder(store.spark, "load-drill")
+    seconds = min(duration_seconds, messages.count() / min_rate)
+    sends = max(ceil(seconds * _SENDS_PER_SECOND), 1)
+    unsent, sent = Folder(spark, split_into_files(messages, sends)), Folder(spark, topic_folder)
     sent.create()
 
-    arriving = spark.readStream.schema(schemas.MESSAGES).parquet(f"{root}/sent")
+    arriving = spark.readStream.schema(schemas.MESSAGES).parquet(topic_folder)
     stamped = arriving.withColumn("broker_time", F.col("_metadata.file_modification_time"))
     stream = Processor(store).start(stamped, StreamSettings(checkpoint, interval_seconds=0.1))
     try:
         names, started = unsent.names("*.parquet"), time.monotonic()
         for index, name in enumerate(names):
-            due = started + message_count / rate * index / len(names)
+            due = started + seconds * index / len(names)
             time.sleep(max(due - time.monotonic(), 0))
             unsent.hand_over(name, sent)
         stream.processAllAvailable()

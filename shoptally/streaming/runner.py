@@ -7,7 +7,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptally.session import PARQUET_SETTINGS, is_local, overridden
+from shoptally.session import PARQUET_SETTINGS, SHUFFLE_PARTITIONS, is_local, overridden
 from shoptally.sources.table import Batch
 
 # No event is too late, so keyed state never expires. RocksDB keeps it on disk, and the changelog
@@ -19,7 +19,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STREAM_ID_PROPERTY = "sql.streaming.queryId"
 
 # A stream copies the session's settings when it starts, so only one may borrow them at a time.
@@ -66,5 +65,5 @@ def _sql_settings(spark: SparkSession) -> dict[str, str]:
     settings = {**STATE_SETTINGS, **PARQUET_SETTINGS}
     if is_local(spark):
         cores = spark.sparkContext.defaultParallelism
-        settings[_SHUFFLE_PARTITIONS] = str(min(int(spark.conf.get(_SHUFFLE_PARTITIONS)), cores))
+        settings[SHUFFLE_PARTITIONS] = str(min(int(spark.conf.get(SHUFFLE_PARTITIONS)), cores))
     return settings

@@ -5,6 +5,7 @@ import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,24 +16,24 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``, ready for ``DataFrame.checkpoint``.
+    """The folder named by ``spark.checkpoint.dir``.
 
     Only a local session may leave it unset. That session gets a temporary folder, which is
     removed when the process ends.
     """
-    context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(configured or _temporary_folder(spark))
-    return configured or context.getCheckpointDir()
-
-
-def _temporary_folder(spark: SparkSession) -> str:
+    if folder := configured or spark.sparkContext.getCheckpointDir():
+        return folder
     if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return _temporary_folder()
+
+
+@cache
+def _temporary_folder() -> str:
     folder = tempfile.mkdtemp(prefix="shoptally-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return folder
+    return f"file:{folder}"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -41,9 +42,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into a table in the shared folder, which cuts their lineage.
+
+    A table has a real size. A checkpoint keeps its plan's estimate, and in a loop of joins those
+    multiply until planning never ends.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "step")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

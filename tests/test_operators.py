@@ -75,3 +75,9 @@ def test_components_match_brute_force(spark, shape):
     groups = dict(rows_of(found.groupBy("component").agg(F.collect_list("node"))))
     assert Counter(map(frozenset, groups.values())) == Counter(expected)
     assert all(name in nodes and len(nodes) == len(set(nodes)) for name, nodes in groups.items())
+
+
+def test_a_chain_that_takes_many_passes_is_one_component(spark):
+    links = spark.range(100_000).selectExpr("id AS node", "id + 1 AS neighbour")
+    sizes = connected_components(links).groupBy("component").count()
+    assert rows_of(sizes, "count") == [(100_001,)]

@@ -7,12 +7,13 @@ from shoptally.operators.offsets import group_positions, unread
 from shoptally.operators.states import totals
 from shoptally.plans import expected_sql, ingestion
 from shoptally.reports import operations
+from shoptally.rules import MoneyRules
 from shoptally.sources.store import Store
 from shoptally.sources.table import ConflictError
 from shoptally.streaming.drills import restart_drill
 from shoptally.streaming.processor import Processor
 from shoptally.streaming.runner import StreamSettings
-from tests.builders import Feed, at, commit, event, frame, message, message_frame, numbered
+from tests.builders import ABSENT, Feed, at, commit, event, frame, message, message_frame, numbered
 from tests.compare import assert_same_rows, records_of, rows_of, run_sql
 
 # "{bad" is a deliberately corrupted message.
@@ -93,6 +94,16 @@ def test_rebuilds_wait_for_a_half_written_batch(spark, store):
     assert store.archive.read(archive).count() == 2
 
 
+def test_a_store_remembers_what_counts_as_money(spark, tmp_path):
+    Store(spark, str(tmp_path), MoneyRules(("Till",), nested_amounts=True)).create()
+    store = Store(spark, str(tmp_path))
+    orders = [event(), event(source="Till", amount=ABSENT, data={"amount": 7})]
+    Processor(store).run_once(message_frame(spark, numbered(orders)), "load")
+    assert rows_of(store.metrics.read(), "total_gmv_state") == [(7.0,)]
+    with pytest.raises(ValueError, match="was created with"):
+        Store(spark, str(tmp_path), MoneyRules())
+
+
 def test_a_batch_without_valid_messages_writes_no_states(spark, store):
     Processor(store).run_once(message_frame(spark, numbered([None, "{}"])), "junk")
     assert not store.metrics.snapshot().parts

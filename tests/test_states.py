@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptally.operators.states import merge_states, totals
 from shoptally.reports import audiences, kpis, series
+from shoptally.session import SHUFFLE_PARTITIONS, overridden
 from shoptally.sources.dataset import Dataset
 from tests.builders import at, state, state_frame
 from tests.compare import assert_same_rows, records_of, rows_of
@@ -43,6 +44,14 @@ def test_merging_some_states_beforehand_changes_no_report(listed, report):
     assert_same_rows(report(mixed), report(listed))
 
 
+def test_salted_merging_on_a_large_cluster_gives_the_same_totals(spark, listed, capsys):
+    with overridden(spark, {SHUFFLE_PARTITIONS: "400"}):
+        salted = merge_states(listed)
+    salted.explain()
+    assert "_share" in capsys.readouterr().out
+    assert_same_rows(totals(salted), totals(listed))
+
+
 def test_placeholders_count_as_ids_but_nulls_do_not(spark):
     rows = [state(channel="a", users=["", "None", None, ""]), state(channel="b", users=[])]
     merged = totals(merge_states(state_frame(spark, rows)))

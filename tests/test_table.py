@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from shoptally.functions.clock import TimeRange
 from shoptally.operators.versions import latest_versions
+from shoptally.session import overridden
+from shoptally.sources.files import Folder
 from shoptally.sources.store import ARCHIVE_LAYOUT
 from shoptally.sources.table import Batch, ConflictError, MonthlyTable
 from tests.builders import archive_frame, archived, at
@@ -87,6 +89,33 @@ def test_of_two_rewrites_of_a_month_only_the_first_counts(spark, table, stored):
     assert ids_in(table.read()) == "b"
 
 
+def test_gathering_gives_way_to_a_long_rewrite(spark, table):
+    table.append(events(spark, "aa"))
+    old = table.snapshot()
+
+    def overtaken(rows):
+        table.reserve(old)
+        return rows
+
+    with pytest.raises(ConflictError):
+        reopened(table).gather(overtaken)
+    table.append(events(spark, "bb"))
+    reopened(table).gather(latest_versions)
+    table.replace(old, events(spark, "c"))
+    assert ids_in(table.read()) == "bc"
+
+
+def test_a_table_works_on_a_file_system_that_is_not_local(spark, tmp_path):
+    with overridden(spark, {"fs.viewfs.mounttable.shop.link./data": tmp_path.as_uri()}):
+        table = MonthlyTable(spark, "viewfs://shop/data/archive", ARCHIVE_LAYOUT)
+        table.append(events(spark, "aab"))
+        reopened(table).compact(latest_versions)
+        assert ids_in(table.read()) == "ab"
+        folder = Folder(spark, table.path)
+        assert [folder.publish_text("note", text) for text in ("é", "late")] == [True, False]
+        assert folder.read_text("note") == "é"
+
+
 def test_racing_writers_lose_no_commit(table):
     def write(name):
         own = reopened(table)
