@@ -5,6 +5,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from inspect import getmembers, isfunction
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from shoptally.sources.brokers import open_broker
 from shoptally.sources.catalog import Catalog
 from shoptally.sources.dataset import Dataset
 from shoptally.sources.store import Store
-from shoptally.sources.table import Batch
+from shoptally.sources.table import Batch, ConflictError
 from shoptally.streaming.deduplicated import DeduplicatedMetrics
 from shoptally.streaming.kpis import ChannelKpiTable, RefundAlerts, SlidingWindowKpis
 from shoptally.streaming.matching import OrderPaymentMatches
@@ -110,6 +111,19 @@ def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
     return register
 
 
+def _store(spark: SparkSession, args: Namespace) -> Store:
+    store = Store(spark, args.store)
+    if not store.exists():
+        raise ValueError(f"there is no store at {store.root}")
+    return store
+
+
+def _store_to_fill(spark: SparkSession, args: Namespace) -> Store:
+    store = Store(spark, args.store)
+    store.create()
+    return store
+
+
 def _stream_settings(args: Namespace, output: str) -> StreamSettings:
     interval = None if args.catch_up else args.interval
     return StreamSettings(args.checkpoint or f"{output}/_checkpoint", interval)
@@ -127,7 +141,7 @@ def _setup(spark: SparkSession, args: Namespace) -> None:
 @_command("import", "store", "data_dir")
 def _import(spark: SparkSession, args: Namespace) -> None:
     """Load an exported archive and metric table, once."""
-    store, data = Store(spark, args.store), Dataset(spark, args.data_dir)
+    store, data = _store_to_fill(spark, args), Dataset(spark, args.data_dir)
     batch = Batch(f"import/{data.folder}")
     store.archive.append(data.archive(), batch)
     store.metrics.append(data.states(), batch)
@@ -143,7 +157,7 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 @_command("ingest", "store", "topics", *_STREAM_OPTIONS, "--take-over", "--group", "--gather-every")
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Run the processor, gathering its small files in the background."""
-    store = Store(spark, args.store)
+    store = _store_to_fill(spark, args)
     messages = open_broker(spark, args.topics).stream(args.batch_size)
     if args.take_over:
         commits = spark.read.schema(schemas.OFFSET_COMMITS).parquet(args.take_over)
@@ -155,7 +169,8 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 @_command("ingest-once", "store", "topics", "label")
 def _ingest_once(spark: SparkSession, args: Namespace) -> None:
     """Process everything in the topics as one batch."""
-    Processor(Store(spark, args.store)).run_once(open_broker(spark, args.topics).read(), args.label)
+    messages = open_broker(spark, args.topics).read()
+    Processor(_store_to_fill(spark, args)).run_once(messages, args.label)
 
 
 @_command("live", "view", "topics", "folder", *_STREAM_OPTIONS, "--gather-every")
@@ -179,19 +194,19 @@ def _show_live(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("report", "store", "report", *_RESULT_OPTIONS)
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a report on a store."""
-    return STORE_REPORTS[args.report](Store(spark, args.store))
+    return STORE_REPORTS[args.report](_store(spark, args))
 
 
 @_command("unique-users", "store", "--limit", *_RESULT_OPTIONS)
 def _unique_users(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the distinct users of the newest minutes."""
-    return latest_unique_users(Store(spark, args.store).metrics.read(), args.limit)
+    return latest_unique_users(_store(spark, args).metrics.read(), args.limit)
 
 
 @_command("sql", "store", "statement", "--database", *_RESULT_OPTIONS)
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Query raw_events, metrics_minutely and metrics_aggregated_minutely."""
-    Catalog(Store(spark, args.store), args.database).setup()
+    Catalog(_store(spark, args), args.database).setup()
     spark.catalog.setCurrentDatabase(args.database)
     return spark.sql(args.statement)
 
@@ -199,7 +214,7 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("compact", "store", "--months")
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Remove outdated event versions and merge metric states."""
-    store = Store(spark, args.store)
+    store = _store(spark, args)
     compaction.compact_archive(store, args.months)
     compaction.compact_metrics(store, args.months)
 
@@ -207,64 +222,64 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 @_command("backfill", "store", "months")
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Rebuild months of the metrics from the archive."""
-    rebuilding.backfill_metrics(Store(spark, args.store), args.months)
+    rebuilding.backfill_metrics(_store(spark, args), args.months)
 
 
 @_command("repair", "store", "--months", *_RESULT_OPTIONS)
 def _repair(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild the minutes whose metrics disagree with the archive."""
-    return rebuilding.repair_metrics(Store(spark, args.store), args.months)
+    return rebuilding.repair_metrics(_store(spark, args), args.months)
 
 
 @_command("reprocess", "store", "topics", "start", "end")
 def _reprocess(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a range of event time in both tables from the topics."""
     messages = open_broker(spark, args.topics).read()
-    rebuilding.reprocess_range(Store(spark, args.store), messages, TimeRange(args.start, args.end))
+    rebuilding.reprocess_range(_store(spark, args), messages, TimeRange(args.start, args.end))
 
 
 @_command("upsert", "store", "topics", "label")
 def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Merge the topics into the archive only."""
     messages = open_broker(spark, args.topics).read()
-    merging.upsert_into_archive(Store(spark, args.store), messages, args.label)
+    merging.upsert_into_archive(_store_to_fill(spark, args), messages, args.label)
 
 
 @_command("merge", "store", "topics", "label")
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Add the topics to the metrics only."""
     messages = open_broker(spark, args.topics).read()
-    merging.merge_into_metrics(Store(spark, args.store), messages, args.label)
+    merging.merge_into_metrics(_store_to_fill(spark, args), messages, args.label)
 
 
 @_command("backup", "store", "folder")
 def _backup(spark: SparkSession, args: Namespace) -> None:
     """Export the archive as compressed JSON lines."""
-    backup.export_archive(Store(spark, args.store).archive.read(), args.folder, compression="gzip")
+    backup.export_archive(_store(spark, args).archive.read(), args.folder, compression="gzip")
 
 
 @_command("restore", "store", "folder")
 def _restore(spark: SparkSession, args: Namespace) -> None:
     """Load a backup into the archive."""
-    backup.restore_archive(Store(spark, args.store), args.folder)
+    backup.restore_archive(_store_to_fill(spark, args), args.folder)
 
 
 @_command("add-dimension", "store", "name", "field", "--default")
 def _add_dimension(spark: SparkSession, args: Namespace) -> None:
     """Add a key column to the metrics."""
-    Store(spark, args.store).extend(Dimension(args.name, args.field, args.default))
+    _store(spark, args).extend(Dimension(args.name, args.field, args.default))
 
 
 @_command("add-measure", "store", "name", "field")
 def _add_measure(spark: SparkSession, args: Namespace) -> None:
     """Add a sum to the metrics."""
-    Store(spark, args.store).extend(Measure(args.name, args.field))
+    _store(spark, args).extend(Measure(args.name, args.field))
 
 
 @_command("status", "store")
 def _status(spark: SparkSession, args: Namespace) -> None:
     """Show each table's version and months, and the folders that it no longer uses."""
-    for table in Store(spark, args.store).tables:
+    for table in _store(spark, args).tables:
         now = table.snapshot()
         months = sorted({part.month for part in now.parts})
         print(f"{table.path}: version {now.version}, {len(now.parts)} folders, months {months}")
@@ -290,7 +305,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("shoptally").setLevel(logging.INFO)
-    result = args.action(spark or build_session(), args)
+    try:
+        result = args.action(spark or build_session(), args)
+    except (ValueError, AnalysisException, ConflictError, backup.BackupError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
     if result is None:
         return
     if args.output:

@@ -33,7 +33,7 @@ def with_payload(rows: DataFrame) -> DataFrame:
     head of an array, and is accepted only if the end mark comes next.
     """
     framed = F.concat(F.lit("["), TEXT, F.lit(f',{{"{_END_MARK}":0}}]'))
-    is_object = F.ltrim(TEXT, F.lit(_JSON_WHITESPACE)).startswith("{")
+    is_object = F.btrim(TEXT, F.lit(_JSON_WHITESPACE)).startswith("{")
     is_whole = F.try_variant_get(PARSED, f"$[1].{_END_MARK}", "variant").isNotNull()
     head = F.when(is_object & is_whole, F.try_variant_get(PARSED, "$[0]", "variant"))
     parsed = rows.withColumn(PARSED, F.try_parse_json(framed))

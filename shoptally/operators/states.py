@@ -39,9 +39,7 @@ TOTAL_NAMES = {
 _MIN_TASKS_TO_SALT = 256
 
 
-def event_state_columns(
-    rules: MoneyRules = STANDARD_MONEY, extensions: Sequence[Extension] = ()
-) -> dict[str, Column]:
+def event_state_columns(rules: MoneyRules = STANDARD_MONEY) -> dict[str, Column]:
     """The state of one event, computed from its columns and parsed payload."""
     return {
         "time_window": floor_time("event_time", MINUTE),
@@ -54,7 +52,6 @@ def event_state_columns(
         "unique_orders_state": F.array("order_id"),
         "refund_sum_state": events.refund(rules),
         "refunded_order_count_state": events.is_refund().cast("long"),
-        **{extension.column: extension.value() for extension in extensions},
     }
 
 
@@ -62,7 +59,7 @@ def event_states(
     parsed: DataFrame, rules: MoneyRules = STANDARD_MONEY, extensions: Sequence[Extension] = ()
 ) -> DataFrame:
     """One state per event, with its ids listed."""
-    columns = event_state_columns(rules, extensions)
+    columns = event_state_columns(rules) | {extra.column: extra.value() for extra in extensions}
     return parsed.withColumns(columns).select(*columns)
 
 

@@ -1,7 +1,7 @@
 """Ready-made runs over a folder of exported tables.
 
 Every plan takes ``(spark, data_dir)`` and returns a DataFrame. It only wires the tables to a job,
-stream, report or model. One that stores something does so in a new folder under
+stream, report or model. One that stores something does so in a temporary folder under
 ``spark.checkpoint.dir`` and returns what it reads back; the exported tables are never changed.
 
 Where plain SQL can state a plan's result, ``sql/<plan>.sql`` does, in DuckDB's dialect.

@@ -128,7 +128,7 @@ def reprocess_range_from_topics(
 def archive_backup_and_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the archive as JSON lines and restore an empty store from those files alone."""
     folder, store = new_folder(spark, "backup"), new_store(spark)
-    backup.export_archive(Dataset(spark, data_dir).archive(), folder)
+    backup.export_archive(Dataset(spark, data_dir).archive(), folder, compression="lz4")
     backup.restore_archive(store, folder)
     return store.archive.read()
 

@@ -3,9 +3,11 @@ WITH RECURSIVE pairs AS MATERIALIZED (
     SELECT DISTINCT user_id, order_id FROM {{inputs/current_events}}
     WHERE user_id NOT IN ('', 'None') AND order_id NOT IN ('', 'None')
 ),
+stars AS (
+    SELECT user_id, max(user_id) OVER (PARTITION BY order_id) AS neighbour FROM pairs
+),
 links AS MATERIALIZED (
-    SELECT DISTINCT a.user_id, b.user_id AS neighbour
-    FROM pairs AS a JOIN pairs AS b USING (order_id)
+    SELECT user_id, neighbour FROM stars UNION SELECT neighbour, user_id FROM stars
 ),
 labelled (user_id, group_id) USING KEY (user_id) AS (
     SELECT DISTINCT user_id, user_id FROM pairs

@@ -15,8 +15,12 @@ Result = TypeVar("Result")
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-# Spark's default, INT96, carries no statistics, so time filters could not skip row groups.
-PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+PARQUET_SETTINGS = {
+    # The default, INT96, carries no statistics, so time filters could not skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Pushed-down filters otherwise pass through a calendar that lacks ten days of 1582.
+    "spark.sql.datetime.java8API.enabled": "true",
+}
 
 SESSION_SETTINGS = {
     **PARQUET_SETTINGS,

@@ -99,16 +99,24 @@ class FolderBroker:
     root: str
     topics: Sequence[str] = TOPICS
 
+    def create(self) -> None:
+        """Create the topics that are missing."""
+        for topic in self.topics:
+            Folder(self.spark, self._path(topic)).create()
+
     def read(self) -> DataFrame:
+        """All messages. A missing topic is an error, so that a wrong path cannot pass as empty."""
         return self._all_topics(self.spark.read)
 
     def stream(self, batch_size: int | None = None) -> DataFrame:
         """The messages as a stream, at most ``batch_size`` files per topic and batch."""
+        self.create()
         limit = {"maxFilesPerTrigger": batch_size} if batch_size else {}
         return self._all_topics(self.spark.readStream.options(**limit))
 
     def publish(self, messages: DataFrame) -> None:
         """Append messages. Each task fills one partition, past every offset used so far."""
+        self.create()
         last_offset = self.read().agg(F.max("msg_offset")).first()[0]
         first_offset = 0 if last_offset is None else last_offset + 1
         row_index = F.monotonically_increasing_id().bitwiseAND(_ROW_INDEX_MASK)
@@ -121,11 +129,12 @@ class FolderBroker:
         )
         placed.write.mode("append").partitionBy("topic").parquet(self.root)
 
+    def _path(self, topic: str) -> str:
+        return f"{self.root}/topic={topic}"
+
     def _all_topics(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         def one_topic(topic: str) -> DataFrame:
-            path = f"{self.root}/topic={topic}"
-            Folder(self.spark, path).create()
-            rows = reader.schema(_FILE_SCHEMA).parquet(path)
+            rows = reader.schema(_FILE_SCHEMA).parquet(self._path(topic))
             return rows.select(F.lit(topic).alias("topic"), "*")
 
         return reduce(DataFrame.unionByName, map(one_topic, self.topics))

@@ -23,16 +23,28 @@ class Folder:
         self._files = self._to_path(path).getFileSystem(settings)
         self._path = self._files.makeQualified(self._to_path(path))
 
+    def __str__(self) -> str:
+        """The absolute path, with its scheme."""
+        return self._path.toString()
+
     def _child(self, name: str):
         return self._to_path(self._path, name)
 
     def _matches(self, pattern: str):
-        literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", self._path.toString())
+        literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", str(self))
         return self._files.globStatus(self._to_path(f"{literal}/{pattern}")) or []
 
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
+    def make_temporary(self) -> str:
+        """Make a new subfolder that is removed when the application ends, and return its name."""
+        name = f"shoptally-{uuid4().hex}"
+        made = self._child(name)
+        self._files.mkdirs(made)
+        self._files.deleteOnExit(made)
+        return name
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
@@ -76,7 +88,7 @@ class Folder:
         """Move a file into ``target``, stamped with the present time."""
         self._files.setTimes(self._child(name), int(time() * 1000), -1)
         if not self._files.rename(self._child(name), target._child(name)):
-            raise OSError(f"could not move {name} to {target._path}")
+            raise OSError(f"could not move {name} to {target}")
 
 
 def _publish_locally(target: Path, draft_name: str, text: str) -> bool:

@@ -40,8 +40,8 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str, rules: MoneyRules | None = None):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self._folder = Folder(spark, self.root)
+        self._folder = Folder(spark, root)
+        self.root = str(self._folder)
         self.rules = self._checked(rules)
         self.archive = MonthlyTable(spark, f"{self.root}/raw_events", ARCHIVE_LAYOUT)
         self.metrics = MonthlyTable(spark, f"{self.root}/metrics_minutely", METRICS_LAYOUT)
@@ -52,6 +52,9 @@ class Store:
     def tables(self) -> tuple[MonthlyTable, ...]:
         return self.archive, self.metrics, self.quarantine, self.progress
 
+    def exists(self) -> bool:
+        return any(table.snapshot().version for table in self.tables)
+
     def create(self) -> None:
         """Create the tables that are missing."""
         self._folder.publish_text(_RULES_FILE, json.dumps(asdict(self.rules)))

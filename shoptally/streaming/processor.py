@@ -6,6 +6,7 @@ import time
 from collections.abc import Callable
 from datetime import datetime, timezone
 from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from shoptally.functions import payload
 from shoptally.functions.clock import utc_now
 from shoptally.operators.messages import REJECT_REASONS, accepted, archive_rows, decode, rejected
 from shoptally.operators.states import event_state_columns, merge_states
-from shoptally.schemas import PARTITION_KEY, PROGRESS
+from shoptally.schemas import LISTED_STATES, PARTITION_KEY, PROGRESS
 from shoptally.session import in_parallel
 from shoptally.sources.store import INGEST_WRITER, Store
 from shoptally.sources.table import Batch, MonthlyTable, Snapshot
@@ -25,6 +26,8 @@ from shoptally.workspace import cached
 
 log = logging.getLogger(__name__)
 
+_MESSAGES_PER_WRITE_TASK = 20_000
+
 
 class Processor:
     """Writes each message into a store exactly once.
@@ -45,43 +48,56 @@ class Processor:
     def start(self, messages: DataFrame, settings: StreamSettings) -> StreamingQuery:
         """Consume a stream of messages."""
         self.store.create()
-        decoded = decode(messages, self.store.rules)
-        return start_stream(decoded, self._process, INGEST_WRITER, settings)
+        return start_stream(self._prepare(messages), self._process, INGEST_WRITER, settings)
 
     def run_once(self, messages: DataFrame, label: str) -> None:
         """Process messages as one batch. A repeat under the same label adds nothing twice."""
         self.store.create()
-        self._process(decode(messages, self.store.rules), Batch(f"{INGEST_WRITER}/{label}"))
+        self._process(self._prepare(messages), Batch(f"{INGEST_WRITER}/{label}"))
 
     def publish(self, table: MonthlyTable, staged: Snapshot, batch: Batch) -> None:
         """Make one of a batch's writes visible."""
         table.publish(staged, batch)
 
-    def _process(self, decoded: DataFrame, batch: Batch) -> None:
+    def _prepare(self, messages: DataFrame) -> DataFrame:
+        """Decoded messages with their own state. Only invalid ones keep their original bytes."""
+        rules = self.store.rules
+        original_bytes = F.when(F.col("reason").isNotNull(), F.col("msg_value"))
+        columns = {**event_state_columns(rules), "msg_value": original_bytes}
+        return decode(messages, rules).withColumns(columns)
+
+    def _process(self, prepared: DataFrame, batch: Batch) -> None:
         store = self.store
         if store.progress.snapshot().holds(batch):
             return
-        state_columns = event_state_columns(store.rules, store.extensions())
-        original_bytes = F.when(F.col("reason").isNotNull(), F.col("msg_value"))
-        needed = decoded.withColumns({**state_columns, "msg_value": original_bytes})
-
-        with cached(needed.drop(payload.PARSED)) as rows:
+        extra = {extension.column: extension.value() for extension in store.extensions()}
+        with cached(prepared.withColumns(extra).drop(payload.PARSED)) as rows:
             topics = [row.asDict(recursive=True) for row in _topic_counts(rows).collect()]
             if not topics:
                 return
-            started, events, outputs = time.monotonic(), accepted(rows), {}
-            if any(topic["accepted_count"] < topic["read_count"] for topic in topics):
-                outputs[store.quarantine] = rejected(rows)
-            if any(topic["accepted_count"] for topic in topics):
-                outputs[store.archive] = archive_rows(events, F.lit(self.clock()))
-                outputs[store.metrics] = merge_states(events.select(*state_columns))
+            started = time.monotonic()
+            outputs = self._outputs(rows, [*LISTED_STATES.names, *extra], topics)
             writes = [partial(table.stage, output) for table, output in outputs.items()]
             staged = dict(zip(outputs, in_parallel(store.spark, writes)))
-
         for table, files in staged.items():
             self.publish(table, files, batch)
         self._log_progress(batch, topics, staged.get(store.metrics), time.monotonic() - started)
 
+    def _outputs(
+        self, rows: DataFrame, state_columns: list[str], topics: list[dict]
+    ) -> dict[MonthlyTable, DataFrame]:
+        """What each table gains, if anything. A small batch is one task, and needs no shuffle."""
+        read_count = sum(topic["read_count"] for topic in topics)
+        accepted_count = sum(topic["accepted_count"] for topic in topics)
+        rows = rows.coalesce(ceil(read_count / _MESSAGES_PER_WRITE_TASK))
+        store, events, outputs = self.store, accepted(rows), {}
+        if accepted_count < read_count:
+            outputs[store.quarantine] = rejected(rows)
+        if accepted_count:
+            outputs[store.archive] = archive_rows(events, F.lit(self.clock()))
+            outputs[store.metrics] = merge_states(events.select(state_columns))
+        return outputs
+
     def _log_progress(
         self, batch: Batch, topics: list[dict], states: Snapshot | None, write_seconds: float
     ) -> None:

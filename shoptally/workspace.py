@@ -1,44 +1,31 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
-import atexit
-import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptally.session import is_local
+from shoptally.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``.
-
-    Only a local session may leave it unset. That session gets a temporary folder, which is
-    removed when the process ends.
-    """
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if folder := configured or spark.sparkContext.getCheckpointDir():
         return folder
     if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    return _temporary_folder()
-
-
-@cache
-def _temporary_folder() -> str:
-    folder = tempfile.mkdtemp(prefix="shoptally-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return f"file:{folder}"
+    return f"file:{tempfile.gettempdir()}"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
+    """An unused path in the shared folder. What is put there lasts until the application ends."""
+    parent = shared_folder(spark).rstrip("/")
+    return f"{parent}/{Folder(spark, parent).make_temporary()}/{purpose}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,3 +1,4 @@
+from os.path import relpath
 from uuid import uuid4
 
 import pytest
@@ -15,7 +16,8 @@ from tests.compare import assert_same_rows, rows_of
 
 @pytest.fixture
 def catalog(spark, tmp_path):
-    catalog = Catalog(Store(spark, str(tmp_path / "the shop's store")), f"test_{uuid4().hex}")
+    """A store at a relative path that needs quoting in SQL."""
+    catalog = Catalog(Store(spark, relpath(tmp_path / "the shop's store")), f"test_{uuid4().hex}")
     catalog.setup()
     return catalog
 

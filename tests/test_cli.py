@@ -86,3 +86,17 @@ def test_every_report_runs_on_a_store(spark, run, topics, tmp_path):
         results = pool.map(lambda report: rows_of(report(store)), STORE_REPORTS.values())
     empty = {name for name, rows in zip(STORE_REPORTS, results) if not rows}
     assert empty <= {"spikes", "corrections", "reused-ids", "quarantine"}
+
+
+def test_a_mistyped_path_is_an_error_and_changes_nothing(run, topics, tmp_path, capsys):
+    store, nowhere = tmp_path / "store", tmp_path / "nowhere"
+    run("upsert", store, topics, "all")
+    before = rows_of(run("report", store, "row-count", result=True))
+    for command in (
+        ("report", nowhere, "row-count"),
+        ("reprocess", store, nowhere, "2026-04-06", "2026-04-07"),
+    ):
+        with pytest.raises(SystemExit):
+            run(*command)
+        assert "nowhere" in capsys.readouterr().err
+    assert rows_of(run("report", store, "row-count", result=True)) == before

@@ -5,9 +5,11 @@ from shoptally.jobs.compaction import compact_metrics
 from shoptally.jobs.rebuilding import backfill_metrics
 from shoptally.operators.states import totals
 from shoptally.reports.kpis import channel_kpis
+from shoptally.schemas import MESSAGES
 from shoptally.sources.store import Store
 from shoptally.streaming.processor import Processor
-from tests.builders import event, message_frame, numbered
+from shoptally.streaming.runner import StreamSettings
+from tests.builders import Feed, event, message_frame, numbered
 from tests.compare import assert_same_rows, rows_of
 
 REGION = Dimension("region", field="region")
@@ -39,6 +41,21 @@ def test_jobs_that_never_heard_of_an_extension_keep_and_fill_it(spark, store):
     assert rows_of(view, "unique_users_count", "total_items_sum") == [(3, 3.0)]
 
 
+def test_a_running_processor_picks_up_a_new_dimension(spark, store, tmp_path):
+    feed = Feed(spark, tmp_path, MESSAGES)
+    settings = StreamSettings(str(tmp_path / "checkpoint"), interval_seconds=0.1)
+    stream = Processor(store).start(feed.stream, settings)
+    try:
+        feed.add(numbered([event(region="north")]))
+        stream.processAllAvailable()
+        Store(spark, store.root).extend(REGION)
+        feed.add(numbered([event(region="south")], first_offset=1))
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert_same_rows(store.metrics.read().select("region"), [("N/A",), ("south",)])
+
+
 def test_extending_again_is_harmless_unless_the_definition_differs(store):
     store.extend(REGION)
     store.extend(REGION)
