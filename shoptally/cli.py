@@ -3,6 +3,7 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 from inspect import getmembers, isfunction
 
 from pyspark.errors import AnalysisException
@@ -92,7 +93,7 @@ _ARGUMENTS = {
     "--catch-up": {"action": "store_true", "help": "stop when all present messages are read"},
     "--take-over": {"metavar": "COMMITS", "help": "skip what this Parquet commit log has read"},
     "--group": {"default": PROCESSOR_GROUP, "help": "consumer group to take over from"},
-    "--gather-every": {"type": float, "default": 300.0, "metavar": "SECONDS"},
+    "--gather-every": {"type": float, "default": 300.0, "help": "seconds between gatherings"},
     "--rows": {"type": int, "default": 20, "help": "rows to print (default: %(default)s)"},
     "--output": {"help": "write the whole result to this new Parquet folder instead"},
 }
@@ -142,9 +143,7 @@ def _setup(spark: SparkSession, args: Namespace) -> None:
 def _import(spark: SparkSession, args: Namespace) -> None:
     """Load an exported archive and metric table, once."""
     store, data = _store_to_fill(spark, args), Dataset(spark, args.data_dir)
-    batch = Batch(f"import/{data.folder}")
-    store.archive.append(data.archive(), batch)
-    store.metrics.append(data.states(), batch)
+    store.load(data.archive(), data.states(), Batch(f"import/{data.folder}"))
 
 
 @_command("publish", "records", "topics")
@@ -163,7 +162,8 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
         commits = spark.read.schema(schemas.OFFSET_COMMITS).parquet(args.take_over)
         messages = unread(messages, group_positions(commits, args.group))
     stream = Processor(store).start(messages, _stream_settings(args, store.root))
-    compaction.gather_while_running(store, stream, args.gather_every)
+    gather = partial(compaction.gather_recent, store)
+    compaction.gather_while_running(gather, stream, args.gather_every)
 
 
 @_command("ingest-once", "store", "topics", "label")
@@ -180,8 +180,7 @@ def _live(spark: SparkSession, args: Namespace) -> None:
     view = view_type(spark, args.folder)
     messages = open_broker(spark, args.topics).stream(args.batch_size)
     stream = view.start(feed(messages), _stream_settings(args, args.folder))
-    while not stream.awaitTermination(args.gather_every):
-        view.compact()
+    compaction.gather_while_running(view.gather, stream, args.gather_every)
 
 
 @_command("show-live", "view", "folder", *_RESULT_OPTIONS)
@@ -191,6 +190,13 @@ def _show_live(spark: SparkSession, args: Namespace) -> DataFrame:
     return view_type(spark, args.folder).read()
 
 
+@_command("compact-live", "view", "folder")
+def _compact_live(spark: SparkSession, args: Namespace) -> None:
+    """Remove the outdated rows of a live table."""
+    view_type, _ = LIVE_VIEWS[args.view]
+    view_type(spark, args.folder).compact()
+
+
 @_command("report", "store", "report", *_RESULT_OPTIONS)
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a report on a store."""

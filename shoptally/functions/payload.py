@@ -97,7 +97,7 @@ def whole_number(path: str) -> Column:
 def as_text(path: str) -> Column:
     """Any JSON value as text, so that 100 and "100" agree; null if absent or null.
 
-    A variant rounds integers of over 38 digits to a double, so those are read from the text.
+    A variant holds integers of over 38 digits as doubles, so those are read from the text.
     """
     is_rounded = F.schema_of_variant(field(path)) == "DOUBLE"
     original = F.get_json_object(TEXT, json_path(path))

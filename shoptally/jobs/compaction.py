@@ -4,7 +4,7 @@ Compaction replaces only the parts that it has read, so the processor can keep a
 """
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql.streaming import StreamingQuery
 
@@ -38,10 +38,12 @@ def gather_recent(store: Store) -> None:
         table.gather(lambda rows: rows.hint("rebalance"))
 
 
-def gather_while_running(store: Store, stream: StreamingQuery, pause_seconds: float) -> None:
-    """Gather recent writes after each pause, until ``stream`` ends."""
+def gather_while_running(
+    gather: Callable[[], None], stream: StreamingQuery, pause_seconds: float
+) -> None:
+    """Call ``gather`` after each pause, until ``stream`` ends."""
     while not stream.awaitTermination(pause_seconds):
         try:
-            gather_recent(store)
+            gather()
         except ConflictError as conflict:
             log.info("gathering put off until after the next pause: %s", conflict)

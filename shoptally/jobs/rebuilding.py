@@ -80,7 +80,7 @@ def _stored_and_rebuilt(
     """The stored states of some months, and the states that the archive gives for them."""
     own_archive, metrics = _take_up(store, months)
     if archive is None:
-        archive = store.archive.read(own_archive)
+        archive = store.marked_archive(own_archive)
     elif months is not None:
         archive = archive.where(month_key("event_time").isin(*months))
     return metrics, merge_states(archive_states(archive, store.rules, store.extensions()))

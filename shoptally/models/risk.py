@@ -56,7 +56,7 @@ def payment_failure_scores(archive: DataFrame, cutoff: datetime) -> DataFrame:
 
 
 def _without_past_outages(attempts: DataFrame) -> DataFrame:
-    """Leave out past hours with enough attempts to judge and over twice the usual failure rate."""
+    """Leave out the busy past hours that had over twice the usual failure rate."""
     timed = attempts.withColumn("hour", floor_time("event_time", HOUR))
     history, failure_rate = timed.where("is_history"), F.avg(F.col("has_failed").cast("int"))
     hours = history.groupBy("hour", "is_history").agg(

@@ -12,6 +12,9 @@ from shoptally.schemas import ARCHIVE, EVENT_KEY
 ARCHIVE_ORDER = tuple(name for name in ARCHIVE.names if name not in EVENT_KEY)
 MESSAGE_ORDER = ("broker_time", "topic", "partition_id", "msg_offset")
 
+# An optional column that marks archive rows as the only version of their event.
+IS_COMPACTED = "is_compacted"
+
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the greatest by the ``order`` columns.
@@ -25,9 +28,15 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str])
 
 
 def latest_versions(rows: DataFrame, order: Sequence[str] = ARCHIVE_ORDER) -> DataFrame:
-    """One row per event id and time. Rows without an id match nothing and skip the shuffle."""
-    has_id = F.col("event_id").isNotNull()
-    return greatest_per_key(rows.where(has_id), EVENT_KEY, order).unionByName(rows.where(~has_id))
+    """One row per event id and time.
+
+    Rows without an id match nothing and skip the shuffle, as do rows marked ``IS_COMPACTED``.
+    """
+    competes = F.col("event_id").isNotNull()
+    if IS_COMPACTED in rows.columns:
+        competes &= ~F.col(IS_COMPACTED)
+    winners = greatest_per_key(rows.where(competes), EVENT_KEY, order)
+    return winners.unionByName(rows.where(~competes))
 
 
 def newest_messages(valid: DataFrame) -> DataFrame:
@@ -54,4 +63,4 @@ def current_events(archive: DataFrame, *event_types: str) -> DataFrame:
 def current_headers(archive: DataFrame) -> DataFrame:
     """The current events without their payload, which is then never read."""
     order = ARCHIVE_ORDER[: ARCHIVE_ORDER.index(payload.TEXT)]
-    return latest_versions(archive.select(*EVENT_KEY, *order), order)
+    return latest_versions(archive.drop(payload.TEXT, "is_deleted"), order)

@@ -32,8 +32,7 @@ def _new_catalog(spark: SparkSession) -> Catalog:
 def setup_tables_and_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create both tables and the KPI view, load them, set up again, and count rows by month."""
     data, catalog = Dataset(spark, data_dir), _new_catalog(spark)
-    catalog.store.archive.append(data.archive())
-    catalog.store.metrics.append(data.states())
+    catalog.store.load(data.archive(), data.states())
     catalog.setup()
     months = {
         ARCHIVE_NAME: F.col("event_month"),

@@ -15,7 +15,7 @@ from shoptally.reports.kpis import channel_kpis
 from shoptally.schemas import CHANNEL_KEY
 from shoptally.sources.dataset import Dataset
 from shoptally.sources.store import Store
-from shoptally.streaming.processor import Processor
+from shoptally.streaming.drills import compaction_drill
 from shoptally.workspace import new_folder
 
 # Defaults. The exported tables were filled with the messages that arrived before HANDOVER.
@@ -42,20 +42,14 @@ def compact_metric_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_during_live_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold both tables again and again while the processor adds the newer messages.
+    """Fold both tables while the processor adds the newer messages and a dashboard reads.
 
     The hourly totals afterwards equal those of ingesting first and compacting once.
     """
     data = Dataset(spark, data_dir)
     store = new_store(spark, data.archive(), data.states())
     arrivals = _arrived_since(data.message_stream(), HANDOVER)
-    stream = Processor(store).start(arrivals, catch_up_settings(store))
-    try:
-        compaction.gather_while_running(store, stream, pause_seconds=2)
-    finally:
-        stream.stop()
-    compaction.compact_archive(store)
-    compaction.compact_metrics(store)
+    compaction_drill(store, arrivals, catch_up_settings(store).checkpoint)
     return _hourly_contents(store)
 
 

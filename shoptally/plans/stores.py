@@ -1,10 +1,7 @@
 """Fresh stores for the plans to work in."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptally.session import in_parallel
 from shoptally.sources.store import Store
 from shoptally.streaming.runner import StreamSettings
 from shoptally.workspace import new_folder
@@ -15,8 +12,7 @@ def new_store(
 ) -> Store:
     """A store in the shared folder that holds a copy of the given rows, unmerged."""
     store = Store(spark, new_folder(spark, "store"))
-    loads = ((store.archive, archive), (store.metrics, states))
-    in_parallel(spark, [partial(table.append, rows) for table, rows in loads if rows is not None])
+    store.load(archive, states)
     return store
 
 

@@ -24,7 +24,7 @@ StoreReport = Callable[[Store], DataFrame]
 
 
 def _on_archive(report: Callable[[DataFrame], DataFrame]) -> StoreReport:
-    return lambda store: report(store.archive.read())
+    return lambda store: report(store.marked_archive())
 
 
 def _on_metrics(report: Callable[[DataFrame], DataFrame]) -> StoreReport:
@@ -43,7 +43,7 @@ def _day_to_date(store: Store) -> DataFrame:
 def _reconcile(store: Store) -> DataFrame:
     events, states = store.aligned_snapshots()
     return reconciliation.reconcile(
-        store.archive.read(events), store.metrics.read(states), store.rules
+        store.marked_archive(events), store.metrics.read(states), store.rules
     )
 
 

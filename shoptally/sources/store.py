@@ -3,13 +3,17 @@
 import json
 import time
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptally import schemas
 from shoptally.extensions import Extension, extensions_of
 from shoptally.operators.states import event_states, merge_states
+from shoptally.operators.versions import IS_COMPACTED
 from shoptally.rules import STANDARD_MONEY, MoneyRules
+from shoptally.session import in_parallel
 from shoptally.sources.files import Folder
 from shoptally.sources.table import Batch, ConflictError, Layout, MonthlyTable, Snapshot
 
@@ -62,6 +66,14 @@ class Store:
         for table in self.tables:
             table.create()
 
+    def load(
+        self, archive: DataFrame | None, states: DataFrame | None, batch: Batch | None = None
+    ) -> None:
+        """Add exported rows to either table or both, as they are."""
+        given = {self.archive: archive, self.metrics: states}
+        loads = [partial(t.append, rows, batch) for t, rows in given.items() if rows is not None]
+        in_parallel(self.spark, loads)
+
     def extend(self, extension: Extension) -> None:
         """Add a dimension or measure without rewriting a state.
 
@@ -72,6 +84,13 @@ class Store:
     def extensions(self) -> list[Extension]:
         return extensions_of(self.metrics.snapshot().schema)
 
+    def marked_archive(self, snapshot: Snapshot | None = None) -> DataFrame:
+        """The archive as reports should read it: compacted months are not deduplicated again."""
+        snapshot = snapshot or self.archive.snapshot()
+        is_compacted = ~F.col("event_month").isin(*snapshot.uncompacted_months())
+        rows = self.archive.read(snapshot, with_month=True)
+        return rows.withColumn(IS_COMPACTED, is_compacted).drop("event_month")
+
     def states_of(self, parsed: DataFrame) -> DataFrame:
         """Events as this store's metric states, one per key."""
         return merge_states(event_states(parsed, self.rules, self.extensions()))

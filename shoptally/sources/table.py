@@ -88,6 +88,10 @@ class Snapshot:
         wanted = set(months)
         return replace(self, parts=frozenset(p for p in self.parts if p.month in wanted))
 
+    def uncompacted_months(self) -> set[int]:
+        """The months that have changed since their last compaction."""
+        return {part.month for part in self.parts if part.kind != "compact"}
+
     def holds(self, batch: Batch) -> bool:
         return self.last_batches.get(batch.writer, -1) >= batch.number
 
@@ -176,7 +180,7 @@ class MonthlyTable:
     def compact(self, fold: Fold, months: Iterable[int] | None = None) -> None:
         """Replace each month that changed since its last compaction by ``fold`` of all its rows."""
         chosen = self.snapshot().in_months(months)
-        old = chosen.in_months(part.month for part in chosen.parts if part.kind != "compact")
+        old = chosen.in_months(chosen.uncompacted_months())
         if old.parts:
             self.replace(old, fold(self.read(old)), kind="compact")
 

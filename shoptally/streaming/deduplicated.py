@@ -82,6 +82,10 @@ class DeduplicatedMetrics(LiveView):
     def read(self) -> DataFrame:
         return totals(_net(self.adjustments.read()), FULL_KEY)
 
+    def gather(self) -> None:
+        super().gather()
+        self.adjustments.gather(merge_states)
+
     def compact(self) -> None:
         super().compact()
         self.adjustments.compact(_net)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptally import schemas
+from shoptally.jobs import compaction
 from shoptally.rules import THROUGHPUT_TARGET
 from shoptally.sources.dataset import split_into_files
 from shoptally.sources.files import Folder
@@ -55,6 +56,43 @@ def restart_drill(
     return failing.has_failed
 
 
+def compaction_drill(
+    store: Store, messages: DataFrame, checkpoint: str, pause_seconds: float = 1
+) -> None:
+    """Ingest a stream while the tables are folded in the background and a dashboard reads them.
+
+    Each dashboard query is planned before a fold and run after it. It must count exactly the
+    events of the batches published by then. Both tables are compacted in full at the end.
+    """
+
+    def events_in(snapshot: Snapshot) -> int:
+        return store.metrics.read(snapshot).agg(F.sum("total_events_state")).first()[0] or 0
+
+    def fold_under_a_reader() -> None:
+        snapshot = store.metrics.snapshot()
+        compaction.gather_recent(store)
+        readings.append((snapshot, events_in(snapshot)))
+
+    start = store.metrics.snapshot()
+    readings: list[tuple[Snapshot, int]] = []
+    stream = Processor(store).start(messages, StreamSettings(checkpoint))
+    try:
+        compaction.gather_while_running(fold_under_a_reader, stream, pause_seconds)
+    finally:
+        stream.stop()
+    compaction.compact_archive(store)
+    compaction.compact_metrics(store)
+
+    stored_before = events_in(start)
+    log = store.progress.read().where(F.col("writer").endswith(stream.id))
+    batches = log.groupBy("writer", "batch_number").sum("accepted_count").collect()
+    added = {Batch(*name): count for *name, count in batches if not start.holds(Batch(*name))}
+    for snapshot, seen in readings:
+        expected = stored_before + sum(n for batch, n in added.items() if snapshot.holds(batch))
+        if seen != expected:
+            raise RuntimeError(f"a dashboard counted {seen} events instead of {expected}")
+
+
 def load_drill(
     store: Store,
     messages: DataFrame,

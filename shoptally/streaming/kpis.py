@@ -71,6 +71,10 @@ class ChannelKpiTable(LiveView):
             affected = self._per_type.lookup(changed.select(*CHANNEL_KEY), near)
             self.table.upsert(with_refund_ratios(largest_per_channel(affected)), batch)
 
+    def gather(self) -> None:
+        super().gather()
+        self._per_type.gather()
+
     def compact(self) -> None:
         super().compact()
         self._per_type.compact()

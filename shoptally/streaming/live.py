@@ -42,7 +42,7 @@ class KeyedTable:
         self.changes.publish(self.changes.stage(rows.withColumn("version", version)), batch)
 
     def read(self) -> DataFrame:
-        return self._newest(self.changes.read()).select(self.layout.schema.names)
+        return self._present(self.changes.read()).select(self.layout.schema.names)
 
     def lookup(self, keys: DataFrame, near: Column) -> DataFrame:
         """The rows that match ``keys``, which hold some of the key columns.
@@ -51,15 +51,21 @@ class KeyedTable:
         """
         candidates = self.changes.read().where(near)
         matches = candidates.join(broadcast_if_small(keys), keys.columns, "left_semi")
-        return self._newest(matches).select(self.layout.schema.names)
+        return self._present(matches).select(self.layout.schema.names)
+
+    def gather(self) -> None:
+        """Fold recent changes together. Removals stay, since older rows may still need them."""
+        self.changes.gather(self._newest)
 
     def compact(self) -> None:
-        """Drop replaced and deleted rows. Safe while the stream runs."""
-        self.changes.compact(self._newest)
+        """Drop all replaced and deleted rows."""
+        self.changes.compact(self._present)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
-        newest = greatest_per_key(changes, self.layout.sort_key, ["version"])
-        return newest.where(~F.col("is_removed").eqNullSafe(True))
+        return greatest_per_key(changes, self.layout.sort_key, ["version"])
+
+    def _present(self, changes: DataFrame) -> DataFrame:
+        return self._newest(changes).where(~F.col("is_removed").eqNullSafe(True))
 
 
 def time_spans(
@@ -104,7 +110,12 @@ class LiveView(ABC):
         self.table = KeyedTable(spark, f"{path}/rows", self.layout)
 
     def start(self, stream: DataFrame, settings: StreamSettings) -> StreamingQuery:
-        return start_stream(self.transform(stream), self.write, type(self).__name__, settings)
+        def write_as_owner(rows: DataFrame, batch: Batch) -> None:
+            if self.table.changes.snapshot().last_batches.keys() - {batch.writer}:
+                raise ValueError("this table belongs to another checkpoint; start a new table")
+            self.write(rows, batch)
+
+        return start_stream(self.transform(stream), write_as_owner, "live", settings)
 
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -116,5 +127,10 @@ class LiveView(ABC):
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def gather(self) -> None:
+        """Fold the small writes of recent batches together; cheap, and safe while running."""
+        self.table.gather()
+
     def compact(self) -> None:
+        """Rewrite the changed months without outdated rows; safe while running."""
         self.table.compact()

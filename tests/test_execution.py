@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptally.cli import PLANS
+from shoptally.jobs.compaction import compact_archive
 from shoptally.operators.joins import broadcast_if_small
 from shoptally.operators.messages import valid_events
 from shoptally.operators.versions import current_headers, latest_versions, newest_messages
@@ -13,6 +14,7 @@ from shoptally.plans import dashboards, maintenance, monitoring
 from shoptally.reports import kpis
 from shoptally.session import overridden
 from shoptally.sources.dataset import Dataset
+from tests.compare import assert_same_rows
 
 READING_PLANS = [
     name
@@ -54,6 +56,15 @@ def test_versions_are_thinned_out_before_their_one_shuffle(data, explain):
     assert re.search(r"WindowGroupLimit .*Partial", before) and "Window " in after
 
 
+def test_compacted_months_are_not_shuffled_again(store, data, explain):
+    store.archive.append(data.archive())
+    for months, is_shuffled in (([202603], True), (None, False)):
+        compact_archive(store, months)
+        current = latest_versions(store.marked_archive()).select(data.archive().columns)
+        assert ("Exchange" in explain(current)) == is_shuffled
+        assert_same_rows(current, latest_versions(data.archive()))
+
+
 def test_headers_are_read_without_the_payload(data, explain):
     assert "payload_json" not in explain(current_headers(data.archive()))
 

@@ -48,8 +48,11 @@ class Running:
         return self.shown()
 
     def compacted(self):
+        self.open().gather()
+        gathered = self.shown()
         self.open().compact()
-        return self.shown()
+        assert self.shown() == gathered
+        return gathered
 
     def shown(self):
         return sorted(rows_of(self.open().read(), *self.columns))
@@ -65,7 +68,8 @@ def test_corrections_withdraw_what_earlier_versions_added(spark, tmp_path):
     shown = view.after_a_crash(message(corrected, 8), message(anonymous, 9), is_stored=False)
     assert shown == view.compacted() == [("App", 1, 1.0), ("Web", 2, 0.5)]
     assert view.after(message(mistyped, 7)) == shown
-    assert view.after_a_crash(message(event(amount=2.0), 10)) == [("Web", 3, 2.5)]
+    view.after_a_crash(message(event(amount=2.0), 10))
+    assert view.compacted() == [("Web", 3, 2.5)]
 
 
 def test_kpi_rows_follow_all_types_of_their_channel(spark, tmp_path):
@@ -90,7 +94,7 @@ def test_alerts_are_raised_withdrawn_and_raised_again(spark, tmp_path):
     view = Running(spark, tmp_path, RefundAlerts, schemas.LISTED_STATES, "refunds", "gmv")
     refund = state(refund_sum_state=12.5, refunded_order_count_state=1)
     assert view.after(refund) == []
-    assert view.after_a_crash(refund) == [(25.0, 0.0)]
+    assert view.after_a_crash(refund) == view.compacted() == [(25.0, 0.0)]
     assert view.after(state(at(minutes=59), gmv=100.0)) == view.compacted() == []
     assert view.after(state(gmv=-0.01)) == [(25.0, 99.99)]
 
@@ -137,6 +141,15 @@ def test_late_rows_extend_and_unite_sessions(spark, tmp_path):
     assert view.after(*visits(5401)) == [(april(-1800), april(5401), 7)]
 
 
+def test_a_new_checkpoint_cannot_count_rows_into_an_old_table_again(spark, tmp_path):
+    view = Running(spark, tmp_path, UserSessions, schemas.ARCHIVE, "event_count")
+    view.after(archived())
+    view.settings = StreamSettings(str(tmp_path / "another checkpoint"))
+    with pytest.raises(StreamingQueryException, match="another checkpoint; start"):
+        view.resumed()
+    assert view.shown() == [(1,)]
+
+
 def test_a_lookup_skips_the_widest_gaps_between_a_batchs_times(spark):
     def on_days(*days):
         return archive_frame(spark, [archived(event_time=at(days=day)) for day in days])

@@ -1,4 +1,4 @@
-"""Models are judged on data that they did not learn from."""
+"""Models are tested on data that they did not learn from."""
 
 import numpy as np
 import pytest
