@@ -29,7 +29,7 @@ _METRIC_SUFFIXES = ("_state", "_sketch", "_count", "_sum", "_ratio")
 def _check(column: str, field: str) -> None:
     if not re.fullmatch(r"[a-z][a-z0-9_]*", column) or column in _RESERVED_NAMES:
         raise ValueError(f"{column!r} is taken, or is not a lower-case column name")
-    payload.json_path(field)
+    payload.path_steps(field)
 
 
 @dataclass(frozen=True)

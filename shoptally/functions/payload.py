@@ -17,27 +17,30 @@ _JSON_WHITESPACE = " \t\r\n"
 _END_MARK = "end_of_payload"
 
 
-def evaluated_once(value: Column) -> Column:
-    """``value`` behind a one-row generator.
+def evaluated_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """The same rows, with the given columns passed through a one-row generator.
 
     Catalyst pushes a filter below a projection by copying the projected expressions into it,
     which would repeat a JSON parse for every field the filter touches. It stops at a generator.
     """
-    return F.explode(F.array(value))
+    others = [f"`{name}`" for name in rows.columns if name not in columns]
+    return rows.selectExpr(*others, f"inline(array(struct({', '.join(columns)})))")
 
 
 def with_payload(rows: DataFrame) -> DataFrame:
     """Add the parsed payload, which is null unless the text is one standard JSON object.
 
     Spark's parser ignores whatever follows the first value. The text is therefore parsed as the
-    head of an array, and is accepted only if the end mark comes next.
+    head of an array, and is accepted only if the end mark comes next. It stays inside that array,
+    since taking it out costs half as much as the parse.
     """
     framed = F.concat(F.lit("["), TEXT, F.lit(f',{{"{_END_MARK}":0}}]'))
-    is_object = F.btrim(TEXT, F.lit(_JSON_WHITESPACE)).startswith("{")
+    text, trimmed = F.col(TEXT), F.btrim(TEXT, F.lit(_JSON_WHITESPACE))
+    is_object = text.startswith("{") | trimmed.startswith("{")
     is_whole = F.try_variant_get(PARSED, f"$[1].{_END_MARK}", "variant").isNotNull()
-    head = F.when(is_object & is_whole, F.try_variant_get(PARSED, "$[0]", "variant"))
     parsed = rows.withColumn(PARSED, F.try_parse_json(framed))
-    return parsed.withColumn(PARSED, evaluated_once(head))
+    checked = parsed.withColumn(PARSED, F.when(is_object & is_whole, F.col(PARSED)))
+    return evaluated_once(checked, PARSED)
 
 
 def kept_only_for(rows: DataFrame, *event_types: str) -> DataFrame:
@@ -48,17 +51,23 @@ def kept_only_for(rows: DataFrame, *event_types: str) -> DataFrame:
     return rows.withColumn(TEXT, F.when(F.col("event_type").isin(*event_types), F.col(TEXT)))
 
 
-def json_path(path: str) -> str:
-    """A dotted path in the notation of Spark's JSON functions."""
+def path_steps(path: str) -> str:
+    """A dotted path in the bracket notation of Spark's JSON functions."""
     keys = path.split(".")
     if not all(keys) or any(character in path for character in "'?*"):
         raise ValueError(f"{path!r} is not a usable payload field")
-    return "$" + "".join(f"['{key}']" for key in keys)
+    return "".join(f"['{key}']" for key in keys)
 
 
 def field(path: str, data_type: str = "variant") -> Column:
     """The field cast to ``data_type``. As a variant it is SQL null only when absent."""
-    return F.try_variant_get(PARSED, json_path(path), data_type)
+    return F.try_variant_get(PARSED, f"$[0]{path_steps(path)}", data_type)
+
+
+def members(path: str | None = None) -> Column:
+    """The keys and variant values of the payload, or of the object at ``path``, as a map."""
+    steps = path_steps(path) if path else ""
+    return F.try_variant_get(PARSED, f"$[0]{steps}", "map<string, variant>")
 
 
 def json_type(value: Column) -> Column:
@@ -100,7 +109,7 @@ def as_text(path: str) -> Column:
     A variant holds integers of over 38 digits as doubles, so those are read from the text.
     """
     is_rounded = F.schema_of_variant(field(path)) == "DOUBLE"
-    original = F.get_json_object(TEXT, json_path(path))
+    original = F.get_json_object(TEXT, f"${path_steps(path)}")
     return F.when(is_rounded, original).otherwise(field(path, "string"))
 
 

@@ -44,7 +44,7 @@ def decode(messages: DataFrame, rules: MoneyRules = STANDARD_MONEY) -> DataFrame
     fields = parsed.withColumn("time_text", payload.field("event_time", "string")).withColumns(
         {
             "event_id": payload.as_text("event_id"),
-            "event_time": payload.evaluated_once(parse_event_time(F.col("time_text"))),
+            "event_time": parse_event_time(F.col("time_text")),
             "event_source": F.col("topic"),
             "event_type": payload.label("event_type", absent=NULL_LABEL),
             "order_id": payload.label("order_id", absent=ABSENT_ID),
@@ -60,7 +60,8 @@ def decode(messages: DataFrame, rules: MoneyRules = STANDARD_MONEY) -> DataFrame
         .when(F.col("event_time").isNull(), "bad_time")
         .when(needs_amount & has_bad_amount, "bad_amount")
     )
-    return fields.withColumn("reason", payload.evaluated_once(reason)).drop("time_text")
+    validated = fields.withColumn("reason", reason).drop("time_text")
+    return payload.evaluated_once(validated, "event_time", "reason")
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ States with lists alone are counted exactly. Merging turns lists into sketches,
 of a busy key has no bound.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial, reduce
 from math import isqrt
 
@@ -27,6 +27,8 @@ from shoptally.session import SHUFFLE_PARTITIONS
 
 ORDERS = "unique_orders"
 USERS = "unique_users"
+_KINDS = (ORDERS, USERS)
+_FORMS = ("state", "sketch")
 
 # The standard sums and the names of their totals.
 TOTAL_NAMES = {
@@ -85,7 +87,7 @@ def merge_states(
     """
     keys = key_columns(states) if keys is None else keys
     if (shares := _shares_per_key(states)) > 1:
-        id_columns = [name for name in states.columns if name.startswith((ORDERS, USERS))]
+        id_columns = [name for name in states.columns if name.startswith(_KINDS)]
         salted = states.withColumn("_share", F.pmod(F.xxhash64(*id_columns), F.lit(shares)))
         states = _merge(salted, [*keys, "_share"], lg)
     return _merge(states, keys, lg)
@@ -96,64 +98,40 @@ def finalize(merged: DataFrame) -> DataFrame:
     return merged.select(
         *key_columns(merged),
         *[F.col(name).alias(total_name(name)) for name in sum_columns(merged)],
-        *[
-            sketches.estimate(f"{kind}_sketch").alias(f"{kind}_count")
-            for kind in _kinds(merged, "sketch")
-        ],
+        *[sketches.estimate(f"{kind}_sketch").alias(f"{kind}_count") for kind in id_kinds(merged)],
     )
 
 
 def totals(states: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-    """Sums and distinct counts per key. The counts are exact if all ids are listed."""
-    keys = key_columns(states) if keys is None else keys
-    if not is_listed(states):
-        return finalize(merge_states(states, keys))
-    ids = [_distinct_ids(states, keys, kind) for kind in _kinds(states, "state")]
-    return _add_up(states.select(*keys, *sum_columns(states)), ids, keys)
-
-
-def level_totals(
-    states: DataFrame, keys: Sequence[str], levels: Sequence[Mapping[str, Column]]
-) -> DataFrame:
-    """Totals at several levels of detail in one pass.
+    """Sums and distinct counts per key; by default all keys are kept.
 
-    Each level maps the same output names to expressions over ``keys``. Listed ids are reduced to
-    one row per key and then placed by id. The levels find their distinct ids where they lie, so
-    the data shuffled does not grow with the number of levels.
+    If all ids are listed the counts are exact. The id is then part of the first shuffle's key,
+    which spreads a busy minute over all tasks.
     """
-    names = list(levels[0])
-    each_level = F.inline(
-        F.array(*[F.struct(*[level[name].alias(name) for name in names]) for level in levels])
-    )
-
-    def at_each_level(rows: DataFrame) -> DataFrame:
-        return rows.select(each_level, *[name for name in rows.columns if name not in keys])
-
+    keys = key_columns(states) if keys is None else keys
     if not is_listed(states):
-        return totals(at_each_level(merge_states(states, keys)), names)
-    ids = [
-        at_each_level(_distinct_ids(states, keys, kind).repartition(kind)).distinct()
-        for kind in _kinds(states, "state")
-    ]
-    return _add_up(at_each_level(merge_states(without_ids(states), keys)), ids, names)
+        return finalize(merge_states(states, keys))
+    sums = [F.sum(name).alias(total_name(name)) for name in sum_columns(states)]
+    counts = [F.count_distinct(f"_ids.{kind}").alias(f"{kind}_count") for kind in id_kinds(states)]
+    return _unpacked(states).groupBy(*keys).agg(*sums, *counts)
 
 
 def without_ids(states: DataFrame, *kinds: str) -> DataFrame:
     """States without the ids of the given kinds, or of all kinds, which are then not read."""
-    forms = ("state", "sketch")
-    return states.drop(*[f"{kind}_{form}" for kind in kinds or (ORDERS, USERS) for form in forms])
+    return states.drop(*[f"{kind}_{form}" for kind in kinds or _KINDS for form in _FORMS])
 
 
 def without_missing_ids(states: DataFrame) -> DataFrame:
     """States whose lists no longer hold the placeholders for missing ids."""
     require_listed(states)
-    names = [f"{kind}_state" for kind in _kinds(states, "state")]
+    names = [f"{kind}_state" for kind in id_kinds(states)]
     missing = F.lit(list(MISSING_IDS))
     return states.withColumns({name: F.array_except(name, missing) for name in names})
 
 
 def is_listed(states: DataFrame) -> bool:
-    return bool(_kinds(states, "state")) and not _kinds(states, "sketch")
+    """Whether the states hold ids, and all of them in lists."""
+    return bool(id_kinds(states)) and not id_kinds(states, ["sketch"])
 
 
 def require_listed(states: DataFrame) -> None:
@@ -166,61 +144,50 @@ def key_columns(states: DataFrame) -> list[str]:
 
 
 def sum_columns(states: DataFrame) -> list[str]:
-    id_lists = (f"{ORDERS}_state", f"{USERS}_state")
+    id_lists = [f"{kind}_state" for kind in _KINDS]
     return [name for name in states.columns if name.endswith("_state") and name not in id_lists]
 
 
-def total_name(sum_column: str) -> str:
-    return TOTAL_NAMES.get(sum_column, sum_column.removesuffix("_state") + "_sum")
+def id_kinds(states: DataFrame, forms: Sequence[str] = _FORMS) -> list[str]:
+    """Which of ``ORDERS`` and ``USERS`` the states hold in any of the given forms."""
+    columns = states.columns
+    return [kind for kind in _KINDS if any(f"{kind}_{form}" in columns for form in forms)]
 
 
-def _kinds(states: DataFrame, *forms: str) -> list[str]:
-    """The kinds of id that the states hold in any of the given forms."""
-    columns = states.columns
-    return [kind for kind in (ORDERS, USERS) if any(f"{kind}_{f}" in columns for f in forms)]
+def total_name(sum_column: str) -> str:
+    return TOTAL_NAMES.get(sum_column, sum_column.removesuffix("_state") + "_sum")
 
 
 def _shares_per_key(states: DataFrame) -> int:
     """1 for plain sums, which are tiny, and for a stream, which allows only one aggregation."""
-    if states.isStreaming or not _kinds(states, "state", "sketch"):
+    if states.isStreaming or not id_kinds(states):
         return 1
     tasks = int(states.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     return isqrt(tasks) if tasks >= _MIN_TASKS_TO_SALT else 1
 
 
 def _merge(states: DataFrame, keys: Sequence[str], lg: int) -> DataFrame:
-    lists = [f"{kind}_state" for kind in _kinds(states, "state")]
-    rows, is_head = states, F.lit(True)
-    if lists:
-        side_by_side = F.arrays_zip(*[_listed(name).alias(name) for name in lists])
-        rows = states.select("*", F.posexplode_outer(side_by_side).alias("_position", "_ids"))
-        is_head = F.coalesce("_position", F.lit(0)) == 0
-
     def merged_ids(kind: str) -> Column:
         parts = []
-        if kind in _kinds(states, "state"):
-            parts.append(sketches.sketch_agg(f"_ids.{kind}_state", lg))
-        if kind in _kinds(states, "sketch"):
-            parts.append(sketches.union_agg(F.when(is_head, F.col(f"{kind}_sketch")), lg))
+        if kind in id_kinds(states, ["state"]):
+            parts.append(sketches.sketch_agg(f"_ids.{kind}", lg))
+        if kind in id_kinds(states, ["sketch"]):
+            parts.append(sketches.union_agg(f"{kind}_sketch", lg))
         return reduce(partial(sketches.union, lg=lg), parts).alias(f"{kind}_sketch")
 
-    sums = [F.sum(F.when(is_head, F.col(name))).alias(name) for name in sum_columns(states)]
-    return rows.groupBy(*keys).agg(*sums, *map(merged_ids, _kinds(states, "state", "sketch")))
+    sums = [F.sum(name).alias(name) for name in sum_columns(states)]
+    return _unpacked(states).groupBy(*keys).agg(*sums, *map(merged_ids, id_kinds(states)))
 
 
-def _listed(name: str) -> Column:
-    return F.coalesce(name, F.array().cast("array<string>"))
+def _unpacked(states: DataFrame) -> DataFrame:
+    """Each state as rows that hold one listed id of each kind in the struct ``_ids``.
 
-
-def _distinct_ids(states: DataFrame, keys: Sequence[str], kind: str) -> DataFrame:
-    """One row per key and listed id. The id is part of the shuffle key, which splits busy keys."""
-    return states.select(*keys, F.explode(f"{kind}_state").alias(kind)).distinct()
-
-
-def _add_up(sums: DataFrame, ids: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Total the sums and count the distinct ids in one aggregation, which spares joining them."""
-    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), ids, sums)
-    return rows.groupBy(*keys).agg(
-        *[F.sum(name).alias(total_name(name)) for name in sum_columns(sums)],
-        *[F.count(kind).alias(f"{kind}_count") for kind in (ORDERS, USERS) if kind in rows.columns],
-    )
+    Only a state's first row keeps its sums and sketches, so one aggregation serves them all.
+    """
+    if not (listed := id_kinds(states, ["state"])):
+        return states
+    lists = [F.coalesce(f"{kind}_state", F.array()).alias(kind) for kind in listed]
+    rows = states.select("*", F.posexplode_outer(F.arrays_zip(*lists)).alias("_position", "_ids"))
+    is_first = F.coalesce("_position", F.lit(0)) == 0
+    counted_once = [*sum_columns(states), *(f"{k}_sketch" for k in id_kinds(states, ["sketch"]))]
+    return rows.withColumns({name: F.when(is_first, F.col(name)) for name in counted_once})

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from shoptally.functions import sketches
 from shoptally.functions.clock import HOUR, floor_time, month_key, period_start, utc_date
-from shoptally.operators.states import ORDERS, level_totals, merge_states, without_ids
+from shoptally.operators.levels import level_totals
+from shoptally.operators.states import ORDERS, merge_states, without_ids
 from shoptally.rules import MISSING_IDS
 from shoptally.schemas import BINARY, CHANNEL_KEY, LONG, STRING, TIMESTAMP, struct_of
 from shoptally.sources.table import Layout

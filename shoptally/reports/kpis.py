@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from shoptally.functions.clock import period_start, utc_date
 from shoptally.functions.numbers import ratio
+from shoptally.operators.levels import level_totals
 from shoptally.operators.states import (
     ORDERS,
     archive_states,
     finalize,
-    level_totals,
     merge_states,
     totals,
     without_ids,
@@ -140,13 +140,15 @@ def daily_subtotals(states: DataFrame) -> DataFrame:
 
 def distinct_shortfall(states: DataFrame) -> DataFrame:
     """The minutes and channels for which ``channel_kpis`` understates users or orders."""
-    per_type = {"is_whole": F.lit(False), **{name: F.col(name) for name in FULL_KEY}}
-    whole = dict(per_type, is_whole=F.lit(True), event_source=F.lit(""), event_type=F.lit(""))
-    is_whole = F.col("is_whole")
-    counts = [
-        F.max(F.when(applies, F.col(f"unique_{kind}_count"))).alias(f"{name}_{kind}")
-        for kind in ("users", "orders")
-        for name, applies in (("view", ~is_whole), ("true", is_whole))
-    ]
-    channels = level_totals(states, FULL_KEY, [per_type, whole]).groupBy(*CHANNEL_KEY).agg(*counts)
-    return channels.where("true_users > view_users OR true_orders > view_orders")
+
+    def distinct_counts(channels: DataFrame, prefix: str) -> DataFrame:
+        counts = channels.select(*CHANNEL_KEY, *_DISTINCT_COUNTS)
+        return counts.toDF(*CHANNEL_KEY, f"{prefix}_orders", f"{prefix}_users")
+
+    viewed = distinct_counts(largest_per_channel(totals(states, FULL_KEY)), "view")
+    united = distinct_counts(totals(states, CHANNEL_KEY), "true")
+    return (
+        viewed.join(united, list(CHANNEL_KEY))
+        .where("true_users > view_users OR true_orders > view_orders")
+        .select(*CHANNEL_KEY, "view_users", "true_users", "view_orders", "true_orders")
+    )

@@ -44,13 +44,7 @@ def field_completeness(archive: DataFrame) -> DataFrame:
 
 def schema_drift(archive: DataFrame) -> DataFrame:
     """Every key and JSON type seen at the top of a payload or under ``data``, and when."""
-    as_map = "map<string, variant>"
-    levels = F.create_map(
-        F.lit("top"),
-        F.col(payload.PARSED).try_cast(as_map),
-        F.lit("data"),
-        payload.field("data", as_map),
-    )
+    levels = F.create_map(F.lit("top"), payload.members(), F.lit("data"), payload.members("data"))
     kept = ("event_source", "ingest_time")
     fields = (
         payload.with_payload(archive)

@@ -1,6 +1,7 @@
 """An installation run from the command line."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -100,3 +101,9 @@ def test_a_mistyped_path_is_an_error_and_changes_nothing(run, topics, tmp_path,
             run(*command)
         assert "nowhere" in capsys.readouterr().err
     assert rows_of(run("report", store, "row-count", result=True)) == before
+
+
+def test_the_guide_describes_every_plan():
+    guide = (Path(__file__).parents[1] / "docs" / "plans.md").read_text(encoding="utf-8")
+    for name, plan in PLANS.items():
+        assert f"| `{name}` | {plan.__doc__.splitlines()[0]} |" in guide

@@ -69,6 +69,10 @@ def test_headers_are_read_without_the_payload(data, explain):
     assert "payload_json" not in explain(current_headers(data.archive()))
 
 
+def test_the_kpi_view_scans_its_states_once(data, explain):
+    assert explain(kpis.channel_kpis(data.states())).count("FileScan") == 1
+
+
 def test_unique_users_read_only_two_columns(data, explain):
     plan = explain(kpis.unique_users_per_minute(data.states()))
     [columns] = re.findall(r"FileScan parquet \[(.*?)\]", plan)
