@@ -8,31 +8,26 @@ from inspect import getmembers, isfunction
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoptally import schemas
 from shoptally.extensions import Dimension, Measure
 from shoptally.functions.clock import TimeRange, utc
 from shoptally.jobs import backup, compaction, merging, rebuilding
-from shoptally.operators.messages import archive_rows, encode_records, valid_events
+from shoptally.operators.messages import encode_records
 from shoptally.operators.offsets import group_positions, unread
-from shoptally.operators.states import event_states
 from shoptally.plans import analysis, dashboards, ingestion, live, maintenance, monitoring
 from shoptally.reports.kpis import latest_unique_users
 from shoptally.reports.menu import STORE_REPORTS
-from shoptally.rules import PROCESSOR_GROUP, Corrections
+from shoptally.rules import GMV_SOURCES, PROCESSOR_GROUP, MoneyRules
 from shoptally.session import build_session
 from shoptally.sources.brokers import open_broker
 from shoptally.sources.catalog import Catalog
 from shoptally.sources.dataset import Dataset
 from shoptally.sources.store import Store
 from shoptally.sources.table import Batch, ConflictError
-from shoptally.streaming.deduplicated import DeduplicatedMetrics
-from shoptally.streaming.kpis import ChannelKpiTable, RefundAlerts, SlidingWindowKpis
-from shoptally.streaming.matching import OrderPaymentMatches
+from shoptally.streaming.menu import LIVE_VIEWS
 from shoptally.streaming.processor import Processor
 from shoptally.streaming.runner import StreamSettings
-from shoptally.streaming.users import UserSessions, UserTotals
 
 PLANS = {
     name: plan
@@ -41,30 +36,6 @@ PLANS = {
     if plan.__module__ == module.__name__ and not name.startswith("_")
 }
 
-
-def _as_messages(messages: DataFrame) -> DataFrame:
-    return messages
-
-
-def _as_archive_rows(messages: DataFrame) -> DataFrame:
-    return archive_rows(valid_events(messages), F.col("broker_time"))
-
-
-def _as_states(messages: DataFrame) -> DataFrame:
-    return event_states(valid_events(messages))
-
-
-# Each live table, and how to turn topic messages into the rows that it is fed.
-LIVE_VIEWS = {
-    "deduplicated-metrics": (DeduplicatedMetrics, _as_messages),
-    "order-payments": (OrderPaymentMatches, _as_messages),
-    "channel-kpis": (ChannelKpiTable, _as_states),
-    "refund-alerts": (RefundAlerts, _as_states),
-    "sliding-kpis": (SlidingWindowKpis, _as_archive_rows),
-    "user-totals": (UserTotals, _as_archive_rows),
-    "user-sessions": (UserSessions, _as_archive_rows),
-}
-
 _ARGUMENTS = {
     "store": {"help": "folder of the store"},
     "topics": {"help": "kafka://host:port, or a folder that stands in for the broker"},
@@ -97,7 +68,8 @@ _ARGUMENTS = {
     "--rows": {"type": int, "default": 20, "help": "rows to print (default: %(default)s)"},
     "--output": {"help": "write the whole result to this new Parquet folder instead"},
 }
-_STREAM_OPTIONS = ("--checkpoint", "--interval", "--batch-size", "--catch-up")
+_STREAM_OPTIONS = ("--checkpoint", "--interval", "--batch-size", "--catch-up", "--gather-every")
+_MONEY_OPTIONS = ("--all-sources", "--nested-amounts")
 _RESULT_OPTIONS = ("--rows", "--output")
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
@@ -125,17 +97,19 @@ def _store_to_fill(spark: SparkSession, args: Namespace) -> Store:
     return store
 
 
+def _money_rules(args: Namespace) -> MoneyRules:
+    return MoneyRules(None if args.all_sources else GMV_SOURCES, args.nested_amounts)
+
+
 def _stream_settings(args: Namespace, output: str) -> StreamSettings:
     interval = None if args.catch_up else args.interval
     return StreamSettings(args.checkpoint or f"{output}/_checkpoint", interval)
 
 
-@_command("setup", "store", "--database", "--all-sources", "--nested-amounts")
+@_command("setup", "store", "--database", *_MONEY_OPTIONS)
 def _setup(spark: SparkSession, args: Namespace) -> None:
     """Create the tables and the KPI view if they are missing."""
-    rules = None
-    if args.all_sources or args.nested_amounts:
-        rules = Corrections(all_sources=args.all_sources, nested_amounts=args.nested_amounts).money
+    rules = _money_rules(args) if args.all_sources or args.nested_amounts else None
     Catalog(Store(spark, args.store, rules), args.database).setup()
 
 
@@ -153,7 +127,7 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     open_broker(spark, args.topics).publish(encode_records(records))
 
 
-@_command("ingest", "store", "topics", *_STREAM_OPTIONS, "--take-over", "--group", "--gather-every")
+@_command("ingest", "store", "topics", *_STREAM_OPTIONS, "--take-over", "--group")
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Run the processor, gathering its small files in the background."""
     store = _store_to_fill(spark, args)
@@ -173,11 +147,11 @@ def _ingest_once(spark: SparkSession, args: Namespace) -> None:
     Processor(_store_to_fill(spark, args)).run_once(messages, args.label)
 
 
-@_command("live", "view", "topics", "folder", *_STREAM_OPTIONS, "--gather-every")
+@_command("live", "view", "topics", "folder", *_STREAM_OPTIONS, *_MONEY_OPTIONS)
 def _live(spark: SparkSession, args: Namespace) -> None:
     """Keep a live table current."""
     view_type, feed = LIVE_VIEWS[args.view]
-    view = view_type(spark, args.folder)
+    view = view_type(spark, args.folder, _money_rules(args))
     messages = open_broker(spark, args.topics).stream(args.batch_size)
     stream = view.start(feed(messages), _stream_settings(args, args.folder))
     compaction.gather_while_running(view.gather, stream, args.gather_every)

@@ -49,6 +49,11 @@ def value() -> Column:
     return F.coalesce(stated_value(), F.lit(0.0))
 
 
+def counted_amount(rules: MoneyRules = STANDARD_MONEY) -> Column:
+    """The amount that GMV and refunds are made of; null if the event has none."""
+    return stated_value() if rules.nested_amounts else payload.number("amount")
+
+
 def gmv(rules: MoneyRules = STANDARD_MONEY) -> Column:
     """What the event adds to GMV: the amount of an order from a counted source."""
     return _amount_if(is_order() & has_gmv_source(rules), rules)
@@ -59,13 +64,12 @@ def refund(rules: MoneyRules = STANDARD_MONEY) -> Column:
     return _amount_if(is_refund(), rules)
 
 
-def with_money(archive: DataFrame) -> DataFrame:
+def with_money(archive: DataFrame, rules: MoneyRules = STANDARD_MONEY) -> DataFrame:
     """Archive rows with their ``gmv`` and ``refunds`` in place of the payload."""
     parsed = payload.with_payload(payload.kept_only_for(archive, ORDER, REFUND))
-    money = parsed.withColumns({"gmv": gmv(), "refunds": refund()})
+    money = parsed.withColumns({"gmv": gmv(rules), "refunds": refund(rules)})
     return money.drop(payload.TEXT, payload.PARSED)
 
 
 def _amount_if(counts: Column, rules: MoneyRules) -> Column:
-    amount = stated_value() if rules.nested_amounts else payload.number("amount")
-    return F.coalesce(F.when(counts, amount), F.lit(0.0))
+    return F.coalesce(F.when(counts, counted_amount(rules)), F.lit(0.0))

@@ -84,7 +84,9 @@ def archive_rows(valid: DataFrame, ingest_time: Column) -> DataFrame:
     return valid.withColumns(audit).select(schemas.ARCHIVE.names)
 
 
-def encode_records(records: DataFrame) -> DataFrame:
+def encode_records(
+    records: DataFrame, order_topic: str = ORDER_TOPIC, payment_topic: str = PAYMENT_TOPIC
+) -> DataFrame:
     """Producer records as ``topic`` and ``msg_value``; every kind of payment has one topic.
 
     JSON has no NaN or infinity, so those become null.
@@ -98,7 +100,7 @@ def encode_records(records: DataFrame) -> DataFrame:
     )
     names = schemas.PRODUCER_RECORDS.names
     body = F.struct(*[F.col(name).alias(_MESSAGE_KEYS.get(name, name)) for name in names])
-    topic = F.when(F.col("event_type").startswith(PAYMENT), PAYMENT_TOPIC).otherwise(ORDER_TOPIC)
+    topic = F.when(F.col("event_type").startswith(PAYMENT), payment_topic).otherwise(order_topic)
     return event.select(
         topic.alias("topic"), F.to_json(body, LOSSLESS_JSON).cast("binary").alias("msg_value")
     )

@@ -69,12 +69,9 @@ def merge_late_events_into_metrics(
     store = new_store(spark, states=data.states())
     earlier = store.metrics.read()
     added = merging.merge_into_metrics(store, _arrived_since(data.messages(), since), label="late")
-
-    def marked(states: DataFrame, share: int) -> DataFrame:
-        return states.select((F.col("total_events_state") * share).alias("added_state"), "*")
-
-    states = marked(earlier, 0).unionByName(marked(store.metrics.read(added), 1))
-    return totals(states).withColumnRenamed("added_sum", "added_events")
+    old = earlier.selectExpr("0L AS added_state", "*")
+    new = store.metrics.read(added).selectExpr("total_events_state AS added_state", "*")
+    return totals(old.unionByName(new)).withColumnRenamed("added_sum", "added_events")
 
 
 def add_region_dimension(

@@ -17,7 +17,7 @@ from shoptally.reports import (
     series,
     users,
 )
-from shoptally.rules import ALL_CORRECTIONS
+from shoptally.rules import ALL_CORRECTIONS, MoneyRules
 from shoptally.sources.store import Store
 
 StoreReport = Callable[[Store], DataFrame]
@@ -27,6 +27,10 @@ def _on_archive(report: Callable[[DataFrame], DataFrame]) -> StoreReport:
     return lambda store: report(store.marked_archive())
 
 
+def _on_archived_money(report: Callable[[DataFrame, MoneyRules], DataFrame]) -> StoreReport:
+    return lambda store: report(store.marked_archive(), store.rules)
+
+
 def _on_metrics(report: Callable[[DataFrame], DataFrame]) -> StoreReport:
     return lambda store: report(store.metrics.read())
 
@@ -71,17 +75,17 @@ STORE_REPORTS: dict[str, StoreReport] = {
     "funnel": _on_archive(orders.checkout_funnel),
     "payments": _on_archive(orders.payment_outcomes),
     "order-values": _on_archive(orders.order_value_quantiles),
-    "top-users": _on_archive(users.top_by_gmv),
+    "top-users": _on_archived_money(users.top_by_gmv),
     "retention": _on_archive(users.cohort_retention),
     "heavy-hitters": _on_archive(users.heavy_hitters),
     "linked-users": _on_archive(users.linked_groups),
     "completeness": _on_archive(quality.field_completeness),
     "schema-drift": _on_archive(quality.schema_drift),
-    "duplicates": _on_archive(quality.duplicate_inflation),
+    "duplicates": _on_archived_money(quality.duplicate_inflation),
     "reused-ids": _on_archive(quality.reused_event_ids),
-    "uncounted-gmv": _on_archive(quality.uncounted_gmv),
-    "restatements": _on_archive(quality.late_restatements),
-    "cutoff-losses": _on_archive(quality.lateness_cutoff_losses),
+    "uncounted-gmv": _on_archived_money(quality.uncounted_gmv),
+    "restatements": _on_archived_money(quality.late_restatements),
+    "cutoff-losses": _on_archived_money(quality.lateness_cutoff_losses),
     "reconciliation": _reconcile,
     "ingest-lag": _on_archive(operations.ingest_lag),
     "throughput": _on_archive(operations.throughput),

@@ -15,7 +15,9 @@ from shoptally.rules import (
     ORDER,
     ORDER_TOPIC,
     PAYMENT_TOPIC,
+    STANDARD_MONEY,
     UNKNOWN_CHANNEL,
+    MoneyRules,
 )
 from shoptally.schemas import CHANNEL_KEY, EVENT_KEY
 
@@ -59,7 +61,7 @@ def schema_drift(archive: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_inflation(archive: DataFrame) -> DataFrame:
+def duplicate_inflation(archive: DataFrame, rules: MoneyRules = STANDARD_MONEY) -> DataFrame:
     """Per day and channel, how many rows and how much GMV are copies or outdated versions.
 
     Rows meet their event's current version on a digest of the payload. With the digest in the
@@ -67,7 +69,7 @@ def duplicate_inflation(archive: DataFrame) -> DataFrame:
     """
     digest = F.unhex(F.sha2(payload.TEXT, 256)).alias("digest")
     contents = (
-        events.with_money(archive.select("*", digest))
+        events.with_money(archive.select("*", digest), rules)
         .groupBy(*EVENT_KEY, "digest", "event_type", "dimension_channel")
         .agg(F.count("*").alias("copies"), F.max("gmv").alias("gmv"))
     )
@@ -114,11 +116,11 @@ def reused_event_ids(archive: DataFrame) -> DataFrame:
     return reused.join(users, "event_id")
 
 
-def uncounted_gmv(archive: DataFrame) -> DataFrame:
+def uncounted_gmv(archive: DataFrame, rules: MoneyRules = STANDARD_MONEY) -> DataFrame:
     """Per day and channel, the current orders and their value by whether and why GMV omits them."""
     outcome = (
-        F.when(~events.has_gmv_source(), "source_not_listed")
-        .when(payload.number("amount").isNotNull(), "counted")
+        F.when(~events.has_gmv_source(rules), "source_not_listed")
+        .when(events.counted_amount(rules).isNotNull(), "counted")
         .when(payload.number("data.amount").isNotNull(), "nested_amount_only")
         .otherwise("no_amount")
     )
@@ -130,11 +132,13 @@ def uncounted_gmv(archive: DataFrame) -> DataFrame:
     )
 
 
-def late_restatements(archive: DataFrame, grace_seconds: int = LATENCY_TARGET) -> DataFrame:
+def late_restatements(
+    archive: DataFrame, rules: MoneyRules = STANDARD_MONEY, grace_seconds: int = LATENCY_TARGET
+) -> DataFrame:
     """The minutes and channels that changed over ``grace_seconds`` after the minute had ended."""
     minute = floor_time("event_time", MINUTE)
     is_timely = F.col("is_timely")
-    rows = events.with_money(archive).withColumns(
+    rows = events.with_money(archive, rules).withColumns(
         {
             "time_window": minute,
             "is_timely": seconds_between(minute, "ingest_time") < MINUTE + grace_seconds,
@@ -160,7 +164,9 @@ def late_restatements(archive: DataFrame, grace_seconds: int = LATENCY_TARGET) -
 
 
 def lateness_cutoff_losses(
-    archive: DataFrame, cutoffs: Sequence[int] = (LATENCY_TARGET, MINUTE, HOUR, DAY, 30 * DAY)
+    archive: DataFrame,
+    rules: MoneyRules = STANDARD_MONEY,
+    cutoffs: Sequence[int] = (LATENCY_TARGET, MINUTE, HOUR, DAY, 30 * DAY),
 ) -> DataFrame:
     """Per topic, the events and GMV that a cutoff of so many seconds of lateness would lose.
 
@@ -169,7 +175,7 @@ def lateness_cutoff_losses(
     """
     has_id = F.col("event_id").isNotNull()
     arrivals = archive.where(has_id).groupBy(*EVENT_KEY).agg(F.min("ingest_time").alias("arrival"))
-    current = events.with_money(latest_versions(payload.kept_only_for(archive, ORDER)))
+    current = events.with_money(latest_versions(payload.kept_only_for(archive, ORDER)), rules)
     timed = (
         current.where(has_id)
         .join(arrivals, list(EVENT_KEY))

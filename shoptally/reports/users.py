@@ -9,21 +9,23 @@ from shoptally.functions import events
 from shoptally.functions.clock import utc_date
 from shoptally.operators.components import connected_components
 from shoptally.operators.versions import current_events, current_headers
-from shoptally.rules import ORDER
+from shoptally.rules import ORDER, STANDARD_MONEY, MoneyRules
 from shoptally.workspace import materialize
 
 
-def top_by_gmv(archive: DataFrame, count: int = 10) -> DataFrame:
+def top_by_gmv(
+    archive: DataFrame, rules: MoneyRules = STANDARD_MONEY, count: int = 10
+) -> DataFrame:
     """The ``count`` known users with the most GMV in each day and channel.
 
     Each task keeps only its own leaders before the ranking shuffle.
     """
     orders = current_events(archive, ORDER).where(
-        events.is_known("user_id") & events.has_gmv_source()
+        events.is_known("user_id") & events.has_gmv_source(rules)
     )
     day = utc_date("event_time").alias("event_date")
     users = orders.groupBy(day, "dimension_channel", "user_id").agg(
-        F.round(F.sum(events.gmv()), 2).alias("gmv"), F.count("*").alias("order_events")
+        F.round(F.sum(events.gmv(rules)), 2).alias("gmv"), F.count("*").alias("order_events")
     )
     board = Window.partitionBy("event_date", "dimension_channel").orderBy(F.desc("gmv"), "user_id")
     return (

@@ -1,6 +1,7 @@
 """A store's archive, metric table and KPI view under names in Spark's catalog, for SQL users."""
 
 import re
+from functools import partial
 from threading import Lock
 
 from pyspark.sql import DataFrame
@@ -83,7 +84,7 @@ class Catalog:
         for name, table in self._tables.items():
             self._create_table(name, table)
             self._follow(name)
-            table.on_change = lambda name=name: self._follow(name)
+            table.on_change = partial(self._follow, name)
         self._sql(f"CREATE VIEW IF NOT EXISTS {self._view_definition()}")
 
     def relation(self, name: str) -> DataFrame:
@@ -135,6 +136,7 @@ class Catalog:
 
 
 def _literal(value: str | float) -> str:
+    """A SQL literal. Braces are escaped too, or Spark would expand ``${name}`` inside it."""
     if isinstance(value, str):
         return "'" + re.sub(r"['\\{]", r"\\\g<0>", value) + "'"
     return repr(value)

@@ -1,6 +1,8 @@
 """Live minute metrics that count each event once and follow its corrections."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cached_property
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.functions import events
@@ -59,13 +61,13 @@ class DeduplicatedMetrics(LiveView):
         ("event_time", "event_id"),
     )
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self.adjustments = MonthlyTable(spark, f"{path}/adjustments", _ADJUSTMENTS_LAYOUT)
+    @cached_property
+    def adjustments(self) -> MonthlyTable:
+        return MonthlyTable(self.spark, f"{self.path}/adjustments", _ADJUSTMENTS_LAYOUT)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        money = {"gmv": events.gmv(), "refund": events.refund()}
-        return valid_events(stream).withColumns(money).select(*EVENT_KEY, *_VERSION)
+        money = {"gmv": events.gmv(self.rules), "refund": events.refund(self.rules)}
+        return valid_events(stream, self.rules).withColumns(money).select(*EVENT_KEY, *_VERSION)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         """The record of versions is written last, so a retry finds the same changes again."""

@@ -4,7 +4,10 @@ Each is a streaming aggregation in update mode: rows are combined before the shu
 store keeps one bounded row per key, and only the keys that a batch changed are written.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.functions import events, sketches
@@ -57,9 +60,9 @@ class ChannelKpiTable(LiveView):
         FULL_KEY,
     )
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self._per_type = KeyedTable(spark, f"{path}/per_type", self._per_type_layout)
+    @cached_property
+    def _per_type(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.path}/per_type", self._per_type_layout)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return finalize(merge_states(stream, FULL_KEY))
@@ -80,6 +83,7 @@ class ChannelKpiTable(LiveView):
         self._per_type.compact()
 
 
+@dataclass
 class SlidingWindowKpis(LiveView):
     """Totals per channel over windows that advance every minute, fed by archive rows."""
 
@@ -97,13 +101,12 @@ class SlidingWindowKpis(LiveView):
         ("window_start", "dimension_channel"),
     )
 
-    def __init__(self, spark: SparkSession, path: str, window_minutes: int = 5):
-        super().__init__(spark, path)
-        self.window_minutes = window_minutes
+    window_minutes: int = 5
 
     def transform(self, stream: DataFrame) -> DataFrame:
         window = F.window("event_time", f"{self.window_minutes} minutes", "1 minute")
-        windows = events.with_money(stream).groupBy(window, "dimension_channel").agg(
+        money = events.with_money(stream, self.rules)
+        windows = money.groupBy(window, "dimension_channel").agg(
             F.count("*").alias("event_count"),
             F.sum("gmv").alias("gmv"),
             F.sum("refunds").alias("refunds"),
@@ -113,6 +116,7 @@ class SlidingWindowKpis(LiveView):
         return windows.withColumns(edges).drop("window")
 
 
+@dataclass
 class RefundAlerts(LiveView):
     """The hours in which a channel's refunds exceed a share of its GMV, fed by metric states.
 
@@ -132,12 +136,8 @@ class RefundAlerts(LiveView):
         ("hour_start", "dimension_channel"),
     )
 
-    def __init__(
-        self, spark: SparkSession, path: str, max_share: float = 0.25, min_refund_events: int = 2
-    ):
-        super().__init__(spark, path)
-        self.max_share = max_share
-        self.min_refund_events = min_refund_events
+    max_share: float = 0.25
+    min_refund_events: int = 2
 
     def transform(self, stream: DataFrame) -> DataFrame:
         hour = floor_time("time_window", HOUR).alias("hour_start")

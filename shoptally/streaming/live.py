@@ -2,8 +2,11 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 from heapq import nlargest
 from itertools import pairwise
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +16,7 @@ from pyspark.sql.types import StructType
 from shoptally.functions.clock import utc_date
 from shoptally.operators.joins import broadcast_if_small
 from shoptally.operators.versions import greatest_per_key
+from shoptally.rules import STANDARD_MONEY, MoneyRules
 from shoptally.schemas import BOOLEAN, LONG, struct_of
 from shoptally.sources.table import Batch, Layout, MonthlyTable
 from shoptally.streaming.runner import StreamSettings, start_stream
@@ -97,6 +101,7 @@ def overlaps(spans: Sequence[tuple[int, int]], start: str, end: str | None = Non
     return F.expr(" OR ".join(tests) or "false")
 
 
+@dataclass
 class LiveView(ABC):
     """A result stored at ``path`` and brought up to date after every batch of a stream.
 
@@ -104,10 +109,15 @@ class LiveView(ABC):
     doubles nothing.
     """
 
-    layout: Layout
+    layout: ClassVar[Layout]
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, f"{path}/rows", self.layout)
+    spark: SparkSession
+    path: str
+    rules: MoneyRules = STANDARD_MONEY
+
+    @cached_property
+    def table(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.path}/rows", self.layout)
 
     def start(self, stream: DataFrame, settings: StreamSettings) -> StreamingQuery:
         def write_as_owner(rows: DataFrame, batch: Batch) -> None:

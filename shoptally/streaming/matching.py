@@ -1,6 +1,8 @@
 """Matching live orders with their payments."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.functions import events
@@ -10,6 +12,7 @@ from shoptally.sources.table import Layout
 from shoptally.streaming.live import LiveView
 
 
+@dataclass
 class OrderPaymentMatches(LiveView):
     """Each order with the first payment made within the deadline, fed by a stream of messages.
 
@@ -32,9 +35,7 @@ class OrderPaymentMatches(LiveView):
         ("ordered_at", "order_id"),
     )
 
-    def __init__(self, spark: SparkSession, path: str, deadline_seconds: int = 1800):
-        super().__init__(spark, path)
-        self.deadline_seconds = deadline_seconds
+    deadline_seconds: int = 1800
 
     def transform(self, stream: DataFrame) -> DataFrame:
         deadline, is_order = self.deadline_seconds, events.is_order()
@@ -44,7 +45,7 @@ class OrderPaymentMatches(LiveView):
             events.is_settling_payment(), F.array(slot - 1, slot)
         )
         seen = (
-            valid_events(stream)
+            valid_events(stream, self.rules)
             .where(events.is_known("order_id"))
             .withColumn("slot", F.explode(slots))
             .groupBy("order_id", "slot")

@@ -1,6 +1,8 @@
 """Live tables about users, fed by a stream of archive rows."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptally.functions import events
@@ -34,7 +36,7 @@ class UserTotals(LiveView):
     def transform(self, stream: DataFrame) -> DataFrame:
         latest = F.max(F.struct("event_time", "ingest_time", "dimension_channel"))
         return (
-            events.with_money(stream.where(events.is_known("user_id")))
+            events.with_money(stream.where(events.is_known("user_id")), self.rules)
             .groupBy("user_id")
             .agg(
                 F.count("*").alias("event_count"),
@@ -48,6 +50,7 @@ class UserTotals(LiveView):
         )
 
 
+@dataclass
 class UserSessions(LiveView):
     """Each user's events grouped into sessions that end after ``gap_seconds`` without one.
 
@@ -68,9 +71,7 @@ class UserSessions(LiveView):
         ("session_start", "user_id"),
     )
 
-    def __init__(self, spark: SparkSession, path: str, gap_seconds: int = 1800):
-        super().__init__(spark, path)
-        self.gap_seconds = gap_seconds
+    gap_seconds: int = 1800
 
     def transform(self, stream: DataFrame) -> DataFrame:
         known = stream.where(events.is_known("user_id"))

@@ -5,10 +5,11 @@ from pathlib import Path
 
 import pytest
 
-from shoptally.cli import LIVE_VIEWS, main
+from shoptally.cli import PLANS, main
 from shoptally.reports.menu import STORE_REPORTS
 from shoptally.sources.dataset import Dataset
 from shoptally.sources.store import Store
+from shoptally.streaming.menu import LIVE_VIEWS
 from tests.compare import assert_same_rows, rows_of
 
 
