@@ -17,7 +17,7 @@ from shoptally.rules import PROCESSOR_GROUP
 from shoptally.schemas import FULL_KEY
 from shoptally.sources.brokers import FolderBroker
 from shoptally.sources.catalog import ARCHIVE_NAME, KPI_VIEW_NAME, METRICS_NAME, Catalog
-from shoptally.sources.dataset import Dataset
+from shoptally.sources.dataset import Dataset, spread
 from shoptally.streaming.drills import load_drill, restart_drill
 from shoptally.streaming.processor import Processor
 from shoptally.workspace import new_folder
@@ -65,7 +65,7 @@ def publish_events_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleanse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid message as a typed event, with UTC times, normalised ids and its payload."""
-    return messages.valid_events(Dataset(spark, data_dir).messages()).select(
+    return messages.valid_events(spread(Dataset(spark, data_dir).messages())).select(
         "event_source",
         "partition_id",
         "msg_offset",
@@ -84,14 +84,15 @@ def cleanse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every invalid message with its position, reason and original bytes."""
     store = new_store(spark)
-    store.quarantine.append(messages.rejected(messages.decode(Dataset(spark, data_dir).messages())))
+    decoded = messages.decode(spread(Dataset(spark, data_dir).messages()))
+    store.quarantine.append(messages.rejected(decoded))
     return store.quarantine.read()
 
 
 def topics_to_channel_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole system as one batch: from the topics through both tables to the SQL KPI view."""
     catalog = _new_catalog(spark)
-    Processor(catalog.store).run_once(Dataset(spark, data_dir).messages(), label="topics")
+    Processor(catalog.store).run_once(spread(Dataset(spark, data_dir).messages()), label="topics")
     return catalog.relation(KPI_VIEW_NAME)
 
 

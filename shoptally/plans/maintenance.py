@@ -13,7 +13,7 @@ from shoptally.operators.states import finalize, totals, without_ids
 from shoptally.plans.stores import catch_up_settings, new_store
 from shoptally.reports.kpis import channel_kpis
 from shoptally.schemas import CHANNEL_KEY
-from shoptally.sources.dataset import Dataset
+from shoptally.sources.dataset import Dataset, spread
 from shoptally.sources.store import Store
 from shoptally.streaming.drills import compaction_drill
 from shoptally.workspace import new_folder
@@ -57,7 +57,7 @@ def upsert_messages_into_archive(spark: SparkSession, data_dir: str) -> DataFram
     """Merge the topics into the archive: add new events, apply newer versions, skip stale ones."""
     data = Dataset(spark, data_dir)
     store = new_store(spark, archive=data.archive())
-    merging.upsert_into_archive(store, data.messages(), label="topics")
+    merging.upsert_into_archive(store, spread(data.messages()), label="topics")
     return store.archive.read()
 
 
@@ -68,7 +68,8 @@ def merge_late_events_into_metrics(
     data = Dataset(spark, data_dir)
     store = new_store(spark, states=data.states())
     earlier = store.metrics.read()
-    added = merging.merge_into_metrics(store, _arrived_since(data.messages(), since), label="late")
+    arrivals = _arrived_since(spread(data.messages()), since)
+    added = merging.merge_into_metrics(store, arrivals, label="late")
     old = earlier.selectExpr("0L AS added_state", "*")
     new = store.metrics.read(added).selectExpr("total_events_state AS added_state", "*")
     return totals(old.unionByName(new)).withColumnRenamed("added_sum", "added_events")
@@ -112,7 +113,7 @@ def reprocess_range_from_topics(
     """Rewrite a time range of both tables from the topics, and show their hourly totals."""
     data = Dataset(spark, data_dir)
     store = new_store(spark, data.archive(), data.states())
-    rebuilding.reprocess_range(store, data.messages(), times)
+    rebuilding.reprocess_range(store, spread(data.messages()), times)
     return _hourly_contents(store, "dimension_channel")
 
 
@@ -141,7 +142,8 @@ def _extended_states(spark: SparkSession, data_dir: str, extension: Extension) -
     data = Dataset(spark, data_dir)
     store = new_store(spark, states=data.states())
     store.extend(extension)
-    merging.merge_into_metrics(store, _arrived_since(data.messages(), HANDOVER), label="late")
+    arrivals = _arrived_since(spread(data.messages()), HANDOVER)
+    merging.merge_into_metrics(store, arrivals, label="late")
     return store.metrics.read()
 
 

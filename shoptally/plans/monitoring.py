@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptally.reports import kpis, operations, quality, reconciliation
-from shoptally.sources.dataset import Dataset
+from shoptally.sources.dataset import Dataset, spread
 
 
 def ingest_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def topic_tail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejection_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly share of invalid messages per topic, to spot a sender that has broken."""
-    return operations.rejection_trend(Dataset(spark, data_dir).messages())
+    return operations.rejection_trend(spread(Dataset(spark, data_dir).messages()))
 
 
 def consumed_but_unarchived_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def uncounted_gmv_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which keys and JSON types the payloads carry, and when each first and last arrived."""
-    return quality.schema_drift(Dataset(spark, data_dir).archive())
+    return quality.schema_drift(spread(Dataset(spark, data_dir).archive()))
 
 
 def field_completeness_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -180,7 +180,7 @@ def takeover_summary(messages: DataFrame, inherited: DataFrame, progress: DataFr
 
 
 def batch_latency(progress: DataFrame, target_seconds: float = LATENCY_TARGET) -> DataFrame:
-    """Per batch, the time from the broker to a queryable metric, and the rate kept up so far."""
+    """Per batch, the time from the broker to a queryable metric, and the rates since the start."""
     batches = progress.groupBy("writer", "batch_number").agg(
         F.sum("read_count").alias("message_count"),
         F.min("oldest_broker_time").alias("first_sent_at"),
@@ -188,16 +188,17 @@ def batch_latency(progress: DataFrame, target_seconds: float = LATENCY_TARGET) -
         F.max("queryable_at").alias("queryable_at"),
     )
     so_far = Window.partitionBy("writer").orderBy("batch_number")
+    messages, began = F.sum("message_count").over(so_far), F.min("first_sent_at").over(so_far)
 
-    def seconds_since(time: Column | str) -> Column:
-        return (F.unix_micros("queryable_at") - F.unix_micros(time)) / _MICROS
+    def seconds(start: Column | str, end: str) -> Column:
+        return (F.unix_micros(end) - F.unix_micros(start)) / _MICROS
 
-    running_seconds = seconds_since(F.min("first_sent_at").over(so_far))
     return batches.withColumns(
         {
-            "min_latency_s": seconds_since("last_sent_at"),
-            "max_latency_s": seconds_since("first_sent_at"),
-            "events_per_second": F.try_divide(F.sum("message_count").over(so_far), running_seconds),
-            "meets_latency_target": seconds_since("first_sent_at") < target_seconds,
+            "min_latency_s": seconds("last_sent_at", "queryable_at"),
+            "max_latency_s": seconds("first_sent_at", "queryable_at"),
+            "sent_per_second": F.try_divide(messages, seconds(began, "last_sent_at")),
+            "stored_per_second": F.try_divide(messages, seconds(began, "queryable_at")),
+            "meets_latency_target": seconds("first_sent_at", "queryable_at") < target_seconds,
         }
     )

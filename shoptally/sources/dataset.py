@@ -4,6 +4,7 @@ from functools import partial, reduce
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptally import schemas
 from shoptally.rules import ORDER_TOPIC, PAYMENT_TOPIC, TOPICS
@@ -20,7 +21,7 @@ TABLE_SCHEMAS = {
 }
 
 REPLAY_BATCHES = 3
-_MIN_ROWS_PER_FILE = 2_500
+_MIN_ROWS_PER_TASK = 2_500
 
 
 class Dataset:
@@ -78,12 +79,27 @@ class Dataset:
         return f"{self.folder}/{name}.parquet"
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Share out the rows of a few files among the cores before costly work on each, if need be.
+
+    A Parquet row group is read by one task, so a small export can leave most cores idle. A table
+    with a file per core, or whose tasks are already even, is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if len(rows.inputFiles()) >= cores:
+        return rows
+    per_task = rows.groupBy(F.spark_partition_id()).count()
+    total, largest = per_task.agg(F.sum("count"), F.max("count")).first()
+    tasks = min((total or 0) // _MIN_ROWS_PER_TASK, cores)
+    return rows.repartition(tasks) if tasks and largest > 2 * total / tasks else rows
+
+
 def split_into_files(rows: DataFrame, batches: int) -> str:
     """Copy rows, in their order, into a new folder with up to one file per core for each batch."""
     spark = rows.sparkSession
     rows_per_batch = max(rows.count() / batches, 1)
     cores = spark.sparkContext.defaultParallelism
-    files_per_batch = min(ceil(rows_per_batch / _MIN_ROWS_PER_FILE), cores)
+    files_per_batch = min(ceil(rows_per_batch / _MIN_ROWS_PER_TASK), cores)
     folder = new_folder(spark, "replay")
     rows.write.option("maxRecordsPerFile", ceil(rows_per_batch / files_per_batch)).parquet(folder)
     return folder

@@ -2,12 +2,13 @@ import json
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoptally import schemas
 from shoptally.operators.offsets import group_positions
 from shoptally.session import overridden
 from shoptally.sources.brokers import FolderBroker, from_kafka, open_broker, starting_offsets
-from shoptally.sources.dataset import Dataset
+from shoptally.sources.dataset import Dataset, spread
 from shoptally.streaming.runner import StreamSettings, start_stream
 from shoptally.workspace import new_folder, shared_folder
 from tests.builders import NOON, commit, frame, message, message_frame
@@ -69,6 +70,21 @@ def test_a_replay_delivers_every_row_once_in_several_batches(spark, odd_dir, tmp
     assert_same_rows(sum(batches, []), commits)
 
 
+def test_only_a_table_that_would_leave_cores_idle_is_spread(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+
+    def stored(rows, files):
+        path = str(tmp_path / f"{rows}-in-{files}")
+        spark.range(rows, numPartitions=files).write.parquet(path)
+        return spark.read.parquet(path)
+
+    for table in (stored(100, 1), stored(30_000, cores)):
+        assert spread(table) is table
+    shares = rows_of(spread(stored(20_000, 1)).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(count for (count,) in shares) == 20_000
+    assert len(shares) == (min(cores, 8) if cores > 2 else 1)
+
+
 def test_work_goes_to_the_configured_shared_folder(spark):
     assert new_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
 
