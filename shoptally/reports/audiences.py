@@ -12,10 +12,13 @@ from shoptally.operators.states import ORDERS, merge_states, without_ids
 from shoptally.rules import MISSING_IDS
 from shoptally.schemas import BINARY, CHANNEL_KEY, LONG, STRING, TIMESTAMP, struct_of
 from shoptally.sources.table import Layout
+from shoptally.workspace import materialize
 
 # Exact up to 32,768 ids, 0.6% standard error beyond, and at most 256 KiB.
 SUMMARY_LG = 15
 
+_SHARES_PER_MONTH = 16
+
 SUMMARY_LAYOUT = Layout(
     struct_of(
         time_window=TIMESTAMP,
@@ -88,19 +91,23 @@ def channel_overlap(states: DataFrame) -> DataFrame:
     """For each month and pair of channels with users, how many they have together and share.
 
     Users are never paired. Each channel is first reduced to one sketch per month, so the join
-    produces exactly the rows of the report.
+    produces exactly the rows of the report. Its key is salted, since one month may hold most pairs.
     """
     months = states.withColumn("event_month", month_key("time_window"))
-    audiences = (
+    audiences = materialize(
         _audiences(months, ["event_month", "dimension_channel"])
         .select("event_month", "dimension_channel", "users", sketches.estimate("users").alias("n"))
         .where(F.col("n") > 0)
     )
-    a = audiences.toDF("event_month", "channel_a", "sketch_a", "users_a")
-    b = audiences.toDF("event_month", "channel_b", "sketch_b", "users_b")
+    a = audiences.toDF("event_month", "channel_a", "sketch_a", "users_a").withColumn(
+        "share", F.pmod(F.hash("channel_a"), F.lit(_SHARES_PER_MONTH))
+    )
+    b = audiences.toDF("event_month", "channel_b", "sketch_b", "users_b").withColumn(
+        "share", F.explode(F.sequence(F.lit(0), F.lit(_SHARES_PER_MONTH - 1)))
+    )
     shared = sketches.estimate(F.theta_intersection("sketch_a", "sketch_b"))
     return (
-        a.join(b, "event_month")
+        a.join(b, ["event_month", "share"])
         .where(F.col("channel_a") < F.col("channel_b"))
         .select(
             "event_month",

@@ -113,7 +113,7 @@ def silent_periods(states: DataFrame, min_minutes: int = 30) -> DataFrame:
     """Stretches in which a channel reported nothing, with the other channels' events meanwhile.
 
     Those events are the difference of one running total at the two ends of the stretch, which
-    avoids a range join.
+    avoids a range join. The total is built day by day, and only one row per day meets in one task.
     """
     active = materialize(_minute_counts(states))
     overall = active.groupBy("time_window").agg(F.sum("event_count").alias("minute_total"))
