@@ -1,27 +1,105 @@
 """Choosing a join strategy from a measured size."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
+
+from shoptally.session import shuffle_partitions
+
+BROADCAST_SETTING = "spark.shoptally.broadcastBytes"
+BROADCAST_BYTES = 32 * 1024 * 1024
+
+_BYTES_PER_ROW = 32
+_BYTES_PER_VALUE = 8
+_ROWS_PER_SALT = 128
+_SALTED_KEYS = 10_000
+
+
+def fits_broadcast(rows: DataFrame, max_bytes: int | None = None) -> bool:
+    """Whether ``rows`` take at most ``max_bytes`` in memory, by default the session's bound.
+
+    Measuring runs a job, so pass rows that are cheap, cached or materialized.
+    """
+    if max_bytes is None:
+        max_bytes = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+    row_bytes = _value_bytes(F.struct("*"), rows.schema) + _BYTES_PER_ROW
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes
+
 
-BROADCAST_BYTES = 64 * 1024 * 1024
-_BYTES_PER_VALUE = 16
+def broadcast_if_small(rows: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """Mark ``rows`` for broadcast if they fit, so that the other side needs no shuffle."""
+    return F.broadcast(rows) if fits_broadcast(rows, max_bytes) else rows
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Mark ``rows`` for broadcast if they measure at most ``max_bytes``.
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    matches: str | None = None,
+) -> DataFrame:
+    """Join ``rows``, however many of them share a key, to a stored table with one row per key.
 
-    The other side of the join then needs no shuffle. Larger inputs come back unmarked and meet
-    in a shuffle join, whose busy keys adaptive execution splits. Measuring runs a job, so pass
-    rows that are cheap, cached or materialized.
+    The table is broadcast if it fits and joined with ``salted_join`` otherwise.
     """
-    if not all(isinstance(column.dataType, AtomicType) for column in rows.schema):
-        raise TypeError("only rows of plain values can be measured")
-    lengths = [
-        F.coalesce(F.octet_length(column.name), F.lit(0))
-        for column in rows.schema
-        if isinstance(column.dataType, StringType | BinaryType)
-    ]
-    row_bytes = sum(lengths, F.lit(_BYTES_PER_VALUE * len(rows.columns)).cast("long"))
-    size = rows.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(rows) if size <= max_bytes else rows
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, how, matches)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    matches: str | None = None,
+) -> DataFrame:
+    """An inner or left shuffle join that deals the ``rows`` of each busy key over many tasks.
+
+    The table's row for such a key is repeated in each of those tasks. Only the 10,000 busiest
+    keys are salted, which bounds what is broadcast and leaves no other key more than a
+    ten-thousandth of the rows. ``matches`` names a column of the table that says about how many
+    rows have its key; without it the rows are read a second time to count them.
+    """
+    key = F.xxhash64(*keys).alias("_key")
+    sizes = table.select(key, matches) if matches else rows.groupBy(key).count()
+    salts = F.least(
+        F.ceil(F.col("size") / _ROWS_PER_SALT), F.lit(shuffle_partitions(rows.sparkSession))
+    )
+    busy = (
+        sizes.toDF("_key", "size")
+        .where(F.col("size") > _ROWS_PER_SALT)
+        .groupBy("_key")
+        .agg(F.sum("size").alias("size"))
+        .orderBy(F.desc("size"), "_key")
+        .limit(_SALTED_KEYS)
+        .select("_key", salts.alias("_salts"))
+    )
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.select("*", key).join(F.broadcast(busy), "_key", "left")
+        return marked.select(*side.columns, salt.alias("_salt"))
+
+    shares = F.coalesce("_salts", F.lit(1))
+    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), shares))
+    repeated = salted(table, F.explode(F.sequence(F.lit(0), shares - 1)))
+    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    nothing = F.lit(0).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum((_value_bytes(value[part.name], part.dataType) for part in kind), nothing)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(
+            value, nothing, lambda total, item: total + _value_bytes(item, kind.elementType)
+        )
+    elif isinstance(kind, AtomicType):
+        content = nothing
+    else:
+        raise TypeError(f"cannot measure values of type {kind.simpleString()}")
+    return F.coalesce(content, nothing) + _BYTES_PER_VALUE

@@ -60,6 +60,11 @@ class Folder:
         with closing(self._files.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a new file. It is an error if the name is taken."""
+        with closing(self._files.create(self._child(name), False)) as stream:
+            stream.write(content)
+
     def publish_text(self, name: str, text: str) -> bool:
         """Make a whole new file appear at once. False if the name is already taken.
 
