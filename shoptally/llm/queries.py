@@ -10,11 +10,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptally.llm.decontamination import mark_contamination
+from shoptally.llm.fertility import judge_by_fertility
+from shoptally.llm.html_extraction import extract_main_text
+from shoptally.llm.language import identify_language, learn_profiles
 from shoptally.llm.line_dedup import remove_duplicate_lines
 from shoptally.llm.minhash import near_duplicate_components
+from shoptally.llm.mixing import Recipe, mix_report, weights_in_turn
+from shoptally.llm.quality_classifier import score_quality, train_quality_classifier
 from shoptally.llm.substring_dedup import remove_repeated_words
 from shoptally.llm.suffix_dedup import remove_repeated_bytes
 from shoptally.llm.units import WORD_PATTERN
+from shoptally.llm.vocabularies import load_vocabularies
+
+RECIPE = Recipe(weights_in_turn([3, 1, 2]), budget=1.5, epochs=2)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,6 +47,44 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score. A third are ``held_out`` of training, for evaluation."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = _fold(3).eqNullSafe(1)
+    network = train_quality_classifier(docs, labels.where(~held_out))
+    scored = score_quality(docs, network)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def fertility_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts and token statistics, and whether the rules keep it."""
+    judged = judge_by_fertility(read_table(spark, data_dir, "documents"), load_vocabularies())
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    reasons = ("script", "chars_per_token", "fallback_share", "token_entropy")
+    out_of_band = F.array_join("out_of_band", ",").alias("out_of_band")
+    return judged.select("doc_id", *counts, "base_failed", "kept", *reasons, out_of_band)
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language. A fifth are ``held_out`` of training, for evaluation."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = _fold(5).eqNullSafe(0)
+    identified = identify_language(docs, learn_profiles(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document the mix by ``RECIPE`` takes."""
+    report = mix_report(read_table(spark, data_dir, "documents"), RECIPE)
+    return report.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 400-byte strings that occur twice."""
     return remove_repeated_bytes(read_table(spark, data_dir, "documents")).select(
@@ -77,6 +123,10 @@ def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_components(read_table(spark, data_dir, "documents"))
 
 
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
 def _total_length(spans: str) -> Column:
     nothing = F.lit(0).cast("long")
     return F.aggregate(spans, nothing, lambda total, span: total + span["end"] - span["start"])
