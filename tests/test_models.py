@@ -49,15 +49,16 @@ def test_a_history_without_refunds_gives_every_order_the_same_low_score(spark):
     assert_same_rows(scores, [("o8", at(8), 0.1, False), ("o9", at(9), 0.1, False)])
 
 
-def test_an_outage_does_not_raise_later_scores(spark):
-    def attempts(hour, failures):
-        outcomes = [{"status": "failed"}] * failures + [{"status": "success"}] * (100 - failures)
+@pytest.mark.parametrize("per_hour", [40, 200])
+def test_every_past_attempt_is_learned_from_however_busy_its_hour(spark, per_hour):
+    def attempts(hour, failed_share):
         usual = {"event_type": "payment", "event_time": at(hours=hour)}
-        return [archived(event_id=str(n), data=data, **usual) for n, data in enumerate(outcomes)]
+        states = ["failed" if n < failed_share * per_hour else "success" for n in range(per_hour)]
+        return [archived(event_id=str(n), data={"status": s}, **usual) for n, s in enumerate(states)]
 
-    rows = attempts(-3, 10) + attempts(-2, 100) + attempts(-1, 10) + attempts(0, 100)
+    rows = attempts(-3, 0.1) + attempts(-2, 1) + attempts(-1, 0.1) + attempts(0, 1)
     scores = risk.payment_failure_scores(archive_frame(spark, rows), cutoff=at())
-    assert rows_of(scores, "failure_probability") == [(pytest.approx(0.1, abs=0.01),)] * 100
+    assert rows_of(scores, "failure_probability") == [(pytest.approx(0.4, abs=0.01),)] * per_hour
 
 
 def test_the_forecast_beats_a_flat_one(spark, data_root):
