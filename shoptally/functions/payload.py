@@ -5,6 +5,9 @@ it. Unlike ``from_json``, a variant tells an absent key from a null and a number
 number. Paths are keys joined by dots, such as ``data.amount``.
 """
 
+from collections.abc import Mapping
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +17,8 @@ TEXT = "payload_json"
 PARSED = "payload"
 
 _JSON_WHITESPACE = " \t\r\n"
-_END_MARK = "end_of_payload"
+# Drawn anew in every process, so that no message can supply the mark itself.
+_END_MARK = f"end{token_hex(8)}"
 
 
 def evaluated_once(rows: DataFrame, *columns: str) -> DataFrame:
@@ -117,3 +121,11 @@ def label(path: str, absent: str) -> Column:
     """The field as text that is never null: 'None' for a JSON null, ``absent`` without the key."""
     placeholder = F.when(field(path).isNull(), absent).otherwise(NULL_LABEL)
     return F.coalesce(as_text(path), placeholder)
+
+
+def rewritten(changes: Mapping[str, Column]) -> Column:
+    """The payload as JSON text, with each named top-level field set where its value is not null."""
+    values = [part for key, value in changes.items() for part in (F.lit(key), value.cast("variant"))]
+    changed = F.map_filter(F.create_map(*values), lambda _, value: value.isNotNull())
+    kept = F.map_filter(members(), lambda key, _: ~F.map_contains_key(changed, key))
+    return F.to_json(F.map_concat(kept, changed))

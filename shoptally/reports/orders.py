@@ -80,9 +80,13 @@ def refunds_by_order_hour(archive: DataFrame) -> DataFrame:
 
 
 def checkout_funnel(archive: DataFrame) -> DataFrame:
-    """Per order day and channel, how many orders reach a payment attempt, get paid, and stay so."""
+    """Per order day and channel, how many orders reach a payment attempt, get paid, and stay so.
+
+    A payment timed before its order says nothing about the wait, and is counted apart.
+    """
     facts = order_facts(current_events(archive, ORDER, PAYMENT, REFUND))
     is_paid = F.col("paid_at").isNotNull()
+    wait = seconds_between("ordered_at", "paid_at")
     days = (
         facts.where(F.col("ordered_at").isNotNull())
         .groupBy(utc_date("ordered_at").alias("order_date"), "dimension_channel")
@@ -92,7 +96,8 @@ def checkout_funnel(archive: DataFrame) -> DataFrame:
             F.count_if(is_paid).alias("paid_orders"),
             F.count_if(is_paid & (F.col("refund_events") == 0)).alias("kept_orders"),
             F.sum(F.when(is_paid, 0.0).otherwise(F.col("order_value"))).alias("unpaid_value"),
-            F.avg(seconds_between("ordered_at", "paid_at")).alias("mean_seconds_to_pay"),
+            F.avg(F.when(wait >= 0, wait)).alias("mean_seconds_to_pay"),
+            F.count_if(wait < 0).alias("paid_before_ordered"),
         )
     )
     return days.withColumn("paid_share", ratio("paid_orders", "placed_orders"))

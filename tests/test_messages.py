@@ -19,6 +19,7 @@ from tests.odd_tables import BROKEN_JSON
 VERDICTS = [
     *[(text, "bad_json") for text in BROKEN_JSON],
     (None, "bad_json"),
+    (as_json(event()) + ',{"end_of_payload":0}] junk', "bad_json"),
     (b"\xc3\x28", "bad_json"),
     (as_json(event(note="@")).encode().replace(b"@", b"\xff"), "bad_json"),
     ("﻿" + as_json(event()), "bad_json"),
