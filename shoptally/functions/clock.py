@@ -4,8 +4,12 @@ Spark's calendar functions follow the session time zone. These work on seconds s
 instead, so a minute, day or month means the same in every session.
 """
 
+from calendar import monthrange, timegm
+from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timezone
+from math import ceil, floor
+from time import gmtime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -87,6 +91,29 @@ def utc_now() -> datetime:
     return datetime.now(timezone.utc)
 
 
+def month_span(month: int) -> tuple[int, int]:
+    """The first and last second since the epoch of a yyyyMM month."""
+    year, number = divmod(month, 100)
+    first = timegm((year, number, 1, 0, 0, 0))
+    return first, first + monthrange(year, number)[1] * DAY - 1
+
+
+def months_between(first_second: int, last_second: int) -> list[int]:
+    """The months, as yyyyMM, from that of one second since the epoch to that of another."""
+    first, last = gmtime(first_second), gmtime(last_second)
+    serials = range(first.tm_year * 12 + first.tm_mon - 1, last.tm_year * 12 + last.tm_mon)
+    return [serial // 12 * 100 + serial % 12 + 1 for serial in serials]
+
+
+def overlaps(spans: Iterable[tuple[int, int]], start: str, end: str | None = None) -> Column:
+    """Whether a row's time, or its period up to ``end``, meets a span. Parquet can skip by this."""
+    tests = [
+        f"{end or start} >= timestamp_seconds({first}) AND {start} < timestamp_seconds({last + 1})"
+        for first, last in spans
+    ]
+    return F.expr(" OR ".join(tests) or "false")
+
+
 @dataclass(frozen=True)
 class TimeRange:
     """The times from ``start`` up to, excluding, ``end``."""
@@ -105,7 +132,4 @@ class TimeRange:
 
     def months(self) -> list[int]:
         """The UTC months, as yyyyMM, that the range touches."""
-        first = self.start.astimezone(timezone.utc)
-        last = self.end.astimezone(timezone.utc) - timedelta(microseconds=1)
-        serials = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
-        return [serial // 12 * 100 + serial % 12 + 1 for serial in serials]
+        return months_between(floor(self.start.timestamp()), ceil(self.end.timestamp()) - 1)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptally.functions.clock import MINUTE, TimeRange, month_key
+from shoptally.functions.clock import MINUTE, TimeRange, month_key, month_span, overlaps
 from shoptally.functions.payload import with_payload
 from shoptally.operators.joins import broadcast_if_small
 from shoptally.operators.messages import archive_rows, valid_events
@@ -82,7 +82,7 @@ def _stored_and_rebuilt(
     if archive is None:
         archive = store.marked_archive(own_archive)
     elif months is not None:
-        archive = archive.where(month_key("event_time").isin(*months))
+        archive = archive.where(overlaps(map(month_span, months), "event_time"))
     return metrics, merge_states(archive_states(archive, store.rules, store.extensions()))
 
 

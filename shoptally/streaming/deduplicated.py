@@ -12,7 +12,7 @@ from shoptally.operators.states import merge_states, totals
 from shoptally.operators.versions import MESSAGE_ORDER, newest_messages
 from shoptally.schemas import DOUBLE, EVENT_KEY, FULL_KEY, LONG, STRING, TIMESTAMP, struct_of
 from shoptally.sources.table import Batch, Layout, MonthlyTable
-from shoptally.streaming.live import LiveView, overlaps, time_spans
+from shoptally.streaming.live import LiveView, time_spans
 from shoptally.workspace import cached
 
 _VERSION = (*MESSAGE_ORDER, "event_type", "dimension_channel", "gmv", "refund")
@@ -75,8 +75,8 @@ class DeduplicatedMetrics(LiveView):
             return
         has_id = F.col("event_id").isNotNull()
         with cached(newest_messages(rows)) as arrived:
-            near = overlaps(time_spans(arrived, "event_time"), "event_time")
-            counted = self.table.lookup(arrived.where(has_id).select(*EVENT_KEY), near)
+            spans = time_spans(arrived, "event_time")
+            counted = self.table.lookup(arrived.where(has_id).select(*EVENT_KEY), spans)
             with cached(_replacements(arrived, counted)) as changes:
                 self.adjustments.append(_adjustments(changes), batch)
                 self.table.upsert(changes.where(has_id).select(*EVENT_KEY, "new.*"), batch)

@@ -17,7 +17,7 @@ from shoptally.operators.states import finalize, merge_states
 from shoptally.reports.kpis import largest_per_channel, with_refund_ratios
 from shoptally.schemas import CHANNEL_KEY, DOUBLE, FULL_KEY, LONG, STRING, TIMESTAMP, struct_of
 from shoptally.sources.table import Batch, Layout
-from shoptally.streaming.live import KeyedTable, LiveView, overlaps, time_spans
+from shoptally.streaming.live import KeyedTable, LiveView, time_spans
 from shoptally.workspace import cached
 
 _TOTALS = {
@@ -70,8 +70,8 @@ class ChannelKpiTable(LiveView):
     def write(self, rows: DataFrame, batch: Batch) -> None:
         with cached(rows) as changed:
             self._per_type.upsert(changed, batch)
-            near = overlaps(time_spans(changed, "time_window"), "time_window")
-            affected = self._per_type.lookup(changed.select(*CHANNEL_KEY), near)
+            spans = time_spans(changed, "time_window")
+            affected = self._per_type.lookup(changed.select(*CHANNEL_KEY), spans)
             self.table.upsert(with_refund_ratios(largest_per_channel(affected)), batch)
 
     def gather(self) -> None:

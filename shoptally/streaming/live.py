@@ -8,12 +8,12 @@ from heapq import nlargest
 from itertools import pairwise
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from shoptally.functions.clock import utc_date
+from shoptally.functions.clock import months_between, overlaps, utc_date
 from shoptally.operators.joins import broadcast_if_small
 from shoptally.operators.versions import greatest_per_key
 from shoptally.rules import STANDARD_MONEY, MoneyRules
@@ -28,7 +28,7 @@ class KeyedTable:
     """A table with one row per key, where the key is the layout's sort key.
 
     An upsert appends only the changed rows and reading takes the newest of each key, so a batch
-    costs the same however large the table is. It has one writer.
+    never touches the months that it does not concern. It has one writer.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
@@ -48,12 +48,21 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self._present(self.changes.read()).select(self.layout.schema.names)
 
-    def lookup(self, keys: DataFrame, near: Column) -> DataFrame:
-        """The rows that match ``keys``, which hold some of the key columns.
+    def lookup(
+        self, keys: DataFrame, spans: Sequence[tuple[int, int]], start: str | None = None
+    ) -> DataFrame:
+        """The rows in ``spans`` of time that match ``keys``, which hold some of the key columns.
 
-        ``near`` narrows the scan. If it holds for a row, it must hold for that key's later rows.
+        Months outside the spans are not even listed. With ``start``, a row lasts from that column
+        to the table's time column, so later months are read as well; a key's start may only move
+        back.
         """
-        candidates = self.changes.read().where(near)
+        snapshot, end = self.changes.snapshot(), self.layout.time_column
+        months = {month for span in spans for month in months_between(*span)}
+        if start and months:
+            months = {part.month for part in snapshot.parts if part.month >= min(months)}
+        near = overlaps(spans, start or end, end)
+        candidates = self.changes.read(snapshot.in_months(months)).where(near)
         matches = candidates.join(broadcast_if_small(keys), keys.columns, "left_semi")
         return self._present(matches).select(self.layout.schema.names)
 
@@ -92,15 +101,6 @@ def time_spans(
     return [(first - margin_seconds, last + margin_seconds) for first, last in zip(firsts, lasts)]
 
 
-def overlaps(spans: Sequence[tuple[int, int]], start: str, end: str | None = None) -> Column:
-    """Whether a row's time, or its period up to ``end``, meets a span. Parquet can skip by this."""
-    tests = [
-        f"{end or start} >= timestamp_seconds({first}) AND {start} < timestamp_seconds({last + 1})"
-        for first, last in spans
-    ]
-    return F.expr(" OR ".join(tests) or "false")
-
-
 @dataclass
 class LiveView(ABC):
     """A result stored at ``path`` and brought up to date after every batch of a stream.

@@ -9,7 +9,7 @@ from shoptally.functions import events
 from shoptally.functions.clock import floor_time, seconds_between
 from shoptally.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct_of
 from shoptally.sources.table import Batch, Layout
-from shoptally.streaming.live import LiveView, overlaps, time_spans
+from shoptally.streaming.live import LiveView, time_spans
 from shoptally.workspace import cached
 
 _SESSION_COUNTS = ("event_count", "order_events", "payment_events", "refund_events")
@@ -57,7 +57,8 @@ class UserSessions(LiveView):
     Spark's session windows either drop late rows or emit every session again in each batch.
     Here a batch is reduced to pieces, which are merged with the stored sessions of their users.
     A piece covers a slot as long as the gap, so it never spans two sessions, and the busiest
-    account has no more pieces than the clock has slots.
+    account has no more pieces than the clock has slots. Sessions are filed under their end, so
+    however long ago one began, a batch never reads a month before its own oldest event.
     """
 
     layout = Layout(
@@ -67,8 +68,8 @@ class UserSessions(LiveView):
             session_end=TIMESTAMP,
             **dict.fromkeys(_SESSION_COUNTS, LONG),
         ),
-        "session_start",
-        ("session_start", "user_id"),
+        "session_end",
+        ("session_end", "user_id"),
     )
 
     gap_seconds: int = 1800
@@ -83,8 +84,7 @@ class UserSessions(LiveView):
         with cached(self._pieces(rows)) as pieces:
             # A piece is shorter than the gap, so it reaches less than two gaps from its start.
             spans = time_spans(pieces, "session_start", margin_seconds=2 * self.gap_seconds)
-            near = overlaps(spans, "session_start", "session_end")
-            stored = self.table.lookup(pieces.select("user_id"), near)
+            stored = self.table.lookup(pieces.select("user_id"), spans, start="session_start")
             self.table.upsert(self._changes(pieces, stored), batch)
 
     def _pieces(self, rows: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ class UserSessions(LiveView):
         return pieces.drop("slot")
 
     def _changes(self, pieces: DataFrame, stored: DataFrame) -> DataFrame:
-        """The sessions that gain a piece, and removals for the stored ones that they absorb."""
+        """The sessions that gain a piece, and removals for the stored ones that they outlast."""
         members = pieces.withColumn("is_new", F.lit(True)).unionByName(
             stored.withColumn("is_new", F.lit(False))
         )
@@ -112,12 +112,13 @@ class UserSessions(LiveView):
         ).withColumn("session", F.count_if("is_first").over(in_order))
 
         session = Window.partitionBy("user_id", "session")
+        is_last = F.row_number().over(session.orderBy(F.desc("session_end"), "is_new")) == 1
         merged = numbered.withColumns(
             {
-                "session_end": F.max("session_end").over(session),
+                "session_start": F.min("session_start").over(session),
                 **{name: F.sum(name).over(session) for name in _SESSION_COUNTS},
                 "has_changed": F.max("is_new").over(session),
-                "is_removed": ~F.col("is_first"),
+                "is_removed": ~is_last,
             }
         )
-        return merged.where(F.col("has_changed") & (F.col("is_first") | ~F.col("is_new")))
+        return merged.where(F.col("has_changed") & ~(F.col("is_removed") & F.col("is_new")))

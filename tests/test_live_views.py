@@ -4,9 +4,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shoptally import schemas
+from shoptally.functions.clock import overlaps
+from shoptally.sources.table import MonthlyTable
 from shoptally.streaming.deduplicated import DeduplicatedMetrics
 from shoptally.streaming.kpis import ChannelKpiTable, RefundAlerts, SlidingWindowKpis
-from shoptally.streaming.live import overlaps, time_spans
+from shoptally.streaming.live import time_spans
 from shoptally.streaming.matching import OrderPaymentMatches
 from shoptally.streaming.runner import StreamSettings
 from shoptally.streaming.users import UserSessions, UserTotals
@@ -157,3 +159,26 @@ def test_a_lookup_skips_the_widest_gaps_between_a_batchs_times(spark):
     near = overlaps(time_spans(on_days(-50, -48, -20, 0), "event_time", max_spans=3), "event_time")
     passed = rows_of(on_days(-51, -50, -49, -48, -30, -20, -1, 0, 1).where(near), "event_time")
     assert passed == [(at(days=day),) for day in (-50, -49, -48, -20, 0)]
+
+
+@pytest.mark.parametrize(
+    ("view_type", "schema", "row_at"),
+    [
+        (UserSessions, schemas.ARCHIVE, lambda time: archived(event_time=time)),
+        (DeduplicatedMetrics, schemas.MESSAGES, lambda time: message(event(event_time=time))),
+        (ChannelKpiTable, schemas.LISTED_STATES, state),
+    ],
+)
+def test_a_batch_opens_no_earlier_month(spark, tmp_path, monkeypatch, view_type, schema, row_at):
+    view = Running(spark, tmp_path, view_type, schema)
+    view.after(row_at(at(days=-70)), row_at(at()))
+    read, months = MonthlyTable.read, set()
+
+    def noting_months(table, snapshot=None):
+        months.update(part.month for part in (snapshot or table.snapshot()).parts)
+        return read(table, snapshot)
+
+    monkeypatch.setattr(MonthlyTable, "read", noting_months)
+    view.feed.add([row_at(at(60))])
+    view.open().start(view.feed.stream, view.settings).awaitTermination()
+    assert months == {202603}
