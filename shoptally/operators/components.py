@@ -6,6 +6,7 @@ See Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptally.operators.joins import lookup
 from shoptally.workspace import materialize
 
 
@@ -17,7 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     In each pass every node picks its neighbour with the least hash and merges into that pick or
     the pick's own pick, whichever hashes lower. The second step folds a whole star at once. Fresh
     hashes shrink the graph by a constant factor per pass, so even a long chain takes a logarithmic
-    number of ever smaller passes. No node's neighbours are ever gathered in one place.
+    number of ever smaller passes. No node's neighbours are ever gathered in one place, and
+    the joins on a hub are broadcast or salted.
     """
     merges = []
     links = _both_ways(links)
@@ -28,7 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     components = merges.pop() if merges else links.toDF("node", "component")
     for merged in reversed(merges):
-        components = _renamed(merged, "component", components)
+        components = materialize(_renamed(merged, "component", components))
     return components
 
 
@@ -45,7 +47,7 @@ def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
 
     picks = links.groupBy("node").agg(F.min(ranked("neighbour"))["name"].alias("pick"))
     picks = materialize(picks)
-    onward = picks.join(picks.toDF("pick", "next_pick"), "pick")
+    onward = lookup(picks, picks.toDF("pick", "next_pick"), ["pick"])
     target = F.least(ranked("pick"), ranked("next_pick"))["name"]
     return onward.select("node", target.alias("component"))
 
@@ -53,5 +55,5 @@ def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
 def _renamed(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     """``rows`` with each node in ``column`` replaced by its component, if it has one."""
     names = components.toDF(column, "_new_name")
-    joined = rows.join(names, column, "left")
+    joined = lookup(rows, names, [column], "left")
     return joined.withColumn(column, F.coalesce("_new_name", column)).select(rows.columns)

@@ -20,12 +20,26 @@ def group_positions(commits: DataFrame, group_id: str) -> DataFrame:
     return broadcast_if_small(materialize(own))
 
 
+def collect_positions(group: DataFrame) -> dict[str, dict[int, int]]:
+    """A group's positions by topic and partition, of which there is one per topic partition."""
+    offsets: dict[str, dict[int, int]] = {}
+    for topic, partition, offset in group.select(*PARTITION_KEY, "committed_offset").collect():
+        offsets.setdefault(topic, {})[partition] = offset
+    return offsets
+
+
 def unread(messages: DataFrame, group: DataFrame) -> DataFrame:
-    """The messages at or past the group's positions, and all of a partition without one."""
-    position = F.col("committed_offset")
-    placed = messages.join(group, list(PARTITION_KEY), "left")
-    is_unread = position.isNull() | (F.col("msg_offset") >= position)
-    return placed.where(is_unread).select(messages.columns)
+    """The messages at or past the group's positions, and all of a partition without one.
+
+    The positions become literals, so a file scan skips what lies before them.
+    """
+    offsets = collect_positions(group)
+    is_unread = ~F.col("topic").isin(*offsets)
+    for topic, partitions in offsets.items():
+        tests = [f"partition_id = {p:d} AND msg_offset >= {o:d}" for p, o in partitions.items()]
+        is_new = F.expr(" OR ".join(tests)) | ~F.col("partition_id").isin(*partitions)
+        is_unread |= (F.col("topic") == topic) & is_new
+    return messages.where(is_unread)
 
 
 def consumed(messages: DataFrame, group: DataFrame) -> DataFrame:

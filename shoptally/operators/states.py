@@ -23,7 +23,7 @@ from shoptally.functions import events, payload, sketches
 from shoptally.functions.clock import MINUTE, floor_time
 from shoptally.operators.versions import latest_versions
 from shoptally.rules import MISSING_IDS, ORDER, REFUND, STANDARD_MONEY, MoneyRules
-from shoptally.session import SHUFFLE_PARTITIONS
+from shoptally.session import shuffle_partitions
 
 ORDERS = "unique_orders"
 USERS = "unique_users"
@@ -38,7 +38,8 @@ TOTAL_NAMES = {
     "refunded_order_count_state": "total_refunded_order_count",
 }
 
-_MIN_TASKS_TO_SALT = 256
+# With fewer tasks than this, all sketches of a key together are at most a few dozen MiB.
+_MIN_TASKS_TO_SALT = 32
 
 
 def event_state_columns(rules: MoneyRules = STANDARD_MONEY) -> dict[str, Column]:
@@ -82,7 +83,7 @@ def merge_states(
 ) -> DataFrame:
     """Fold states into one per key that can be merged again; by default all keys are kept.
 
-    Each task sends on sketches of bounded size. On a large cluster even those would swamp the one
+    Each task sends on sketches of bounded size. On a cluster even those would swamp the one
     task that merges a busy key, so there each key is first merged in several salted shares.
     """
     keys = key_columns(states) if keys is None else keys
@@ -111,9 +112,24 @@ def totals(states: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     keys = key_columns(states) if keys is None else keys
     if not is_listed(states):
         return finalize(merge_states(states, keys))
-    sums = [F.sum(name).alias(total_name(name)) for name in sum_columns(states)]
-    counts = [F.count_distinct(f"_ids.{kind}").alias(f"{kind}_count") for kind in id_kinds(states)]
-    return _unpacked(states).groupBy(*keys).agg(*sums, *counts)
+    # The lists are laid end to end, so that one row serves one id and no row is expanded.
+    kinds, sums = id_kinds(states), sum_columns(states)
+    lists = [F.coalesce(f"{kind}_state", F.array()) for kind in kinds]
+    rows = states.select("*", F.size(lists[0]).alias("_split")).select(
+        "*", F.posexplode_outer(F.concat(*lists)).alias("_position", "_id")
+    )
+    is_first = F.coalesce("_position", F.lit(0)) == 0
+    kind = (F.col("_position") >= F.col("_split")).cast("int").alias("_kind")
+    ids = rows.groupBy(*keys, kind, "_id").agg(
+        F.count("*"), *[F.sum(F.when(is_first, F.col(name))).alias(name) for name in sums]
+    )
+    return ids.groupBy(*keys).agg(
+        *[F.sum(name).alias(total_name(name)) for name in sums],
+        *[
+            F.count(F.when(F.col("_kind") == number, F.col("_id"))).alias(f"{name}_count")
+            for number, name in enumerate(kinds)
+        ],
+    )
 
 
 def without_ids(states: DataFrame, *kinds: str) -> DataFrame:
@@ -159,10 +175,10 @@ def total_name(sum_column: str) -> str:
 
 
 def _shares_per_key(states: DataFrame) -> int:
-    """1 for plain sums, which are tiny, and for a stream, which allows only one aggregation."""
+    """1 for plain sums, which are tiny, and for a stream, whose batches are bounded."""
     if states.isStreaming or not id_kinds(states):
         return 1
-    tasks = int(states.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    tasks = shuffle_partitions(states.sparkSession)
     return isqrt(tasks) if tasks >= _MIN_TASKS_TO_SALT else 1
 
 

@@ -6,7 +6,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptally.functions.clock import period_start, utc_date
+from shoptally.functions.clock import MINUTE, overlaps, period_start, utc_date
 from shoptally.functions.numbers import ratio
 from shoptally.operators.levels import level_totals
 from shoptally.operators.states import (
@@ -20,13 +20,12 @@ from shoptally.operators.states import (
 )
 from shoptally.rules import Corrections
 from shoptally.schemas import CHANNEL_KEY, FULL_KEY
+from shoptally.sources.table import MonthlyTable
 
 GRAINS = ("minute", "hour", "day", "month")
 _DIMENSIONS = FULL_KEY[1:]
 _DISTINCT_COUNTS = ("unique_orders_count", "unique_users_count")
-
-# Spark reserves memory in proportion to a top-k limit, so larger ones are first cut to size.
-_LARGE_LIMIT = 100_000
+_WIDENING = 16
 
 
 def channel_kpis(states: DataFrame, true_distinct: bool = False) -> DataFrame:
@@ -83,18 +82,38 @@ def unique_users_per_minute(states: DataFrame) -> DataFrame:
 def latest_unique_users(states: DataFrame, limit: int = 10) -> DataFrame:
     """Distinct users of the newest ``limit`` minutes that have data.
 
-    The minutes are found first, from the time column alone, so older ids are never unpacked.
+    The search goes back from the newest time in widening steps, each with a literal bound by which
+    the scan skips everything older.
     """
     if limit < 1:
         raise ValueError("limit must be at least 1")
-    minutes = states.select("time_window").distinct()
-    if limit > _LARGE_LIMIT:
-        limit = min(limit, minutes.count())
-    newest = minutes.orderBy(F.desc("time_window")).limit(limit)
-    recent = states.where(F.col("time_window") >= newest.agg(F.min("time_window")).scalar())
+    first, last = states.agg(*(F.unix_seconds(end("time_window")) for end in (F.min, F.max))).first()
+    recent, reach = states, limit * MINUTE * _WIDENING
+    while last is not None and last - reach > first:
+        within_reach = states.where(overlaps([(last - reach, last)], "time_window"))
+        if _minute_count(within_reach) >= limit:
+            recent = within_reach
+            break
+        reach *= _WIDENING
+    # Spark reserves memory in proportion to a top-k limit.
+    limit = min(limit, 1 if last is None else (last - first) // MINUTE + 1)
     return _newest_minutes_first(totals(without_ids(recent, ORDERS), ["time_window"])).limit(limit)
 
 
+def latest_stored_unique_users(metrics: MonthlyTable, limit: int = 10) -> DataFrame:
+    """The same from a stored table, of which only the newest months are listed."""
+    snapshot, months, found = metrics.snapshot(), [], 0
+    for month in sorted({part.month for part in snapshot.parts}, reverse=True):
+        if found < limit:
+            found += _minute_count(metrics.read(snapshot.in_months([month])))
+            months.append(month)
+    return latest_unique_users(metrics.read(snapshot.in_months(months)), limit)
+
+
+def _minute_count(states: DataFrame) -> int:
+    return states.select("time_window").distinct().count()
+
+
 def _newest_minutes_first(minutes: DataFrame) -> DataFrame:
     named = minutes.select(F.col("time_window").alias("minute_window"), "unique_users_count")
     return named.orderBy(F.desc("minute_window"))
@@ -140,15 +159,14 @@ def daily_subtotals(states: DataFrame) -> DataFrame:
 
 def distinct_shortfall(states: DataFrame) -> DataFrame:
     """The minutes and channels for which ``channel_kpis`` understates users or orders."""
-
-    def distinct_counts(channels: DataFrame, prefix: str) -> DataFrame:
-        counts = channels.select(*CHANNEL_KEY, *_DISTINCT_COUNTS)
-        return counts.toDF(*CHANNEL_KEY, f"{prefix}_orders", f"{prefix}_users")
-
-    viewed = distinct_counts(largest_per_channel(totals(states, FULL_KEY)), "view")
-    united = distinct_counts(totals(states, CHANNEL_KEY), "true")
-    return (
-        viewed.join(united, list(CHANNEL_KEY))
-        .where("true_users > view_users OR true_orders > view_orders")
-        .select(*CHANNEL_KEY, "view_users", "true_users", "view_orders", "true_orders")
-    )
+    own_type = F.when(F.col("is_viewed"), F.struct("event_source", "event_type"))
+    twice = states.withColumn("is_viewed", F.explode(F.lit([True, False])))
+    counted = totals(twice.withColumn("own_type", own_type), [*CHANNEL_KEY, "own_type"])
+    ways = {"view": F.col("own_type").isNotNull(), "true": F.col("own_type").isNull()}
+    counts = [
+        F.max(F.when(applies, F.col(f"unique_{ids}_count"))).alias(f"{way}_{ids}")
+        for ids in ("users", "orders")
+        for way, applies in ways.items()
+    ]
+    channels = counted.groupBy(*CHANNEL_KEY).agg(*counts)
+    return channels.where("true_users > view_users OR true_orders > view_orders")

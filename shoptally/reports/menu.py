@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from shoptally.operators.states import archive_states
+from shoptally.functions.clock import MINUTE, floor_time
 from shoptally.reports import (
     archive,
     audiences,
@@ -41,7 +41,9 @@ def _on_progress(report: Callable[[DataFrame], DataFrame]) -> StoreReport:
 
 def _day_to_date(store: Store) -> DataFrame:
     """Telling new users from returning ones takes their ids, which only the archive keeps."""
-    return series.day_to_date(archive_states(store.archive.read(), store.rules, deduplicate=False))
+    events, states = store.aligned_snapshots()
+    visits = store.archive.read(events).withColumn("time_window", floor_time("event_time", MINUTE))
+    return series.day_to_date(store.metrics.read(states), visits)
 
 
 def _reconcile(store: Store) -> DataFrame:

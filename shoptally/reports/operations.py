@@ -179,7 +179,11 @@ def takeover_summary(messages: DataFrame, inherited: DataFrame, progress: DataFr
     )
 
 
-def batch_latency(progress: DataFrame, target_seconds: float = LATENCY_TARGET) -> DataFrame:
+def batch_latency(
+    progress: DataFrame,
+    target_seconds: float = LATENCY_TARGET,
+    target_per_second: float = THROUGHPUT_TARGET,
+) -> DataFrame:
     """Per batch, the time from the broker to a queryable metric, and the rates since the start."""
     batches = progress.groupBy("writer", "batch_number").agg(
         F.sum("read_count").alias("message_count"),
@@ -201,4 +205,4 @@ def batch_latency(progress: DataFrame, target_seconds: float = LATENCY_TARGET) -
             "stored_per_second": F.try_divide(messages, seconds(began, "queryable_at")),
             "meets_latency_target": seconds("first_sent_at", "queryable_at") < target_seconds,
         }
-    )
+    ).withColumn("meets_throughput_target", F.col("stored_per_second") >= target_per_second)

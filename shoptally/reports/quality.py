@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptally.functions import events, payload
 from shoptally.functions.clock import DAY, HOUR, MINUTE, floor_time, seconds_between, utc_date
-from shoptally.operators.versions import current_events, latest_versions
+from shoptally.operators.versions import ARCHIVE_ORDER, current_events
 from shoptally.rules import (
     CHANNELS,
     LATENCY_TARGET,
@@ -64,25 +64,23 @@ def schema_drift(archive: DataFrame) -> DataFrame:
 def duplicate_inflation(archive: DataFrame, rules: MoneyRules = STANDARD_MONEY) -> DataFrame:
     """Per day and channel, how many rows and how much GMV are copies or outdated versions.
 
-    Rows meet their event's current version on a digest of the payload. With the digest in the
-    join key, and copies counted beforehand, no event makes a busy key.
+    Copies are folded in each task, so the ranking sees one row per event and content.
     """
-    digest = F.unhex(F.sha2(payload.TEXT, 256)).alias("digest")
     contents = (
-        events.with_money(archive.select("*", digest), rules)
-        .groupBy(*EVENT_KEY, "digest", "event_type", "dimension_channel")
-        .agg(F.count("*").alias("copies"), F.max("gmv").alias("gmv"))
-    )
-    with_id = archive.where(F.col("event_id").isNotNull())
-    current = latest_versions(with_id).select(
-        *EVENT_KEY, digest, F.struct("event_type", "dimension_channel").alias("current")
-    )
-    copies, is_same_text = F.col("copies"), F.col("current").isNotNull()
-    current_rows = (
-        F.when(F.col("event_id").isNull(), copies)
-        .when(F.col("current") == F.struct("event_type", "dimension_channel"), 1)
-        .otherwise(0)
+        archive.groupBy(*EVENT_KEY, payload.TEXT, "event_type", "dimension_channel")
+        .agg(F.count("*").alias("copies"), F.max(F.struct(*ARCHIVE_ORDER)).alias("version"))
+        .withColumn("own_key", F.when(F.col("event_id").isNull(), F.xxhash64("version")))
+    )
+    newest_first = Window.partitionBy(*EVENT_KEY, "own_key").orderBy(F.desc("version"))
+    copies, text = F.col("copies"), F.col(f"version.{payload.TEXT}")
+    is_newest = F.row_number().over(newest_first) == 1
+    ranked = events.with_money(contents, rules).withColumns(
+        {
+            "current": F.when(F.col("event_id").isNull(), copies).otherwise(is_newest.cast("int")),
+            "is_same_text": text == F.first(text).over(newest_first),
+        }
     )
+    current_rows, is_same_text = F.col("current"), F.col("is_same_text")
     other_rows = copies - current_rows
     sums = {
         "stored_rows": copies,
@@ -92,11 +90,8 @@ def duplicate_inflation(archive: DataFrame, rules: MoneyRules = STANDARD_MONEY)
         "stored_gmv": copies * F.col("gmv"),
         "current_gmv": F.when(current_rows > 0, current_rows * F.col("gmv")).otherwise(0.0),
     }
-    return (
-        contents.join(current, [*EVENT_KEY, "digest"], "left")
-        .groupBy(utc_date("event_time").alias("event_date"), "dimension_channel")
-        .agg(*[F.sum(value).alias(name) for name, value in sums.items()])
-    )
+    days = ranked.groupBy(utc_date("event_time").alias("event_date"), "dimension_channel")
+    return days.agg(*[F.sum(value).alias(name) for name, value in sums.items()])
 
 
 def reused_event_ids(archive: DataFrame) -> DataFrame:
@@ -173,18 +168,29 @@ def lateness_cutoff_losses(
     This tells how long to wait before closing a period, or what a watermark would cost. An event
     is as late as its first stored version, and is worth as much as its current one.
     """
-    has_id = F.col("event_id").isNotNull()
-    arrivals = archive.where(has_id).groupBy(*EVENT_KEY).agg(F.min("ingest_time").alias("arrival"))
-    current = events.with_money(latest_versions(payload.kept_only_for(archive, ORDER)), rules)
-    timed = (
-        current.where(has_id)
-        .join(arrivals, list(EVENT_KEY))
-        .unionByName(current.where(~has_id).withColumn("arrival", F.col("ingest_time")))
-        .withColumn("cutoff_seconds", F.explode(F.lit(sorted(set(cutoffs)))))
-    )
-    is_lost = seconds_between("event_time", "arrival") > F.col("cutoff_seconds")
-    return timed.groupBy("event_source", "cutoff_seconds").agg(
-        F.count_if(is_lost).alias("lost_events"),
-        (F.count_if(is_lost) / F.count("*")).alias("lost_event_share"),
-        F.sum(F.when(is_lost, F.col("gmv")).otherwise(0.0)).alias("lost_gmv"),
+    version, no_id = F.struct(*ARCHIVE_ORDER), F.col("event_id").isNull()
+    current = (
+        payload.kept_only_for(archive, ORDER)
+        .groupBy(*EVENT_KEY, F.when(no_id, version))
+        .agg(
+            F.max(version).alias("version"),
+            seconds_between("event_time", F.min("ingest_time")).alias("lateness"),
+            F.when(no_id, F.count("*")).otherwise(1).alias("events"),
+        )
+        .select("version.*", "lateness", "events")
     )
+
+    def losses(cutoff: int) -> Column:
+        def lost(amount: Column) -> Column:
+            return F.sum(F.when(F.col("lateness") > cutoff, amount).otherwise(0))
+
+        return F.struct(
+            F.lit(cutoff).alias("cutoff_seconds"),
+            lost(F.col("events")).alias("lost_events"),
+            (lost(F.col("events")) / F.sum("events")).alias("lost_event_share"),
+            lost(F.col("events") * F.col("gmv")).alias("lost_gmv"),
+        )
+
+    per_cutoff = F.array(*map(losses, sorted(set(cutoffs)))).alias("losses")
+    topics = events.with_money(current, rules).groupBy("event_source").agg(per_cutoff)
+    return topics.select("event_source", F.inline("losses"))

@@ -12,9 +12,11 @@ from shoptally.functions.numbers import HALF_CENT
 from shoptally.operators.running import with_running_total
 from shoptally.operators.states import require_listed
 from shoptally.schemas import CHANNEL_KEY
+from shoptally.session import shuffle_partitions
 from shoptally.workspace import materialize
 
 _HOURS_PER_DAY = DAY // HOUR
+_HOURS_PER_BLOCK = 30 * _HOURS_PER_DAY
 
 
 def hourly_totals(states: DataFrame) -> DataFrame:
@@ -30,42 +32,57 @@ def _minute_counts(states: DataFrame) -> DataFrame:
 
 
 def dense_hourly_series(states: DataFrame) -> DataFrame:
-    """Every hour of the table for every channel, with trailing totals and the day before."""
-    first, last = (F.unix_seconds(floor_time(end("time_window"), HOUR)) for end in (F.min, F.max))
+    """Every hour of the table for every channel, with trailing totals and the day before.
+
+    One stray date can stretch the series over centuries. So it is built in blocks, each in a task
+    of its own and with the day before it as a run-up.
+    """
+    first, last = (F.floor(F.unix_seconds(end("time_window")) / HOUR) for end in (F.min, F.max))
     span = states.agg(F.struct(first.alias("first"), last.alias("last"))).scalar()
-    every_hour = F.explode(F.sequence("span.first", "span.last", F.lit(HOUR)))
+    hours = F.sequence(
+        F.greatest(F.col("block") - _HOURS_PER_DAY, "span.first"),
+        F.least(F.col("block") + (_HOURS_PER_BLOCK - 1), "span.last"),
+    )
     grid = (
         states.select("dimension_channel")
         .distinct()
         .withColumn("span", span)
-        .select("dimension_channel", every_hour.alias("hour"))
-        .select("dimension_channel", F.timestamp_seconds("hour").alias("hour_start"))
-    )
-    filled = grid.join(hourly_totals(states), grid.columns, "left").withColumns(
-        {name: F.coalesce(name, F.lit(0)) for name in ("event_count", "gmv")}
+        .withColumn("block", F.explode(F.sequence("span.first", "span.last", F.lit(_HOURS_PER_BLOCK))))
+        .repartition(shuffle_partitions(states.sparkSession), "dimension_channel", "block")
+        .select("dimension_channel", "block", F.explode(hours).alias("hour"))
+        .withColumn("hour_start", F.timestamp_seconds(F.col("hour") * HOUR))
     )
-    in_order = Window.partitionBy("dimension_channel").orderBy("hour_start")
+    filled = grid.join(hourly_totals(states), ["dimension_channel", "hour_start"], "left")
+    in_order = Window.partitionBy("dimension_channel", "block").orderBy("hour")
     last_day = in_order.rowsBetween(1 - _HOURS_PER_DAY, 0)
+    trailing = {
+        "events_24h": F.sum("event_count").over(last_day),
+        "gmv_24h": F.sum("gmv").over(last_day),
+        "gmv_day_before": F.lag("gmv", _HOURS_PER_DAY).over(in_order),
+    }
     before = F.col("gmv_day_before")
-    return filled.withColumns(
-        {
-            "events_24h": F.sum("event_count").over(last_day),
-            "gmv_24h": F.sum("gmv").over(last_day),
-            "gmv_day_before": F.lag("gmv", _HOURS_PER_DAY).over(in_order),
-        }
-    ).withColumn("gmv_day_ratio", F.when(before > HALF_CENT, F.col("gmv") / before))
+    return (
+        filled.withColumns({name: F.coalesce(name, F.lit(0)) for name in ("event_count", "gmv")})
+        .withColumns(trailing)
+        .withColumn("gmv_day_ratio", F.when(before > HALF_CENT, F.col("gmv") / before))
+        .where(F.col("hour") >= F.col("block"))
+        .drop("block", "hour")
+    )
 
 
-def day_to_date(states: DataFrame) -> DataFrame:
-    """Running totals since midnight for each active minute and channel. Needs listed ids.
+def day_to_date(states: DataFrame, visits: DataFrame | None = None) -> DataFrame:
+    """Running totals since midnight for each active minute and channel.
 
     A user counts in the first minute that shows them, which makes the running distinct count a
-    plain running sum.
+    plain running sum. That takes their ids: either the states list them, or ``visits`` has a
+    ``user_id`` beside each minute and channel.
     """
-    require_listed(states)
+    if visits is None:
+        require_listed(states)
+        visits = states.withColumn("user_id", F.explode("unique_users_state"))
     day = utc_date("time_window")
     arrivals = (
-        states.select(*CHANNEL_KEY, F.explode("unique_users_state").alias("user_id"))
+        visits.select(*CHANNEL_KEY, "user_id")
         .where(F.col("user_id").isNotNull())
         .groupBy(day, "dimension_channel", "user_id")
         .agg(F.min("time_window").alias("time_window"))

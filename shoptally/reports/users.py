@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoptally.functions import events
 from shoptally.functions.clock import utc_date
 from shoptally.operators.components import connected_components
+from shoptally.operators.joins import lookup
 from shoptally.operators.versions import current_events, current_headers
 from shoptally.rules import ORDER, STANDARD_MONEY, MoneyRules
 from shoptally.workspace import materialize
@@ -83,7 +84,8 @@ def linked_groups(archive: DataFrame) -> DataFrame:
     orders = materialize(
         pairs.groupBy("order_id").agg(F.min("user_id").alias("owner"), F.count("*").alias("users"))
     )
-    links = pairs.join(orders.where(F.col("users") > 1), "order_id").select("user_id", "owner")
+    shared = orders.where(F.col("users") > 1)
+    links = lookup(pairs, shared, ["order_id"], matches="users").select("user_id", "owner")
     components = connected_components(links.toDF("node", "neighbour")).toDF("user_id", "component")
 
     owned = orders.select(F.col("owner").alias("user_id"), F.lit(1).alias("orders"))
@@ -100,4 +102,5 @@ def linked_groups(archive: DataFrame) -> DataFrame:
         F.count("*").alias("group_size"),
         F.sum("orders").alias("group_orders"),
     )
-    return members.join(materialize(groups), "component").drop("component", "orders")
+    named = lookup(members, materialize(groups), ["component"], matches="group_size")
+    return named.drop("component", "orders")

@@ -6,14 +6,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptally.cli import PLANS
+from shoptally.functions.clock import utc
 from shoptally.jobs.compaction import compact_archive
-from shoptally.operators.joins import broadcast_if_small
+from shoptally.jobs.rebuilding import backfill_metrics
+from shoptally.operators.joins import BROADCAST_SETTING, broadcast_if_small
 from shoptally.operators.messages import valid_events
+from shoptally.operators.offsets import group_positions, unread
 from shoptally.operators.versions import current_headers, latest_versions, newest_messages
 from shoptally.plans import dashboards, maintenance, monitoring
-from shoptally.reports import kpis
-from shoptally.session import overridden
+from shoptally.reports import kpis, series, users
+from shoptally.session import SHUFFLE_PARTITIONS, overridden
 from shoptally.sources.dataset import Dataset
+from tests.builders import archive_frame, archived, at, state, state_frame
 from tests.compare import assert_same_rows
 
 READING_PLANS = [
@@ -93,3 +97,63 @@ def test_only_a_side_that_measures_small_is_broadcast(spark, data, explain):
             for limit in (10**6, 10**3)
         )
     assert "BroadcastHashJoin" in small and "Broadcast" not in large
+
+
+@pytest.mark.parametrize(
+    "name", ["lateness_cutoff_losses", "duplicate_inflation_report", "view_distinct_shortfall"]
+)
+def test_audits_scan_their_table_once(spark, odd_dir, explain, name):
+    plan = explain(PLANS[name](spark, odd_dir))
+    assert plan.count("FileScan") == 1 and plan.count("Exchange") <= 3 and "Expand" not in plan
+
+
+def test_a_backfill_pushes_its_months_down_to_the_scan(store, data, explain, monkeypatch):
+    plans = []
+    monkeypatch.setattr(store.metrics, "replace", lambda _, rows: plans.append(explain(rows)))
+    backfill_metrics(store, [202603], data.archive())
+    assert re.search(r"PushedFilters: .*LessThan\(event_time,2026-04-01", plans[0])
+
+
+def test_the_newest_minutes_are_read_by_a_literal_time_from_the_newest_month(spark, store, explain):
+    minutes = [at(days=-70), at(days=-20), at(), at(60)]
+    store.metrics.append(state_frame(spark, map(state, minutes)))
+    newest = kpis.latest_stored_unique_users(store.metrics, limit=2)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(time_window,2026-03-31", explain(newest))
+    assert all("event_month=202603" in path for path in newest.inputFiles())
+    everything = kpis.latest_stored_unique_users(store.metrics, limit=9)
+    assert_same_rows(everything, [(minute, 1) for minute in minutes])
+
+
+def test_a_take_over_pushes_its_offsets_down_to_the_scan(data, explain):
+    plan = explain(unread(data.messages(), group_positions(data.commits(), "metrics-processor")))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(msg_offset", plan) and "Join" not in plan
+
+
+@pytest.fixture
+def largest_share(spark):
+    """The share of some rows that their fullest task holds, with no help from adaptive plans."""
+    settings = {
+        SHUFFLE_PARTITIONS: "16",
+        BROADCAST_SETTING: "0",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+
+    def share(rows):
+        tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+        return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks), len(tasks)
+
+    with overridden(spark, settings):
+        yield share
+
+
+def test_a_stray_old_state_spreads_its_series_over_all_tasks(spark, largest_share):
+    states = state_frame(spark, [state(utc("1970-01-01")), state()])
+    share, hours = largest_share(series.dense_hourly_series(states))
+    assert share < 0.15 and hours == at().timestamp() // 3600 + 1
+
+
+def test_a_giant_group_of_users_is_spread_over_all_tasks(spark, largest_share):
+    rows = [archived(event_id=str(number), user_id=str(number)) for number in range(4000)]
+    share, members = largest_share(users.linked_groups(archive_frame(spark, rows)))
+    assert share < 0.3 and members == 4000

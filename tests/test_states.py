@@ -44,8 +44,8 @@ def test_merging_some_states_beforehand_changes_no_report(listed, report):
     assert_same_rows(report(mixed), report(listed))
 
 
-def test_salted_merging_on_a_large_cluster_gives_the_same_totals(spark, listed, capsys):
-    with overridden(spark, {SHUFFLE_PARTITIONS: "400"}):
+def test_salted_merging_at_sparks_default_parallelism_gives_the_same_totals(spark, listed, capsys):
+    with overridden(spark, {SHUFFLE_PARTITIONS: "200"}):
         salted = merge_states(listed)
     salted.explain()
     assert "_share" in capsys.readouterr().out
