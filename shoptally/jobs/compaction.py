@@ -4,8 +4,9 @@ Compaction replaces only the parts that it has read, so the processor can keep a
 """
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptally.operators.states import merge_states
@@ -26,6 +27,14 @@ def compact_metrics(store: Store, months: Iterable[int] | None = None) -> None:
     store.metrics.compact(merge_states, months)
 
 
+def compact_store(store: Store, months: Sequence[int] | None = None) -> None:
+    """Compact all four tables. The quarantine and the progress log keep every row."""
+    compact_archive(store, months)
+    compact_metrics(store, months)
+    for table in (store.quarantine, store.progress):
+        table.compact(_rebalanced, months)
+
+
 def gather_recent(store: Store) -> None:
     """Fold the small writes of recent batches together, in all four tables.
 
@@ -35,7 +44,7 @@ def gather_recent(store: Store) -> None:
     store.archive.gather(latest_versions)
     store.metrics.gather(merge_states)
     for table in (store.quarantine, store.progress):
-        table.gather(lambda rows: rows.hint("rebalance"))
+        table.gather(_rebalanced)
 
 
 def gather_while_running(
@@ -47,3 +56,7 @@ def gather_while_running(
             gather()
         except ConflictError as conflict:
             log.info("gathering put off until after the next pause: %s", conflict)
+
+
+def _rebalanced(rows: DataFrame) -> DataFrame:
+    return rows.hint("rebalance")

@@ -1,26 +1,29 @@
 """A store's archive, metric table and KPI view under names in Spark's catalog, for SQL users."""
 
 import re
-from functools import partial
-from threading import Lock
+from collections import defaultdict
+from threading import RLock
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField
 
 from shoptally.functions.sketches import STATE_LG
 from shoptally.operators.states import ORDERS, USERS, sum_columns, total_name
-from shoptally.sources.store import Store
-from shoptally.sources.table import FOLDER_COLUMNS, MonthlyTable
+from shoptally.sources.table import FOLDER_COLUMNS, MonthlyTable, Part, Snapshot
+
+if TYPE_CHECKING:
+    from shoptally.sources.store import Store
 
 ARCHIVE_NAME = "raw_events"
 METRICS_NAME = "metrics_minutely"
 KPI_VIEW_NAME = "metrics_aggregated_minutely"
 
 _PATH_PROPERTY = "shoptally.path"
+_SWITCH_LOCK = RLock()
 
 # The SQL form of reports.kpis.channel_kpis, since a catalog can only keep a view as text.
 _KPI_VIEW = """
-{view} AS
 WITH per_id AS (
     SELECT *, coalesce(id_position, 0) = 0 AS is_head
     FROM {metrics}
@@ -59,78 +62,98 @@ theta_sketch_estimate(theta_union(
 class Catalog:
     """The relations of ``store`` in the catalog database ``database``.
 
-    The tables are external, so dropping them deletes no data. A catalog cannot swap several
-    partitions in one step: a query planned during a rewrite's brief switch may miss that month.
-    Reads through the store never do.
+    A catalog cannot swap several partitions in one step. So each stored table is an external table
+    ``<name>_parts``, which only ever gains partitions, behind a view ``<name>`` that selects the
+    live ones. Altering that view is one statement, so a query always sees one whole version.
     """
 
-    def __init__(self, store: Store, database: str):
+    def __init__(self, store: "Store", database: str):
         if not re.fullmatch(r"[A-Za-z]\w*", database, re.ASCII):
             raise ValueError(f"{database!r} is not a plain database name")
         self.store = store
         self.database = database
-        self._sql = store.spark.sql
-        self._tables = {ARCHIVE_NAME: store.archive, METRICS_NAME: store.metrics}
-        self._lock = Lock()
+        self._names = {store.archive: ARCHIVE_NAME, store.metrics: METRICS_NAME}
+        self._shown: dict[MonthlyTable, Snapshot] = {}
 
     def setup(self) -> None:
-        """Create whatever is missing, keep all data, and follow the store's changes from now on.
-
-        Run it again to pick up what other processes have written.
-        """
+        """Create whatever is missing and keep all data. From then on every writer updates it."""
         self.store.create()
         location = _literal(f"{self.store.root}/_database")
         self._sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {location}")
-        for name, table in self._tables.items():
-            self._create_table(name, table)
-            self._follow(name)
-            table.on_change = partial(self._follow, name)
-        self._sql(f"CREATE VIEW IF NOT EXISTS {self._view_definition()}")
+        for table in self._names:
+            self._create_parts_table(table)
+        self.store.record_database(self.database)
+        for table in self._names:
+            self.follow(table)
 
     def relation(self, name: str) -> DataFrame:
         return self.store.spark.table(self._name(name))
 
-    def _create_table(self, name: str, table: MonthlyTable) -> None:
+    def follow(self, table: MonthlyTable) -> None:
+        """Show a table's present version, if this session's catalog has the database at all.
+
+        Checking again after the switch corrects it if another process got ahead meanwhile.
+        """
+        with _SWITCH_LOCK:
+            if self._owns(table):
+                while (snapshot := table.snapshot()) != self._shown.get(table):
+                    self._switch(table, snapshot)
+                    self._shown[table] = snapshot
+
+    def _create_parts_table(self, table: MonthlyTable) -> None:
         columns = ", ".join(map(_column, [*table.snapshot().schema, *FOLDER_COLUMNS]))
         self._sql(
-            f"CREATE TABLE IF NOT EXISTS {self._name(name)} ({columns}) USING parquet"
+            f"CREATE TABLE IF NOT EXISTS {self._parts_name(table)} ({columns}) USING parquet"
             f" PARTITIONED BY ({', '.join(FOLDER_COLUMNS.names)}) LOCATION {_literal(table.path)}"
             f" TBLPROPERTIES ('{_PATH_PROPERTY}' = {_literal(table.path)})"
         )
-        known = self._sql(f"SHOW TBLPROPERTIES {self._name(name)} ('{_PATH_PROPERTY}')").first()
-        if known.value != table.path:
-            raise ValueError(f"{self._name(name)} exists and does not belong to this store")
-
-    def _follow(self, name: str) -> None:
-        """Bring a catalog table's columns and partitions into line with the stored table."""
-        alter = f"ALTER TABLE {self._name(name)}"
-        with self._lock:
-            snapshot = self._tables[name].snapshot()
-            known_columns = self.relation(name).columns
-            if added := [column for column in snapshot.schema if column.name not in known_columns]:
-                self._sql(f"{alter} ADD COLUMNS ({', '.join(map(_column, added))})")
-                self._sql(f"CREATE OR REPLACE VIEW {self._view_definition()}")
-            wanted = {part.folder for part in snapshot.parts}
-            known = {row[0] for row in self._sql(f"SHOW PARTITIONS {self._name(name)}").collect()}
-            if known - wanted:
-                self._sql(f"{alter} DROP IF EXISTS {', '.join(map(_partition, known - wanted))}")
-            if wanted - known:
-                self._sql(f"{alter} ADD IF NOT EXISTS {' '.join(map(_partition, wanted - known))}")
-
-    def _view_definition(self) -> str:
+        if not self._owns(table):
+            raise ValueError(f"{self._parts_name(table)} exists and does not belong to this store")
+
+    def _owns(self, table: MonthlyTable) -> bool:
+        name = self._parts_name(table)
+        if not self.store.spark.catalog.tableExists(name):
+            return False
+        recorded = f"SHOW TBLPROPERTIES {name} ('{_PATH_PROPERTY}')"
+        return table in self._shown or self._sql(recorded).first().value == table.path
+
+    def _switch(self, table: MonthlyTable, snapshot: Snapshot) -> None:
+        parts, before = self._parts_name(table), self._shown.get(table)
+        has_new_schema = not before or before.schema != snapshot.schema
+        if has_new_schema:
+            known = self.store.spark.table(parts).columns
+            if added := [column for column in snapshot.schema if column.name not in known]:
+                self._sql(f"ALTER TABLE {parts} ADD COLUMNS ({', '.join(map(_column, added))})")
+        if new := snapshot.parts - (before.parts if before else frozenset()):
+            self._sql(f"ALTER TABLE {parts} ADD IF NOT EXISTS {' '.join(map(_partition, new))}")
+        columns = ", ".join(f"`{name}`" for name in [*snapshot.schema.names, "event_month"])
+        self._set_view(self._names[table], f"SELECT {columns} FROM {parts} WHERE {_live(snapshot)}")
+        if has_new_schema and table is self.store.metrics:
+            self._set_view(KPI_VIEW_NAME, self._kpi_query())
+
+    def _set_view(self, name: str, query: str) -> None:
+        verb = "ALTER" if self.store.spark.catalog.tableExists(self._name(name)) else "CREATE"
+        self._sql(f"{verb} VIEW {self._name(name)} AS {query}")
+
+    def _kpi_query(self) -> str:
         sums = {name: total_name(name) for name in sum_columns(self.relation(METRICS_NAME))}
         counts = [
             _DISTINCT_COUNT.format(index=index, kind=kind, lg=STATE_LG)
             for index, kind in enumerate((ORDERS, USERS))
         ]
         return _KPI_VIEW.format(
-            view=self._name(KPI_VIEW_NAME),
             metrics=self._name(METRICS_NAME),
             state_sums=", ".join(f"sum(if(is_head, {s}, 0)) AS {t}" for s, t in sums.items()),
             distinct_counts=", ".join(counts),
             channel_sums=", ".join(f"sum({total}) AS {total}" for total in sums.values()),
         )
 
+    def _sql(self, statement: str) -> DataFrame:
+        return self.store.spark.sql(statement)
+
+    def _parts_name(self, table: MonthlyTable) -> str:
+        return self._name(f"{self._names[table]}_parts")
+
     def _name(self, relation: str) -> str:
         return f"{self.database}.{relation}"
 
@@ -147,6 +170,13 @@ def _column(column: StructField) -> str:
     return f"`{column.name}` {column.dataType.simpleString()}{default}"
 
 
-def _partition(folder: str) -> str:
-    pairs = (level.split("=") for level in folder.split("/"))
-    return f"PARTITION ({', '.join(f'{key} = {_literal(value)}' for key, value in pairs)})"
+def _partition(part: Part) -> str:
+    return f"PARTITION (write_id = {_literal(part.write_id)}, event_month = {part.month})"
+
+
+def _live(snapshot: Snapshot) -> str:
+    writes = defaultdict(list)
+    for part in sorted(snapshot.parts):
+        writes[part.month].append(_literal(part.write_id))
+    months = [f"event_month = {m} AND write_id IN ({', '.join(ids)})" for m, ids in writes.items()]
+    return " OR ".join(months) or "false"

@@ -2,6 +2,7 @@
 
 import os
 import re
+from collections.abc import Callable
 from contextlib import closing, suppress
 from pathlib import Path
 from threading import Lock
@@ -56,6 +57,19 @@ class Folder:
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def last_number(self, name_of: Callable[[int], str], known: int = 0) -> int:
+        """The end of an unbroken series of files after ``known``, found without listing them."""
+        step = 1
+        while self.has(name_of(known + step)):
+            known, step = known + step, 2 * step
+        while step := step // 2:
+            known += step * self.has(name_of(known + step))
+        return known
+
+    def discard(self, name: str) -> None:
+        """Delete a subfolder. Callers pass only names that they made up and wrote themselves."""
+        self._files.delete(self._child(name), True)
+
     def read_text(self, name: str) -> str:
         with closing(self._files.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()

@@ -13,7 +13,8 @@ from shoptally.extensions import Extension, extensions_of
 from shoptally.operators.states import event_states, merge_states
 from shoptally.operators.versions import IS_COMPACTED
 from shoptally.rules import STANDARD_MONEY, MoneyRules
-from shoptally.session import in_parallel
+from shoptally.session import PARQUET_SETTINGS, in_parallel, overridden
+from shoptally.sources.catalog import Catalog
 from shoptally.sources.files import Folder
 from shoptally.sources.table import Batch, ConflictError, Layout, MonthlyTable, Snapshot
 
@@ -28,6 +29,7 @@ PROGRESS_LAYOUT = Layout(schemas.PROGRESS, "queryable_at", ("writer", "batch_num
 INGEST_WRITER = "ingest"
 
 _RULES_FILE = "_rules.json"
+_DATABASES = "_databases"
 
 
 class Store:
@@ -51,6 +53,9 @@ class Store:
         self.metrics = MonthlyTable(spark, f"{self.root}/metrics_minutely", METRICS_LAYOUT)
         self.quarantine = MonthlyTable(spark, f"{self.root}/quarantine", QUARANTINE_LAYOUT)
         self.progress = MonthlyTable(spark, f"{self.root}/progress", PROGRESS_LAYOUT)
+        self._catalogs: dict[str, Catalog] = {}
+        for table in (self.archive, self.metrics):
+            table.on_change = partial(self._refresh_catalogs, table)
 
     @property
     def tables(self) -> tuple[MonthlyTable, ...]:
@@ -72,7 +77,12 @@ class Store:
         """Add exported rows to either table or both, as they are."""
         given = {self.archive: archive, self.metrics: states}
         loads = [partial(t.append, rows, batch) for t, rows in given.items() if rows is not None]
-        in_parallel(self.spark, loads)
+        with overridden(self.spark, PARQUET_SETTINGS):
+            in_parallel(self.spark, loads)
+
+    def record_database(self, database: str) -> None:
+        """Have every writer of this store, in any process, keep a catalog database current."""
+        self._folder.publish_text(f"{_DATABASES}/{database}", "")
 
     def extend(self, extension: Extension) -> None:
         """Add a dimension or measure without rewriting a state.
@@ -111,6 +121,10 @@ class Store:
                 raise ConflictError("the processor stopped between its writes; restart it first")
             time.sleep(0.1)
 
+    def _refresh_catalogs(self, table: MonthlyTable) -> None:
+        for database in self._folder.names(f"{_DATABASES}/[A-Za-z]*"):
+            self._catalogs.setdefault(database, Catalog(self, database)).follow(table)
+
     def _checked(self, rules: MoneyRules | None) -> MoneyRules:
         if not self._folder.has(_RULES_FILE):
             return rules or STANDARD_MONEY

@@ -7,7 +7,7 @@ the table::
     write_id=append-1f0c/event_month=202603/part-00000.parquet
 
 Readers see only what a manifest names, so a failed write leaves no trace and a rewrite disturbs
-no running query. Nothing is overwritten or deleted; ``retired_folders`` tells what may go.
+no running query. Nothing is overwritten; ``retired_folders`` tells what may go.
 """
 
 import json
@@ -95,6 +95,9 @@ class Snapshot:
     def holds(self, batch: Batch) -> bool:
         return self.last_batches.get(batch.writer, -1) >= batch.number
 
+    def after(self, batch: Batch | None) -> "Snapshot":
+        return replace(self, last_batches={**self.last_batches, **dict([batch] if batch else [])})
+
 
 class MonthlyTable:
     """A table at ``path``. It reads as empty until something is written."""
@@ -106,17 +109,23 @@ class MonthlyTable:
         self.on_change: Callable[[], None] | None = None
         self._folder = Folder(spark, path)
         self._seen = Snapshot(0, layout.schema)
+        # Every write of this object carries this mark, by which it knows the folders it has made.
+        self._own_mark = uuid4().hex[:16]
 
     def snapshot(self) -> Snapshot:
-        """The table as it is now. Manifests are listed only if another writer has added one."""
-        seen, has = self._seen, self._folder.has
-        if has(_manifest_name(seen.version)) and not has(_manifest_name(seen.version + 1)):
-            return seen
-        newest = self._folder.last_name(f"{_MANIFESTS}/*.json")
-        if newest:
-            self._seen = seen = _from_manifest(self._folder.read_text(f"{_MANIFESTS}/{newest}"))
+        """The table as it is now. Manifests are listed only after the oldest have been deleted."""
+        seen, folder = self._seen, self._folder
+        version = folder.last_number(_manifest_name, seen.version)
+        if not folder.has(_manifest_name(version)):
+            newest = folder.last_name(f"{_MANIFESTS}/*.json")
+            version = int(newest.removesuffix(".json")) if newest else version
+        if version != seen.version:
+            self._seen = seen = self.snapshot_at(version)
         return seen
 
+    def snapshot_at(self, version: int) -> Snapshot:
+        return _from_manifest(self._folder.read_text(_manifest_name(version)))
+
     def read(self, snapshot: Snapshot | None = None, with_month: bool = False) -> DataFrame:
         """The rows of a snapshot, by default the present one."""
         snapshot = snapshot or self.snapshot()
@@ -164,7 +173,9 @@ class MonthlyTable:
 
         self._commit(reserved)
 
-    def replace(self, old: Snapshot, rows: DataFrame, kind: str = "replace") -> Snapshot:
+    def replace(
+        self, old: Snapshot, rows: DataFrame, kind: str = "replace", batch: Batch | None = None
+    ) -> Snapshot:
         """Put ``rows`` in place of ``old``, a snapshot of whole months. Later appends stay."""
         self.reserve(old)
         staged = self.stage(rows, kind)
@@ -172,7 +183,7 @@ class MonthlyTable:
         def swapped(now: Snapshot) -> Snapshot:
             newer = now.in_months(part.month for part in staged.parts).parts - old.parts
             self._require(old.parts <= now.parts and all(part.kind != "replace" for part in newer))
-            return replace(now, parts=now.parts - old.parts | staged.parts)
+            return replace(now.after(batch), parts=now.parts - old.parts | staged.parts)
 
         self._commit(swapped)
         return staged
@@ -204,7 +215,7 @@ class MonthlyTable:
         live batch to one task.
         """
         now = self.snapshot()
-        write_id = f"{kind}-{uuid4().hex}"
+        write_id = f"{kind}-{uuid4().hex[:16]}{self._own_mark}"
         target = f"{self.path}/write_id={write_id}"
         arranged = (
             _conformed(rows, now.schema)
@@ -221,12 +232,8 @@ class MonthlyTable:
         def extended(now: Snapshot) -> Snapshot | None:
             if batch and now.holds(batch):
                 return None
-            return replace(
-                now,
-                parts=now.parts | staged.parts,
-                fresh=now.fresh | staged.parts,
-                last_batches={**now.last_batches, **dict([batch] if batch else [])},
-            )
+            parts, fresh = now.parts | staged.parts, now.fresh | staged.parts
+            return replace(now.after(batch), parts=parts, fresh=fresh)
 
         return staged if self._commit(extended) else staged.in_months([])
 
@@ -235,9 +242,17 @@ class MonthlyTable:
 
         One that stays on this list for longer than any query or write takes can be deleted.
         """
-        names = self._folder.names("write_id=*")
+        return [f"{self.path}/{part.folder}" for part in self._retired("*")]
+
+    def discard_own_retired(self) -> None:
+        """Delete the retired folders that this very object wrote. It must not be writing now."""
+        for part in self._retired(f"*{self._own_mark}"):
+            self._folder.discard(part.folder)
+
+    def _retired(self, write_ids: str) -> list[Part]:
+        names = self._folder.names(f"write_id={write_ids}")
         written = {part for name in names for part in self._parts_of(name.partition("=")[2])}
-        return [f"{self.path}/{part.folder}" for part in sorted(written - self.snapshot().parts)]
+        return sorted(written - self.snapshot().parts)
 
     @cached_property
     def _month(self) -> Column:

@@ -35,10 +35,28 @@ def test_the_sql_view_follows_the_store_and_equals_the_dataframe_view(spark, cat
     assert_same_rows(spark.sql(f"SELECT * FROM {catalog.database}.{KPI_VIEW_NAME}"), expected)
 
 
-def test_setting_up_again_picks_up_what_others_wrote(spark, catalog):
+def test_a_reader_sees_what_other_writers_add_without_a_new_setup(spark, catalog):
+    reader, name = spark.newSession(), f"{catalog.database}.{METRICS_NAME}"
+    assert reader.table(name).count() == 0
     Store(spark, catalog.store.root).metrics.append(state_frame(spark, [state(), state()]))
+    assert reader.table(name).count() == 2
     catalog.setup()
-    assert catalog.relation(METRICS_NAME).count() == 2
+    assert reader.table(name).count() == 2
+
+
+def test_the_view_is_whole_between_any_two_statements_of_a_compaction(spark, catalog, monkeypatch):
+    catalog.store.metrics.append(state_frame(spark, [state(), state(events=4)]))
+    planned_before, run_statement, seen = catalog.relation(KPI_VIEW_NAME), Catalog._sql, []
+
+    def run_and_look(self, statement):
+        result = run_statement(self, statement)
+        seen.append(rows_of(catalog.relation(KPI_VIEW_NAME), "total_events_count"))
+        return result
+
+    monkeypatch.setattr(Catalog, "_sql", run_and_look)
+    compact_metrics(catalog.store)
+    assert len(seen) >= 2 and all(rows == [(5,)] for rows in seen)
+    assert rows_of(planned_before, "total_events_count") == [(5,)]
 
 
 def test_added_columns_reach_the_table_and_the_view(spark, catalog):

@@ -146,3 +146,14 @@ def test_gathering_reads_only_new_rows_and_compaction_only_changed_months(spark,
 def test_rows_of_another_type_are_refused(spark, table):
     with pytest.raises(TypeError, match="is_deleted:smallint"):
         table.append(events(spark, "a").withColumn("is_deleted", F.lit("no")))
+
+
+def test_opening_a_table_lists_no_manifests_unless_old_ones_were_deleted(table, monkeypatch):
+    for number in range(21):
+        table.publish(table.snapshot().in_months([]), Batch("writer", number))
+    with monkeypatch.context() as patch:
+        patch.setattr(Folder, "last_name", None)
+        assert reopened(table).snapshot().version == 21
+    for manifest in sorted(Path(table.path, "_manifests").glob("*.json"))[:10]:
+        manifest.unlink()
+    assert reopened(table).snapshot().version == 21
