@@ -3,6 +3,7 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 from inspect import getmembers, isfunction
 
@@ -12,15 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptally import schemas
 from shoptally.extensions import Dimension, Measure
 from shoptally.functions.clock import TimeRange, utc
-from shoptally.jobs import backup, compaction, merging, rebuilding
+from shoptally.jobs import backup, compaction, erasure, merging, rebuilding, recovery
 from shoptally.operators.messages import encode_records
-from shoptally.operators.offsets import group_positions, unread
+from shoptally.operators.offsets import group_positions
 from shoptally.plans import analysis, dashboards, ingestion, live, maintenance, monitoring
-from shoptally.reports.kpis import latest_unique_users
+from shoptally.reports.kpis import latest_stored_unique_users
 from shoptally.reports.menu import STORE_REPORTS
-from shoptally.rules import GMV_SOURCES, PROCESSOR_GROUP, MoneyRules
+from shoptally.rules import GMV_SOURCES, ORDER_TOPIC, PAYMENT_TOPIC, PROCESSOR_GROUP, MoneyRules
 from shoptally.session import build_session
-from shoptally.sources.brokers import open_broker
+from shoptally.sources.brokers import BATCH_SIZE, FolderBroker, KafkaBroker, open_broker
 from shoptally.sources.catalog import Catalog
 from shoptally.sources.dataset import Dataset
 from shoptally.sources.store import Store
@@ -47,6 +48,7 @@ _ARGUMENTS = {
     "end": {"type": utc, "help": "first event time after the range"},
     "name": {"help": "name of the new column"},
     "field": {"help": "payload field to fill it from, such as data.items_count"},
+    "users": {"help": "text file with one user id per line"},
     "statement": {"help": "Spark SQL"},
     "report": {"choices": STORE_REPORTS, "metavar": "report", "help": "one of %(choices)s"},
     "view": {"choices": LIVE_VIEWS, "metavar": "view", "help": "one of %(choices)s"},
@@ -60,7 +62,10 @@ _ARGUMENTS = {
     "--limit": {"type": int, "default": 10, "help": "number of minutes (default: %(default)s)"},
     "--checkpoint": {"help": "folder for the read position (default: inside the output)"},
     "--interval": {"type": float, "default": 1.0, "help": "seconds between batches"},
-    "--batch-size": {"type": int, "help": "most Kafka messages, or files per topic, in a batch"},
+    "--batch-size": {"type": int, "default": BATCH_SIZE, "help": "most messages in a batch"},
+    "--order-topic": {"default": ORDER_TOPIC, "help": "default: %(default)s"},
+    "--payment-topic": {"default": PAYMENT_TOPIC, "help": "default: %(default)s"},
+    "--partitions": {"type": int, "default": 1, "help": "Kafka partitions, if some lack a commit"},
     "--catch-up": {"action": "store_true", "help": "stop when all present messages are read"},
     "--take-over": {"metavar": "COMMITS", "help": "skip what this Parquet commit log has read"},
     "--group": {"default": PROCESSOR_GROUP, "help": "consumer group to take over from"},
@@ -69,6 +74,8 @@ _ARGUMENTS = {
     "--output": {"help": "write the whole result to this new Parquet folder instead"},
 }
 _STREAM_OPTIONS = ("--checkpoint", "--interval", "--batch-size", "--catch-up", "--gather-every")
+_TAKE_OVER_OPTIONS = ("--take-over", "--group", "--partitions")
+_TOPIC_OPTIONS = ("--order-topic", "--payment-topic")
 _MONEY_OPTIONS = ("--all-sources", "--nested-amounts")
 _RESULT_OPTIONS = ("--rows", "--output")
 
@@ -78,7 +85,7 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
 def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
     def register(action: Command) -> Command:
-        _COMMANDS[name] = action, arguments
+        _COMMANDS[name] = action, arguments + (_TOPIC_OPTIONS if "topics" in arguments else ())
         return action
 
     return register
@@ -97,6 +104,10 @@ def _store_to_fill(spark: SparkSession, args: Namespace) -> Store:
     return store
 
 
+def _broker(spark: SparkSession, args: Namespace) -> KafkaBroker | FolderBroker:
+    return open_broker(spark, args.topics, (args.order_topic, args.payment_topic))
+
+
 def _money_rules(args: Namespace) -> MoneyRules:
     return MoneyRules(None if args.all_sources else GMV_SOURCES, args.nested_amounts)
 
@@ -124,17 +135,19 @@ def _import(spark: SparkSession, args: Namespace) -> None:
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Send typed records to their topics as JSON."""
     records = spark.read.schema(schemas.PRODUCER_RECORDS).parquet(args.records)
-    open_broker(spark, args.topics).publish(encode_records(records))
+    _broker(spark, args).publish(encode_records(records, args.order_topic, args.payment_topic))
 
 
-@_command("ingest", "store", "topics", *_STREAM_OPTIONS, "--take-over", "--group")
+@_command("ingest", "store", "topics", *_STREAM_OPTIONS, *_TAKE_OVER_OPTIONS)
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Run the processor, gathering its small files in the background."""
-    store = _store_to_fill(spark, args)
-    messages = open_broker(spark, args.topics).stream(args.batch_size)
+    store, broker, group = _store_to_fill(spark, args), _broker(spark, args), None
     if args.take_over:
         commits = spark.read.schema(schemas.OFFSET_COMMITS).parquet(args.take_over)
-        messages = unread(messages, group_positions(commits, args.group))
+        group = group_positions(commits, args.group)
+    if isinstance(broker, KafkaBroker):
+        broker = replace(broker, partitions=args.partitions)
+    messages = broker.stream(args.batch_size, group)
     stream = Processor(store).start(messages, _stream_settings(args, store.root))
     gather = partial(compaction.gather_recent, store)
     compaction.gather_while_running(gather, stream, args.gather_every)
@@ -143,7 +156,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 @_command("ingest-once", "store", "topics", "label")
 def _ingest_once(spark: SparkSession, args: Namespace) -> None:
     """Process everything in the topics as one batch."""
-    messages = open_broker(spark, args.topics).read()
+    messages = _broker(spark, args).read()
     Processor(_store_to_fill(spark, args)).run_once(messages, args.label)
 
 
@@ -152,8 +165,8 @@ def _live(spark: SparkSession, args: Namespace) -> None:
     """Keep a live table current."""
     view_type, feed = LIVE_VIEWS[args.view]
     view = view_type(spark, args.folder, _money_rules(args))
-    messages = open_broker(spark, args.topics).stream(args.batch_size)
-    stream = view.start(feed(messages), _stream_settings(args, args.folder))
+    messages = _broker(spark, args).stream(args.batch_size)
+    stream = view.start(feed(messages, view.rules), _stream_settings(args, args.folder))
     compaction.gather_while_running(view.gather, stream, args.gather_every)
 
 
@@ -180,7 +193,7 @@ def _report(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("unique-users", "store", "--limit", *_RESULT_OPTIONS)
 def _unique_users(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the distinct users of the newest minutes."""
-    return latest_unique_users(_store(spark, args).metrics.read(), args.limit)
+    return latest_stored_unique_users(_store(spark, args).metrics, args.limit)
 
 
 @_command("sql", "store", "statement", "--database", *_RESULT_OPTIONS)
@@ -193,10 +206,22 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @_command("compact", "store", "--months")
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Remove outdated event versions and merge metric states."""
-    store = _store(spark, args)
-    compaction.compact_archive(store, args.months)
-    compaction.compact_metrics(store, args.months)
+    """Remove outdated event versions, merge metric states and join small files."""
+    compaction.compact_store(_store(spark, args), args.months)
+
+
+@_command("recover", "store")
+def _recover(spark: SparkSession, args: Namespace) -> None:
+    """Repair the quarantined messages that can be, and move them into both tables."""
+    recovery.recover_quarantine(_store(spark, args))
+
+
+@_command("erase", "store", "users")
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Remove users from both tables, and list the retired folders that must still be deleted."""
+    users = spark.read.text(args.users).where("value != ''").toDF("user_id")
+    for folder in erasure.erase_users(_store(spark, args), users):
+        print(f"retired {folder}")
 
 
 @_command("backfill", "store", "months")
@@ -214,21 +239,21 @@ def _repair(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("reprocess", "store", "topics", "start", "end")
 def _reprocess(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a range of event time in both tables from the topics."""
-    messages = open_broker(spark, args.topics).read()
+    messages = _broker(spark, args).read()
     rebuilding.reprocess_range(_store(spark, args), messages, TimeRange(args.start, args.end))
 
 
 @_command("upsert", "store", "topics", "label")
 def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Merge the topics into the archive only."""
-    messages = open_broker(spark, args.topics).read()
+    messages = _broker(spark, args).read()
     merging.upsert_into_archive(_store_to_fill(spark, args), messages, args.label)
 
 
 @_command("merge", "store", "topics", "label")
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Add the topics to the metrics only."""
-    messages = open_broker(spark, args.topics).read()
+    messages = _broker(spark, args).read()
     merging.merge_into_metrics(_store_to_fill(spark, args), messages, args.label)
 
 

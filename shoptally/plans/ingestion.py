@@ -1,26 +1,32 @@
 """Getting events in: setup, publishing, cleansing and the processor."""
 
+from datetime import datetime
 from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptally.functions.clock import HOUR, MINUTE, floor_time, month_key
+from shoptally.functions.clock import HOUR, MINUTE, floor_time, month_key, utc
 from shoptally.operators import messages
 from shoptally.operators.offsets import group_positions, unread
 from shoptally.operators.states import archive_states, totals
 from shoptally.plans.stores import catch_up_settings, new_store
 from shoptally.reports import operations
+from shoptally.reports.kpis import unique_users_per_minute
 from shoptally.reports.reconciliation import side_by_side
 from shoptally.rules import PROCESSOR_GROUP
 from shoptally.schemas import FULL_KEY
 from shoptally.sources.brokers import FolderBroker
 from shoptally.sources.catalog import ARCHIVE_NAME, KPI_VIEW_NAME, METRICS_NAME, Catalog
-from shoptally.sources.dataset import Dataset, spread
-from shoptally.streaming.drills import load_drill, restart_drill
+from shoptally.sources.dataset import Dataset
+from shoptally.sources.store import Store
+from shoptally.streaming.drills import SEND_RATE, load_drill, restart_drill
 from shoptally.streaming.processor import Processor
-from shoptally.workspace import new_folder
+from shoptally.workspace import materialize, new_folder
+
+SHOP_TOPICS = ("shop_orders", "shop_payments")
+SECOND_WAVE = utc("2026-04-06 12:00:30")
 
 
 def _new_catalog(spark: SparkSession) -> Catalog:
@@ -65,7 +71,7 @@ def publish_events_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleanse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid message as a typed event, with UTC times, normalised ids and its payload."""
-    return messages.valid_events(spread(Dataset(spark, data_dir).messages())).select(
+    return messages.valid_events(Dataset(spark, data_dir).messages()).select(
         "event_source",
         "partition_id",
         "msg_offset",
@@ -84,7 +90,7 @@ def cleanse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every invalid message with its position, reason and original bytes."""
     store = new_store(spark)
-    decoded = messages.decode(spread(Dataset(spark, data_dir).messages()))
+    decoded = messages.decode(Dataset(spark, data_dir).messages())
     store.quarantine.append(messages.rejected(decoded))
     return store.quarantine.read()
 
@@ -92,7 +98,7 @@ def quarantine_rejected_messages(spark: SparkSession, data_dir: str) -> DataFram
 def topics_to_channel_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole system as one batch: from the topics through both tables to the SQL KPI view."""
     catalog = _new_catalog(spark)
-    Processor(catalog.store).run_once(spread(Dataset(spark, data_dir).messages()), label="topics")
+    Processor(catalog.store).run_once(Dataset(spark, data_dir).messages(), label="topics")
     return catalog.relation(KPI_VIEW_NAME)
 
 
@@ -143,8 +149,48 @@ def ingest_progress_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.progress_by_topic(store.progress.read())
 
 
-def stream_end_to_end_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send all messages to a running processor and time each batch from send to queryable."""
-    store = new_store(spark)
-    load_drill(store, Dataset(spark, data_dir).messages(), catch_up_settings(store).checkpoint)
+def stream_end_to_end_latency(
+    spark: SparkSession, data_dir: str, rate: float = SEND_RATE
+) -> DataFrame:
+    """Send all messages to a running processor and time each batch from send to queryable.
+
+    They are sent at ``rate`` per second, however many there are. Each batch says whether it met
+    the latency target, and whether the run so far has met the throughput target.
+    """
+    store, recorded = new_store(spark), Dataset(spark, data_dir).messages()
+    load_drill(store, recorded, catch_up_settings(store).checkpoint, rate)
     return operations.batch_latency(store.progress.read()).drop("writer")
+
+
+def watch_live_ingest_in_sql(
+    spark: SparkSession, data_dir: str, second_wave: datetime = SECOND_WAVE
+) -> DataFrame:
+    """Publish and ingest records in two waves, and read the tables by name after each.
+
+    The processor opens the store by its path and restarts between the waves. The reader is set up
+    once, before anything is published, and never refreshes.
+    """
+    reader, records = _new_catalog(spark), Dataset(spark, data_dir).producer_records()
+    broker = FolderBroker(spark, new_folder(spark, "topics"), SHOP_TOPICS)
+    is_early = (F.col("event_time") < F.lit(second_wave)).eqNullSafe(True)
+    readings = []
+    for wave, is_due in enumerate((is_early, ~is_early), start=1):
+        broker.publish(messages.encode_records(records.where(is_due), *SHOP_TOPICS))
+        store = Store(spark, reader.store.root)
+        commits = operations.progress_as_commits(store.progress.read())
+        stream = broker.stream(group=group_positions(commits, PROCESSOR_GROUP))
+        Processor(store).start(stream, catch_up_settings(store)).awaitTermination()
+        readings.append(materialize(_minutes_seen(reader).select(F.lit(wave).alias("wave"), "*")))
+    return reduce(DataFrame.unionByName, readings)
+
+
+def _minutes_seen(reader: Catalog) -> DataFrame:
+    rows = [F.count_if(F.col("event_source") == name).alias(f"{name}_rows") for name in SHOP_TOPICS]
+    minute = floor_time("event_time", MINUTE).alias("time_window")
+    archived = reader.relation(ARCHIVE_NAME).groupBy(minute).agg(*rows)
+    sums = [F.sum(n).alias(n) for n in ("total_events_count", "total_gmv_sum", "total_refund_sum")]
+    viewed = reader.relation(KPI_VIEW_NAME).groupBy("time_window").agg(*sums)
+    users = unique_users_per_minute(reader.relation(METRICS_NAME))
+    return archived.join(viewed, "time_window", "full").join(
+        users.withColumnRenamed("minute_window", "time_window"), "time_window", "full"
+    )

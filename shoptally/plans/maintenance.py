@@ -2,20 +2,22 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptally.extensions import Dimension, Extension, Measure
-from shoptally.functions.clock import HOUR, TimeRange, floor_time, utc
-from shoptally.jobs import backup, compaction, merging, rebuilding
+from shoptally.functions.clock import HOUR, MINUTE, TimeRange, floor_time, utc
+from shoptally.jobs import backup, compaction, erasure, merging, rebuilding, recovery
 from shoptally.operators.states import finalize, totals, without_ids
 from shoptally.plans.stores import catch_up_settings, new_store
 from shoptally.reports.kpis import channel_kpis
-from shoptally.schemas import CHANNEL_KEY
-from shoptally.sources.dataset import Dataset, spread
+from shoptally.schemas import CHANNEL_KEY, FULL_KEY
+from shoptally.sources.dataset import Dataset
 from shoptally.sources.store import Store
 from shoptally.streaming.drills import compaction_drill
+from shoptally.streaming.processor import Processor
 from shoptally.workspace import new_folder
 
 # Defaults. The exported tables were filled with the messages that arrived before HANDOVER.
@@ -25,6 +27,7 @@ REPROCESSED_RANGE = TimeRange(utc("2026-04-02 12:00"), HANDOVER)
 MONTH_END_RANGE = TimeRange(utc("2026-03-31 23:00"), utc("2026-04-01 01:00"))
 REGION = Dimension("region", field="region", default="N/A")
 SHIPPING = Measure("shipping", field="shipping_fee")
+ERASED_USERS = ("48524", "48835")
 
 
 def compact_archive_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +60,7 @@ def upsert_messages_into_archive(spark: SparkSession, data_dir: str) -> DataFram
     """Merge the topics into the archive: add new events, apply newer versions, skip stale ones."""
     data = Dataset(spark, data_dir)
     store = new_store(spark, archive=data.archive())
-    merging.upsert_into_archive(store, spread(data.messages()), label="topics")
+    merging.upsert_into_archive(store, data.messages(), label="topics")
     return store.archive.read()
 
 
@@ -68,7 +71,7 @@ def merge_late_events_into_metrics(
     data = Dataset(spark, data_dir)
     store = new_store(spark, states=data.states())
     earlier = store.metrics.read()
-    arrivals = _arrived_since(spread(data.messages()), since)
+    arrivals = _arrived_since(data.messages(), since)
     added = merging.merge_into_metrics(store, arrivals, label="late")
     old = earlier.selectExpr("0L AS added_state", "*")
     new = store.metrics.read(added).selectExpr("total_events_state AS added_state", "*")
@@ -113,7 +116,7 @@ def reprocess_range_from_topics(
     """Rewrite a time range of both tables from the topics, and show their hourly totals."""
     data = Dataset(spark, data_dir)
     store = new_store(spark, data.archive(), data.states())
-    rebuilding.reprocess_range(store, spread(data.messages()), times)
+    rebuilding.reprocess_range(store, data.messages(), times)
     return _hourly_contents(store, "dimension_channel")
 
 
@@ -134,6 +137,45 @@ def archive_range_read(
     return rows.select("event_month", *rows.drop("event_month").columns)
 
 
+def recover_quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest both topics, retry the quarantine, and show per topic and hour what is where."""
+    store, stream = new_store(spark), Dataset(spark, data_dir).message_stream()
+    Processor(store).start(stream, catch_up_settings(store)).awaitTermination()
+    recovered = recovery.recover_quarantine(store)
+
+    def hourly(rows: DataFrame, topic: str, time: str, *states: str) -> DataFrame:
+        keyed = rows.withColumns({"topic": F.col(topic), "hour_start": floor_time(time, HOUR)})
+        return keyed.selectExpr("topic", "hour_start", *states)
+
+    sums = ("total_events_state", "total_gmv_state", "refund_sum_state")
+    tables = [
+        hourly(store.archive.read(), "event_source", "event_time", "1 AS archived_state"),
+        hourly(store.archive.read(recovered), "event_source", "event_time", "1 AS recovered_state"),
+        hourly(store.quarantine.read(), "topic", "broker_time", "1 AS quarantined_state"),
+        hourly(store.metrics.read(), "event_source", "time_window", *sums),
+    ]
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    names = {f"{name}_sum": f"{name}_rows" for name in ("archived", "recovered", "quarantined")}
+    return totals(together).fillna(0).withColumnsRenamed(names)
+
+
+def erase_users_from_store(
+    spark: SparkSession, data_dir: str, user_ids: Sequence[str] = ERASED_USERS
+) -> DataFrame:
+    """Remove some users' events, rebuild the states that counted them, and show every key."""
+    data = Dataset(spark, data_dir)
+    store = new_store(spark, data.archive(), data.states())
+    listed = F.explode(F.lit(list(user_ids)).cast("array<string>")).alias("user_id")
+    erasure.erase_users(store, spark.range(1, numPartitions=1).select(listed))
+    archived = (
+        store.archive.read()
+        .withColumn("time_window", floor_time("event_time", MINUTE))
+        .groupBy(*FULL_KEY)
+        .agg(F.count("*").alias("archived_rows"))
+    )
+    return archived.join(totals(store.metrics.read()), list(FULL_KEY), "full").fillna(0)
+
+
 def _arrived_since(messages: DataFrame, since: datetime) -> DataFrame:
     return messages.where(F.col("broker_time") >= F.lit(since))
 
@@ -142,7 +184,7 @@ def _extended_states(spark: SparkSession, data_dir: str, extension: Extension) -
     data = Dataset(spark, data_dir)
     store = new_store(spark, states=data.states())
     store.extend(extension)
-    arrivals = _arrived_since(spread(data.messages()), HANDOVER)
+    arrivals = _arrived_since(data.messages(), HANDOVER)
     merging.merge_into_metrics(store, arrivals, label="late")
     return store.metrics.read()
 

@@ -16,14 +16,18 @@ from pyspark.sql.types import StructType
 
 from shoptally import schemas
 from shoptally.functions.clock import utc_now
+from shoptally.operators.offsets import collect_positions, unread
 from shoptally.rules import TOPICS
 from shoptally.sources.files import Folder
 
+BATCH_SIZE = 5_000
+
 # Spark's code for the oldest offset that Kafka still holds.
 _EARLIEST_OFFSET = -2
 
 # monotonically_increasing_id() keeps a row's index within its task in the low 33 bits.
-_ROW_INDEX_MASK = 2**33 - 1
+_OFFSETS_PER_PUBLICATION = 2**33
+_MESSAGES_PER_FILE = 500
 
 _FILE_SCHEMA = StructType([column for column in schemas.MESSAGES if column.name != "topic"])
 
@@ -34,12 +38,15 @@ class KafkaBroker:
 
     Attributes:
         options: passed to the connector, such as ``startingOffsets`` or ``kafka.*`` settings.
+        partitions: how many each topic has. Needed only to take over from a group that never
+            committed on the last of them.
     """
 
     spark: SparkSession
     servers: str
     topics: Sequence[str] = TOPICS
     options: Mapping[str, str] = field(default_factory=dict)
+    partitions: int = 1
 
     def read_options(self, batch_size: int | None = None) -> dict[str, str]:
         """``minPartitions`` splits a busy topic partition over several tasks."""
@@ -54,9 +61,16 @@ class KafkaBroker:
     def read(self) -> DataFrame:
         return from_kafka(self.spark.read.format("kafka").options(**self.read_options()).load())
 
-    def stream(self, batch_size: int | None = None) -> DataFrame:
-        """The messages as a stream, at most ``batch_size`` of them per batch."""
+    def stream_options(self, batch_size: int, group: DataFrame | None) -> dict[str, str]:
         options = {"startingOffsets": "earliest", **self.read_options(batch_size)}
+        if group is not None:
+            counts = dict.fromkeys(self.topics, self.partitions)
+            options["startingOffsets"] = starting_offsets(group, counts)
+        return options
+
+    def stream(self, batch_size: int = BATCH_SIZE, group: DataFrame | None = None) -> DataFrame:
+        """The messages from a ``group``'s positions on, at most ``batch_size`` per batch."""
+        options = self.stream_options(batch_size, group)
         return from_kafka(self.spark.readStream.format("kafka").options(**options).load())
 
     def publish(self, messages: DataFrame) -> None:
@@ -82,12 +96,11 @@ def starting_offsets(group: DataFrame, partition_counts: Mapping[str, int]) -> s
 
     A partition without a position starts at its oldest message.
     """
-    offsets = {
-        topic: dict.fromkeys(range(count), _EARLIEST_OFFSET)
-        for topic, count in partition_counts.items()
-    }
-    for position in group.where(F.col("topic").isin(*offsets)).collect():
-        offsets[position.topic][position.partition_id] = position.committed_offset
+    committed, offsets = collect_positions(group), {}
+    for topic, count in partition_counts.items():
+        known = committed.get(topic, {})
+        partitions = range(max(count, max(known, default=0) + 1))
+        offsets[topic] = {number: known.get(number, _EARLIEST_OFFSET) for number in partitions}
     return json.dumps(offsets)
 
 
@@ -108,18 +121,25 @@ class FolderBroker:
         """All messages. A missing topic is an error, so that a wrong path cannot pass as empty."""
         return self._all_topics(self.spark.read)
 
-    def stream(self, batch_size: int | None = None) -> DataFrame:
-        """The messages as a stream, at most ``batch_size`` files per topic and batch."""
+    def stream(self, batch_size: int = BATCH_SIZE, group: DataFrame | None = None) -> DataFrame:
+        """The messages from a ``group``'s positions on, at most ``batch_size`` per batch."""
+        least = _MESSAGES_PER_FILE * len(self.topics)
+        if batch_size < least:
+            raise ValueError(f"a batch takes whole files, so it needs room for {least} messages")
         self.create()
-        limit = {"maxFilesPerTrigger": batch_size} if batch_size else {}
-        return self._all_topics(self.spark.readStream.options(**limit))
+        reader = self.spark.readStream.option("maxFilesPerTrigger", batch_size // least)
+        messages = self._all_topics(reader)
+        return messages if group is None else unread(messages, group)
 
     def publish(self, messages: DataFrame) -> None:
-        """Append messages. Each task fills one partition, past every offset used so far."""
+        """Append messages. Each call claims a new range of offsets, and each task a partition."""
         self.create()
-        last_offset = self.read().agg(F.max("msg_offset")).first()[0]
-        first_offset = 0 if last_offset is None else last_offset + 1
-        row_index = F.monotonically_increasing_id().bitwiseAND(_ROW_INDEX_MASK)
+        folder, claim = Folder(self.spark, self.root), "_publications/{}".format
+        number = folder.last_number(claim) + 1
+        while not folder.publish_text(claim(number), ""):
+            number += 1
+        first_offset = number * _OFFSETS_PER_PUBLICATION
+        row_index = F.monotonically_increasing_id() % _OFFSETS_PER_PUBLICATION
         placed = messages.select(
             "topic",
             F.spark_partition_id().cast("long").alias("partition_id"),
@@ -127,7 +147,8 @@ class FolderBroker:
             F.lit(utc_now()).alias("broker_time"),
             "msg_value",
         )
-        placed.write.mode("append").partitionBy("topic").parquet(self.root)
+        writer = placed.write.option("maxRecordsPerFile", _MESSAGES_PER_FILE)
+        writer.mode("append").partitionBy("topic").parquet(self.root)
 
     def _path(self, topic: str) -> str:
         return f"{self.root}/topic={topic}"
@@ -140,9 +161,11 @@ class FolderBroker:
         return reduce(DataFrame.unionByName, map(one_topic, self.topics))
 
 
-def open_broker(spark: SparkSession, address: str) -> KafkaBroker | FolderBroker:
+def open_broker(
+    spark: SparkSession, address: str, topics: Sequence[str] = TOPICS
+) -> KafkaBroker | FolderBroker:
     """The broker at ``kafka://servers?option=value&...``, or else in the folder ``address``."""
-    url = urlsplit(address)
+    url, topics = urlsplit(address), tuple(dict.fromkeys(topics))
     if url.scheme == "kafka":
-        return KafkaBroker(spark, url.netloc, options=dict(parse_qsl(url.query)))
-    return FolderBroker(spark, address)
+        return KafkaBroker(spark, url.netloc, topics, dict(parse_qsl(url.query)))
+    return FolderBroker(spark, address, topics)

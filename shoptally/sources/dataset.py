@@ -20,16 +20,22 @@ TABLE_SCHEMAS = {
     "producer_records": schemas.PRODUCER_RECORDS,
 }
 
-REPLAY_BATCHES = 3
-_MIN_ROWS_PER_TASK = 2_500
+BATCH_ROWS_PER_CORE = 5_000
+MIN_BATCHES = 3
+_ROWS_PER_FILE = 2_500
 
 
 class Dataset:
-    """The tables in ``folder``, each a Parquet file or folder named ``<table>.parquet``."""
+    """The tables in ``folder``, each a Parquet file or folder named ``<table>.parquet``.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``batch_rows`` bounds the batches of a replay, by default to 5,000 for each core. A larger table
+    takes more batches, not larger ones.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, batch_rows: int | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.batch_rows = batch_rows or BATCH_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
 
     def messages(self) -> DataFrame:
         """All messages of both topics."""
@@ -47,59 +53,45 @@ class Dataset:
     def producer_records(self) -> DataFrame:
         return self.table("producer_records")
 
-    def message_stream(self, batches: int = REPLAY_BATCHES) -> DataFrame:
-        streams = [partial(self.stream, topic, batches) for topic in TOPICS]
+    def message_stream(self) -> DataFrame:
+        """Both topics as one stream. They share a batch equally."""
+        rows = max(self.batch_rows // len(TOPICS), 1)
+        streams = [partial(self.stream, topic, rows) for topic in TOPICS]
         return reduce(DataFrame.unionByName, in_parallel(self.spark, streams))
 
-    def archive_stream(self, batches: int = REPLAY_BATCHES) -> DataFrame:
-        return self.stream("raw_events", batches)
+    def archive_stream(self) -> DataFrame:
+        return self.stream("raw_events", self.batch_rows)
 
-    def state_stream(self, batches: int = REPLAY_BATCHES) -> DataFrame:
-        return self.stream("metrics_minutely", batches)
+    def state_stream(self) -> DataFrame:
+        return self.stream("metrics_minutely", self.batch_rows)
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._path(name))
 
-    def stream(self, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-        """The whole table as a stream of about ``batches`` batches.
+    def stream(self, name: str, batch_rows: int) -> DataFrame:
+        """The whole table in batches of at most ``batch_rows``, and in several however small it is.
 
-        A file stream advances by whole files. A table with enough of them is read where it lies;
-        any other is first copied into more.
+        A file stream advances by whole files. A table is read where it lies unless it is one file or
+        has one of more than a batch, in which case it is first copied into smaller ones.
         """
-        schema, path = TABLE_SCHEMAS[name], self._path(name)
-        file_count = len(self.table(name).inputFiles())
-        if file_count < max(batches, 2):
-            path = split_into_files(self.table(name), batches)
-            file_count = len(self.spark.read.schema(schema).parquet(path).inputFiles())
-        files_per_batch = max(ceil(file_count / batches), 1)
-        reader = self.spark.readStream.schema(schema)
+        table, path = self.table(name), self._path(name)
+        per_file = table.groupBy("_metadata.file_path").count()
+        total, largest = (n or 1 for n in per_file.agg(F.sum("count"), F.max("count")).first())
+        wanted = min(batch_rows, ceil(total / MIN_BATCHES))
+        files_per_batch = wanted // largest
+        if not files_per_batch or largest == total:
+            files_per_batch = ceil(wanted / _ROWS_PER_FILE)
+            rows_per_file = min(ceil(wanted / files_per_batch), batch_rows // files_per_batch)
+            path = split_into_files(table, rows_per_file)
+        reader = self.spark.readStream.schema(table.schema)
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Share out the rows of a few files among the cores before costly work on each, if need be.
-
-    A Parquet row group is read by one task, so a small export can leave most cores idle. A table
-    with a file per core, or whose tasks are already even, is not shuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) >= cores:
-        return rows
-    per_task = rows.groupBy(F.spark_partition_id()).count()
-    total, largest = per_task.agg(F.sum("count"), F.max("count")).first()
-    tasks = min((total or 0) // _MIN_ROWS_PER_TASK, cores)
-    return rows.repartition(tasks) if tasks and largest > 2 * total / tasks else rows
-
-
-def split_into_files(rows: DataFrame, batches: int) -> str:
-    """Copy rows, in their order, into a new folder with up to one file per core for each batch."""
-    spark = rows.sparkSession
-    rows_per_batch = max(rows.count() / batches, 1)
-    cores = spark.sparkContext.defaultParallelism
-    files_per_batch = min(ceil(rows_per_batch / _MIN_ROWS_PER_TASK), cores)
-    folder = new_folder(spark, "replay")
-    rows.write.option("maxRecordsPerFile", ceil(rows_per_batch / files_per_batch)).parquet(folder)
+def split_into_files(rows: DataFrame, rows_per_file: int) -> str:
+    """Copy rows, in their order, into a new folder of files that hold at most so many."""
+    folder = new_folder(rows.sparkSession, "replay")
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     return folder

@@ -1,7 +1,9 @@
 """Rehearsals that show whether an installation keeps its promises on real traffic."""
 
 import time
+from collections.abc import Callable
 from math import ceil
+from threading import Lock
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shoptally import schemas
 from shoptally.jobs import compaction
-from shoptally.rules import THROUGHPUT_TARGET
+from shoptally.rules import LATENCY_TARGET, THROUGHPUT_TARGET
 from shoptally.sources.dataset import split_into_files
 from shoptally.sources.files import Folder
 from shoptally.sources.store import Store
@@ -18,6 +20,7 @@ from shoptally.streaming.processor import Processor
 from shoptally.streaming.runner import StreamSettings
 from shoptally.workspace import new_folder
 
+SEND_RATE = 10 * THROUGHPUT_TARGET
 _SENDS_PER_SECOND = 4
 
 
@@ -36,46 +39,64 @@ class _FailingProcessor(Processor):
         super().publish(table, staged, batch)
 
 
+class _InterruptedProcessor(Processor):
+    """Lets something else happen once, between a batch's archive write and its metric write."""
+
+    def __init__(self, store: Store, interruption: Callable[[], None]):
+        super().__init__(store)
+        self._pending = [interruption]
+
+    def publish(self, table: MonthlyTable, staged: Snapshot, batch: Batch) -> None:
+        if table is self.store.metrics and self._pending:
+            self._pending.pop()()
+        super().publish(table, staged, batch)
+
+
 def restart_drill(
-    store: Store, messages: DataFrame, checkpoint: str, failing_batch: int = 1
-) -> bool:
+    store: Store, messages: DataFrame, checkpoint: str, failing_batch: int = 0
+) -> None:
     """Ingest a stream with one failure between the two writes, a restart, and an idle start.
 
-    The store must end up as after an undisturbed run. Returns whether the stream was long enough
-    to reach the failure.
+    The store must end up as after an undisturbed run. The first batch from ``failing_batch`` on
+    that has a valid event fails, and it is an error if events were stored without that happening.
     """
-    settings = StreamSettings(checkpoint)
+    settings, before = StreamSettings(checkpoint), store.metrics.snapshot().last_batches
     failing = _FailingProcessor(store, failing_batch)
     try:
         failing.start(messages, settings).awaitTermination()
     except StreamingQueryException:
         if not failing.has_failed:
             raise
+    if not failing.has_failed and store.metrics.snapshot().last_batches != before:
+        raise RuntimeError("the stream ended before the failure, so nothing was rehearsed")
     for _ in ("restart", "idle start"):
         Processor(store).start(messages, settings).awaitTermination()
-    return failing.has_failed
 
 
 def compaction_drill(
     store: Store, messages: DataFrame, checkpoint: str, pause_seconds: float = 1
-) -> None:
+) -> int:
     """Ingest a stream while the tables are folded in the background and a dashboard reads them.
 
     Each dashboard query is planned before a fold and run after it. It must count exactly the
-    events of the batches published by then. Both tables are compacted in full at the end.
+    events of the batches published by then. One fold is placed in the middle of a batch, so that
+    even the shortest stream meets one. Both tables are compacted in full at the end. Returns the
+    number of folds, and raises if events were stored without any.
     """
 
     def events_in(snapshot: Snapshot) -> int:
         return store.metrics.read(snapshot).agg(F.sum("total_events_state")).first()[0] or 0
 
     def fold_under_a_reader() -> None:
-        snapshot = store.metrics.snapshot()
-        compaction.gather_recent(store)
-        readings.append((snapshot, events_in(snapshot)))
+        with folding:
+            snapshot = store.metrics.snapshot()
+            compaction.gather_recent(store)
+            readings.append((snapshot, events_in(snapshot)))
 
-    start = store.metrics.snapshot()
+    start, folding = store.metrics.snapshot(), Lock()
     readings: list[tuple[Snapshot, int]] = []
-    stream = Processor(store).start(messages, StreamSettings(checkpoint))
+    processor = _InterruptedProcessor(store, fold_under_a_reader)
+    stream = processor.start(messages, StreamSettings(checkpoint))
     try:
         compaction.gather_while_running(fold_under_a_reader, stream, pause_seconds)
     finally:
@@ -87,32 +108,30 @@ def compaction_drill(
     log = store.progress.read().where(F.col("writer").endswith(stream.id))
     batches = log.groupBy("writer", "batch_number").sum("accepted_count").collect()
     added = {Batch(*name): count for *name, count in batches if not start.holds(Batch(*name))}
+    if any(added.values()) and not readings:
+        raise RuntimeError("the stream ended before any fold, so nothing was rehearsed")
     for snapshot, seen in readings:
         expected = stored_before + sum(n for batch, n in added.items() if snapshot.holds(batch))
         if seen != expected:
             raise RuntimeError(f"a dashboard counted {seen} events instead of {expected}")
+    return len(readings)
 
 
-def load_drill(
-    store: Store,
-    messages: DataFrame,
-    checkpoint: str,
-    duration_seconds: float = 5,
-    min_rate: float = 2 * THROUGHPUT_TARGET,
-) -> None:
-    """Send recorded messages at a steady rate to a running processor.
+def load_drill(store: Store, messages: DataFrame, checkpoint: str, rate: float = SEND_RATE) -> None:
+    """Send all recorded messages to a running processor, ``rate`` of them per second.
 
-    All of them are sent within ``duration_seconds``, or sooner if that would be below ``min_rate``
-    per second. As with a broker, ``broker_time`` is the moment of sending, so the store's progress
-    log shows the end-to-end latency.
+    More messages make a longer drill, never a harder one. As with a broker, ``broker_time`` is the
+    moment of sending, so the store's progress log shows the end-to-end latency.
     """
+    if rate <= 0:
+        raise ValueError("rate must be positive")
     spark, topic_folder = store.spark, new_folder(store.spark, "load-drill")
-    seconds = min(duration_seconds, messages.count() / min_rate)
-    sends = max(ceil(seconds * _SENDS_PER_SECOND), 1)
-    unsent, sent = Folder(spark, split_into_files(messages, sends)), Folder(spark, topic_folder)
+    seconds, per_send = messages.count() / rate, ceil(rate / _SENDS_PER_SECOND)
+    unsent, sent = Folder(spark, split_into_files(messages, per_send)), Folder(spark, topic_folder)
     sent.create()
 
-    arriving = spark.readStream.schema(schemas.MESSAGES).parquet(topic_folder)
+    reader = spark.readStream.option("maxFilesPerTrigger", LATENCY_TARGET * _SENDS_PER_SECOND)
+    arriving = reader.schema(schemas.MESSAGES).parquet(topic_folder)
     stamped = arriving.withColumn("broker_time", F.col("_metadata.file_modification_time"))
     stream = Processor(store).start(stamped, StreamSettings(checkpoint, interval_seconds=0.1))
     try:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptally.operators.messages import archive_rows, valid_events
 from shoptally.operators.states import event_states
-from shoptally.rules import STANDARD_MONEY, MoneyRules
+from shoptally.rules import MoneyRules
 from shoptally.streaming.deduplicated import DeduplicatedMetrics
 from shoptally.streaming.kpis import ChannelKpiTable, RefundAlerts, SlidingWindowKpis
 from shoptally.streaming.live import LiveView
@@ -15,19 +15,19 @@ from shoptally.streaming.matching import OrderPaymentMatches
 from shoptally.streaming.users import UserSessions, UserTotals
 
 
-def _as_messages(messages: DataFrame, rules: MoneyRules = STANDARD_MONEY) -> DataFrame:
+def _as_messages(messages: DataFrame, rules: MoneyRules) -> DataFrame:
     return messages
 
 
-def _as_archive_rows(messages: DataFrame, rules: MoneyRules = STANDARD_MONEY) -> DataFrame:
+def _as_archive_rows(messages: DataFrame, rules: MoneyRules) -> DataFrame:
     return archive_rows(valid_events(messages, rules), F.col("broker_time"))
 
 
-def _as_states(messages: DataFrame, rules: MoneyRules = STANDARD_MONEY) -> DataFrame:
+def _as_states(messages: DataFrame, rules: MoneyRules) -> DataFrame:
     return event_states(valid_events(messages, rules), rules)
 
 
-LIVE_VIEWS: dict[str, tuple[type[LiveView], Callable[..., DataFrame]]] = {
+LIVE_VIEWS: dict[str, tuple[type[LiveView], Callable[[DataFrame, MoneyRules], DataFrame]]] = {
     "deduplicated-metrics": (DeduplicatedMetrics, _as_messages),
     "order-payments": (OrderPaymentMatches, _as_messages),
     "channel-kpis": (ChannelKpiTable, _as_states),

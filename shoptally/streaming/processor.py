@@ -18,7 +18,7 @@ from shoptally.functions.clock import utc_now
 from shoptally.operators.messages import REJECT_REASONS, accepted, archive_rows, decode, rejected
 from shoptally.operators.states import event_state_columns, merge_states
 from shoptally.schemas import LISTED_STATES, PARTITION_KEY, PROGRESS
-from shoptally.session import in_parallel
+from shoptally.session import PARQUET_SETTINGS, in_parallel, overridden
 from shoptally.sources.store import INGEST_WRITER, Store
 from shoptally.sources.table import Batch, MonthlyTable, Snapshot
 from shoptally.streaming.runner import StreamSettings, start_stream
@@ -26,7 +26,8 @@ from shoptally.workspace import cached
 
 log = logging.getLogger(__name__)
 
-_MESSAGES_PER_WRITE_TASK = 20_000
+_BYTES_PER_WRITE_TASK = 8 * 1024 * 1024
+_BYTES_PER_MESSAGE = 100
 
 
 class Processor:
@@ -78,7 +79,8 @@ class Processor:
             started = time.monotonic()
             outputs = self._outputs(rows, [*LISTED_STATES.names, *extra], topics)
             writes = [partial(table.stage, output) for table, output in outputs.items()]
-            staged = dict(zip(outputs, in_parallel(store.spark, writes)))
+            with overridden(rows.sparkSession, PARQUET_SETTINGS):
+                staged = dict(zip(outputs, in_parallel(store.spark, writes)))
         for table, files in staged.items():
             self.publish(table, files, batch)
         self._log_progress(batch, topics, staged.get(store.metrics), time.monotonic() - started)
@@ -89,7 +91,7 @@ class Processor:
         """What each table gains, if anything. A small batch is one task, and needs no shuffle."""
         read_count = sum(topic["read_count"] for topic in topics)
         accepted_count = sum(topic["accepted_count"] for topic in topics)
-        rows = rows.coalesce(ceil(read_count / _MESSAGES_PER_WRITE_TASK))
+        rows = rows.coalesce(ceil(sum(topic["bytes"] for topic in topics) / _BYTES_PER_WRITE_TASK))
         store, events, outputs = self.store, accepted(rows), {}
         if accepted_count < read_count:
             outputs[store.quarantine] = rejected(rows)
@@ -102,6 +104,8 @@ class Processor:
         self, batch: Batch, topics: list[dict], states: Snapshot | None, write_seconds: float
     ) -> None:
         store, queryable_at = self.store, self.clock()
+        # An Observation would spare this read, but in Spark 4.1 it leaves the session unable to
+        # send a fitted MLlib model to the executors.
         state_rows = {}
         if states:
             state_rows = dict(store.metrics.read(states).groupBy("event_source").count().collect())
@@ -136,7 +140,9 @@ class Processor:
 def _topic_counts(decoded: DataFrame) -> DataFrame:
     """One row per topic: how its messages fared, and how far each partition was read."""
     reason = F.col("reason")
+    size = F.coalesce(F.octet_length(payload.TEXT), F.octet_length("msg_value"), F.lit(0))
     counters = {
+        "bytes": F.sum(size + _BYTES_PER_MESSAGE),
         "read_count": F.count("*"),
         "accepted_count": F.count_if(reason.isNull()),
         **{f"{name}_count": F.count_if(reason == name) for name in REJECT_REASONS},

@@ -7,9 +7,12 @@ import pytest
 
 from shoptally.cli import PLANS, main
 from shoptally.reports.menu import STORE_REPORTS
+from shoptally.rules import STANDARD_MONEY
+from shoptally.sources.brokers import FolderBroker
 from shoptally.sources.dataset import Dataset
 from shoptally.sources.store import Store
 from shoptally.streaming.menu import LIVE_VIEWS
+from tests.builders import event, message_frame, numbered
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -75,10 +78,31 @@ def test_a_live_table_fed_from_the_topics_equals_the_view(run, topics, tmp_path)
     )
 
 
+def test_a_live_table_follows_the_given_topics_and_money_rules(spark, run, tmp_path):
+    sent = numbered([event(source="Till")], topic="sales")
+    FolderBroker(spark, str(tmp_path / "topics"), ["sales"]).publish(message_frame(spark, sent))
+    options = ("--catch-up", "--all-sources", "--order-topic", "sales")
+    run("live", "channel-kpis", tmp_path / "topics", tmp_path / "live", *options)
+    shown = run("show-live", "channel-kpis", tmp_path / "live", result=True)
+    assert rows_of(shown, "total_gmv_sum") == [(10.0,)]
+
+
+def test_compaction_covers_all_tables_and_changes_no_running_total(spark, run, tmp_path):
+    sent = message_frame(spark, numbered([event(), event(), None]))
+    FolderBroker(spark, str(tmp_path / "topics")).publish(sent)
+    run("ingest-once", tmp_path / "store", tmp_path / "topics", "all")
+    run("compact", tmp_path / "store")
+    store = Store(spark, str(tmp_path / "store"))
+    assert not any(table.snapshot().uncompacted_months() for table in store.tables)
+    running = STORE_REPORTS["day-to-date"](store)
+    assert rows_of(running, "events_to_date", "gmv_to_date", "users_to_date") == [(2, 20.0, 1)]
+
+
 def test_every_live_table_accepts_its_feed(spark, odd_dir, tmp_path):
     messages = Dataset(spark, odd_dir).messages()
     for name, (view_type, feed) in LIVE_VIEWS.items():
-        assert not view_type(spark, str(tmp_path / name)).transform(feed(messages)).isEmpty()
+        rows = feed(messages, STANDARD_MONEY)
+        assert not view_type(spark, str(tmp_path / name)).transform(rows).isEmpty()
 
 
 def test_every_report_runs_on_a_store(spark, run, topics, tmp_path):

@@ -10,7 +10,7 @@ from shoptally.reports import operations
 from shoptally.rules import MoneyRules
 from shoptally.sources.store import Store
 from shoptally.sources.table import ConflictError
-from shoptally.streaming.drills import restart_drill
+from shoptally.streaming.drills import compaction_drill, restart_drill
 from shoptally.streaming.processor import Processor
 from shoptally.streaming.runner import StreamSettings
 from tests.builders import ABSENT, Feed, at, commit, event, frame, message, message_frame, numbered
@@ -78,8 +78,20 @@ def test_a_batch_that_fails_half_way_is_completed_by_its_retry(spark, store, fee
 def test_the_restart_drill_really_fails(store, feed):
     feed.add(FIRST)
     feed.add(SECOND)
-    assert restart_drill(store, feed.stream, f"{store.root}/checkpoint")
+    restart_drill(store, feed.stream, f"{store.root}/checkpoint", failing_batch=1)
     assert minutes(store) == [(at(days=-400), 1, 1), (at(), 3, 2)]
+    assert store.metrics.retired_folders()
+
+
+def test_a_restart_drill_that_never_reaches_its_failure_is_an_error(store, feed):
+    feed.add(FIRST)
+    with pytest.raises(RuntimeError, match="nothing was rehearsed"):
+        restart_drill(store, feed.stream, f"{store.root}/checkpoint", failing_batch=1)
+
+
+def test_a_stream_shorter_than_the_pause_still_meets_a_fold(store, feed):
+    feed.add(FIRST)
+    assert compaction_drill(store, feed.stream, f"{store.root}/checkpoint", pause_seconds=600) == 1
 
 
 def test_rebuilds_wait_for_a_half_written_batch(spark, store):
@@ -161,9 +173,12 @@ def test_progress_totals_agree_with_the_messages(spark, odd_dir):
         assert key_count <= topic["state_rows"] <= topic["accepted_count"]
 
 
-def test_the_load_drill_times_every_message(spark, odd_dir):
-    batches = records_of(ingestion.stream_end_to_end_latency(spark, odd_dir))
+def test_the_load_drill_times_every_message_at_the_given_rate(spark, odd_dir):
+    batches = records_of(ingestion.stream_end_to_end_latency(spark, odd_dir, rate=50))
     assert sum(batch["message_count"] for batch in batches) == 400
     for batch in batches:
         assert 0 < batch["min_latency_s"] <= batch["max_latency_s"] < 300
         assert batch["meets_latency_target"] == (batch["max_latency_s"] < 5)
+        assert batch["meets_throughput_target"] == (batch["stored_per_second"] >= 100)
+    sent = [batch[name] for batch in batches for name in ("first_sent_at", "last_sent_at")]
+    assert (max(sent) - min(sent)).total_seconds() >= 7

@@ -8,7 +8,7 @@ from shoptally import schemas
 from shoptally.operators.offsets import group_positions
 from shoptally.session import overridden
 from shoptally.sources.brokers import FolderBroker, from_kafka, open_broker, starting_offsets
-from shoptally.sources.dataset import Dataset, spread
+from shoptally.sources.dataset import Dataset
 from shoptally.streaming.runner import StreamSettings, start_stream
 from shoptally.workspace import new_folder, shared_folder
 from tests.builders import NOON, commit, frame, message, message_frame
@@ -58,31 +58,37 @@ def test_starting_offsets_name_every_partition(spark):
     assert offsets == {"order_topic": {"0": 7, "1": -2}}
 
 
-@pytest.mark.parametrize("file_count", [1, 5])
-def test_a_replay_delivers_every_row_once_in_several_batches(spark, odd_dir, tmp_path, file_count):
-    commits, batches = Dataset(spark, odd_dir).commits(), []
-    commits.repartition(file_count).write.parquet(str(tmp_path / "offset_commits.parquet"))
-    replay = Dataset(spark, str(tmp_path)).stream("offset_commits", batches=3)
-    settings = StreamSettings(str(tmp_path / "checkpoint"))
-    stream = start_stream(replay, lambda rows, _: batches.append(rows_of(rows)), "test", settings)
-    stream.awaitTermination()
-    assert len(batches) == 3
-    assert_same_rows(sum(batches, []), commits)
+def test_a_take_over_makes_kafka_seek_to_the_groups_positions(spark):
+    log = frame(spark, [commit(7, partition_id=1)], schemas.OFFSET_COMMITS)
+    broker = open_broker(spark, "kafka://one.example:9092")
+    options = broker.stream_options(10, group_positions(log, "metrics-processor"))
+    offsets = json.loads(options["startingOffsets"])
+    assert offsets == {"order_topic": {"0": -2, "1": 7}, "payment_topic": {"0": -2}}
+
 
+def batches_of(stream, tmp_path):
+    batches, settings = [], StreamSettings(str(tmp_path / "checkpoint"))
+    start_stream(stream, lambda rows, _: batches.append(rows_of(rows)), "t", settings).awaitTermination()
+    return batches
 
-def test_only_a_table_that_would_leave_cores_idle_is_spread(spark, tmp_path):
-    cores = spark.sparkContext.defaultParallelism
 
-    def stored(rows, files):
-        path = str(tmp_path / f"{rows}-in-{files}")
-        spark.range(rows, numPartitions=files).write.parquet(path)
-        return spark.read.parquet(path)
+@pytest.mark.parametrize(
+    ("rows", "files", "batch_count"), [(60, 1, 3), (600, 1, 12), (600, 24, 12), (60, 6, 3)]
+)
+def test_a_larger_replay_takes_more_batches_not_larger_ones(spark, tmp_path, rows, files, batch_count):
+    commits = frame(spark, map(commit, range(rows)), schemas.OFFSET_COMMITS).coalesce(1)
+    writer = commits.write.option("maxRecordsPerFile", rows // files)
+    writer.parquet(str(tmp_path / "offset_commits.parquet"))
+    batches = batches_of(Dataset(spark, str(tmp_path)).stream("offset_commits", 50), tmp_path)
+    assert len(batches) == batch_count and max(map(len, batches)) <= 50
+    assert_same_rows(sum(batches, []), commits)
+
 
-    for table in (stored(100, 1), stored(30_000, cores)):
-        assert spread(table) is table
-    shares = rows_of(spread(stored(20_000, 1)).groupBy(F.spark_partition_id()).count(), "count")
-    assert sum(count for (count,) in shares) == 20_000
-    assert len(shares) == (min(cores, 8) if cores > 2 else 1)
+def test_a_backlog_in_a_folder_is_read_in_bounded_batches_by_default(spark, tmp_path):
+    broker = FolderBroker(spark, str(tmp_path / "topics"))
+    broker.publish(message_frame(spark, [message("a")] * 6000))
+    sizes = list(map(len, batches_of(broker.stream(), tmp_path)))
+    assert sum(sizes) == 6000 and max(sizes) <= 5000
 
 
 def test_work_goes_to_the_configured_shared_folder(spark):
