@@ -76,7 +76,7 @@ class Network(NamedTuple):
         features, active, logits = self._head(pooled, chunks)
 
         errors = _sigmoid(logits.reshape(len(labels), -1).mean(axis=1)) - labels
-        d_logits = (np.repeat(errors, len(chunks) // len(labels)) / len(chunks)).astype(logits.dtype)
+        d_logits = np.repeat(errors, len(chunks) // len(labels)).astype(logits.dtype) / len(chunks)
         d_active = np.outer(d_logits, self.output) * (active > 0)
         d_pooled = (self.hidden @ d_active.T)[:_FILTERS]
 

@@ -128,12 +128,13 @@ class _Builder:
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in ("br", "hr"):
-            return self.add_text(" ")
-        if tag in _IGNORED or attributes.endswith("/") and tag not in _BLOCKS and tag != "a":
-            return None
-        if tag in _BLOCKS:
-            while (innermost := self._stack[-1].block_tag) in ("p", *_CLOSED_BY_START_OF.get(tag, ())):
-                self.close(innermost)
+            self.add_text(" ")
+            return
+        if tag in _IGNORED or (attributes.endswith("/") and tag not in _BLOCKS and tag != "a"):
+            return
+        implied_ends = ("p", *_CLOSED_BY_START_OF.get(tag, ())) if tag in _BLOCKS else ()
+        while self._stack[-1].block_tag in implied_ends:
+            self.close(self._stack[-1].block_tag)
         names, hidden = _read_attributes(attributes)
         _, node, block_tag, depth, was_hidden = self._stack[-1]
         if tag in _BLOCKS or tag in _FURNITURE or _names_furniture(names):
@@ -143,7 +144,6 @@ class _Builder:
                 node, depth = self._child(Node(node, tag, names)), depth + 1
         self._stack.append(_Open(tag, node, block_tag, depth, hidden or was_hidden))
         self._open_tags[tag] += 1
-        return None
 
     def close(self, tag: str) -> None:
         """A block's end closes all that is open in it. An inline end never closes a block."""
@@ -201,7 +201,8 @@ def _furniture(nodes: list[Node], blocks: list[Block]) -> list[bool]:
             declared = not in_article[parent]
         else:
             declared = tag in _FURNITURE or _names_furniture(names)
-        signs = (articles[number] == articles[0] > 0, headlines[number], 2 * chars[number] > chars[0])
-        frame = mains[number] or sum(map(bool, signs)) >= 2
-        flags.append(flags[parent] or declared and not frame)
+        has_every_article = articles[number] == articles[0] > 0
+        signs = has_every_article + (headlines[number] > 0) + (2 * chars[number] > chars[0])
+        frame = mains[number] > 0 or signs >= 2
+        flags.append(flags[parent] or (declared and not frame))
     return flags

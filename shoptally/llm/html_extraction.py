@@ -98,7 +98,7 @@ def _describe_slots(aligned: DataFrame) -> DataFrame:
     def presence(block: Column) -> Column:
         return cell(block).withField("digest", F.lit(None)).withField("chars", F.lit(0))
 
-    # A page gives each slot that it fills one more cell, without a text, by which pages are counted.
+    # Each slot that a page fills gets one more cell, without a text, by which pages are counted.
     slot = ["host", "pages", "number"]
     cells = materialize(
         aligned.select("host", "pages", "blocks", F.inline(F.array(numbers)))
@@ -227,7 +227,8 @@ def _article_root(nodes: Tree, new_chars: Counter, all_chars: Counter) -> int:
         heaviest = max(children[root], key=new_chars.__getitem__)
         siblings = [nodes[n] for n in children[root] if n != heaviest and new_chars[n]]
         # Paragraphs beside it, or more of its kind, show that it is only a part of the article.
-        partial = any(node.tag == "p" or node.names and node == nodes[heaviest] for node in siblings)
+        has_like = nodes[heaviest].names and nodes[heaviest] in siblings
+        partial = has_like or any(node.tag == "p" for node in siblings)
         dominant = new_chars[heaviest] >= ARTICLE_SHARE * new_chars[root] > 0
         if nodes[heaviest].tag in PARAGRAPHS or partial or not dominant:
             break

@@ -85,7 +85,7 @@ def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def mix_report(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """For every row its ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``taken``.
+    """Per row its ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``taken``.
 
     All are in words, which ASCII white space separates; ``taken`` counts repeats. A source misses
     its target by about a document. A null text has size 0, and a null source is a source of its

@@ -4,14 +4,17 @@ A *kernel* takes a batch and returns a mapping from result column to values.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import cache
 from io import BytesIO
 from pathlib import Path
+from threading import Lock
+from uuid import uuid4
+from weakref import WeakSet
 from zipfile import ZipFile
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -28,6 +31,9 @@ Kernel = Callable[..., Columns]
 BATCH_BYTES = 256 * 1024
 _BYTES_PER_ROW = 64
 
+_SHIPPING = Lock()
+_SUPPLIED: WeakSet[SparkContext] = WeakSet()
+
 
 def apply_kernel(
     kernel: Kernel, arguments: Sequence[Column], schema: str, batch_bytes: int = BATCH_BYTES
@@ -117,17 +123,18 @@ def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
 
 def ship_library(spark: SparkSession) -> None:
     """Send this package to the Python workers, which then need no installed copy."""
-    _ship_once(spark.sparkContext.applicationId)
+    context = spark.sparkContext
+    with _SHIPPING:
+        if context not in _SUPPLIED:
+            folder, name = Folder(spark, new_folder(spark, "code")), f"library-{uuid4().hex}.zip"
+            folder.write_bytes(name, _zipped_package())
+            context.addPyFile(f"{folder}/{name}")
+            _SUPPLIED.add(context)
 
 
-@cache
-def _ship_once(application_id: str) -> None:
-    spark = SparkSession.active()
-    package = Path(__file__).resolve().parents[1]
-    archive = BytesIO()
+def _zipped_package() -> bytes:
+    package, archive = Path(__file__).resolve().parents[1], BytesIO()
     with ZipFile(archive, "w") as zipped:
         for module in package.rglob("*.py"):
             zipped.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder, name = Folder(spark, new_folder(spark, "code")), f"{package.name}-{application_id}.zip"
-    folder.write_bytes(name, archive.getvalue())
-    spark.sparkContext.addPyFile(f"{folder}/{name}")
+    return archive.getvalue()

@@ -32,7 +32,9 @@ def match_trees(left: Tree, right: Tree) -> dict[int, int]:
         same = 0
         while same < min(len(rows), len(columns)) and rows[same] == columns[same]:
             same += 1
-        weights = {row: [best(row, column)[0] for column in columns[same:]] for row in {*rows[same:]}}
+        weights = {
+            row: [best(row, column)[0] for column in columns[same:]] for row in set(rows[same:])
+        }
         rest = _heaviest_subsequence([weights[row] for row in rows[same:]], len(columns) - same)
         pairs = [*zip(range(same), range(same)), *((same + r, same + c) for r, c in rest)]
         below = sum(best(rows[row], columns[column])[0] for row, column in pairs)
@@ -43,7 +45,7 @@ def match_trees(left: Tree, right: Tree) -> dict[int, int]:
         one, other = pending.pop()
         matched[one] = other
         _, pairs = best(left_shapes[one], right_shapes[other])
-        pending += [(left_children[one][row], right_children[other][column]) for row, column in pairs]
+        pending += [(left_children[one][r], right_children[other][c]) for r, c in pairs]
     return matched
 
 
@@ -66,8 +68,9 @@ def _shapes(tree: Tree, numbers: dict[tuple, int]) -> tuple[list[int], list[list
     for place, node in enumerate(tree[1:], 1):
         children[node.parent].append(place)
     for place in reversed(range(len(tree))):
+        _, tag, names = tree[place]
         below = tuple(shapes[child] for child in children[place])
-        shapes[place] = numbers.setdefault((tree[place].tag, tree[place].names, below), len(numbers))
+        shapes[place] = numbers.setdefault((tag, names, below), len(numbers))
     return shapes, children
 
 

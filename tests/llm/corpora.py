@@ -23,7 +23,13 @@ _SYLLABLES = [consonant + vowel for consonant in "bdfgklmnprstvz" for vowel in "
 
 def prose(words: int, seed: object, syllables: Sequence[str] = _SYLLABLES) -> str:
     chance = random.Random(str(seed))
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    spellings = (chance.choices(syllables, k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, spellings))
+
+
+def junk(seed: object, words: int = 60) -> str:
+    """Deliberately corrupted text."""
+    return prose(words, seed).upper().replace(" ", "!! ")
 
 
 def reworded(text: str, changes: int, seed: object) -> str:
@@ -36,7 +42,8 @@ def reworded(text: str, changes: int, seed: object) -> str:
 def table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     columns = StructType.fromDDL(schema)
     records = [dict(zip(columns.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns))).coalesce(2)
+    arrow = pa.Table.from_pylist(records, to_arrow_schema(columns))
+    return spark.createDataFrame(arrow).coalesce(2)
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

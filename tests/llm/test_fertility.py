@@ -12,6 +12,7 @@ from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import documents, odd_rows, prose, table, with_clashing_columns
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+FRAGMENTS = ["a ", "a a a ", "é#\n", "\n", "\xa0", "\v"]
 CYRILLIC = [consonant + vowel for consonant in "бдклмнпрст" for vowel in "аеиоу"]
 
 
@@ -31,7 +32,7 @@ def plain_counts(text):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from(["a ", "a a a ", "é#\n", "\n", "\xa0", "\v"])), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)), min_size=1))
 def test_counts_equal_their_plain_definitions(vocabularies, parts):
     texts = list(map("".join, parts))
     measures = TextMeter(vocabularies).measure([text.encode() for text in texts])

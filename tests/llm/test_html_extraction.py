@@ -73,7 +73,7 @@ def test_badly_nested_markup_loses_no_text(parts):
 
 def test_constant_and_rotating_nodes_are_template_and_varying_ones_content(spark):
     articles = [[prose(30, (n, part)) for part in range(1 + n % 4)] for n in range(12)] + [["Hi."]]
-    cases = [("plain", unmarked_page(n, parts), " ".join(parts)) for n, parts in enumerate(articles)]
+    cases = [("plain", unmarked_page(n, body), " ".join(body)) for n, body in enumerate(articles)]
     elsewhere = ("other", f"<div>{prose(200, 'terms')}</div>", prose(200, "terms"))
     check(spark, [*cases, elsewhere])
 

@@ -25,7 +25,7 @@ def labelled(spark, rows):
 
 def profile(text, size):
     words = [f" {''.join(run)} " for letter, run in groupby(text.lower(), str.isalpha) if letter]
-    counts = Counter(w[at : at + n] for w in words for n in (1, 2, 3) for at in range(len(w) - n + 1))
+    counts = Counter(w[i : i + n] for w in words for n in (1, 2, 3) for i in range(len(w) - n + 1))
     del counts[" "]
     ranked = sorted(counts, key=lambda gram: (-counts[gram], len(gram), gram))
     return {gram: rank for rank, gram in enumerate(ranked[:size])}

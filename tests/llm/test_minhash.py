@@ -55,7 +55,8 @@ def test_stars_connect_a_chain_and_a_hub(spark):
     chain = random.Random(3).sample(range(40), 40)
     links = [*zip(chain, chain[1:]), *((5000, leaf) for leaf in range(100, 900)), (77, 77)]
     found = star_components(table(spark, links * 2, "left long, right long"))
-    assert_same_rows(found, [*((n, 0) for n in range(1, 40)), *((n, 100) for n in (*range(101, 900), 5000))])
+    expected = dict.fromkeys(range(1, 40), 0) | dict.fromkeys([*range(101, 900), 5000], 100)
+    assert_same_rows(found, expected.items())
 
 
 def test_odd_rows_and_clashing_columns(spark, nothing_fits):

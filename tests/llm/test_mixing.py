@@ -28,7 +28,7 @@ def targets_by_resharing():
         rest = 1.5 * sizes.total() - sum(full.values())
         weights = {source: weight for source, weight in WEIGHTS.items() if source not in full}
         shares = {source: rest * w / sum(weights.values()) for source, w in weights.items()}
-        above = {source: 2 * sizes[source] for source in shares if shares[source] > 2 * sizes[source]}
+        above = {name: 2 * sizes[name] for name in shares if shares[name] > 2 * sizes[name]}
         if not above:
             return full | shares
         full |= above

@@ -9,16 +9,9 @@ from shoptally.llm.quality_classifier import (
     train_quality_classifier,
 )
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpora import documents, odd_rows, prose, table, with_clashing_columns
+from tests.llm.corpora import documents, junk, odd_rows, prose, table, with_clashing_columns
 
 BRIEF = Training(steps=150)
-
-
-def junk(seed, words=60):
-    """Deliberately corrupted text, made up for the test."""
-    return prose(words, seed).upper().replace(" ", "!! ")
-
-
 ROWS = [(number, prose(60, number) if number % 2 else junk(number)) for number in range(40)]
 
 

@@ -89,7 +89,7 @@ def test_matching_statistics_give_the_longest_repeat_ending_at_each_word(passage
 
     automaton = SuffixAutomaton(Counter(" ".join(text).encode() for text in passages)).repeats()
     expected = [
-        max((end - start for start in range(end) if occurrences(streamed[start:end]) > 1), default=0)
+        sum(occurrences(streamed[start:end]) > 1 for start in range(end))
         for end in range(1, len(streamed) + 1)
     ]
     assert automaton.matching_statistics(map(str.encode, streamed)).tolist() == expected
@@ -116,7 +116,7 @@ def test_unique_text_stays_behind_and_near_copies_are_spread(spark):
     rows = [(number, reworded(original, 1, number)) for number in range(3000)]
     docs = documents(spark, [*rows, (-1, prose(500, "unique"))])
     groups = shared_passages(docs, Windows.of(Bytes, 400)).groupBy("group")
-    sizes, ids = zip(*rows_of(groups.agg(F.sum(F.length("text")), F.min("key.doc_id")).drop("group")))
+    _, sizes, ids = zip(*rows_of(groups.agg(F.sum(F.length("text")), F.min("key.doc_id"))))
     assert max(sizes) < sum(sizes) / 10 and min(ids) == 0
 
 
