@@ -125,7 +125,8 @@ def label(path: str, absent: str) -> Column:
 
 def rewritten(changes: Mapping[str, Column]) -> Column:
     """The payload as JSON text, with each named top-level field set where its value is not null."""
-    values = [part for key, value in changes.items() for part in (F.lit(key), value.cast("variant"))]
-    changed = F.map_filter(F.create_map(*values), lambda _, value: value.isNotNull())
+    values = F.array(*(value.cast("variant") for value in changes.values()))
+    given = F.map_from_arrays(F.lit(list(changes)), values)
+    changed = F.map_filter(given, lambda _, value: value.isNotNull())
     kept = F.map_filter(members(), lambda key, _: ~F.map_contains_key(changed, key))
     return F.to_json(F.map_concat(kept, changed))

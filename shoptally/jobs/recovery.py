@@ -53,5 +53,5 @@ def repair(messages: DataFrame, rules: MoneyRules) -> DataFrame:
         # Written out again as numbers, ids this long would lose digits.
         **{name: F.when(F.abs(payload.number(name)) >= 1e38, F.col(name)) for name in _IDS},
     }
-    repaired = decode(messages, rules).withColumn("msg_value", payload.rewritten(changes))
-    return repaired.withColumn("msg_value", F.col("msg_value").cast("binary")).select(messages.columns)
+    repaired = payload.rewritten(changes).cast("binary")
+    return decode(messages, rules).withColumn("msg_value", repaired).select(messages.columns)

@@ -87,7 +87,8 @@ def latest_unique_users(states: DataFrame, limit: int = 10) -> DataFrame:
     """
     if limit < 1:
         raise ValueError("limit must be at least 1")
-    first, last = states.agg(*(F.unix_seconds(end("time_window")) for end in (F.min, F.max))).first()
+    second = F.unix_seconds("time_window")
+    first, last = states.agg(F.min(second), F.max(second)).first()
     recent, reach = states, limit * MINUTE * _WIDENING
     while last is not None and last - reach > first:
         within_reach = states.where(overlaps([(last - reach, last)], "time_window"))

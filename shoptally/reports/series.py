@@ -39,6 +39,7 @@ def dense_hourly_series(states: DataFrame) -> DataFrame:
     """
     first, last = (F.floor(F.unix_seconds(end("time_window")) / HOUR) for end in (F.min, F.max))
     span = states.agg(F.struct(first.alias("first"), last.alias("last"))).scalar()
+    blocks = F.sequence("span.first", "span.last", F.lit(_HOURS_PER_BLOCK))
     hours = F.sequence(
         F.greatest(F.col("block") - _HOURS_PER_DAY, "span.first"),
         F.least(F.col("block") + (_HOURS_PER_BLOCK - 1), "span.last"),
@@ -47,7 +48,7 @@ def dense_hourly_series(states: DataFrame) -> DataFrame:
         states.select("dimension_channel")
         .distinct()
         .withColumn("span", span)
-        .withColumn("block", F.explode(F.sequence("span.first", "span.last", F.lit(_HOURS_PER_BLOCK))))
+        .withColumn("block", F.explode(blocks))
         .repartition(shuffle_partitions(states.sparkSession), "dimension_channel", "block")
         .select("dimension_channel", "block", F.explode(hours).alias("hour"))
         .withColumn("hour_start", F.timestamp_seconds(F.col("hour") * HOUR))

@@ -71,8 +71,8 @@ class Dataset:
     def stream(self, name: str, batch_rows: int) -> DataFrame:
         """The whole table in batches of at most ``batch_rows``, and in several however small it is.
 
-        A file stream advances by whole files. A table is read where it lies unless it is one file or
-        has one of more than a batch, in which case it is first copied into smaller ones.
+        A file stream advances by whole files. A table is read where it lies unless it is one file
+        or has one of more than a batch, in which case it is first copied into smaller ones.
         """
         table, path = self.table(name), self._path(name)
         per_file = table.groupBy("_metadata.file_path").count()

@@ -53,8 +53,9 @@ def test_a_history_without_refunds_gives_every_order_the_same_low_score(spark):
 def test_every_past_attempt_is_learned_from_however_busy_its_hour(spark, per_hour):
     def attempts(hour, failed_share):
         usual = {"event_type": "payment", "event_time": at(hours=hour)}
-        states = ["failed" if n < failed_share * per_hour else "success" for n in range(per_hour)]
-        return [archived(event_id=str(n), data={"status": s}, **usual) for n, s in enumerate(states)]
+        failures = int(failed_share * per_hour)
+        results = [{"status": "failed" if n < failures else "success"} for n in range(per_hour)]
+        return [archived(event_id=str(n), data=data, **usual) for n, data in enumerate(results)]
 
     rows = attempts(-3, 0.1) + attempts(-2, 1) + attempts(-1, 0.1) + attempts(0, 1)
     scores = risk.payment_failure_scores(archive_frame(spark, rows), cutoff=at())

@@ -68,14 +68,15 @@ def test_a_take_over_makes_kafka_seek_to_the_groups_positions(spark):
 
 def batches_of(stream, tmp_path):
     batches, settings = [], StreamSettings(str(tmp_path / "checkpoint"))
-    start_stream(stream, lambda rows, _: batches.append(rows_of(rows)), "t", settings).awaitTermination()
+    running = start_stream(stream, lambda rows, _: batches.append(rows_of(rows)), "test", settings)
+    running.awaitTermination()
     return batches
 
 
 @pytest.mark.parametrize(
     ("rows", "files", "batch_count"), [(60, 1, 3), (600, 1, 12), (600, 24, 12), (60, 6, 3)]
 )
-def test_a_larger_replay_takes_more_batches_not_larger_ones(spark, tmp_path, rows, files, batch_count):
+def test_more_rows_make_more_batches_not_larger_ones(spark, tmp_path, rows, files, batch_count):
     commits = frame(spark, map(commit, range(rows)), schemas.OFFSET_COMMITS).coalesce(1)
     writer = commits.write.option("maxRecordsPerFile", rows // files)
     writer.parquet(str(tmp_path / "offset_commits.parquet"))

@@ -19,7 +19,7 @@ from tests.builders import (
 )
 from tests.compare import assert_same_rows
 
-MARCH_31, APRIL_1 = date(2026, 3, 31), date(2026, 4, 1)
+MARCH_31 = date(2026, 3, 31)
 MIDNIGHT = at(hours=12)
 LAST_MINUTE = at(-60, hours=12)
 
@@ -75,7 +75,7 @@ def test_trailing_totals_carry_across_the_blocks_of_a_long_series(spark):
         state(channel="App"),
     ]
     hours = series.dense_hourly_series(state_frame(spark, states))
-    assert hours.count() == hours.select("dimension_channel", "hour_start").distinct().count() == 1450
+    assert hours.count() == hours.select(hours.columns[:2]).distinct().count() == 2 * 725
     shown = hours.where(hours.hour_start.isin([at(hours=n) for n in (23, 723, 724)]))
     assert_same_rows(
         shown.where("dimension_channel = 'Web'").drop("dimension_channel"),
@@ -236,4 +236,5 @@ def test_compaction_beside_ingest_drops_a_copy_from_the_archive_only(spark, tmp_
     arrivals = numbered([event(), event(event_id="e2", amount=5.0)], broker_time=at(days=4))
     tables = {"raw_events": [archived()], "metrics_minutely": [state(gmv=10.0)]}
     folder = write_dataset(tmp_path, order_topic=[*arrivals, message(event(), 9)], **tables)
-    assert_same_rows(maintenance.compact_during_live_ingest(spark, folder), [(at(), 2, 3, 25.0, 0.0)])
+    hours = maintenance.compact_during_live_ingest(spark, folder)
+    assert_same_rows(hours, [(at(), 2, 3, 25.0, 0.0)])
