@@ -71,11 +71,10 @@ def salted_join(
     busy = (
         sizes.toDF("_key", "size")
         .where(F.col("size") > _ROWS_PER_SALT)
-        .groupBy("_key")
-        .agg(F.sum("size").alias("size"))
         .orderBy(F.desc("size"), "_key")
         .limit(_SALTED_KEYS)
-        .select("_key", salts.alias("_salts"))
+        .groupBy("_key")
+        .agg(F.max(salts).alias("_salts"))
     )
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
