@@ -137,7 +137,9 @@ class _Builder:
             self.close(self._stack[-1].block_tag)
         names, hidden = _read_attributes(attributes)
         _, node, block_tag, depth, was_hidden = self._stack[-1]
-        if tag in _BLOCKS or tag in _FURNITURE or _names_furniture(names):
+        # In a listing, a span called "comment" is syntax colouring.
+        in_listing = self._open_tags["pre"] or self._open_tags["code"]
+        if tag in _BLOCKS or tag in _FURNITURE or (_names_furniture(names) and not in_listing):
             self.end_block()
             block_tag = tag if tag in _BLOCKS else block_tag
             if depth < _MAX_DEPTH:

@@ -4,7 +4,8 @@ Pages of one host come from one template. Their trees are aligned with the host'
 which puts every text block into a *slot*. Spark counts the texts of each slot over all pages: a
 text that nearly every page has there, or a slot that only rotates a few texts, is template. The
 slots that vary are content, and the part of the tree where they bring the most new prose is the
-article. Adverts and reader comments vary too, so markup that declares them rules them out.
+article. Adverts and reader comments vary too, but scatter their text; markup that declares them
+rules them out from the start.
 
 Only outlines and hashes are shuffled, never grouped by host alone, and a wrapper's size depends on
 its host's layout but not on its number of pages.
@@ -31,13 +32,15 @@ CONSTANT_SHARE = 0.8
 ROTATING_NOVELTY = 0.25
 # A wrapper describes the slots that this share of its host's pages have.
 COMMON_SLOT_SHARE = 0.02
-# The article lies in a child that has this share of its parent's new prose.
-ARTICLE_SHARE = 0.6
+# Of unnamed containers that look alike, one is the whole article with this share of their prose.
+ARTICLE_SHARE = 0.8
 # A node whose text lies in links to this share is a menu.
 MENU_LINK_SHARE = 0.8
 # It takes this many pages to show that a part of a declared article is template.
 CONVINCING_PAGES = 4
 
+# Table rows also lay out whole pages.
+_PROSE_TAGS = PARAGRAPHS - {"tr"}
 _OUTLINE = "tree string, blocks array<struct<node: int, digest: long, chars: long>>"
 
 
@@ -88,7 +91,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
 
 def _describe_slots(aligned: DataFrame) -> DataFrame:
-    """For each common slot of a host, its constant texts and its characters per page."""
+    """For each common slot of a host, its constant texts and its characters per block."""
     numbers = apply_kernel(_align, [F.col("tree"), F.col("exemplar")], "numbers array<long>")
 
     def cell(block: Column) -> Column:
@@ -116,6 +119,7 @@ def _describe_slots(aligned: DataFrame) -> DataFrame:
 
     constant = (F.col("count") > 1) & (F.col("count") >= CONSTANT_SHARE * F.col("filled"))
     all_chars = F.sum(F.col("chars") * F.col("count"))
+    blocks = F.sum("count") - F.col("filled")
     varying = F.when(constant, 0).otherwise(F.col("chars"))
     new_chars, varying_chars = F.sum(varying), F.sum(varying * F.col("count"))
     return (
@@ -126,8 +130,8 @@ def _describe_slots(aligned: DataFrame) -> DataFrame:
                 "number",
                 F.collect_list(F.when(constant, F.col("digest"))).alias("constants"),
                 (new_chars < ROTATING_NOVELTY * varying_chars).alias("rotating"),
-                (new_chars / F.col("filled")).alias("new_chars"),
-                (all_chars / F.col("filled")).alias("all_chars"),
+                (new_chars / blocks).alias("new_chars"),
+                (all_chars / blocks).alias("all_chars"),
             ).alias("slot")
         )
     )
@@ -183,28 +187,26 @@ def _main_text(html: bytes, wrapper: str | None) -> str:
     page, blocks = _read(html)
     exemplar, host_pages, described = _wrapper(wrapper) if wrapper else (page.nodes, 1, {})
     numbers = slots(page.nodes, exemplar)
-    sharing = Counter(numbers[block.node] for block in blocks)
 
-    # A slot weighs what it brings on an average page, so a short article still wins its place.
+    # A block weighs what is usual for its slot, so a short article still wins its place.
     new_chars, all_chars, varying = Counter(), Counter(), []
     for block in blocks:
-        number, prose = numbers[block.node], len(block.text) - block.link_chars
-        slot = described.get(number)
-        all_chars[block.node] += slot["all_chars"] / sharing[number] if slot else prose
+        slot, prose = described.get(numbers[block.node]), len(block.text) - block.link_chars
+        all_chars[block.node] += slot["all_chars"] if slot else prose
         if not slot or not slot["rotating"]:
-            new_chars[block.node] += slot["new_chars"] / sharing[number] if slot else prose
+            new_chars[block.node] += slot["new_chars"] if slot else prose
             if not slot or _digest(block) not in slot["constants"]:
                 varying.append(block)
-    new_chars, all_chars = (subtree_sums(page.nodes, chars) for chars in (new_chars, all_chars))
 
+    all_chars = subtree_sums(page.nodes, all_chars)
     root = _article_root(page.nodes, new_chars, all_chars)
     inside = [number == root for number in range(len(page.nodes))]
     for number in range(root + 1, len(page.nodes)):
         inside[number] = inside[page.nodes[number].parent]
     if page.nodes[root].tag == "article":
         # If most of the declared article recurs, its pages are near copies and not a template.
-        convincing = host_pages >= CONVINCING_PAGES
-        convincing &= new_chars[root] >= ROTATING_NOVELTY * all_chars[root]
+        is_new = subtree_sums(page.nodes, new_chars)[root] >= ROTATING_NOVELTY * all_chars[root]
+        convincing = is_new and host_pages >= CONVINCING_PAGES
         return " ".join(b.text for b in (varying if convincing else blocks) if inside[b.node])
     return " ".join(b.text for b in varying if inside[b.node] or _is_headline(page, b, root))
 
@@ -213,24 +215,32 @@ def _is_headline(page: Page, block: Block, root: int) -> bool:
     return page.nodes[block.node].tag == "h1" and block.node < root
 
 
-def _article_root(nodes: Tree, new_chars: Counter, all_chars: Counter) -> int:
-    """The declared article, or else the innermost container with most of the new prose."""
+def _article_root(nodes: Tree, own_new_chars: Counter, all_chars: Counter) -> int:
+    """The declared article, or else the innermost container of the best run of new prose."""
     declared = [n for n, node in enumerate(nodes) if node.tag == "article" and all_chars[n]]
     if len(declared) == 1:
         return declared[0]
-    children = defaultdict(list)
-    for number, node in enumerate(nodes):
-        if all_chars[number]:
-            children[node.parent].append(number)
+
+    # An article keeps much text in one container, while comments and teasers scatter theirs.
+    new_chars, children = subtree_sums(nodes, own_new_chars), defaultdict(list)
+    direct, densest, height = Counter(own_new_chars), Counter(), Counter()
+    for number in filter(new_chars.get, range(len(nodes) - 1, 0, -1)):
+        parent, tag, _ = nodes[number]
+        children[parent].append(number)
+        direct[parent] += direct[number] if tag in PARAGRAPHS else 0
+        densest[number] = max(densest[number], direct[number])
+        densest[parent] = max(densest[parent], densest[number])
+        height[parent] = max(height[parent], height[number] + 1)
+
     root = 0
     while children[root] and nodes[root].tag != "article":
-        heaviest = max(children[root], key=new_chars.__getitem__)
-        siblings = [nodes[n] for n in children[root] if n != heaviest and new_chars[n]]
-        # Paragraphs beside it, or more of its kind, show that it is only a part of the article.
-        has_like = nodes[heaviest].names and nodes[heaviest] in siblings
-        partial = has_like or any(node.tag == "p" for node in siblings)
-        dominant = new_chars[heaviest] >= ARTICLE_SHARE * new_chars[root] > 0
-        if nodes[heaviest].tag in PARAGRAPHS or partial or not dominant:
+        best = max(reversed(children[root]), key=lambda n: new_chars[n] * densest[n] ** 2)
+        _, tag, names = nodes[best]
+        # Paragraphs beside it, or enough text in its likes, show that it is only a part.
+        alike = [n for n in children[root] if nodes[n] == nodes[best]]
+        together = sum(new_chars[n] for n in alike if names or height[n] == height[best])
+        is_part = new_chars[best] < (1 if names else ARTICLE_SHARE) * together
+        if is_part or tag in _PROSE_TAGS or any(nodes[n].tag == "p" for n in children[root]):
             break
-        root = heaviest
+        root = best
     return root

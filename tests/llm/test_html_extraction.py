@@ -78,6 +78,26 @@ def test_constant_and_rotating_nodes_are_template_and_varying_ones_content(spark
     check(spark, [*cases, elsewhere])
 
 
+def test_undeclared_comments_and_teasers_go_and_all_sections_of_an_article_stay(spark):
+    def case(layout, part, number):
+        parts = [prose(60, (number, n)) for n in range(2 + number % 3)]
+        replies = [f"<div><div>u{n}</div><p>{prose(45, (n, -number))}</div>" for n in range(number)]
+        page = layout.format(
+            headline=f"<h1>Story {number}</h1>",
+            article="".join(map(part.format, parts)),
+            replies="".join(replies),
+            teaser=f"<h3>Also</h3><p>{prose(20, (number, 'teaser'))}",
+        )
+        return f"site{len(layout)}", page, " ".join([f"Story {number}", *parts])
+
+    layouts = {
+        "{headline}<div>{article}</div><div>{replies}</div><div>{teaser}</div>": "<p>{}",
+        "<table><tr><td>{teaser}<td>{headline}{article}<tr><td>{replies}</table>": "{}<br>",
+        "<div class=k>{headline}{article}</div><div>{teaser}</div>": "<div class=z>{}</div>",
+    }
+    check(spark, [case(*layout, number) for layout in layouts.items() for number in range(1, 11)])
+
+
 def test_wrappers_apply_to_pages_that_they_were_not_induced_from(spark):
     rows = [(n, "http://Plain.example:80/", unmarked_page(n, [prose(40, n)])) for n in range(11)]
     found = extract_main_text(pages(spark, rows[10:]), induce_wrappers(pages(spark, rows[:10])))

@@ -61,7 +61,7 @@ def test_the_rules_keep_good_documents_and_reject_junk(spark, sample_dir):
     labels = column(sample_dir, "labels", "quality")
     judged = records_of(queries.fertility_rules(spark, sample_dir).where("n_words >= 20"))
     good, junk = (
-        mean(row["kept"] for row in judged if labels.get(row["doc_id"]) == label) for label in (1, 0)
+        mean(row["kept"] for row in judged if labels.get(row["doc_id"]) == mark) for mark in (1, 0)
     )
     assert good >= 0.9 and junk <= 0.2
 
