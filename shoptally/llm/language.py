@@ -31,6 +31,7 @@ _SPACE = ord(" ")
 _CODE_POINTS = sys.maxunicode + 1
 # At most 2,048 rows, so that a row's number and any three letters fit in 63 bits.
 _BATCH_BYTES = 128 * 1024
+_COUNTING_BYTES = 512 * 1024
 
 
 @dataclass(frozen=True)
@@ -40,18 +41,15 @@ class Profiles:
     grams: dict[str, list[int]]
     size: int
 
-    @cached_property
-    def languages(self) -> list[str]:
-        return sorted(self.grams)
+    def ranks(self, language: str, grams: np.ndarray) -> np.ndarray:
+        """The ranks of some n-grams in one language, -1 where its profile lacks them."""
+        known, ranks = self._by_gram[language]
+        places = np.searchsorted(known, grams) % len(known)
+        return np.where(known[places] == grams, ranks[places], -1)
 
     @cached_property
-    def ranks(self) -> tuple[np.ndarray, np.ndarray]:
-        """All n-grams in order, and for each language their ranks, -1 where it lacks one."""
-        known = np.unique(np.concatenate([[_CODE_POINTS**3], *self.grams.values()]))
-        ranks = np.full((len(self.languages), len(known)), -1, np.int32)
-        for row, language in zip(ranks, self.languages):
-            row[np.searchsorted(known, self.grams[language])] = np.arange(len(self.grams[language]))
-        return known, ranks
+    def _by_gram(self) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+        return {name: sort_with_order(np.array(grams)) for name, grams in self.grams.items()}
 
 
 def learn_profiles(
@@ -67,7 +65,7 @@ def learn_profiles(
     )
     by_frequency = Window.partitionBy("lang").orderBy(F.desc("count"), "gram")
     rows = (
-        map_batches(labelled, _count, "lang string, gram long, count long", _BATCH_BYTES)
+        map_batches(labelled, _count, "lang string, gram long, count long", _COUNTING_BYTES)
         .groupBy("lang", "gram")
         .agg(F.sum("count").alias("count"))
         .withColumn("rank", F.row_number().over(by_frequency))
@@ -145,7 +143,7 @@ def _count(batch: pa.RecordBatch) -> Columns:
 
 def _identify(shared: Broadcast, document_ranks: int, texts: list[bytes]) -> Columns:
     profiles: Profiles = shared.value
-    if not profiles.languages:
+    if not profiles.grams:
         return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
     grams = _Grams(texts, np.arange(len(texts)))
     most = grams.counts.max(initial=0)
@@ -155,17 +153,16 @@ def _identify(shared: Broadcast, document_ranks: int, texts: list[bytes]) -> Col
     top = rank < document_ranks
     text, rank, numbers = grams.owner[top], rank[top], grams.numbers(order[top])
 
-    known, ranks = profiles.ranks
-    columns = np.searchsorted(known, numbers)
-    columns[known[columns] != numbers] = -1
-    distances = np.empty((len(ranks), len(texts)))
-    for total, language_ranks in zip(distances, ranks):
-        theirs = language_ranks[columns]
+    distinct, places = np.unique(numbers, return_inverse=True)
+    languages = np.array(sorted(profiles.grams), object)
+    distances = np.empty((len(languages), len(texts)))
+    for total, language in zip(distances, languages):
+        theirs = profiles.ranks(language, distinct)[places]
         out_of_place = np.where(theirs < 0, profiles.size, np.abs(theirs - rank))
         total[:] = np.bincount(text, np.minimum(out_of_place, profiles.size), len(texts))
 
     worst = np.clip(sizes, 1, document_ranks) * profiles.size
-    nearest = np.array(profiles.languages, object)[distances.argmin(axis=0)]
+    nearest = languages[distances.argmin(axis=0)]
     return {
         "lang_pred": np.where(grams.has_letter, nearest, UNDETERMINED),
         "score": np.where(grams.has_letter, 1 - distances.min(axis=0) / worst, 0.0),
