@@ -2,7 +2,6 @@ import json
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from shoptally import schemas
 from shoptally.operators.offsets import group_positions

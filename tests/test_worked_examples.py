@@ -5,7 +5,6 @@ from datetime import date
 from shoptally.plans import maintenance
 from shoptally.reports import archive, kpis, operations, orders, quality, series
 from tests.builders import (
-    ABSENT,
     archive_frame,
     archived,
     at,
