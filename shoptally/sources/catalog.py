@@ -78,11 +78,12 @@ class Catalog:
     def setup(self) -> None:
         """Create whatever is missing and keep all data. From then on every writer updates it."""
         self.store.create()
+        self._shown.clear()
         location = _literal(f"{self.store.root}/_database")
         self._sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {location}")
         for table in self._names:
             self._create_parts_table(table)
-        self.store.record_database(self.database)
+        self.store.record_catalog(self)
         for table in self._names:
             self.follow(table)
 

@@ -80,9 +80,10 @@ class Store:
         with overridden(self.spark, PARQUET_SETTINGS):
             in_parallel(self.spark, loads)
 
-    def record_database(self, database: str) -> None:
+    def record_catalog(self, catalog: Catalog) -> None:
         """Have every writer of this store, in any process, keep a catalog database current."""
-        self._folder.publish_text(f"{_DATABASES}/{database}", "")
+        self._folder.publish_text(f"{_DATABASES}/{catalog.database}", "")
+        self._catalogs[catalog.database] = catalog
 
     def extend(self, extension: Extension) -> None:
         """Add a dimension or measure without rewriting a state.
