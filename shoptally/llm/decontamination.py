@@ -70,6 +70,8 @@ def mark_contamination(
 
     A null or empty text has no words and is clean. Repeated documents are each marked. An item id
     is listed once however often it is repeated; an item with a null id hits but is not listed.
+    A text longer than a shard is a shard of its own, an empty benchmark contaminates nothing, and
+    other columns pass through unless a result has their name.
     """
     span = F.array("doc_start", F.col("doc_start") + F.col("length"))
     notes = materialize(

@@ -72,7 +72,9 @@ def judge_by_fertility(
     statistics that reject a text, and it is ``kept`` if neither applies.
 
     A null or blank text measures 0 throughout and fails the base rules. A null or absent ``lang``
-    is judged by script. Repeated rows all count as peers, and other columns are ignored.
+    is judged by script. Texts of any length are measured whole, and a value on a band's edge is
+    inside. Repeated rows all count as peers, an empty table gives no rows, and other columns are
+    ignored.
     """
     meter = docs.sparkSession.sparkContext.broadcast(TextMeter(vocabularies))
     measures = apply_kernel(partial(_measure, meter), [utf8(docs["text"])], MEASURES, _BATCH_BYTES)

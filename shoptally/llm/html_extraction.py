@@ -82,7 +82,8 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
     A page without a wrapper, as with a null or hostless URL, is judged by its own markup and text.
     Null or empty HTML gives ``''``, and broken HTML what can be read of it. Repeated rows get the
-    same text, the earlier of two equal candidates is the article, and other columns are ignored.
+    same text, the earlier of two equal candidates is the article, an empty table gives no rows, and
+    other columns are ignored.
     """
     wrappers = induce_wrappers(pages) if wrappers is None else wrappers
     hosted = pages.select("page_id", "url", "html", host_of(pages["url"]).alias("host"))

@@ -86,7 +86,8 @@ def identify_language(
 
     A document's profile is the ``document_ranks`` most frequent n-grams of its whole text. Equally
     near languages are decided by name. A text that is null or has no letter gets ``und`` and 0, as
-    does every text if no language was learned.
+    does every text if no language was learned. Repeated rows get the same result, an empty table
+    stays empty, and other columns pass through unless a result has their name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
     kernel, schema = partial(_identify, shared, document_ranks), "lang_pred string, score double"

@@ -92,7 +92,8 @@ def near_duplicate_components(docs: DataFrame, minhash: MinHash = MinHash()) ->
 
     A null or wordless text has no shingles and is linked with nothing. Rows are compared by their
     texts even if they share an id, and repeated rows get the same result. A null id names only a
-    component that has no other. Other columns are ignored.
+    component that has no other. Texts of any length count whole, an empty table gives no rows, and
+    other columns are ignored.
     """
     sketches, grouped = _group(docs, minhash)
     names = materialize(

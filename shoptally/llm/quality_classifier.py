@@ -67,7 +67,9 @@ def train_quality_classifier(
 def score_quality(docs: DataFrame, network: Network) -> DataFrame:
     """Add the ``score``, the probability of label 1, and the ``predicted`` label.
 
-    A null text scores like an empty one.
+    All chunks of a text count, however long it is. A null text scores like an empty one, repeated
+    rows score alike, and a score of exactly 0.5 predicts 1. An empty table stays empty, and other
+    columns pass through unless a result has their name.
     """
     return with_results(docs, apply_kernel(partial(_score, network), [utf8(docs["text"])], _SCORE))
 

@@ -53,7 +53,9 @@ def remove_repeated_words(
     most two states and three moves per word.
 
     A null text has no words and keeps ``''``; a text of fewer than ``min_words`` stays whole. A
-    repeated row is a copy like any other, so both rows lose their words.
+    repeated row is a copy like any other, so both rows lose their words. Texts of any length are
+    searched whole, an empty table stays empty, and other columns pass through unless a result has
+    their name.
     """
     windows = Windows.of(Words, min_words)
     passages = materialize(shared_passages(docs, windows))

@@ -41,7 +41,8 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFr
     ``kept_bytes``; ``kept_text`` is the same with U+FFFD where a cut has split a character.
 
     A null text has no bytes, and a text shorter than ``min_bytes`` stays whole. A repeated row is
-    a copy like any other, so both rows lose their text.
+    a copy like any other, so both rows lose their text. Texts of any length are searched whole, an
+    empty table stays empty, and other columns pass through unless a result has their name.
     """
     windows = Windows.of(Bytes, min_bytes)
     spans = repeated_spans(shared_passages(docs, windows), windows, _repeated_strings, SHARD_BYTES)
