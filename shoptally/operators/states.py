@@ -120,9 +120,9 @@ def totals(states: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     )
     is_first = F.coalesce("_position", F.lit(0)) == 0
     kind = (F.col("_position") >= F.col("_split")).cast("int").alias("_kind")
-    ids = rows.groupBy(*keys, kind, "_id").agg(
-        F.count("*"), *[F.sum(F.when(is_first, F.col(name))).alias(name) for name in sums]
-    )
+    once = [F.sum(F.when(is_first, F.col(name))).alias(name) for name in sums]
+    per_id = [*keys, kind, "_id"]
+    ids = rows.groupBy(per_id).agg(*once) if sums else rows.select(per_id).distinct()
     return ids.groupBy(*keys).agg(
         *[F.sum(name).alias(total_name(name)) for name in sums],
         *[

@@ -27,6 +27,9 @@ _DIMENSIONS = FULL_KEY[1:]
 _DISTINCT_COUNTS = ("unique_orders_count", "unique_users_count")
 _WIDENING = 16
 
+# Spark reserves memory in proportion to a top-k limit, so larger ones are first cut to size.
+_LARGE_LIMIT = 100_000
+
 
 def channel_kpis(states: DataFrame, true_distinct: bool = False) -> DataFrame:
     """Totals, distinct counts and refund ratios per minute and channel, newest first.
@@ -96,8 +99,8 @@ def latest_unique_users(states: DataFrame, limit: int = 10) -> DataFrame:
             recent = within_reach
             break
         reach *= _WIDENING
-    # Spark reserves memory in proportion to a top-k limit.
-    limit = min(limit, 1 if last is None else (last - first) // MINUTE + 1)
+    if limit > _LARGE_LIMIT:
+        limit = min(limit, _minute_count(recent))
     return _newest_minutes_first(totals(without_ids(recent, ORDERS), ["time_window"])).limit(limit)
 
 
