@@ -28,7 +28,7 @@ from shoptally.llm.arrays import changes, owner_at, ranges, window_hashes, windo
 from shoptally.llm.documents import KEY_TYPE, Span, beside_texts, keyed_texts
 from shoptally.llm.tasks import Columns, map_batches, map_groups
 from shoptally.llm.units import Bytes, Words
-from shoptally.operators.joins import lookup
+from shoptally.operators.joins import salted_join
 from shoptally.workspace import materialize
 
 # A place has about two dozen anchors and each brings this much text at most, which bounds a group.
@@ -122,9 +122,9 @@ def _grouped(runs: DataFrame, windows: Windows) -> DataFrame:
     )
     crowded = F.col("salts") > 1
     group = F.xxhash64("home", F.pmod("place", "salts"), crowded)
-    return lookup(runs.drop("occurrences"), shared, ["anchor"], matches="total").select(
-        *_TEXT, "first", "end", group.alias("group"), crowded.alias("crowded")
-    )
+    # Shared anchors grow with the corpus, so no size is worth a broadcast and a second plan.
+    routed = salted_join(runs.drop("occurrences"), shared, ["anchor"], matches="total")
+    return routed.select(*_TEXT, "first", "end", group.alias("group"), crowded.alias("crowded"))
 
 
 def _cuts(runs: DataFrame, windows: Windows) -> DataFrame:
