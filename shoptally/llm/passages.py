@@ -67,9 +67,11 @@ class Windows:
 def shared_passages(docs: DataFrame, windows: Windows) -> DataFrame:
     """The passages ``(key, start, text, group, crowded)`` that may hold a repeated window.
 
-    No window of a document is in two passages.
+    No window of a document is in two passages. There are several cuts for each document, so they
+    meet the texts in a shuffle at every size.
     """
-    return _deal(keyed_texts(docs).withColumn("start", F.lit(0)), windows)
+    texts = keyed_texts(docs).withColumn("start", F.lit(0))
+    return _passages(texts, _plan_cuts(texts, windows).hint("shuffle_hash"), windows)
 
 
 def repeated_spans(
@@ -89,7 +91,7 @@ def repeated_spans(
             found = reduce(DataFrame.unionByName, spans)
             return found.select("key", F.array("start", "end").alias("span"))
         windows = windows.with_longer_anchors()
-        passages = _deal(passed_on, windows)
+        passages = _passages(passed_on, beside_texts(_plan_cuts(passed_on, windows)), windows)
 
 
 def flagged_spans(flags: np.ndarray, length: int) -> Iterator[Span]:
@@ -98,10 +100,13 @@ def flagged_spans(flags: np.ndarray, length: int) -> Iterator[Span]:
     return zip(edges[::2].tolist(), (edges[1::2] + length - 1).tolist())
 
 
-def _deal(texts: DataFrame, windows: Windows) -> DataFrame:
+def _plan_cuts(texts: DataFrame, windows: Windows) -> DataFrame:
     runs = materialize(map_batches(texts, partial(_anchor_runs, windows), _RUN))
-    cuts = materialize(_cuts(_grouped(runs, windows), windows))
-    return map_batches(texts.join(beside_texts(cuts), _TEXT), partial(_cut, windows), _PASSAGE)
+    return materialize(_cuts(_grouped(runs, windows), windows))
+
+
+def _passages(texts: DataFrame, cuts: DataFrame, windows: Windows) -> DataFrame:
+    return map_batches(texts.join(cuts, _TEXT), partial(_cut, windows), _PASSAGE)
 
 
 def _grouped(runs: DataFrame, windows: Windows) -> DataFrame:
