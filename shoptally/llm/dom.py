@@ -6,6 +6,7 @@ node, so pages from one template have the same tree however long their articles
 
 import re
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
@@ -94,13 +95,17 @@ def parse_page(html: str) -> Page:
     return Page(tuple(builder.nodes), builder.blocks, _furniture(builder.nodes, builder.blocks))
 
 
-def subtree_sums(nodes: tuple[Node, ...] | list[Node], values: Counter) -> Counter:
+def subtree_sums(nodes: Sequence[Node], values: Counter) -> Counter:
     sums = Counter(values)
     for number in range(len(nodes) - 1, 0, -1):
         sums[nodes[number].parent] += sums[number]
     return sums
 
 
+def subtree_counts(nodes: Sequence[Node], tag: str) -> Counter:
+    return subtree_sums(nodes, Counter(n for n, node in enumerate(nodes) if node.tag == tag))
+
+
 class _Open(NamedTuple):
     tag: str
     node: int
@@ -186,11 +191,7 @@ def _names_furniture(names: str) -> bool:
 
 def _furniture(nodes: list[Node], blocks: list[Block]) -> list[bool]:
     """A frame around the article, such as a form or a "with-sidebar" layout, is not furniture."""
-
-    def holding(tag: str) -> Counter:
-        return subtree_sums(nodes, Counter(n for n, node in enumerate(nodes) if node.tag == tag))
-
-    mains, articles, headlines = map(holding, ("main", "article", "h1"))
+    mains, articles, headlines = (subtree_counts(nodes, tag) for tag in ("main", "article", "h1"))
     own_chars = Counter()
     for block in blocks:
         own_chars[block.node] += len(block.text) - block.link_chars

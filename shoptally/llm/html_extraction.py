@@ -20,7 +20,16 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from shoptally.llm.documents import utf8
-from shoptally.llm.dom import HEADINGS, PARAGRAPHS, Block, Node, Page, parse_page, subtree_sums
+from shoptally.llm.dom import (
+    HEADINGS,
+    PARAGRAPHS,
+    Block,
+    Node,
+    Page,
+    parse_page,
+    subtree_counts,
+    subtree_sums,
+)
 from shoptally.llm.tasks import Columns, apply_kernel
 from shoptally.llm.tree_matching import Tree, slots
 from shoptally.operators.joins import lookup
@@ -34,6 +43,8 @@ ROTATING_NOVELTY = 0.25
 COMMON_SLOT_SHARE = 0.02
 # Of unnamed containers that look alike, one is the whole article with this share of their prose.
 ARTICLE_SHARE = 0.8
+# A declared article without a headline is a teaser below this share of the page's new prose.
+TEASER_SHARE = 0.25
 # A node whose text lies in links to this share is a menu.
 MENU_LINK_SHARE = 0.8
 # It takes this many pages to show that a part of a declared article is template.
@@ -218,12 +229,14 @@ def _is_headline(page: Page, block: Block, root: int) -> bool:
 
 def _article_root(nodes: Tree, own_new_chars: Counter, all_chars: Counter) -> int:
     """The declared article, or else the innermost container of the best run of new prose."""
+    new_chars, headlines = subtree_sums(nodes, own_new_chars), subtree_counts(nodes, "h1")
     declared = [n for n, node in enumerate(nodes) if node.tag == "article" and all_chars[n]]
+    declared = [n for n in declared if headlines[n] or all_chars[n] >= TEASER_SHARE * new_chars[0]]
     if len(declared) == 1:
         return declared[0]
 
     # An article keeps much text in one container, while comments and teasers scatter theirs.
-    new_chars, children = subtree_sums(nodes, own_new_chars), defaultdict(list)
+    children = defaultdict(list)
     direct, densest, height = Counter(own_new_chars), Counter(), Counter()
     for number in filter(new_chars.get, range(len(nodes) - 1, 0, -1)):
         parent, tag, _ = nodes[number]

@@ -124,6 +124,7 @@ def test_declared_furniture_goes_and_copied_articles_stay(spark):
         spark,
         [
             ("single", page(0, marked_up), "A & B unbroken line €5 <b> 1 < 2 next one two"),
+            ("teaser", f"<div><p>{story}</div><article><p>Read this next</article>", story),
             *(("copies", page(n, f"<p>{story}"), story) for n in range(1, 7)),
             *(("edits", page(n, f"<p>{story}<p>v{n}"), f"{story} v{n}") for n in range(1, 7)),
         ],
