@@ -113,14 +113,15 @@ class _Schedule:
         targets = materialize(_targets(sizes, recipe))
         self.sized = lookup(sizes, targets, ["queue"], matches="documents")
 
-        ranges = shuffle_partitions(docs.sparkSession) * _RANGES_PER_TASK
-        turns = materialize(_finish_times(self.sized, recipe, ranges))
+        tasks = shuffle_partitions(docs.sparkSession)
+        turns = materialize(_finish_times(self.sized, recipe, tasks))
         # Turns after time 1 only fill what whole documents leave of the budget.
         late = F.col("finish") > 1
         time = F.when(late, 1 + F.log("finish")).otherwise(F.col("finish"))
+        time_range = F.floor(time * tasks * _RANGES_PER_TASK)
         in_order = turns.withColumn("order", F.struct("finish", "key", "epoch"))
         self.taken = (
-            with_running_total(in_order, [], "order", "words", F.floor(time * ranges))
+            with_running_total(in_order, [], "order", "words", time_range)
             .where(F.col("running_total") <= F.col("budget"))
             .withColumn("position", F.col("running_total") - F.col("words"))
         )
@@ -160,10 +161,10 @@ def _targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
-def _finish_times(sized: DataFrame, recipe: Recipe, most_ranges: int) -> DataFrame:
+def _finish_times(sized: DataFrame, recipe: Recipe, tasks: int) -> DataFrame:
     """A turn for every document and epoch, with its ``words`` and virtual ``finish`` time."""
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), "epoch", "key"), 32)
-    ranges = F.least(F.ceil(F.col("documents") / _ROWS_PER_RANGE), F.lit(most_ranges))
+    ranges = F.least(F.ceil(F.col("documents") / _ROWS_PER_RANGE), F.lit(tasks))
     queued = (
         sized.where((F.col("size") > 0) & (F.col("target") > 0))
         .groupBy(*sized.columns)
@@ -171,8 +172,8 @@ def _finish_times(sized: DataFrame, recipe: Recipe, most_ranges: int) -> DataFra
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(recipe.epochs - 1))))
         .withColumn("order", F.struct(draw.alias("draw"), "key"))
     )
-    part = F.col("epoch") * ranges + F.shiftright(F.col("order.draw") * ranges, 32)
-    finish = F.col("running_total") / F.col("target")
-    return with_running_total(queued, ["queue"], "order", "words", part).select(
+    part = F.shiftright(F.col("order.draw") * ranges, 32)
+    finish = (F.col("epoch") * F.col("source_size") + F.col("running_total")) / F.col("target")
+    return with_running_total(queued, ["queue", "epoch"], "order", "words", part).select(
         "key", "epoch", "size", "words", "budget", finish.alias("finish")
     )
