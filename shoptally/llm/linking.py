@@ -9,6 +9,9 @@ The groups are those that verifying every pair in every bucket would give. They
    pairs are cut into tiles of bounded size, and the largest component is not tiled against itself.
    A task compares a tile's signatures, asks for the few texts that may match, and returns only
    links that join two components.
+
+Chance meetings in a bucket grow with the square of the corpus. So signatures are compared first, by
+the same pivots and tiles, and only the items that have a plausible partner get their texts fetched.
 """
 
 from collections.abc import Callable, Iterator
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 
 from shoptally.llm.arrays import bounded_slices, ranges
 from shoptally.llm.stars import star_components
-from shoptally.llm.tasks import Columns, map_batches, map_groups
+from shoptally.llm.tasks import Columns, Kernel, map_batches, map_groups
 from shoptally.operators.joins import broadcast_if_small, lookup
 from shoptally.workspace import materialize
 
@@ -31,8 +34,10 @@ BLOCK_MEMBERS = 128
 _PAIRS_AT_ONCE = 8192
 _PREPARED_TEXTS = 64
 _CONTENT = ["digest", "signature"]
+_PAIR = "id long, pivot long"
 _LINK = "left long, right long"
 _SEAT = ["tile", "block", "partner", "band", "id", "component"]
+_ALREADY_WANTED = -1
 
 
 class Similarity(Protocol):
@@ -56,19 +61,26 @@ def similar_groups(
 ) -> DataFrame:
     """The items that have a copy or a link, each with the ``group`` that it is connected to.
 
-    ``items`` is a stored table with a unique ``id``, a ``signature``, and a ``digest`` that tells
-    different texts with one signature apart. ``texts_of`` gives ``(id, text)`` for some items.
+    ``items`` is a stored table with a unique ``id`` of 0 or more, a ``signature``, and a ``digest``
+    that tells different texts with one signature apart. ``texts_of`` gives ``(id, text)`` for some
+    items, and is called once.
     """
     distinct = materialize(
         items.groupBy(*_CONTENT).agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     )
     members = materialize(_bucket_members(distinct, similarity))
-    candidates = broadcast_if_small(materialize(members.select("id").distinct()))
-    wanted = items.join(candidates, "id", "left_semi")
-    texts = materialize(texts_of(wanted).join(wanted.select("id", "signature"), "id"))
-
-    components = star_components(materialize(_pivot_links(members, texts, similarity)))
-    further = materialize(_further_links(_labelled(members, components), texts, similarity))
+    met = materialize(members.select("id").distinct())
+    signatures = materialize(_among(distinct, met).select("id", "signature"))
+    pairs = members.where(F.col("id") != F.col("pivot")).select("id", "pivot").distinct()
+    plausible = _passing(pairs, signatures, partial(_screen_pairs, similarity))
+    wanted = materialize(_with_plausible_partner(members, plausible, signatures, similarity))
+    texts = materialize(texts_of(_among(items, wanted)))
+
+    links = _passing(plausible, texts, partial(_verify_pairs, similarity))
+    components = star_components(links.toDF("left", "right"))
+    seats = _hopeful_seats(_labelled(_among(members, wanted), components), signatures, similarity)
+    seats = seats.join(signatures, "id").join(texts, "id")
+    further = materialize(map_groups(seats, "tile", partial(_verify_tiles, similarity), _LINK))
     if not further.isEmpty():
         components = star_components(further.union(components))
 
@@ -81,6 +93,10 @@ def similar_groups(
     return lookup(items, groups, _CONTENT, matches="copies").drop(*_CONTENT, "copies")
 
 
+def _among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    return rows.join(broadcast_if_small(ids), "id", "left_semi")
+
+
 def _labelled(members: DataFrame, components: DataFrame) -> DataFrame:
     joined = members.join(broadcast_if_small(components), "id", "left")
     return joined.withColumn("component", F.coalesce("component", "id"))
@@ -100,30 +116,45 @@ def _bucket_members(distinct: DataFrame, similarity: Similarity) -> DataFrame:
     return lookup(entries, shared, ["bucket"], matches="size")
 
 
-def _pivot_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    pairs = members.where(F.col("id") != F.col("pivot")).select("id", "pivot").distinct()
-    pivots = texts.select("id", "text", "signature").toDF("pivot", "pivot_text", "pivot_signature")
-    compared = lookup(pairs, pivots, ["pivot"]).join(texts, "id")
-    return map_batches(compared, partial(_verify_pairs, similarity), _LINK)
+def _passing(pairs: DataFrame, values: DataFrame, test: Kernel) -> DataFrame:
+    """The stored pairs that pass a test of both sides' values, which are rows ``(id, value)``."""
+    with_pivots = lookup(pairs, values.toDF("pivot", "theirs"), ["pivot"])
+    return materialize(map_batches(with_pivots.join(values.toDF("id", "own"), "id"), test, _PAIR))
+
+
+def _screen_pairs(similarity: Similarity, pairs: pa.RecordBatch) -> Columns:
+    return pairs.filter(similarity.plausible(_matrix(pairs["own"]), _matrix(pairs["theirs"])))
 
 
 def _verify_pairs(similarity: Similarity, pairs: pa.RecordBatch) -> Columns:
-    signatures = (_matrix(pairs[name]) for name in ("signature", "pivot_signature"))
-    pairs = pairs.filter(similarity.plausible(*signatures))
     prepare = lru_cache(_PREPARED_TEXTS)(similarity.prepare)
-    sides = (map(prepare, pairs[name].to_pylist()) for name in ("text", "pivot_text"))
-    linked = pairs.filter(np.fromiter(map(similarity.similar, *sides), bool))
-    return {"left": linked["id"], "right": linked["pivot"]}
+    sides = (map(prepare, pairs[name].to_pylist()) for name in ("own", "theirs"))
+    return pairs.filter(np.fromiter(map(similarity.similar, *sides), bool))
+
+
+def _with_plausible_partner(
+    members: DataFrame, plausible: DataFrame, signatures: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The ``id`` of each item whose signature is close to another one in any of its buckets.
+
+    Those of the ``plausible`` pairs count as one component, so they are not compared again.
+    """
+    known = materialize(
+        plausible.select(F.explode(F.array("id", "pivot")).alias("id"))
+        .distinct()
+        .withColumn("component", F.lit(_ALREADY_WANTED))
+    )
+    seats = _hopeful_seats(_labelled(members, known), signatures, similarity)
+    return seats.select("id").union(known.select("id")).distinct()
 
 
-def _further_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between the components that the pivots left apart."""
+def _hopeful_seats(members: DataFrame, signatures: DataFrame, similarity: Similarity) -> DataFrame:
+    """The seats of those members, pivots aside, that are plausible with another component."""
     others = members.where((F.col("size") > 2) & (F.col("id") != F.col("pivot")))
     seats = _tiles(others.select("bucket", "band", "id", "component"))
-    signed = seats.join(broadcast_if_small(texts.select("id", "signature")), "id")
+    signed = seats.join(broadcast_if_small(signatures), "id")
     schema = ", ".join(f"{name} long" for name in _SEAT)
-    hopeful = map_groups(signed, "tile", partial(_screen_tiles, similarity), schema)
-    return map_groups(hopeful.join(texts, "id"), "tile", partial(_verify_tiles, similarity), _LINK)
+    return map_groups(signed, "tile", partial(_screen_tiles, similarity), schema)
 
 
 def _tiles(members: DataFrame) -> DataFrame:
