@@ -7,13 +7,14 @@ slots that vary are content, and the part of the tree where they bring the most
 article. Adverts and reader comments vary too, but scatter their text; markup that declares them
 rules them out from the start.
 
-Only outlines and hashes are shuffled, never grouped by host alone, and a wrapper's size depends on
-its host's layout but not on its number of pages.
+Induction shuffles only outlines and hashes. Every slot is described in a row of its own, and a page
+is given only the slots of its own tree, so no row grows with a host's number of pages or layouts.
 """
 
 import json
 from collections import Counter, defaultdict
 from functools import lru_cache
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,8 +40,6 @@ from shoptally.workspace import materialize
 CONSTANT_SHARE = 0.8
 # A slot rotates if less than this share of its text is new.
 ROTATING_NOVELTY = 0.25
-# A wrapper describes the slots that this share of its host's pages have.
-COMMON_SLOT_SHARE = 0.02
 # Of unnamed containers that look alike, one is the whole article with this share of their prose.
 ARTICLE_SHARE = 0.8
 # A declared article without a headline is a teaser below this share of the page's new prose.
@@ -55,37 +54,28 @@ _PROSE_TAGS = PARAGRAPHS - {"tr"}
 _OUTLINE = "tree string, blocks array<struct<node: int, digest: long, chars: long>>"
 
 
+class Wrappers(NamedTuple):
+    """Stored tables: ``(host, exemplar, pages)`` per host and ``(host, number, slot)`` per slot."""
+
+    hosts: DataFrame
+    slots: DataFrame
+
+
 def host_of(url: Column) -> Column:
     """The lower-case host of a URL; null if it has none."""
     host = F.regexp_extract(url, r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)", 1)
     return F.nullif(F.lower(host), F.lit(""))
 
 
-def induce_wrappers(pages: DataFrame) -> DataFrame:
-    """A stored ``(host, wrapper)`` for each host, learned from all of its pages' ``html``.
+def induce_wrappers(pages: DataFrame) -> Wrappers:
+    """The template of each host, learned from all of its pages' ``html``.
 
     Pages with the same structure and text count once, so copies do not turn into template.
     """
-    outline = apply_kernel(_outline, [utf8(pages["html"])], _OUTLINE)
-    outlines = materialize(
-        pages.select(host_of(pages["url"]).alias("host"), F.inline(F.array(outline)))
-        .where(F.col("host").isNotNull() & (F.size("blocks") > 0))
-        .distinct()
-    )
-    hosts = materialize(
-        outlines.groupBy("host", "tree")
-        .count()
-        .groupBy("host")
-        .agg(F.max(F.struct("count", "tree"))["tree"], F.sum("count"))
-        .toDF("host", "exemplar", "pages")
-    )
-    aligned = lookup(outlines, hosts, ["host"], matches="pages")
-    described = _describe_slots(aligned).groupBy("host").agg(F.collect_list("slot").alias("slots"))
-    wrapper = F.to_json(F.struct("exemplar", "pages", "slots")).alias("wrapper")
-    return materialize(hosts.join(described, "host", "left").select("host", wrapper))
+    return _induce(_outlines(pages))
 
 
-def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
+def extract_main_text(pages: DataFrame, wrappers: Wrappers | None = None) -> DataFrame:
     """For every row its ``page_id``, ``url`` and the main ``text`` of its whole ``html``.
 
     Character references are decoded, white space is collapsed, and blocks are joined in page order
@@ -96,15 +86,67 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     same text, the earlier of two equal candidates is the article, an empty table gives no rows, and
     other columns are ignored.
     """
-    wrappers = induce_wrappers(pages) if wrappers is None else wrappers
-    hosted = pages.select("page_id", "url", "html", host_of(pages["url"]).alias("host"))
+    outlines = _outlines(pages)
+    wrappers = _induce(outlines) if wrappers is None else wrappers
+    trees = outlines.select("host", "html_hash", "tree", F.xxhash64("host", "tree").alias("layout"))
+    layouts = materialize(trees.select("host", "html_hash", "layout").distinct())
+    fitted = _fit_wrappers(trees.drop("html_hash").distinct(), wrappers)
+
+    keyed = pages.select("page_id", "url", "html", *_page_key(pages))
+    laid_out = lookup(keyed, layouts, ["host", "html_hash"], "left")
     text = apply_kernel(_extract, [utf8(F.col("html")), F.col("wrapper")], "text string")["text"]
-    return lookup(hosted, wrappers, ["host"], "left").select("page_id", "url", text.alias("text"))
+    return lookup(laid_out, fitted, ["layout"], "left").select("page_id", "url", text.alias("text"))
 
 
-def _describe_slots(aligned: DataFrame) -> DataFrame:
-    """For each common slot of a host, its constant texts and its characters per block."""
+def _page_key(pages: DataFrame) -> tuple[Column, Column]:
+    return host_of(pages["url"]).alias("host"), F.xxhash64(utf8(pages["html"])).alias("html_hash")
+
+
+def _outlines(pages: DataFrame) -> DataFrame:
+    """The stored ``tree`` and ``blocks`` of each page that has a host and some text."""
+    outline = apply_kernel(_outline, [utf8(pages["html"])], _OUTLINE)
+    outlined = pages.select(*_page_key(pages), F.inline(F.array(outline)))
+    return materialize(outlined.where(F.col("host").isNotNull() & (F.size("blocks") > 0)))
+
+
+def _induce(outlines: DataFrame) -> Wrappers:
+    outlines = materialize(outlines.drop("html_hash").distinct())
+    hosts = materialize(
+        outlines.groupBy("host", "tree")
+        .count()
+        .groupBy("host")
+        .agg(F.max(F.struct("count", "tree"))["tree"], F.sum("count"))
+        .toDF("host", "exemplar", "pages")
+    )
+    aligned = lookup(outlines, hosts, ["host"], matches="pages")
+    return Wrappers(hosts, materialize(_describe_slots(aligned)))
+
+
+def _fit_wrappers(trees: DataFrame, wrappers: Wrappers) -> DataFrame:
+    """For each ``layout``, a stored ``wrapper`` that describes just the slots of its tree."""
+    aligned = lookup(trees, wrappers.hosts, ["host"])
+    wanted = materialize(
+        aligned.select("host", "layout", _slot_numbers()).select(
+            "host", "layout", F.explode(F.array_distinct("numbers")).alias("number")
+        )
+    )
+    described = (
+        lookup(wanted, wrappers.slots, ["host", "number"])
+        .groupBy("layout")
+        .agg(F.collect_list("slot").alias("slots"))
+    )
+    wrapper = F.to_json(F.struct("exemplar", "pages", "slots")).alias("wrapper")
+    return materialize(aligned.join(described, "layout", "left").select("layout", wrapper))
+
+
+def _slot_numbers() -> Column:
+    """The slot ``numbers`` of a ``tree``'s nodes, by aligning it with its ``exemplar``."""
     numbers = apply_kernel(_align, [F.col("tree"), F.col("exemplar")], "numbers array<long>")
+    return F.inline(F.array(numbers))
+
+
+def _describe_slots(aligned: DataFrame) -> DataFrame:
+    """For each slot of a host, its constant texts and its characters per block."""
 
     def cell(block: Column) -> Column:
         number = F.col("numbers")[block["node"]].alias("number")
@@ -114,20 +156,17 @@ def _describe_slots(aligned: DataFrame) -> DataFrame:
         return cell(block).withField("digest", F.lit(None)).withField("chars", F.lit(0))
 
     # Each slot that a page fills gets one more cell, without a text, by which pages are counted.
-    slot = ["host", "pages", "number"]
+    slot = ["host", "number"]
     cells = materialize(
-        aligned.select("host", "pages", "blocks", F.inline(F.array(numbers)))
+        aligned.select("host", "blocks", _slot_numbers())
         .select(
             "host",
-            "pages",
             F.inline(F.array_union(F.transform("blocks", cell), F.transform("blocks", presence))),
         )
         .groupBy(*slot, "digest", "chars")
         .count()
     )
-    common = cells.where(
-        F.col("digest").isNull() & (F.col("count") >= COMMON_SLOT_SHARE * F.col("pages"))
-    ).select(*slot, F.col("count").alias("filled"))
+    filled = cells.where(F.col("digest").isNull()).select(*slot, F.col("count").alias("filled"))
 
     constant = (F.col("count") > 1) & (F.col("count") >= CONSTANT_SHARE * F.col("filled"))
     all_chars = F.sum(F.col("chars") * F.col("count"))
@@ -135,7 +174,7 @@ def _describe_slots(aligned: DataFrame) -> DataFrame:
     varying = F.when(constant, 0).otherwise(F.col("chars"))
     new_chars, varying_chars = F.sum(varying), F.sum(varying * F.col("count"))
     return (
-        lookup(cells, common, slot, matches="filled")
+        lookup(cells, filled, slot, matches="filled")
         .groupBy(*slot, "filled")
         .agg(
             F.struct(
@@ -146,6 +185,7 @@ def _describe_slots(aligned: DataFrame) -> DataFrame:
                 (all_chars / blocks).alias("all_chars"),
             ).alias("slot")
         )
+        .drop("filled")
     )
 
 

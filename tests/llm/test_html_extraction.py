@@ -98,6 +98,13 @@ def test_undeclared_comments_and_teasers_go_and_all_sections_of_an_article_stay(
     check(spark, [case(*layout, number) for layout in layouts.items() for number in range(1, 11)])
 
 
+def test_a_rare_layout_of_a_large_host_gets_its_own_template(spark):
+    usual = "<main><article><p>{}</article></main>"
+    rare = f"<section><div><p>{prose(200, 'terms')}</div><div class=k><p>{{}}</div></section>"
+    layouts = enumerate([usual] * 200 + [rare] * 2)
+    check(spark, [("large", layout.format(prose(30, n)), prose(30, n)) for n, layout in layouts])
+
+
 def test_wrappers_apply_to_pages_that_they_were_not_induced_from(spark):
     rows = [(n, "http://Plain.example:80/", unmarked_page(n, [prose(40, n)])) for n in range(11)]
     found = extract_main_text(pages(spark, rows[10:]), induce_wrappers(pages(spark, rows[:10])))
