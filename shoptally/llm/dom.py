@@ -44,7 +44,6 @@ _FURNITURE_WORDS = frozenset(
     "social sponsor sponsored subscribe toolbar widget".split()
 )
 
-_MAX_DEPTH = 60
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
       | <(iframe|noscript|script|style|textarea|title)(?=[\s>]).*?(?:</\1\s*>|\Z)
@@ -110,14 +109,13 @@ class _Open(NamedTuple):
     tag: str
     node: int
     block_tag: str
-    depth: int
     hidden: bool
 
 
 class _Builder:
     def __init__(self):
         self.nodes, self.blocks = [Node(-1, "body", "")], []
-        self._stack, self._open_tags = [_Open("", 0, "", 0, False)], Counter()
+        self._stack, self._open_tags = [_Open("", 0, "", False)], Counter()
         self._last_child: dict[int, int] = {}
         self._texts, self._link_chars = [], 0
 
@@ -141,15 +139,14 @@ class _Builder:
         while self._stack[-1].block_tag in implied_ends:
             self.close(self._stack[-1].block_tag)
         names, hidden = _read_attributes(attributes)
-        _, node, block_tag, depth, was_hidden = self._stack[-1]
+        _, node, block_tag, was_hidden = self._stack[-1]
         # In a listing, a span called "comment" is syntax colouring.
         in_listing = self._open_tags["pre"] or self._open_tags["code"]
         if tag in _BLOCKS or tag in _FURNITURE or (_names_furniture(names) and not in_listing):
             self.end_block()
             block_tag = tag if tag in _BLOCKS else block_tag
-            if depth < _MAX_DEPTH:
-                node, depth = self._child(Node(node, tag, names)), depth + 1
-        self._stack.append(_Open(tag, node, block_tag, depth, hidden or was_hidden))
+            node = self._child(Node(node, tag, names))
+        self._stack.append(_Open(tag, node, block_tag, hidden or was_hidden))
         self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:

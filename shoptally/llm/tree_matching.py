@@ -4,7 +4,8 @@ Two nodes can match if their tags are equal and their parents match. Children ke
 the best matching of two child lists is a weighted longest common subsequence.
 """
 
-from functools import cache, lru_cache
+from functools import lru_cache
+from itertools import chain, product
 
 import numpy as np
 from xxhash import xxh3_64_intdigest
@@ -13,6 +14,8 @@ from shoptally.llm.dom import PARAGRAPHS, Node
 
 Tree = tuple[Node, ...]
 
+_NO_MATCH = (0, ())
+
 
 def match_trees(left: Tree, right: Tree) -> dict[int, int]:
     """A heaviest matching of left nodes to right ones. A pair weighs 1, or 2 if its names agree."""
@@ -21,30 +24,37 @@ def match_trees(left: Tree, right: Tree) -> dict[int, int]:
     (left_shapes, left_children), (right_shapes, right_children) = (
         _shapes(tree, numbers) for tree in (left, right)
     )
-    shapes = list(numbers)
-
-    @cache
-    def best(one: int, other: int) -> tuple[int, list[tuple[int, int]]]:
-        (tag, names, rows), (other_tag, other_names, columns) = shapes[one], shapes[other]
-        if tag != other_tag:
-            return 0, []
-        # Identical leading children match each other, which keeps long lists out of the table.
-        same = 0
-        while same < min(len(rows), len(columns)) and rows[same] == columns[same]:
-            same += 1
+    shapes, tags = list(numbers), [tag for tag, _, _ in numbers]
+
+    # Pairs are listed level by level and weighed from the bottom up, so any depth will do.
+    levels = [{(left_shapes[0], right_shapes[0])}]
+    while levels[-1]:
+        levels[-1] = {(one, other) for one, other in levels[-1] if tags[one] == tags[other]}
+        deeper = set()
+        for one, other in levels[-1]:
+            rows, columns = shapes[one][2], shapes[other][2]
+            same = _common_start(rows, columns)
+            deeper.update(zip(rows[:same], columns), product(set(rows[same:]), set(columns[same:])))
+        levels.append(deeper)
+
+    best: dict[tuple[int, int], tuple[int, list[tuple[int, int]]]] = {}
+    for one, other in dict.fromkeys(chain.from_iterable(reversed(levels))):
+        (_, names, rows), (_, other_names, columns) = shapes[one], shapes[other]
+        same = _common_start(rows, columns)
         weights = {
-            row: [best(row, column)[0] for column in columns[same:]] for row in set(rows[same:])
+            row: [best.get((row, column), _NO_MATCH)[0] for column in columns[same:]]
+            for row in set(rows[same:])
         }
         rest = _heaviest_subsequence([weights[row] for row in rows[same:]], len(columns) - same)
         pairs = [*zip(range(same), range(same)), *((same + r, same + c) for r, c in rest)]
-        below = sum(best(rows[row], columns[column])[0] for row, column in pairs)
-        return 1 + (names == other_names) + below, pairs
+        below = sum(best[rows[row], columns[column]][0] for row, column in pairs)
+        best[one, other] = 1 + (names == other_names) + below, pairs
 
     matched, pending = {}, [(0, 0)]
     while pending:
         one, other = pending.pop()
         matched[one] = other
-        _, pairs = best(left_shapes[one], right_shapes[other])
+        _, pairs = best.get((left_shapes[one], right_shapes[other]), _NO_MATCH)
         pending += [(left_children[one][r], right_children[other][c]) for r, c in pairs]
     return matched
 
@@ -74,6 +84,14 @@ def _shapes(tree: Tree, numbers: dict[tuple, int]) -> tuple[list[int], list[list
     return shapes, children
 
 
+def _common_start(rows: tuple[int, ...], columns: tuple[int, ...]) -> int:
+    """Identical leading children match each other, which keeps long lists out of the table."""
+    same = 0
+    while same < min(len(rows), len(columns)) and rows[same] == columns[same]:
+        same += 1
+    return same
+
+
 def _heaviest_subsequence(weights: list[list[int]], columns: int) -> list[tuple[int, int]]:
     table = np.zeros((len(weights) + 1, columns + 1), np.int32)
     for above, row, gains in zip(table, table[1:], weights):

@@ -138,6 +138,17 @@ def test_declared_furniture_goes_and_copied_articles_stay(spark):
     )
 
 
+def test_furniture_and_template_go_however_deep_they_lie(spark):
+    declared = (
+        "<nav>Home {0}</nav><article><p>{1}<div class=ad>Buy {0}</div></article>"
+        "<div class=comments>Reply {0}</div><footer>Page {0}</footer>"
+    )
+    stories = list(enumerate(prose(40, number) for number in range(10)))
+    cases = [("declared", declared.format(n, story), story) for n, story in stories]
+    cases += [("plain", unmarked_page(n, [story]), story) for n, story in stories]
+    check(spark, [(host, "<div>" * 3000 + html, story) for host, html, story in cases])
+
+
 def test_odd_rows_and_clashing_columns(spark, nothing_fits):
     long = [prose(10, number) for number in range(3000)]
     cases = [
