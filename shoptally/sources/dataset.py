@@ -20,22 +20,24 @@ TABLE_SCHEMAS = {
     "producer_records": schemas.PRODUCER_RECORDS,
 }
 
-BATCH_ROWS_PER_CORE = 5_000
+# About 100 MB of messages, the usual work of a task. Far smaller batches are mostly overhead.
+BATCH_ROWS_PER_CORE = 250_000
 MIN_BATCHES = 3
-_ROWS_PER_FILE = 2_500
+_SMALL_FILE_ROWS = 2_500
 
 
 class Dataset:
     """The tables in ``folder``, each a Parquet file or folder named ``<table>.parquet``.
 
-    ``batch_rows`` bounds the batches of a replay, by default to 5,000 for each core. A larger table
-    takes more batches, not larger ones.
+    ``batch_rows`` bounds the batches of a replay, by default to 250,000 for each core. Beyond
+    that, a larger table takes more batches, not larger ones.
     """
 
     def __init__(self, spark: SparkSession, folder: str, batch_rows: int | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self.batch_rows = batch_rows or BATCH_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
+        self._cores = spark.sparkContext.defaultParallelism
+        self.batch_rows = batch_rows or BATCH_ROWS_PER_CORE * self._cores
 
     def messages(self) -> DataFrame:
         """All messages of both topics."""
@@ -72,7 +74,8 @@ class Dataset:
         """The whole table in batches of at most ``batch_rows``, and in several however small it is.
 
         A file stream advances by whole files. A table is read where it lies unless it is one file
-        or has one of more than a batch, in which case it is first copied into smaller ones.
+        or has one of more than a batch, in which case it is first copied into smaller ones, of
+        which a batch takes at most one per core.
         """
         table, path = self.table(name), self._path(name)
         per_file = table.groupBy("_metadata.file_path").count()
@@ -80,7 +83,7 @@ class Dataset:
         wanted = min(batch_rows, ceil(total / MIN_BATCHES))
         files_per_batch = wanted // largest
         if not files_per_batch or largest == total:
-            files_per_batch = ceil(wanted / _ROWS_PER_FILE)
+            files_per_batch = min(ceil(wanted / _SMALL_FILE_ROWS), self._cores)
             rows_per_file = min(ceil(wanted / files_per_batch), batch_rows // files_per_batch)
             path = split_into_files(table, rows_per_file)
         reader = self.spark.readStream.schema(table.schema)

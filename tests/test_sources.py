@@ -84,6 +84,20 @@ def test_more_rows_make_more_batches_not_larger_ones(spark, tmp_path, rows, file
     assert_same_rows(sum(batches, []), commits)
 
 
+def test_a_replay_gives_each_core_one_file_with_a_full_share_of_work(spark, tmp_path):
+    cores, batches = spark.sparkContext.defaultParallelism, []
+    commits = spark.range(60_000 * cores, numPartitions=1).toDF("next_offset")
+    commits.write.parquet(str(tmp_path / "offset_commits.parquet"))
+    data = Dataset(spark, str(tmp_path))
+    files = data.stream("offset_commits", data.batch_rows).select("_metadata.file_path")
+
+    def note(rows, _):
+        batches.append(rows_of(rows.groupBy("file_path").count(), "count"))
+
+    start_stream(files, note, "test", StreamSettings(str(tmp_path / "position"))).awaitTermination()
+    assert batches == [[(20_000,)] * cores] * 3
+
+
 def test_a_backlog_in_a_folder_is_read_in_bounded_batches_by_default(spark, tmp_path):
     broker = FolderBroker(spark, str(tmp_path / "topics"))
     broker.publish(message_frame(spark, [message("a")] * 6000))
