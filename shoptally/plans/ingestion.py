@@ -21,7 +21,7 @@ from shoptally.sources.brokers import FolderBroker
 from shoptally.sources.catalog import ARCHIVE_NAME, KPI_VIEW_NAME, METRICS_NAME, Catalog
 from shoptally.sources.dataset import Dataset
 from shoptally.sources.store import Store
-from shoptally.streaming.drills import SEND_RATE, load_drill, restart_drill
+from shoptally.streaming.drills import SEND_RATE, STEADY_SECONDS, load_drill, restart_drill
 from shoptally.streaming.processor import Processor
 from shoptally.workspace import materialize, new_folder
 
@@ -150,15 +150,19 @@ def ingest_progress_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_end_to_end_latency(
-    spark: SparkSession, data_dir: str, rate: float = SEND_RATE
+    spark: SparkSession,
+    data_dir: str,
+    rate: float = SEND_RATE,
+    steady_seconds: float = STEADY_SECONDS,
 ) -> DataFrame:
     """Send all messages to a running processor and time each batch from send to queryable.
 
-    They are sent at ``rate`` per second, however many there are. Each batch says whether it met
-    the latency target, and whether the run so far has met the throughput target.
+    They are sent at ``rate`` per second for up to ``steady_seconds``, and then as fast as the
+    processor takes them. Each batch says whether it met the latency target, and whether the run so
+    far has met the throughput target.
     """
     store, recorded = new_store(spark), Dataset(spark, data_dir).messages()
-    load_drill(store, recorded, catch_up_settings(store).checkpoint, rate)
+    load_drill(store, recorded, catch_up_settings(store).checkpoint, rate, steady_seconds)
     return operations.batch_latency(store.progress.read()).drop("writer")
 
 

@@ -182,3 +182,12 @@ def test_the_load_drill_times_every_message_at_the_given_rate(spark, odd_dir):
         assert batch["meets_throughput_target"] == (batch["stored_per_second"] >= 100)
     sent = [batch[name] for batch in batches for name in ("first_sent_at", "last_sent_at")]
     assert (max(sent) - min(sent)).total_seconds() >= 7
+
+
+def test_after_its_steady_phase_the_load_drill_sends_growing_bursts(spark, odd_dir):
+    timed = ingestion.stream_end_to_end_latency(spark, odd_dir, rate=4, steady_seconds=5)
+    batches = records_of(timed.orderBy("batch_number"))
+    assert sum(batch["message_count"] for batch in batches) == 400
+    assert max(batch["message_count"] for batch in batches) >= 40
+    assert all(0 < batch["min_latency_s"] <= batch["max_latency_s"] for batch in batches)
+    assert batches[-1]["first_sent_at"] >= batches[-2]["queryable_at"]
