@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from shoptally.llm import linking
 from shoptally.llm.linking import similar_groups
 from shoptally.session import overridden
 from tests.compare import rows_of
@@ -51,3 +52,19 @@ def test_crowded_buckets_lose_no_link_and_fetch_no_text_in_vain(spark, monkeypat
     assert groups == {n: label for n, label in enumerate(labels) if labels.count(label) > 1}
     needed = {row[0] for pair in combinations(rows, 2) if close(*pair) for row in pair}
     assert requests == [sorted(needed)] and len(groups) < len(needed) < 0.7 * len(rows)
+
+
+def test_a_family_is_seated_once_however_many_bands_it_shares(spark, monkeypatch):
+    rows = [(n, n, bytes([0, 0, 0, n]), b"b" if n >= 48 else b"a") for n in range(50)]
+    items = table(spark, rows, "id long, digest long, signature binary, text binary")
+    map_groups, seats = linking.map_groups, []
+
+    def counting_seats(seated, *arguments):
+        seats.append(seated.count())
+        return map_groups(seated, *arguments)
+
+    monkeypatch.setattr(linking, "map_groups", counting_seats)
+    groups = similar_groups(items, lambda wanted: wanted.select("id", "text"), SameInitial())
+    assert dict(rows_of(groups, "id", "group")) == {n: 48 if n >= 48 else 0 for n in range(50)}
+    # The pivot has no seat, its 47 relatives have one each, and the two strays two each.
+    assert max(seats) == 47 + 2 * 2
