@@ -91,7 +91,7 @@ class Processor:
         """What each table gains, if anything. A small batch is one task, and needs no shuffle."""
         read_count = sum(topic["read_count"] for topic in topics)
         accepted_count = sum(topic["accepted_count"] for topic in topics)
-        rows = rows.coalesce(ceil(sum(topic["bytes"] for topic in topics) / _BYTES_PER_WRITE_TASK))
+        rows = rows.coalesce(_tasks_for(topics))
         store, events, outputs = self.store, accepted(rows), {}
         if accepted_count < read_count:
             outputs[store.quarantine] = rejected(rows)
@@ -108,7 +108,8 @@ class Processor:
         # send a fitted MLlib model to the executors.
         state_rows = {}
         if states:
-            state_rows = dict(store.metrics.read(states).groupBy("event_source").count().collect())
+            written = store.metrics.read(states).coalesce(_tasks_for(topics))
+            state_rows = dict(written.groupBy("event_source").count().collect())
         accepted_count = sum(topic["accepted_count"] for topic in topics)
         total = self._accepted_before(batch) + accepted_count
         records = [
@@ -137,8 +138,15 @@ class Processor:
         return total or 0
 
 
+def _tasks_for(topics: list[dict]) -> int:
+    return ceil(sum(topic["bytes"] for topic in topics) / _BYTES_PER_WRITE_TASK)
+
+
 def _topic_counts(decoded: DataFrame) -> DataFrame:
-    """One row per topic: how its messages fared, and how far each partition was read."""
+    """One row per topic: how its messages fared, and how far each partition was read.
+
+    Each task counts its own messages. Their few subtotals are then added up in a single step.
+    """
     reason = F.col("reason")
     size = F.coalesce(F.octet_length(payload.TEXT), F.octet_length("msg_value"), F.lit(0))
     counters = {
@@ -154,7 +162,7 @@ def _topic_counts(decoded: DataFrame) -> DataFrame:
         (F.max("msg_offset") + 1).alias("next_offset"),
     )
     position = F.struct("partition_id", "read_count", "accepted_count", "next_offset")
-    return partitions.groupBy("topic").agg(
+    return partitions.coalesce(1).groupBy("topic").agg(
         *[F.sum(name).alias(name) for name in counters],
         F.min("oldest_broker_time").alias("oldest_broker_time"),
         F.max("newest_broker_time").alias("newest_broker_time"),

@@ -6,9 +6,10 @@ from shoptally import schemas
 from shoptally.session import SHUFFLE_PARTITIONS, overridden
 from shoptally.streaming.kpis import ChannelKpiTable, RefundAlerts, SlidingWindowKpis
 from shoptally.streaming.matching import OrderPaymentMatches
+from shoptally.streaming.processor import Processor
 from shoptally.streaming.runner import StreamSettings
 from shoptally.streaming.users import UserSessions, UserTotals
-from tests.builders import Feed, archived, event, message, state
+from tests.builders import Feed, archived, event, message, message_frame, state
 
 
 @pytest.fixture
@@ -59,3 +60,13 @@ def test_the_number_of_partitions_can_be_set(spark, tmp_path, cores):
     with overridden(spark, {"spark.shoptally.streamPartitions": str(cores + 1)}):
         stream = caught_up(spark, tmp_path, RefundAlerts, schemas.LISTED_STATES, [state()])
     assert stream.lastProgress.stateOperators[0].numShufflePartitions == cores + 1
+
+
+def test_a_small_batch_of_messages_takes_few_jobs(spark, store):
+    context, messages = spark.sparkContext, message_frame(spark, [message(event())])
+    context.setLocalProperty("spark.jobGroup.id", store.root)
+    try:
+        Processor(store).run_once(messages, label="small")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup(store.root)) <= 7
